@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"[+-]?[0-9]++"
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_INTEGER = r"\A[+-]?[0-9]++\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def is_finite(value: Column | str) -> Column:
@@ -26,18 +26,13 @@ def zero_if_within(value: Column, tolerance: float) -> Column:
 
 
 def parse_integer(text: Column) -> Column:
-    """A padded sign and ASCII digits as a bigint. ``12.5``, ``1e4`` and overflow give null."""
-    return _unpadded(text, _INTEGER).try_cast("long")
+    """An optional sign and ASCII digits as a bigint. ``12.5``, ``1e4`` and overflow give null."""
+    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
 
 
 def parse_decimal(text: Column) -> Column:
-    """A padded, finite decimal number as a double, else null.
+    """A finite decimal number as a double, else null.
 
     A plain cast would also accept ``NaN``, ``inf``, ``4d`` and hexadecimal floats.
     """
-    return finite_or_null(_unpadded(text, _DECIMAL).try_cast("double"))
-
-
-def _unpadded(text: Column, pattern: str) -> Column:
-    padded = rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"
-    return F.nullif(F.regexp_extract(text, padded, 1), F.lit(""))
+    return finite_or_null(F.when(text.rlike(_DECIMAL), text.try_cast("double")))

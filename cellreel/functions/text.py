@@ -18,7 +18,10 @@ _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 def trim(text: Column | str) -> Column:
     """Remove Unicode white space from both ends. Spark's ``trim`` removes plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Most values begin and end in visible ASCII, which is far cheaper to see than to trim.
+    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def split_on(text: Column | str, separator: str) -> Column:
@@ -35,12 +38,13 @@ def quoted_fields(line: Column) -> Column:
     """The fields of an RFC 4180 record with their quotes on, or null if a quote is astray."""
     well_quoted = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    return F.when(well_quoted, fields)
+    return F.when(~line.contains('"'), split_on(line, ",")).when(well_quoted, fields)
 
 
 def unquote(field: Column) -> Column:
     """The text of one well-formed RFC 4180 field."""
-    return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def tab_separated(*values: Column | str) -> Column:

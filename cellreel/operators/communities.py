@@ -83,7 +83,7 @@ def _with_heights(links: DataFrame, heights: DataFrame) -> DataFrame:
 
 def _merge_minor_peaks(labels: DataFrame, slopes: DataFrame) -> DataFrame:
     """Join each hill that does not stand out to a higher one, over its highest pass to one."""
-    between_hills = relabel(relabel(slopes, "a", labels), "b", labels)
+    between_hills = relabel(slopes, ["a", "b"], labels)
     # A hill's link to itself carries its peak, and a link to another hill the pass between them.
     crossings = between_hills.selectExpr("a", "b", "least(height_a, height_b) as height")
     while True:
@@ -96,8 +96,8 @@ def _merge_minor_peaks(labels: DataFrame, slopes: DataFrame) -> DataFrame:
         if merges.isEmpty():
             return labels
         merged = connected_components(merges)
-        labels = materialize(relabel(labels, "component", merged), "communities")
-        crossings = relabel(relabel(highest, "a", merged), "b", merged)
+        labels = materialize(relabel(labels, ["component"], merged), "communities")
+        crossings = relabel(highest, ["a", "b"], merged)
 
 
 def _stands_out(peak: Column, mountain_pass: Column) -> Column:

@@ -5,7 +5,7 @@ between the merged nodes. Leaders are drawn at random, so even a long chain shri
 factor per pass (Bögeholz, Brand and Todor, 2020).
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,31 +21,39 @@ from cellreel.workspace import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the non-null edges (a, b) with one node of its ``component``.
 
-    An edge from a node to itself lists a node that may have no other.
+    An edge from a node to itself lists a node that may have no other. The edges are read at most
+    twice.
     """
     passes: list[DataFrame] = []
-    edges = materialize(edges.select("a", "b").distinct(), "edges")
-    while not passes or not edges.isEmpty():
+    while True:
         leaders = materialize(_elect_leaders(edges, seed=len(passes)), "leaders")
-        passes.append(leaders)
-        merged = relabel(relabel(edges, "a", leaders), "b", leaders).where("a != b")
-        edges = materialize(merged.selectExpr("least(a, b) a", "greatest(a, b) b").distinct(), "edges")
+        passes.append(leaders.select("node", "component"))
+        if leaders.where("disputed").isEmpty():
+            break
+        merged = relabel(edges.select("a", "b"), ["a", "b"], leaders).where("a != b")
+        one_way = merged.selectExpr("least(a, b) as a", "greatest(a, b) as b")
+        edges = materialize(one_way.distinct(), "edges")
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        labels = materialize(relabel(earlier, "component", labels), "components")
+        labels = materialize(relabel(earlier, ["component"], labels), "components")
     return labels
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their components. A node without a label stays."""
-    lookup = labels.selectExpr(f"node as {column}", "component as _label")
-    joined = lookup_join(rows, lookup, [column], "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def relabel(rows: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``columns`` by their components. A node without a label stays."""
+    for column in columns:
+        lookup = labels.selectExpr(f"node as {column}", "component as _label")
+        joined = lookup_join(rows, lookup, [column], "left")
+        rows = joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+    return rows
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For every node, the connected node with the lowest random draw that its tasks can see."""
+    """For every node, the connected node with the lowest random draw that its tasks can see.
+
+    A node is ``disputed`` if its tasks see different ones. Without such nodes the work is done.
+    """
     limit = rows_per_task(edges.sparkSession)
 
     def elect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +76,9 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
         "*", f"xxhash64({seed}, a) as draw_a", f"xxhash64({seed}, b) as draw_b"
     )
     votes = drawn.mapInArrow(elect, f"node {node_type}, leader {node_type}, draw bigint")
-    return votes.groupBy("node").agg(F.min_by("leader", "draw").alias("component"))
+    return votes.groupBy("node").agg(
+        F.expr("min_by(leader, draw) as component"), F.expr("min(leader) < max(leader) as disputed")
+    )
 
 
 def _lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:

@@ -1,7 +1,5 @@
 """A separate k-means fit for every group of points, all from the same start."""
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +15,7 @@ from cellreel.operators.centroids import (
 )
 from cellreel.operators.joins import RepeatedLookup, lookup_join
 from cellreel.operators.kmeans import require_iterations
-from cellreel.session import rows_per_task
+from cellreel.session import rows_per_task, tasks_for
 from cellreel.workspace import materialize
 
 
@@ -35,7 +33,7 @@ def fit_per_group(points: DataFrame, group: str, start: Centroids, iterations: i
     [(n_large, small_rows)] = sizes.selectExpr(
         f"count_if(count > {limit})", f"coalesce(sum(if(count > {limit}, 0, count)), 0)"
     ).collect()
-    tasks = max(math.ceil(small_rows / limit), spark.sparkContext.defaultParallelism)
+    tasks = tasks_for(spark, small_rows)
     if not n_large:
         return _fit_within_tasks(points, group, start, iterations, tasks)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cellreel.operators.blocks import as_matrix, first_k, regroup
 from cellreel.operators.ranking import top_k_per_group
-from cellreel.session import rows_per_task
+from cellreel.session import rows_per_task, tasks_for
 from cellreel.workspace import materialize
 
 # Shorter runs would have too much border for their volume.
@@ -38,8 +38,7 @@ def nearest_neighbors(
     bulks = [F.percentile_approx(name, [0.001, 0.999], 2_000) for name in features]
     [(n_points, *bounds)] = points.agg(F.count("*"), *bulks).collect()
     run_length = max(rows_per_task(spark), MIN_RUN_LENGTH)
-    busy_tasks = min(spark.sparkContext.defaultParallelism, n_points // MIN_RUN_LENGTH)
-    tasks = max(1, busy_tasks, n_points // run_length)
+    tasks = max(1, min(tasks_for(spark, n_points), n_points // MIN_RUN_LENGTH))
 
     neighbor_features = [f"neighbor_{name}" for name in features]
     names = [*features, "rank", *neighbor_features, "dist_sq"]

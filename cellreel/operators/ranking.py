@@ -1,10 +1,12 @@
 """Ranks and running totals that never put a whole group into one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cellreel.session import rows_per_task
 from cellreel.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -42,7 +44,11 @@ def top_k_lists(
 
 
 def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Order, weights: Mapping[str, Column]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    weights: Mapping[str, Column],
+    max_group_rows: float = math.inf,
 ) -> DataFrame:
     """Add two columns for each named weight, in groups of any size or over the whole table.
 
@@ -50,23 +56,45 @@ def with_running_totals(
     weight of 1 gives a position and a count. Tied rows follow each other in any order.
 
     The rows are range-partitioned into slices. Each slice is summed by itself and then raised by
-    the totals of the earlier slices of its group.
+    the totals of the earlier slices of its group. A caller that knows ``max_group_rows`` to fit a
+    task is spared the slicing.
     """
+    if group and max_group_rows <= rows_per_task(rows.sparkSession):
+        return _summed_within(rows, group, order, weights)
+
     # The source partition lets the ranges divide a long run of tied rows.
     tagged = rows.withColumn("_source", F.spark_partition_id())
     ranged = tagged.repartitionByRange(*group, *order, "_source").drop("_source")
-    # As a struct, a group with null values still equals itself in the join below.
-    place = {"_slice": F.spark_partition_id(), "_group": F.struct(*(group or [F.lit(0)]))}
-    sliced = materialize(ranged.withColumns(place), "slices")
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
+    if len(sliced.inputFiles()) <= 1:
+        return _summed_within(sliced, ["_slice", *group], order, weights).drop("_slice")
 
+    # As a struct, a group with null values still equals itself in the join below.
+    sliced = sliced.withColumn("_group", F.struct(*(group or [F.isnull("_slice")])))
+    place = ["_slice", "_group"]
     whole_group = Window.partitionBy("_group")
     earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    up_to_row = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     subtotals, carried, running = [], [], {}
     for name, weight in weights.items():
         subtotals.append(F.sum(weight).alias(name))
         carried.append(F.sum(name).over(earlier_slices).alias(name))
         carried.append(F.sum(name).over(whole_group).alias(f"{name}_total"))
-        running[name] = F.coalesce(name, F.lit(0)) + F.sum(weight).over(up_to_row)
+        running[name] = F.zeroifnull(name) + F.sum(weight).over(_up_to_row(place, order))
     offsets = sliced.groupBy(*place).agg(*subtotals).select(*place, *carried)
-    return sliced.join(offsets, list(place)).withColumns(running).drop(*place)
+    return sliced.join(offsets, place).withColumns(running).drop(*place)
+
+
+def _summed_within(
+    rows: DataFrame, group: Sequence[str], order: Order, weights: Mapping[str, Column]
+) -> DataFrame:
+    up_to_row = _up_to_row(group, order)
+    whole_group = up_to_row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {}
+    for name, weight in weights.items():
+        totals[name] = F.sum(weight).over(up_to_row)
+        totals[f"{name}_total"] = F.sum(weight).over(whole_group)
+    return rows.withColumns(totals)
+
+
+def _up_to_row(group: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

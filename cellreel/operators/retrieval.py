@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellreel.operators.joins import lookup_join
 from cellreel.operators.ranking import top_k_per_group, with_running_totals
-from cellreel.session import rows_per_task
+from cellreel.session import tasks_for
 from cellreel.workspace import materialize
 
 TIER_SIZE = 512
@@ -69,8 +69,7 @@ def _tiers_needed(items: DataFrame) -> Column:
 
 def _score(users: DataFrame, items: DataFrame, seen_slots: DataFrame, k: int) -> DataFrame:
     """Each user's best ``k`` unseen items in each of their ``tiers``."""
-    spark = users.sparkSession
-    tasks = max(math.ceil(users.count() / rows_per_task(spark)), spark.sparkContext.defaultParallelism)
+    tasks = tasks_for(users.sparkSession, users.count())
     shard = f"pmod(hash(user), {tasks}) as shard"
     requests = users.selectExpr("user", "vector", shard, "explode(tiers) as tier")
     offers = items.join(users.selectExpr(shard, "explode(tiers) as tier").distinct(), "tier")

@@ -45,7 +45,8 @@ def fit_from_data(points: Points, k: int, seed: int) -> Step:
 
 
 def _has_settled(step: Step) -> bool:
-    return step.sizes @ step.shifts**2 <= MIN_GAIN * step.errors.sum()
+    error = step.errors.sum()
+    return error == 0 or step.sizes @ step.shifts**2 <= MIN_GAIN * error
 
 
 def _farthest_point(points: Points, centroids: Centroids) -> tuple[float, ...]:

@@ -1,5 +1,6 @@
 """Exact order statistics of groups too large for one task: kept shares and quantiles."""
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellreel.operators.ranking import with_running_totals
 from cellreel.session import rows_per_task
+from cellreel.workspace import local_frame
 
 Share = Fraction | float | str
 
@@ -37,16 +39,18 @@ def flag_lowest_share(
     share = exact_share(share)
     ascending = [F.asc_nulls_last(name) for name in order]
     bucketed = rows.withColumn("_bucket", _bucket(order[0]))
-    cuts = _find_cuts(bucketed, group, share).limit(MAX_BROADCAST_GROUPS + 1).toArrow()
-    if len(cuts) > MAX_BROADCAST_GROUPS:
+    cuts = _find_cuts(bucketed, group, share)
+    few_cuts = cuts.take(MAX_BROADCAST_GROUPS + 1)
+    if len(few_cuts) > MAX_BROADCAST_GROUPS:
         ranked = with_running_totals(rows, [group], ascending, {"_rank": F.lit(1)})
         kept = F.col("_rank") <= _floor_share("_rank_total", share)
         return ranked.select(*rows.columns, kept.alias("kept"))
 
     same_group = F.col(group).eqNullSafe(F.col("_cut_group"))
-    placed = bucketed.join(F.broadcast(spark.createDataFrame(cuts)), same_group)
+    columns = {name: [cut[name] for cut in few_cuts] for name in cuts.columns}
+    placed = bucketed.join(F.broadcast(local_frame(spark, columns, cuts.schema)), same_group)
     near_cut = placed.where("_bucket = _cut_bucket")
-    if max(cuts["_cut_rows"].to_pylist(), default=0) <= rows_per_task(spark):
+    if max(columns["_cut_rows"], default=0) <= rows_per_task(spark):
         rank = F.row_number().over(Window.partitionBy(group).orderBy(*ascending))
         ranked = near_cut.withColumn("_rank", rank)
     else:
@@ -79,13 +83,16 @@ def exact_quantiles(
     return counts.groupBy(*group, "n").agg(*picks)
 
 
-def cumulative_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def cumulative_counts(
+    rows: DataFrame, group: Sequence[str], value: str, max_distinct: float = math.inf
+) -> DataFrame:
     """The empirical distribution of ``value`` in each group, one row per distinct value.
 
     ``n_equal`` counts the rows with the value, ``n_up_to`` those at or below it, ``n`` all.
+    ``max_distinct`` is a bound on the distinct values of a group, if one is known.
     """
     counts = rows.groupBy(*group, value).agg(F.count("*").alias("n_equal"))
-    totals = with_running_totals(counts, group, [value], {"n_up_to": F.col("n_equal")})
+    totals = with_running_totals(counts, group, [value], {"n_up_to": F.col("n_equal")}, max_distinct)
     return totals.withColumnRenamed("n_up_to_total", "n")
 
 

@@ -19,16 +19,20 @@ def mean_silhouettes(points: DataFrame, centroids: Centroids) -> DataFrame:
     means = [f"avg(`{name}`)" for name in features]
     moments = per_cluster(assigned, centroids, ["count(*)", variance, *means])
 
-    to_own, to_others = ["double(null)"], ["double(null)", "double(null)"]
+    distances, to_own, to_others = [], [], []
     for place, (size, spread) in enumerate(moments[:, :2].tolist()):
         is_own = f"cluster_id = {centroids.ids[place]}L"
-        distance = f"({squared_distance(place, features)} + double('{spread!r}'))"
+        distances.append(f"{squared_distance(place, features)} + double('{spread!r}') as _d{place}")
         if size > 0:
-            to_others.append(f"if({is_own}, null, {distance})")
+            to_others.append(f"if({is_own}, null, _d{place})")
         if size > 1:
-            to_own.append(f"if({is_own}, {distance} * {size / (size - 1)!r}D, null)")
-    distances = with_centers(assigned, centroids.moved_to(moments[:, 2:])).selectExpr(
-        "cluster_id", f"coalesce({', '.join(to_own)}) as a", f"least({', '.join(to_others)}) as b"
+            to_own.append(f"if({is_own}, _d{place} * {size / (size - 1)!r}D, null)")
+    # The generator keeps a and b from being worked out anew for each of their uses.
+    a, b = (f"least({', '.join([*terms, *['double(null)'] * 2])})" for terms in (to_own, to_others))
+    scored = (
+        with_centers(assigned, centroids.moved_to(moments[:, 2:]))
+        .selectExpr("cluster_id", *distances)
+        .selectExpr("cluster_id", f"inline(array(struct({a} as a, {b} as b)))")
     )
     silhouette = F.expr("avg(coalesce(try_divide(b - a, greatest(a, b)), 0)) as silhouette")
-    return distances.groupBy("cluster_id").agg(F.count("*").alias("n"), silhouette)
+    return scored.groupBy("cluster_id").agg(F.count("*").alias("n"), silhouette)

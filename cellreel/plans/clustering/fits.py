@@ -70,7 +70,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str, iterations: int = ITERATIONS)
 def kmeans_history(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, iterations: int = ITERATIONS
 ) -> DataFrame:
-    """Centroids and errors after every iteration, to judge convergence.
+    """Centroids and errors after every iteration, which show how the fit converges.
 
     Each finished iteration is saved in ``state_dir``. A later call with the same folder goes on
     after the last one saved.

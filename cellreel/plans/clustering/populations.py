@@ -9,7 +9,7 @@ from cellreel.operators.ranking import top_k_per_group
 from cellreel.operators.selection import exact_quantiles
 from cellreel.operators.silhouette import mean_silhouettes
 from cellreel.plans.clustering.common import TIE_BREAKERS, labeled_cells, read_centroids
-from cellreel.plans.cytometry.common import listings, read_points
+from cellreel.plans.cytometry.common import listings, marker_name, marker_values, read_points
 from cellreel.sources.sinks import write_table
 from cellreel.sources.tables import MARKERS, read_table
 from cellreel.workspace import materialize, scratch_path
@@ -90,9 +90,9 @@ def researcher_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_marker_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles of all 14 markers in each population, by which populations are named."""
     cells = assign(read_points(spark, data_dir), read_centroids(spark, data_dir, "known_centroids"))
-    values = cells.unpivot("cluster_id", MARKERS, "marker", "value")
-    finite = values.where(is_finite("value"))
-    return exact_quantiles(finite, ["cluster_id", "marker"], "value", QUARTILES)
+    values = cells.select("cluster_id", marker_values(MARKERS)).where(is_finite("value"))
+    quartiles = exact_quantiles(values, ["cluster_id", "marker"], "value", QUARTILES)
+    return quartiles.withColumn("marker", marker_name(MARKERS))
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

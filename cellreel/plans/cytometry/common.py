@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellreel.functions.numbers import is_finite
@@ -53,6 +53,16 @@ def parse_scatter(lines: DataFrame, strict: bool = False) -> DataFrame:
     return read_records(lines, MEASUREMENT_CSV, ["sample_id", *SCATTER], strict)
 
 
+def marker_values(markers: Sequence[str]) -> Column:
+    """One row of (marker, value) per marker. ``marker`` is a position, which is a cheap key."""
+    return F.posexplode(F.array(*markers)).alias("marker", "value")
+
+
+def marker_name(markers: Sequence[str]) -> Column:
+    """The name for the ``marker`` position that :func:`marker_values` gave."""
+    return F.lit(list(markers))[F.col("marker")]
+
+
 def valid_counts(measurements: DataFrame) -> DataFrame:
     """The number ``n`` of valid measurements of each sample that has any."""
     return valid(measurements).groupBy("sample_id").agg(F.count("*").alias("n"))

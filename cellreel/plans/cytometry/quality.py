@@ -11,6 +11,8 @@ from cellreel.plans.cytometry.common import (
     MAX_SCATTER,
     MIN_SCATTER,
     SCATTER,
+    marker_name,
+    marker_values,
     read_measurements,
     read_points,
     valid,
@@ -52,9 +54,9 @@ def sample_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def marker_stats_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation and range of every marker over each sample's valid cells."""
     cells = valid(read_measurements(spark, data_dir)).where("sample_id is not null")
-    values = cells.unpivot("sample_id", MARKERS, "marker", "value")
     return (
-        values.withColumn("value", finite_or_null("value"))
+        cells.select("sample_id", marker_values(MARKERS))
+        .withColumn("value", finite_or_null("value"))
         .groupBy("sample_id", "marker")
         .agg(
             F.count("value").alias("n"),
@@ -64,6 +66,7 @@ def marker_stats_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
+        .withColumn("marker", marker_name(MARKERS))
     )
 
 
@@ -83,13 +86,18 @@ def sample_marker_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     A sample's distribution is flat between its own values, so the widest gap lies at one of them
     or just below it. The pool is looked up only there.
     """
-    values = _marker_values(spark, data_dir)
+    points = read_points(spark, data_dir).where("sample_id is not null")
+    values = points.select("sample_id", marker_values(FEATURES))
     shares = ["n_up_to / n as up_to", "(n_up_to - n_equal) / n as below"]
-    own = cumulative_counts(values, ["sample_id", "marker"], "value").selectExpr("*", *shares)
     pool = cumulative_counts(values, ["marker"], "value").selectExpr("marker", "value", *shares)
     pool = materialize(pool.toDF("marker", "value", "pool_up_to", "pool_below"), "pool")
-    widest = F.expr("max(greatest(up_to - pool_up_to, pool_below - below)) as ks_distance")
-    return lookup_join(own, pool, ["marker", "value"]).groupBy("sample_id", "marker", "n").agg(widest)
+    own = cumulative_counts(values, ["sample_id", "marker"], "value", max_distinct=pool.count())
+    return (
+        lookup_join(own.selectExpr("*", *shares), pool, ["marker", "value"])
+        .groupBy("sample_id", "marker", "n")
+        .agg(F.expr("max(greatest(up_to - pool_up_to, pool_below - below)) as ks_distance"))
+        .withColumn("marker", marker_name(FEATURES))
+    )
 
 
 def approx_marker_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,11 +115,6 @@ def approx_marker_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _marker_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = read_points(spark, data_dir).where("sample_id is not null")
-    return points.unpivot("sample_id", FEATURES, "marker", "value")
-
-
 def _scatter_bin(name: str) -> Column:
     width = (MAX_SCATTER - MIN_SCATTER + 1) // SCATTER_BINS
     return (

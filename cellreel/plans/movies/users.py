@@ -70,6 +70,8 @@ def user_taste_segments(
     axes = [name for name in profiles.columns if name.startswith("axis")]
     with Points(profiles, axes) as points:
         centroids = fit_from_data(points, segments, seed).before
+    if not centroids.ids:
+        return spark.createDataFrame([], "user_id string, n bigint, segment int, dist_sq double")
     members = assign(profiles, centroids).selectExpr("user_id", "n", "int(cluster_id) as segment")
     shares = counts.join(members, "user_id").withColumn("share", F.expr("count / n"))
     return _distances_to_segment_means(materialize(shares, "shares"))

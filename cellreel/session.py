@@ -1,5 +1,6 @@
 """Session defaults, and the two size limits from which the operators choose their plans."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -35,3 +36,9 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group that a task is given. Larger groups are split."""
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks for so many rows, in whole waves that keep every core busy."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(n_rows / rows_per_task(spark) / cores))

@@ -6,6 +6,7 @@ turns empty fields into nulls. So the files are read as text and split with colu
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,8 @@ BLANK = "blank"
 BAD_SHAPE = "bad_shape"
 BAD_NUMBER = "bad_number"
 
-
-def _as_written(text: Column) -> Column:
-    return text
+# With more fields in one generated method, it grows too large for the JVM to compile.
+_FIELDS_PER_METHOD = 6
 
 
 @dataclass(frozen=True)
@@ -29,8 +29,9 @@ class Field:
     """One position of a line. A required field that does not parse spoils its line."""
 
     name: str
-    parse: Callable[[Column], Column] = _as_written
+    parse: Callable[[Column], Column] | None = None
     required: bool = False
+    trimmed: bool = True
 
 
 @dataclass(frozen=True)
@@ -50,22 +51,29 @@ class Layout:
         return replace(self, quoted=quoted)
 
 
-MOVIE_CSV = Layout((Field("movie_id", trim), Field("title"), Field("genres")), quoted=True)
+MOVIE_CSV = Layout(
+    (Field("movie_id"), Field("title", trimmed=False), Field("genres", trimmed=False)), quoted=True
+)
 RATING_CSV = Layout(
     (
-        Field("user_id", trim),
-        Field("movie_id", trim),
+        Field("user_id"),
+        Field("movie_id"),
         Field("rating", parse_decimal, required=True),
         Field("ts", parse_epoch_seconds),
     ),
     quoted=False,
 )
 EXPERIMENT_CSV = Layout(
-    (Field("sample_id", trim), *map(Field, EXPERIMENT_NOTES), Field("researchers")), quoted=True
+    (
+        Field("sample_id"),
+        *(Field(name, trimmed=False) for name in EXPERIMENT_NOTES),
+        Field("researchers", trimmed=False),
+    ),
+    quoted=True,
 )
 MEASUREMENT_CSV = Layout(
     (
-        Field("sample_id", trim),
+        Field("sample_id"),
         Field("fsc_a", parse_integer, required=True),
         Field("ssc_a", parse_integer, required=True),
         *(Field(marker, parse_decimal) for marker in MARKERS),
@@ -82,26 +90,24 @@ def parse_lines(
     ``problem`` is null for a good line, else ``blank``, ``bad_shape`` or ``bad_number``. Only the
     chosen columns are examined. With ``strict``, a line with a problem fails the job.
     """
+    by_name = {field.name: field for field in layout.fields}
+    chosen = layout.fields if columns is None else [by_name[name] for name in columns]
     pieces = quoted_fields(trim("line")) if layout.quoted else split_on("line", ",")
-    by_name = {field.name: (index, field) for index, field in enumerate(layout.fields)}
-    chosen = [by_name[name] for name in (by_name if columns is None else columns)]
 
-    values = {}
+    parsed, pending = lines.withColumn("pieces", pieces), []
+    for fields in batched(chosen, _FIELDS_PER_METHOD):
+        parsed = _with_fields(_settled(parsed, pending), layout, fields)
+        pending = [field.name for field in fields]
+
     misshapen = F.when(trim("line") == "", BLANK).otherwise(BAD_SHAPE)
     problem = F.when(~F.array_size("pieces").eqNullSafe(len(layout.fields)), misshapen)
-    for index, field in chosen:
-        text = F.get("pieces", index)
-        values[field.name] = field.parse(unquote(text) if layout.quoted else text)
+    for field in chosen:
         if field.required:
             problem = problem.when(F.isnull(field.name), BAD_NUMBER)
     if strict:
         message = F.format_string("malformed line (%s) in %s: %s", problem, "file_name", "line")
         problem = F.when(problem.isNotNull(), F.raise_error(message)).cast("string")
-
-    # The values leave through a one-row generator. Filters cannot be pushed below it, where each
-    # of their conditions would split and parse the line again.
-    record = F.inline(F.array(F.struct(*values, problem.alias("problem"))))
-    return lines.withColumn("pieces", pieces).withColumns(values).select(*lines.columns, record)
+    return _settled(parsed.withColumn("problem", problem), [*pending, "problem"]).drop("pieces")
 
 
 def read_records(
@@ -116,3 +122,24 @@ def rejected_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The lines that do not give a whole record, each with its problem as ``reason``."""
     parsed = parse_lines(lines, layout, layout.required)
     return parsed.where(F.isnotnull("problem")).selectExpr(*lines.columns, "problem as reason")
+
+
+def _with_fields(rows: DataFrame, layout: Layout, fields: Sequence[Field]) -> DataFrame:
+    texts = {}
+    for field in fields:
+        piece = F.get("pieces", layout.fields.index(field))
+        text = unquote(piece) if layout.quoted else piece
+        texts[field.name] = trim(text) if field.trimmed else text
+    values = {field.name: field.parse(F.col(field.name)) for field in fields if field.parse}
+    return rows.withColumns(texts).withColumns(values)
+
+
+def _settled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pass columns through a one-row generator, so that each is worked out exactly once.
+
+    A later filter cannot be pushed below it, where each condition would parse the line again.
+    """
+    if not columns:
+        return rows
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))

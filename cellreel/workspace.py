@@ -8,6 +8,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cellreel.sources import filesystem
 
@@ -77,9 +78,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def local_frame(spark: SparkSession, columns: Mapping[str, Sequence]) -> DataFrame:
+def local_frame(
+    spark: SparkSession, columns: Mapping[str, Sequence], schema: StructType | str | None = None
+) -> DataFrame:
     """A small table of model parameters, held in the plan so that reading it needs no task."""
-    return spark.createDataFrame(pa.table(dict(columns)))
+    return spark.createDataFrame(pa.table(dict(columns)), schema)
 
 
 def _run_folder(spark: SparkSession) -> filesystem.OwnFolder:

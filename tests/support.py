@@ -1,13 +1,15 @@
 """Comparing results, and reading the expected ones from DuckDB."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cellreel.sources.tables import SCHEMAS
 
@@ -32,6 +34,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A table of the given rows."""
+    columns = dict(zip(StructType.fromDDL(schema).names, zip(*rows)))
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     return _sorted_rows(table.select(*columns or table.columns).toArrow())
@@ -64,6 +72,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
             return (0, value is None)
         if isinstance(value, float):
             return (1, float(f"{value:.7g}"))
+        if isinstance(value, datetime):
+            return (1, value.timestamp())
         return (1, repr(value) if isinstance(value, list) else value)
 
     doubles_last = sorted(range(table.num_columns), key=lambda i: table[i].type == pa.float64())
@@ -75,4 +85,6 @@ def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(got, datetime) and isinstance(wanted, datetime):
+        return got.timestamp() == wanted.timestamp()
     return got == wanted
