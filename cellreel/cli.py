@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from argparse import Namespace
@@ -24,7 +25,7 @@ from cellreel.plans.reports import REPORTS
 from cellreel.session import build_session
 from cellreel.sources.deliveries import Delivery, stream_lines
 from cellreel.sources.sinks import require_absent, write_table
-from cellreel.sources.tables import SCHEMAS
+from cellreel.sources.tables import SCHEMAS, stream_parquet
 from cellreel.sources.versioned import VersionedTables
 from cellreel.streaming import cells, ratings
 
@@ -35,6 +36,14 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _setting(text: str) -> tuple[str, object]:
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _path(description: str, required: bool = True) -> dict:
     return {"required": required, "metavar": "PATH", "help": description}
 
@@ -80,7 +89,14 @@ OPTIONS = {
     "--files-per-batch": {"type": _positive, "help": "the most files to take into one batch"},
     "--table": {"required": True, "help": "the name of a table in the state folder"},
     "--layout": {"required": True, "choices": audits.LAYOUTS, "help": "what the files hold"},
-    "name": {"choices": REPORTS, "metavar": "NAME", "help": f"one of: {', '.join(sorted(REPORTS))}"},
+    "name": {"choices": REPORTS, "metavar": "NAME", "help": ", ".join(sorted(REPORTS))},
+    "--set": {
+        "type": _setting,
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a parameter of the report, such as k=10 or state_dir=PATH; may be repeated",
+    },
 }
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -219,25 +235,25 @@ def refresh_researcher_counts(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@command("--rating-table", "--movie-table", "--state", "--interval")
+_STREAM = ("--state", "--interval", "--files-per-batch")
+
+
+@command("--rating-table", "--movie-table", *_STREAM)
 def stream_current_genre_averages(spark: SparkSession, args: Namespace) -> None:
     """Keep genre averages over each user's latest ratings current as Parquet files arrive."""
-    arriving = spark.readStream.schema(SCHEMAS["ratings"]).parquet(args.rating_table)
+    arriving = stream_parquet(spark, args.rating_table, "ratings", args.files_per_batch)
     movies = _table(spark, args, "movie")
     ratings.keep_genre_averages(arriving, movies, args.state, args.interval).awaitTermination()
 
 
-@command("--rating-table", "--movie-table", "--state", "--interval")
+@command("--rating-table", "--movie-table", *_STREAM)
 def stream_weekly_genre_activity(spark: SparkSession, args: Namespace) -> None:
     """Keep the ratings per genre and week current as Parquet files arrive."""
-    arriving = spark.readStream.schema(SCHEMAS["ratings"]).parquet(args.rating_table)
+    arriving = stream_parquet(spark, args.rating_table, "ratings", args.files_per_batch)
     movies = _table(spark, args, "movie")
     ratings.keep_weekly_activity(arriving, movies, args.state, args.interval).awaitTermination()
 
 
-_STREAM = ("--state", "--interval", "--files-per-batch")
-
-
 @command("--ratings", "--movie-table", *_STREAM)
 def stream_top_movies_per_genre(spark: SparkSession, args: Namespace) -> None:
     """Keep each genre's most often rated movies current as rating CSV files arrive."""
@@ -277,10 +293,17 @@ def export_table(spark: SparkSession, args: Namespace) -> None:
     write_table(VersionedTables(spark, args.state).read(args.table), args.output)
 
 
-@command("name", "--data", "--output")
+@command("name", "--data", "--output", "--set")
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Run a report or model on the stored tables, and write its result as Parquet."""
-    write_table(REPORTS[args.name](spark, args.data), args.output)
+    """Run a job, report or model on a data folder. The output is Parquet, or the job's own."""
+    run, chosen = REPORTS[args.name], dict(args.set)
+    parameters = list(inspect.signature(run).parameters)[2:]
+    if unknown := chosen.keys() - parameters:
+        raise ValueError(f"{args.name} has no parameter {unknown.pop()}, only {parameters}")
+    if "output" in parameters:
+        run(spark, args.data, **chosen | {"output": args.output})
+    else:
+        write_table(run(spark, args.data, **chosen), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:

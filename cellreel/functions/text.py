@@ -43,8 +43,8 @@ def quoted_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The text of one well-formed RFC 4180 field."""
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def tab_separated(*values: Column | str) -> Column:

@@ -46,9 +46,10 @@ def density_communities(rows: DataFrame, features: Sequence[str], box_width: flo
         F.sum("mass").alias("community_size"), F.min(F.struct(*boxes)).alias("first_box")
     )
     by_size = [F.desc("community_size"), "first_box"]
-    numbers = materialize(with_running_totals(sizes, [], by_size, {"community": F.lit(1)}), "numbers")
+    numbers = with_running_totals(sizes, [], by_size, {"community": F.lit(1)})
     added = ["community", "community_size"]
     box_labels = lookup_join(labeled, numbers, ["component"]).select(*boxes, *added)
+    box_labels = materialize(box_labels, "box-labels")
     return lookup_join(boxed, box_labels, list(boxes)).select(*rows.columns, *added)
 
 
@@ -58,8 +59,9 @@ def _neighbor_links(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
     starts = nodes.select(*features, "node").toDF(*features, "a")
     ends = nodes.select(*features, "node", "mass").toDF(*far_end, "b", "mass")
     found = nearest_neighbors(nodes, features, NEIGHBORS, curves=2)
-    links = found.join(starts, list(features)).join(ends, far_end).select("a", "b", "mass", "dist_sq")
-    return links.union(nodes.select("node", "node", "mass", F.lit(0.0)))
+    links = found.join(starts, list(features)).join(ends, far_end)
+    to_itself = nodes.selectExpr("node as a", "node as b", "mass", "0D as dist_sq")
+    return to_itself.unionByName(links.select(*to_itself.columns))
 
 
 def _heights(links: DataFrame, n_features: int, box_width: float) -> DataFrame:
@@ -87,7 +89,8 @@ def _merge_minor_peaks(labels: DataFrame, slopes: DataFrame) -> DataFrame:
     # A hill's link to itself carries its peak, and a link to another hill the pass between them.
     crossings = between_hills.selectExpr("a", "b", "least(height_a, height_b) as height")
     while True:
-        highest = materialize(crossings.groupBy("a", "b").agg(F.max("height").alias("height")), "hills")
+        highest = crossings.groupBy("a", "b").agg(F.max("height").alias("height"))
+        highest = materialize(highest, "hills")
         peaks = highest.where("a = b").select("a", "height")
         upward = _with_heights(highest, peaks).where("height_a < height_b")
         exits = upward.groupBy("a", "height_a").agg(F.max(F.struct("height", "b")).alias("exit"))

@@ -39,8 +39,7 @@ def fit_mixture(points: Points, means: np.ndarray, iterations: int, ridge: float
     identity = np.eye(n_features)
     weights, means, covariances = np.full(k, 1 / k), means.copy(), np.tile(identity, (k, 1, 1))
     for _ in range(iterations):
-        expectation = partial(_posterior_moments, weights, means, covariances)
-        moments = sum_blocks(points.blocks, n_features, expectation)
+        moments = points.total(partial(_posterior_moments, weights, means, covariances))
         masses = moments[:, 0, 0]
         if not masses.any():
             break

@@ -95,6 +95,6 @@ def _fit_across_tasks(
             clusters = assigned.groupBy(group, "cluster_id").agg(means.alias("mean"))
             updates = clusters.groupBy(group).agg(by_cluster.alias("_means"))
             both = updates.join(models.select(group, "_centers"), group)
-            updated = both.selectExpr(f"`{group}`", "_means", f"struct({', '.join(moved)}) _centers")
+            updated = both.withColumn("_centers", F.expr(f"struct({', '.join(moved)})"))
             models = materialize(updated, "group-centroids")
     return models.selectExpr(f"`{group}`", f"inline(array({', '.join(results)}))")

@@ -86,8 +86,10 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # The source partition spreads identical rows. Unlike rand(), a retried task repeats it.
-    spread = F.hash(F.spark_partition_id(), *rows.columns)
+    # A retried task must give each row the same salt, which rules out rand() and computed doubles.
+    # The source partition spreads rows that are otherwise identical.
+    exact = [name for name, kind in rows.dtypes if kind in ("string", "int", "bigint", "timestamp")]
+    spread = F.hash(F.spark_partition_id(), *exact)
     # Null keys match nothing, so they may go anywhere.
     has_null_key = F.expr(" or ".join(f"`{key}` is null" for key in keys))
     salt = F.when(has_null_key, spread).otherwise(F.pmod(spread, F.coalesce("_tasks", F.lit(1))))

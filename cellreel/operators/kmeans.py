@@ -5,7 +5,7 @@ that cache, and only its sums, one row per cluster, leave the executors.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
@@ -66,6 +66,10 @@ class Points(ExitStack):
         """The points as packed blocks."""
         return self.enter_context(cached(pack(self._source, self.features)))
 
+    def total(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """One pass that adds up ``measure`` over the blocks."""
+        return sum_blocks(self.blocks, len(self.features), measure)
+
     def step(self, centroids: Centroids) -> Step:
         """One iteration: in generated code for a small model, else with numpy in the tasks."""
         if centroids.coordinates.size > MAX_INLINE_COORDINATES:
@@ -75,11 +79,7 @@ class Points(ExitStack):
     def step_each(self, models: Sequence[Centroids]) -> list[Step]:
         """One iteration of each of several independent models, in a single pass."""
         centers = [model.coordinates for model in models]
-        totals = sum_blocks(
-            self.blocks,
-            len(self.features),
-            lambda points: np.concatenate([cluster_totals(points, each) for each in centers]),
-        )
+        totals = self.total(lambda block: np.vstack([cluster_totals(block, c) for c in centers]))
         ends = np.cumsum([len(each) for each in centers])
         return list(map(Step.from_totals, models, np.split(totals, ends[:-1])))
 

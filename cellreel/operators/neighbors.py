@@ -35,7 +35,7 @@ def nearest_neighbors(
     """
     spark = rows.sparkSession
     points = materialize(rows.select(*features).distinct(), "distinct-points")
-    bulks = [F.percentile_approx(name, [0.001, 0.999], 2_000) for name in features]
+    bulks = [F.percentile_approx(name, [0.005, 0.995], 500) for name in features]
     [(n_points, *bounds)] = points.agg(F.count("*"), *bulks).collect()
     run_length = max(rows_per_task(spark), MIN_RUN_LENGTH)
     tasks = max(1, min(tasks_for(spark, n_points), n_points // MIN_RUN_LENGTH))
@@ -73,7 +73,8 @@ def _with_curve_position(points: DataFrame, bounds: Sequence[Sequence], shift: f
     for axis, (name, (low, _)) in enumerate(zip(points.columns, bounds)):
         scaled = f"((`{name}` - {low!r}D) / {extent!r}D + {0.1 + shift * 2 / 3!r}D) / 2"
         cells.append(f"bigint(least(greatest({scaled}, 0), 1) * {2**bits - 1}) as _cell{axis}")
-        terms += [f"((_cell{axis} >> {bit} & 1) << {bit * n_features + axis})" for bit in range(bits)]
+        for bit in range(bits):
+            terms.append(f"(((_cell{axis} >> {bit}) & 1) << {bit * n_features + axis})")
     return points.selectExpr("*", *cells).selectExpr(
         *(f"`{name}`" for name in points.columns), f"{' | '.join(terms)} as _position"
     )

@@ -45,7 +45,7 @@ def top_unseen_items(users: DataFrame, items: DataFrame, seen: DataFrame, k: int
     best = materialize(best, "first-tier")
     to_beat = best.groupBy("user").agg(F.when(F.count("*") == k, F.min("score")).alias("to_beat"))
     needs = users.join(to_beat, "user", "left").withColumn("needed", _tiers_needed(items))
-    unfinished = needs.where("needed > 1").selectExpr("user", "vector", "sequence(1, needed - 1) tiers")
+    unfinished = needs.where("needed > 1").withColumn("tiers", F.expr("sequence(1, needed - 1)"))
     unfinished = materialize(unfinished, "unfinished")
     if not unfinished.isEmpty():
         best = best.unionByName(_score(unfinished, items, seen_slots, k))

@@ -1,10 +1,7 @@
-"""k-means from a start that is chosen from the data.
-
-Many k-means++ starts (Arthur and Vassilvitskii, 2007) compete on a small weighted summary drawn by
-sensitivity sampling (Bachem, Lucic and Krause, 2017). The winner is then fitted on all points.
-"""
+"""Starts for k-means that are chosen from the data."""
 
 import math
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -20,9 +17,39 @@ MAX_ITERATIONS = 50
 MIN_GAIN = 1e-4
 
 
+def start_around_mean(points: Points, k: int, seed: int) -> Centroids:
+    """A repeatable start within two standard deviations of the mean. No points give no start."""
+    n, *sums = points.total(lambda block: np.append(block.shape[1], block.sum(axis=1)))
+    if not n:
+        return Centroids.numbered(points.features, [])
+    means = np.array(sums) / n
+    deviations = np.sqrt(points.total(lambda block: np.square(block.T - means).sum(axis=0)) / n)
+    draws = Centroids.uniform(k, points.features, seed)
+    return draws.moved_to(means + (4 * draws.coordinates - 2) * deviations)
+
+
+def start_from_groups(points: Points, coarse: Centroids) -> Centroids:
+    """The full means of the groups that centroids on fewer features form. Empty ones drop out."""
+    axes = [points.features.index(name) for name in coarse.features]
+    centers = coarse.coordinates
+
+    def group_totals(block: np.ndarray) -> np.ndarray:
+        places, _ = nearest(block[axes], centers)
+        return np.stack([np.bincount(places, term, len(centers)) for term in (None, *block)], 1)
+
+    totals = points.total(group_totals)
+    occupied = totals[:, 0] > 0
+    ids = tuple(compress(coarse.ids, occupied))
+    return Centroids(ids, points.features, totals[occupied, 1:] / totals[occupied, :1])
+
+
 def fit_from_data(points: Points, k: int, seed: int) -> Step:
     """Fit ``k`` clusters, none of them empty, or one per distinct point if there are fewer.
 
+    Many k-means++ starts (Arthur and Vassilvitskii, 2007) compete on a weighted summary of about
+    ``SUMMARY_POINTS`` points, drawn by sensitivity sampling (Bachem, Lucic and Krause, 2017). The
+    winner is then fitted on all points.
+
     The result is ``before`` of the returned step, whose sizes and errors describe it exactly.
     Clusters are numbered from 1 in the order of their coordinates.
     """

@@ -92,7 +92,8 @@ def cumulative_counts(
     ``max_distinct`` is a bound on the distinct values of a group, if one is known.
     """
     counts = rows.groupBy(*group, value).agg(F.count("*").alias("n_equal"))
-    totals = with_running_totals(counts, group, [value], {"n_up_to": F.col("n_equal")}, max_distinct)
+    weights = {"n_up_to": F.col("n_equal")}
+    totals = with_running_totals(counts, group, [value], weights, max_distinct)
     return totals.withColumnRenamed("n_up_to_total", "n")
 
 

@@ -30,7 +30,7 @@ from cellreel.workspace import local_frame, materialize
 HUB_DEGREE = 1_000
 # There are 2 ** MAX_HUBS masks. Further hubs take part in the product like any other member.
 MAX_HUBS = 12
-# A tile holds its memberships as bare integers, so a block takes more of them than a task does rows.
+# A tile holds memberships as bare integers, so it has room for more of them than for rows.
 _MEMBERSHIPS_PER_ROW = 4
 _PAIRS_IN_MEMORY = 1_000_000
 _TILE = ["block", "other_block", "part"]
@@ -71,7 +71,8 @@ def _describe_sets(memberships: DataFrame, hubs: list, min_common: int) -> DataF
     bit = F.lit(0)
     for place, hub in enumerate(hubs):
         bit = F.when(F.col("member") == hub, 1 << place).otherwise(bit)
-    sets = memberships.groupBy("set_id").agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"))
+    size, mask = F.count("*").alias("size"), F.bit_or(bit).alias("mask")
+    sets = memberships.groupBy("set_id").agg(size, mask)
     in_order = sets.where(F.col("size") >= min_common).orderBy("set_id")
     return in_order.withColumn("code", F.monotonically_increasing_id())
 
@@ -113,7 +114,8 @@ def _count_overlaps(memberships: DataFrame, sets: DataFrame, k: int, min_common:
         return _count_tile(tile[0].as_py(), tile[1].as_py(), pairs, described, k, min_common)
 
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_blocks)
-    left, right = (side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in (list_pairs, tile_sets))
+    left = list_pairs.repartition(tasks, *_TILE).groupBy(*_TILE)
+    right = tile_sets.repartition(tasks, *_TILE).groupBy(*_TILE)
     return left.cogroup(right).applyInArrow(count, "code bigint, other_code bigint, n bigint")
 
 

@@ -19,13 +19,12 @@ from cellreel.operators.kmeans import (
     fit,
     flag_inliers,
     iterate,
-    per_cluster,
     refit_on_inliers,
     require_iterations,
     trimmed_step,
     update,
 )
-from cellreel.operators.seeding import fit_from_data
+from cellreel.operators.seeding import fit_from_data, start_around_mean, start_from_groups
 from cellreel.operators.selection import Share
 from cellreel.plans.clustering.common import (
     CLUSTERS,
@@ -39,7 +38,7 @@ from cellreel.plans.cytometry.common import FEATURES, parse_points, read_points
 from cellreel.sources.sinks import require_absent, write_table
 from cellreel.sources.tables import MARKERS, read_table
 from cellreel.sources.versioned import VersionedTables
-from cellreel.workspace import local_frame, scratch_path
+from cellreel.workspace import local_frame, materialize, scratch_path
 
 # Trials whose errors differ by less than this factor have found the same fit.
 SAME_ERROR = 1.000001
@@ -165,16 +164,12 @@ def kmeans_many_clusters(
     The start is repeatable, and spread over two standard deviations on each side of the mean.
     """
     with stored_points(spark, data_dir) as points:
-        moments = (F.array(*map(moment, FEATURES)) for moment in (F.avg, F.stddev_pop))
-        [(n, means, deviations)] = points.rows.agg(F.count("*"), *moments).collect()
-        if not n:
-            return Centroids.numbered(FEATURES, []).to_frame(spark, [])
-        draws = Centroids.uniform(k, FEATURES, seed)
-        start = draws.moved_to(means + (4 * draws.coordinates - 2) * deviations)
-        return fit(points, start, iterations).to_frame(spark)
+        return _fitted(spark, points, start_around_mean(points, k, seed), iterations)
 
 
-def kmeans_per_sample(spark: SparkSession, data_dir: str, iterations: int = ITERATIONS) -> DataFrame:
+def kmeans_per_sample(
+    spark: SparkSession, data_dir: str, iterations: int = ITERATIONS
+) -> DataFrame:
     """A fit of its own for every sample from the known centroids, which follows its shift."""
     known = read_centroids(spark, data_dir, "known_centroids")
     fitted = fit_per_group(read_points(spark, data_dir), "sample_id", known, iterations)
@@ -187,12 +182,7 @@ def kmeans_all_markers(
     """Refine the three-marker populations on all 14 markers. One row per cluster and marker."""
     known = read_centroids(spark, data_dir, "known_centroids")
     with Points(read_points(spark, data_dir, MARKERS), MARKERS) as points:
-        means = [f"avg({name})" for name in MARKERS]
-        groups = per_cluster(assign(points.rows, known), known, ["count(*)", *means])
-        occupied = groups[:, 0] > 0
-        ids = tuple(np.compress(occupied, known.ids).tolist())
-        start = Centroids(ids, MARKERS, groups[occupied, 1:])
-        clusters = fit(points, start, iterations).to_frame(spark) if ids else start.to_frame(spark, [])
+        clusters = _fitted(spark, points, start_from_groups(points, known), iterations)
     centers = clusters.unpivot(["cluster_id", "n"], MARKERS, "marker", "center")
     return centers.select("cluster_id", "marker", "n", "center")
 
@@ -220,9 +210,10 @@ def trimming_cluster_migration(
         first = fit(points, start, iterations).after
         flagged = flag_inliers(assign(points.rows, first), FEATURES, keep)
         second = refit_on_inliers(flagged, first, iterations).after
-    before = flagged.selectExpr(*FEATURES, "cluster_id as cluster_before", "kept")
-    after = assign(before, second).withColumnRenamed("cluster_id", "cluster_after")
-    return after.groupBy("cluster_before", "cluster_after", "kept").agg(F.count("*").alias("n"))
+        before = flagged.selectExpr(*FEATURES, "cluster_id as cluster_before", "kept")
+        after = assign(before, second).withColumnRenamed("cluster_id", "cluster_after")
+        routes = after.groupBy("cluster_before", "cluster_after", "kept")
+        return materialize(routes.agg(F.count("*").alias("n")), "migration")
 
 
 def kmeans_data_seeded(
@@ -232,3 +223,10 @@ def kmeans_data_seeded(
     with stored_points(spark, data_dir) as points:
         step = fit_from_data(points, k, seed)
     return step.before.to_frame(spark, step.sizes, sse=step.errors)
+
+
+def _fitted(spark: SparkSession, points: Points, start: Centroids, iterations: int) -> DataFrame:
+    """The clusters fitted from a start that is itself empty when there are no points."""
+    if not start.ids:
+        return start.to_frame(spark, [])
+    return fit(points, start, iterations).to_frame(spark)

@@ -21,7 +21,7 @@ _DELIVERED = f"points AS MATERIALIZED (SELECT * FROM {DELIVERED_CELLS} WHERE {IS
 
 def _moved(members: str, centroids: str, features: list[str] = FEATURES, per: str = "") -> str:
     keys = f"{per}, cluster_id" if per else "cluster_id"
-    means = ", ".join(f"coalesce(avg(m.{name}), any_value(c.{name})) AS {name}" for name in features)
+    means = ", ".join(f"coalesce(avg(m.{x}), any_value(c.{x})) AS {x}" for x in features)
     return f"""(
         SELECT {keys}, count(dist_sq) AS n, {means}, coalesce(sum(dist_sq), 0) AS sse
         FROM {centroids} c LEFT JOIN {members} m USING ({keys}) GROUP BY {keys})"""
@@ -39,7 +39,8 @@ def _fit(
     steps = [f"{name}0 AS MATERIALIZED (SELECT * FROM {start})"]
     for i in range(iterations):
         members = assigned(points, f"{name}{i}", features, per)
-        steps.append(f"{name}{i + 1} AS MATERIALIZED {_moved(members, f'{name}{i}', features, per)}")
+        moved = _moved(members, f"{name}{i}", features, per)
+        steps.append(f"{name}{i + 1} AS MATERIALIZED {moved}")
     return ", ".join(steps)
 
 
@@ -75,7 +76,8 @@ _SHIFT = "sqrt((a.ly6c - b.ly6c) ** 2 + (a.cd11b - b.cd11b) ** 2 + (a.sca1 - b.s
 CLUSTER_MEASUREMENTS = f"""
     WITH {_DELIVERED}, {_fit("fit", "start_centroids")} SELECT {_CLUSTER} FROM fit10"""
 
-CLUSTER_MEASUREMENTS_TRIMMED = f"WITH {_DELIVERED}, {_FIT_TRIM_REFIT} SELECT {_CLUSTER} FROM refit10"
+CLUSTER_MEASUREMENTS_TRIMMED = f"""
+    WITH {_DELIVERED}, {_FIT_TRIM_REFIT} SELECT {_CLUSTER} FROM refit10"""
 
 UNIFORM_START = f"""
     WITH drawn AS (
@@ -171,9 +173,11 @@ LABELED_CELLS = f"SELECT * FROM {LABELED_POINTS}"
 
 CELL_LABELS = f"SELECT * EXCLUDE (dist_sq) FROM {LABELED_POINTS}"
 
-CLUSTER_MEMBERS = f"{LABELED_CELLS} WHERE cluster_id = (SELECT max(cluster_id) FROM known_centroids)"
+CLUSTER_MEMBERS = f"""
+    {LABELED_CELLS} WHERE cluster_id = (SELECT max(cluster_id) FROM known_centroids)"""
 
-COUNT_CLUSTER_MEMBERS = f"SELECT cluster_id, count(*) AS n FROM {LABELED_POINTS} GROUP BY cluster_id"
+COUNT_CLUSTER_MEMBERS = f"""
+    SELECT cluster_id, count(*) AS n FROM {LABELED_POINTS} GROUP BY cluster_id"""
 
 NEAREST_CELLS = f"{LABELED_CELLS} ORDER BY {_NEAREST_FIRST} LIMIT 100"
 

@@ -38,7 +38,9 @@ def as_points(measurements: DataFrame, features: Sequence[str] = FEATURES) -> Da
     return valid(measurements).where(finite)
 
 
-def read_points(spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES) -> DataFrame:
+def read_points(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """The stored cells that can be clustered on the given markers."""
     return as_points(read_measurements(spark, data_dir), features)
 

@@ -25,7 +25,8 @@ def audit(files: Delivery, layout: records.Layout) -> DataFrame:
     """For each file: its lines by class, and the number of its first malformed line."""
     parsed = records.parse_lines(files.numbered().lines, layout, layout.required)
     verdict = F.when(files.is_header(), "header").otherwise(F.coalesce("problem", F.lit("ok")))
-    counts = [F.expr(f"count_if(verdict = '{name}') n_{name}") for name in ("header", *PROBLEMS, "ok")]
+    classes = ("header", *PROBLEMS, "ok")
+    counts = [F.expr(f"count_if(verdict = '{name}') as n_{name}") for name in classes]
     first_bad_line = F.min(F.when(F.col("verdict").isin(*PROBLEMS), F.col("line_no")))
     return (
         parsed.withColumn("verdict", verdict)
@@ -36,10 +37,10 @@ def audit(files: Delivery, layout: records.Layout) -> DataFrame:
 
 def audit_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered file against its layout, and count what jobs would drop or fail on."""
-    reports = [
-        audit(Delivery.from_table(spark, data_dir, name), layout).selectExpr(f"'{name}' source", "*")
-        for name, layout in LAYOUTS.items()
-    ]
+    reports = []
+    for name, layout in LAYOUTS.items():
+        report = audit(Delivery.from_table(spark, data_dir, name), layout)
+        reports.append(report.select(F.lit(name).alias("source"), "*"))
     return reduce(DataFrame.unionByName, reports)
 
 

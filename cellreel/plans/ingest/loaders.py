@@ -44,7 +44,7 @@ def add_measurement_shards(shards: Delivery, state: VersionedTables) -> None:
 
 
 def write_ratings(files: Delivery, output: str) -> DataFrame:
-    """Write the readable ratings to ``output/ratings`` and the other lines to ``output/rejected``."""
+    """Write readable ratings to ``output/ratings`` and the other lines to ``output/rejected``."""
     require_absent(files.spark, output)
     lines = files.numbered().body()
     write_table(rejected_lines(lines, RATING_CSV), f"{output}/rejected")
@@ -93,7 +93,8 @@ def load_measurement_shards(
     """Load the well-formed measurement shards, each once, and return the analysis columns."""
     state = VersionedTables(spark, state_dir or scratch_path(spark, "measurements"))
     add_measurement_shards(Delivery.from_table(spark, data_dir, "measurement_lines"), state)
-    return state.read("measurements").select("file_name", "line_no", "sample_id", *SCATTER, *FEATURES)
+    loaded = state.read("measurements")
+    return loaded.select("file_name", "line_no", "sample_id", *SCATTER, *FEATURES)
 
 
 def load_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -41,7 +41,9 @@ def merge_ratings(stored: DataFrame, files: Delivery, state: VersionedTables) ->
         .when(F.expr("old.ts = new.ts and old.rating = new.rating"), "kept")
         .otherwise("updated")
     )
-    merged = winners.select(*RATING_KEY, "new.rating", "new.ts", "new.delivered", action.alias("action"))
+    merged = winners.select(
+        *RATING_KEY, "new.rating", "new.ts", "new.delivered", action.alias("action")
+    )
     state.commit(replace={"ratings": merged})
     return state.read("ratings").drop("delivered")
 

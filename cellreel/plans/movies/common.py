@@ -64,7 +64,7 @@ def totals_per_listing(movies: DataFrame, ratings: DataFrame, *keys: str) -> Dat
     """Rating totals by ``genre`` and other movie columns. Every listing of a genre counts."""
     listings = explode_genres(movies, listed_genres()).groupBy("movie_id", *keys).count()
     rated = listings.join(rating_totals(ratings, "movie_id"), "movie_id")
-    weighted = rated.withColumns({name: F.col(name) * F.col("count") for name in ("rating_sum", "n")})
+    weighted = rated.selectExpr(*keys, "rating_sum * count as rating_sum", "n * count as n")
     return merge_totals(weighted, *keys)
 
 

@@ -24,7 +24,8 @@ SKETCH_PRECISION = 14
 def genre_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's mean rating per UTC month, and over the twelve calendar months up to it."""
     movies, ratings = read_movie_tables(spark, data_dir)
-    dated = ratings.where("ts is not null").select("movie_id", "rating", utc_month("ts").alias("month"))
+    month = utc_month("ts").alias("month")
+    dated = ratings.where("ts is not null").select("movie_id", "rating", month)
     monthly = rating_totals(with_genres(dated, movies), "genre", "month")
     month_number = F.year("month") * 12 + F.month("month")
     last_year = Window.partitionBy("genre").orderBy(month_number).rangeBetween(-11, 0)

@@ -51,15 +51,14 @@ def predict_ratings(
 
     movies = offsets.first.selectExpr("movie_id", "average", "offset as movie_offset")
     users = materialize(offsets.second.selectExpr("user_id", "offset as user_offset"), "offsets")
-    held_out = on_scale.where(~is_training).groupBy(*RATING_KEY).agg(F.avg("rating").alias("actual"))
-    known = lookup_join(lookup_join(held_out, movies, ["movie_id"], "left"), users, ["user_id"], "left")
+    held_out = on_scale.where(~is_training)
+    pairs = held_out.groupBy(*RATING_KEY).agg(F.avg("rating").alias("actual"))
+    pairs = lookup_join(pairs, movies, ["movie_id"], "left")
+    pairs = lookup_join(pairs, users, ["user_id"], "left")
     estimate = mean + F.zeroifnull("movie_offset") + F.zeroifnull("user_offset")
-    return known.select(
-        *RATING_KEY,
-        "actual",
-        F.coalesce("average", mean).alias("baseline"),
-        F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING)).alias("predicted"),
-    )
+    predicted = F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+    baseline = F.coalesce("average", mean).alias("baseline")
+    return pairs.select(*RATING_KEY, "actual", baseline, predicted.alias("predicted"))
 
 
 def recommend_movies(
@@ -84,9 +83,10 @@ def recommend_movies(
         .agg(F.avg(on_scale).alias("rating"))
     )
     seen = materialize(seen, "seen")
-    tastes, traits = leading_factors(seen.dropna(), "user", "item", "rating", factors, iterations, seed)
+    rated = seen.dropna()
+    tastes, traits = leading_factors(rated, "user", "item", "rating", factors, iterations, seed)
 
-    likes = seen.dropna().where(F.col("rating") >= LIKED_FROM).groupBy("item").count()
+    likes = rated.where(F.col("rating") >= LIKED_FROM).groupBy("item").count()
     [(most_likes,)] = likes.agg(F.max("count")).collect()
     prior = (F.zeroifnull("count") / (most_likes or 1)).alias("prior")
     vector = F.coalesce("vector", F.array_repeat(F.lit(0.0), factors)).alias("vector")

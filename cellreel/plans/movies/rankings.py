@@ -27,6 +27,8 @@ from cellreel.plans.movies.common import (
 from cellreel.workspace import materialize
 
 ENTRY_FIELDS = ["movie_id", "title", "n"]
+# The sketches of all tasks are merged in two steps, first into at most this many.
+SKETCH_MERGERS = 256
 
 
 def movie_popularity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +106,12 @@ def shared_movie_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different movies with one title, which totals per title merge, with own and merged means."""
     movies, ratings = read_movie_tables(spark, data_dir)
     titled = movies.where("title is not null").select("movie_id", "title")
-    rated = materialize(titled.join(rating_totals(ratings, "movie_id"), "movie_id", "left"), "rated")
+    totals = rating_totals(ratings, "movie_id")
+    rated = materialize(titled.join(totals, "movie_id", "left"), "rated")
     merged = F.try_divide(F.sum("rating_sum"), F.sum("n")).alias("merged_avg_rating")
-    shared = rated.groupBy("title").agg(F.count("*").alias("n_movies"), merged).where("n_movies > 1")
+    titles = rated.groupBy("title").agg(F.count("*").alias("n_movies"), merged)
     own_n = F.zeroifnull("n").alias("n")
-    return lookup_join(rated, shared, ["title"]).select(
+    return lookup_join(rated, titles.where("n_movies > 1"), ["title"]).select(
         "movie_id", "title", "n_movies", own_n, avg_rating(), "merged_avg_rating"
     )
 
@@ -132,9 +135,15 @@ def approx_most_rated_movies(spark: SparkSession, data_dir: str, one_in: int = 5
     low, and too high by less than a fifth of the threshold.
     """
     movies, ratings = read_movie_tables(spark, data_dir)
-    sketched = ratings.where("movie_id is not null").selectExpr(
-        f"approx_top_k(movie_id, {2 * one_in}, {20 * one_in}) as top", "count(*) as n_total"
+    sketch = F.expr(f"approx_top_k_accumulate(movie_id, {20 * one_in}) as sketch")
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {20 * one_in}), {2 * one_in})"
+    sketched = (
+        ratings.where("movie_id is not null")
+        .groupBy(F.spark_partition_id() % SKETCH_MERGERS)
+        .agg(sketch, F.count("*").alias("n"))
+        .selectExpr(f"{top} as top", "sum(n) as n_total")
     )
     counts = sketched.select(F.inline("top").alias("movie_id", "approx_n"), "n_total")
     frequent = counts.where(F.col("approx_n") * one_in > F.col("n_total"))
-    return frequent.join(movies, "movie_id", "left").select("movie_id", "title", "approx_n", "n_total")
+    titled = frequent.join(movies, "movie_id", "left")
+    return titled.select("movie_id", "title", "approx_n", "n_total")

@@ -87,7 +87,8 @@ def _profiles(counts: DataFrame) -> DataFrame:
         F.expr(f"sum(if(axis = {place}, count, 0)) / sum(count) as axis{place}")
         for place in range(len(common))
     ]
-    return counts.withColumn("axis", axis).groupBy("user_id").agg(F.sum("count").alias("n"), *shares)
+    by_user = counts.withColumn("axis", axis).groupBy("user_id")
+    return by_user.agg(F.sum("count").alias("n"), *shares)
 
 
 def _distances_to_segment_means(shares: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def decimal(text: str) -> str:
     """Trimmed text as a finite double, or null."""
     number = f"try_cast({text} AS DOUBLE)"
     pattern = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({number}) THEN {number} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({number}), {number}, NULL)"
 
 
 def tokens(text: str, separator: str) -> str:
@@ -110,7 +110,8 @@ def assigned(points: str, centroids: str, features: list[str] = FEATURES, per: s
     return f"""(
         SELECT * EXCLUDE (best), -best.id AS cluster_id, best.distance AS dist_sq
         FROM (
-            SELECT p.*, list_min([{{distance: {distance}, id: -c.cluster_id}} FOR c IN model]) AS best
+            SELECT p.*,
+                   list_min([{{distance: {distance}, id: -c.cluster_id}} FOR c IN model]) AS best
             FROM {points} p
             JOIN (SELECT {grouping} list(each) AS model FROM {centroids} each GROUP BY ALL)
             {f"USING ({per})" if per else "ON true"}))"""

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellreel.sources.tables import read_table
+from cellreel.sources.tables import arriving_files, read_table
 from cellreel.workspace import materialize
 
 
@@ -70,10 +70,7 @@ def stream_lines(
     spark: SparkSession, pattern: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the lines of text files as the files arrive. A file is never split across batches."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_lines(reader.text(pattern))
+    return _as_lines(arriving_files(spark, files_per_batch).text(pattern))
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The stored tables. A data folder holds each as ``<name>.parquet``, a file or a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # The marker channels of a measurement, in file order.
 MARKERS = tuple("c04 c05 c06 sca1 cd11b c09 c10 c11 ly6c c13 c14 c15 c16 c17".split())
@@ -35,4 +36,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the files of a stored table as a stream: those present, then those that arrive."""
     # The braces make the path a pattern, which may match a single file as well as a folder.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}", name)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read Parquet files with the schema of the table ``name`` as they arrive at ``path``."""
+    return arriving_files(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader that takes every new file. By default Spark skips those dated a week back."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

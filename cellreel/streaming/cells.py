@@ -104,7 +104,7 @@ def keep_centroids(
     def update(batch: DataFrame, state: VersionedTables) -> Changes:
         # The batch is parsed once, into a folder per shard, so that no step reads another's cells.
         staging = scratch_path(spark, "shards")
-        cells = parse_points(batch).select("file_name", *FEATURES, F.sha1("file_name").alias("shard"))
+        cells = parse_points(batch).selectExpr("file_name", *FEATURES, "sha1(file_name) as shard")
         cells = write_table(cells, staging, partition_by=["shard"])
         shards = cells.select("file_name", "shard").distinct().orderBy("file_name")
 

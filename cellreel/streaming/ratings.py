@@ -38,7 +38,7 @@ WEEKS = "genre string, week_start date, n bigint, avg_rating double"
 def keep_genre_averages(
     ratings: DataFrame, movies: DataFrame, state_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Maintain the table ``averages``, in which a user's newer rating of a movie replaces the older.
+    """Maintain the table ``averages``, in which only a user's latest rating of a movie counts.
 
     The table ``counted`` logs every rating that has been in force. A batch looks up its own pairs
     there and moves the totals by the difference, so earlier ratings are never rewritten.
@@ -101,7 +101,8 @@ def keep_weekly_activity(
         unseen = touched.where("first_arrival = last_arrival")
         dated = unseen.select("movie_id", "rating", utc_week("ts").alias("week_start"))
         totals = rating_totals(with_genres(dated, movies), "genre", "week_start")
-        return Changes(replace={"weeks": _add_totals(state, "weeks", totals, "genre", "week_start")})
+        weeks = _add_totals(state, "weeks", totals, "genre", "week_start")
+        return Changes(replace={"weeks": weeks})
 
     # Unlike dropDuplicates, an aggregation merges the copies of a row before the shuffle. In a
     # stream, the current timestamp is that of the batch and stays the same in a replay.
@@ -119,7 +120,8 @@ def stream_current_genre_averages(
 ) -> DataFrame:
     """Genre averages over each user's latest ratings, once the stream of ratings is caught up."""
     state_dir = state_dir or scratch_path(spark, "genre-averages")
-    ratings, movies = stream_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
+    ratings = stream_table(spark, data_dir, "ratings")
+    movies = read_table(spark, data_dir, "movies")
     keep_genre_averages(ratings, movies, state_dir).awaitTermination()
     return current_table(spark, state_dir, "averages", AVERAGES)
 
@@ -139,7 +141,8 @@ def stream_weekly_genre_activity(
 ) -> DataFrame:
     """Ratings per genre and week of event time, once the stream of ratings is caught up."""
     state_dir = state_dir or scratch_path(spark, "weekly-activity")
-    ratings, movies = stream_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
+    ratings = stream_table(spark, data_dir, "ratings")
+    movies = read_table(spark, data_dir, "movies")
     keep_weekly_activity(ratings, movies, state_dir).awaitTermination()
     return current_table(spark, state_dir, "weeks", WEEKS)
 

@@ -170,7 +170,7 @@ def _random_cells(random: Random, n: int) -> list[tuple]:
             random.choice(samples),
             *(center + random.randint(-8, 8) / 8 for center in random.choice(_CENTERS)),
             *random.choices(scatter, k=2),
-            **{name: random.randint(-8, 8 + 9 * place) / 8 for place, name in enumerate(MARKERS[:3])},
+            **{name: random.randint(-8, 8 + 9 * i) / 8 for i, name in enumerate(MARKERS[:3])},
         )
         for _ in range(n)
     ]
@@ -225,10 +225,11 @@ def _rating_lines(random: Random) -> list[tuple]:
     spellings = ["4", ".5", "5.", "+3.0", "45e-1", f"{WIDE_SPACE}2 ", "", "NaN", "inf", "four", "."]
     spellings += ["1e999", "4d", "0x1p2", "\N{ARABIC-INDIC DIGIT FOUR}", "4 5", "\x014"]
     times = ["", "0", "-1", "+5", "4102444800", "4102444801", "1e3", "12.0", "9" * 30]
+    odd_times = [f"91,{n},3,{text}" for n, text in enumerate(times)]
     correction = f"2,3,1.5,{NEW_YEAR_2024 + 10**8}"
     return as_lines(
         ratings_a=[RATING_HEADER, *lines[:200], *(f"90,2,{text},5" for text in spellings)],
-        ratings_b=[RATING_HEADER, *lines[150:], *(f"91,{n},3,{text}" for n, text in enumerate(times))],
+        ratings_b=[RATING_HEADER, *lines[150:], *odd_times],
         ratings_c=[RATING_HEADER, correction, "", " ", "1,1,4", "1,1,4,5,6", "1;1;4;5", ",1,4,5"],
         ratings_d=[RATING_HEADER],
     )

@@ -52,6 +52,7 @@ def test_mixture_equals_textbook_expectation_maximization(spark, data_dir):
     start = run_sql(data_dir, "FROM start_centroids ORDER BY cluster_id").to_pandas()
     means, k = start[FEATURES].values, len(start)
     weights, covariances = np.full(k, 1 / k), [np.eye(3)] * k
+    ridge = np.eye(3) / 1000
     for _ in range(20):
         densities = np.array(
             [
@@ -64,7 +65,7 @@ def test_mixture_equals_textbook_expectation_maximization(spark, data_dir):
         posteriors = densities / densities.sum(axis=0)
         weights = posteriors.mean(axis=1)
         means = [np.average(points, axis=0, weights=share) for share in posteriors]
-        covariances = [np.cov(points.T, aweights=p, bias=True) + np.eye(3) / 1000 for p in posteriors]
+        covariances = [np.cov(points.T, aweights=p, bias=True) + ridge for p in posteriors]
 
     expected = np.column_stack([start.cluster_id, weights, means, list(map(np.diag, covariances))])
     found = rows_of(gaussian_mixture_populations(spark, data_dir))
@@ -73,7 +74,8 @@ def test_mixture_equals_textbook_expectation_maximization(spark, data_dir):
 
 def test_mixture_component_without_mass_stays_as_it_was(spark, tmp_path):
     start = [(1, 0, 0, 0), (2, 500, 0, 0)]
-    folder = write_tables(tmp_path, measurements=[cell("s", 1), cell("s", 3)], start_centroids=start)
+    cells = [cell("s", 1), cell("s", 3)]
+    folder = write_tables(tmp_path, measurements=cells, start_centroids=start)
     expected = [(1, 1, 2, 0, 0, 1.001, 0.001, 0.001), (2, 0, 500, 0, 0, 1, 1, 1)]
     np.testing.assert_allclose(rows_of(gaussian_mixture_populations(spark, folder)), expected)
 
@@ -136,7 +138,8 @@ def test_communities_are_a_ring_the_ball_inside_it_and_a_rare_group(spark, tmp_p
     ]
     folder = write_tables(tmp_path, measurements=[*cells, cell("unusable", np.nan)])
 
-    found = cell_graph_communities(spark, folder).groupBy("community", "sample_id", "community_size")
+    labeled = cell_graph_communities(spark, folder)
+    found = labeled.groupBy("community", "sample_id", "community_size")
     expected = [(1, "ring", 9_000, 9_000), (2, "ball", 4_000, 4_000), (3, "rare", 90, 90)]
     assert rows_of(found.count()) == expected
 

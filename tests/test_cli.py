@@ -20,7 +20,15 @@ MOVIES = [
     "5,Unrated (1993),Heist",
     "6,too short",
 ]
-RATINGS = ["10,1,4.0,1", "11,1,3.0,2", "10,2,5.0,3", "10,3,2.0,4", "12,4,1.0,5", "13,3,oops,6", "14,1"]
+RATINGS = [
+    "10,1,4.0,1",
+    "11,1,3.0,2",
+    "10,2,5.0,3",
+    "10,3,2.0,4",
+    "12,4,1.0,5",
+    "13,3,oops,6",
+    "14,1",
+]
 SHEET = [experiment("s1", "Ann; Bo"), experiment("s2", "Bo;Bo"), experiment("s3", "Cy")]
 FIRST_CELLS = [cell("s1", 0, fsc_a=1, ssc_a=1), cell("s1", 99, fsc_a=0), cell("s2", 2)]
 SECOND_CELLS = [cell("s1", 3, ssc_a=150_000), cell("s3", 99, ssc_a=150_001), cell("s9", 10)]
@@ -55,7 +63,8 @@ def run(spark, tmp_path):
 
 
 def output_lines(folder: Path) -> list[str]:
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 def output_records(folder: Path) -> list[tuple]:
@@ -140,7 +149,8 @@ def test_an_existing_output_is_left_alone(run, tmp_path, capsys):
         ("load_ratings --ratings {}/ratings.csv", "rejected", "line_no", [7, 8]),
         ("load_movie_genres --movies {}/movies.csv", "", "line_no", [2, 2, 3, 4, 5, 6]),
         (f"load_sample_researchers {SHEET_FILE}", "", "n_listings", [1, 1, 1, 2]),
-        ("report count_valid_per_sample --data {}", "", "n", [2]),
+        ("report filter_valid_measurements --data {}", "", "sample_id", ["s1", "s1"]),
+        ("report kmeans_history --data {} --set iterations=1", "", "n", [0, 2]),
     ],
 )
 def test_commands_that_write_tables(spark, run, tmp_path, command, table, columns, expected):
@@ -167,7 +177,11 @@ STATEFUL = [
     (f"stream_weekly_genre_activity {MOVIE_TABLE} {RATING_TABLE}", "weeks.n", [1]),
     (f"stream_top_movies_per_genre {MOVIE_TABLE} {RATING_FILES}", "top_movies.n", [2]),
     (f"stream_researcher_counts {SHARDS} {SHEET_TABLE} --files-per-batch 1", "counts.n", [2]),
-    (f"stream_label_cells {SHARDS} {CELL_TABLE} --centroids {START}", "cells.line_no", [2, 2, 4, 4]),
+    (
+        f"stream_label_cells {SHARDS} {CELL_TABLE} --centroids {START}",
+        "cells.line_no",
+        [2, 2, 4, 4],
+    ),
     (f"stream_kmeans {SHARDS} --centroids {START}", "centroids.ly6c", [0, 5]),
 ]
 

@@ -26,7 +26,8 @@ def test_distinct_raters_are_within_five_percent(spark, data_dir):
             WHERE user_id IS NOT NULL AND ts IS NOT NULL
             GROUP BY GROUPING SETS ((genre, year), (genre))""",
     ).to_pylist()
-    found = {(row.genre, row.year): row for row in approx_raters_per_genre(spark, data_dir).collect()}
+    estimates = approx_raters_per_genre(spark, data_dir).collect()
+    found = {(row.genre, row.year): row for row in estimates}
     assert len(found) == len(exact)
     for truth in exact:
         row = found[truth["genre"], truth["year"]]

@@ -58,7 +58,8 @@ def test_held_out_values_do_not_influence_predictions(spark, awkward_dir, tmp_pa
         is_held_out = ts and ts >= at(NEW_YEAR_2024) and rating and 0.5 <= rating <= 5
         return user_id, movie_id, 5.5 - rating if is_held_out else rating, ts
 
-    changed = write_tables(tmp_path, ratings=[mirrored(*row) for row in awkward_tables()["ratings"]])
+    ratings = [mirrored(*row) for row in awkward_tables()["ratings"]]
+    changed = write_tables(tmp_path, ratings=ratings)
     found = predict_ratings(spark, awkward_dir).toArrow()
     assert_same_rows(found.drop("predicted"), run_sql(awkward_dir, ACTUAL_AND_BASELINE))
     assert_same_rows(predict_ratings(spark, changed).drop("actual"), found.drop("actual"))

@@ -36,15 +36,17 @@ def test_lookup_join_spreads_a_hot_key(spark, tight_limits):
 def test_broadcast_check_weighs_long_values(spark):
     with settings(spark, {MAX_BROADCAST_BYTES: 10_000}):
         assert fits_broadcast(spark.range(10).selectExpr("id", "array('short') as texts"))
-        assert not fits_broadcast(spark.range(10).selectExpr("id", "array(repeat('x', 2000)) texts"))
+        assert not fits_broadcast(spark.range(10).selectExpr("array(repeat('x', 2000)) as texts"))
 
 
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_running_totals_with_null_groups_and_long_ties(spark, any_limits, group):
     random = Random(1)
-    rows = [(random.choice(["a", "a", "b", None]), max(random.randrange(60), 30)) for _ in range(400)]
+    keys = ["a", "a", "b", None]
+    rows = [(random.choice(keys), max(random.randrange(60), 30)) for _ in range(400)]
     weights = {"position": F.lit(1), "mass": F.col("x")}
-    found = with_running_totals(frame(spark, rows, "key string, x long"), group, [F.desc("x")], weights)
+    table = frame(spark, rows, "key string, x long")
+    found = with_running_totals(table, group, [F.desc("x")], weights)
 
     groups = defaultdict(list)
     for key, x in sorted(rows, key=lambda row: -row[1]):
@@ -66,7 +68,12 @@ def test_top_k_beyond_the_window_limit(spark, tight_limits):
 
 @pytest.mark.parametrize(
     ("share", "kept"),
-    [(0.9, [0, 8, 9, 9, 18, 90]), (0.29, [0, 2, 2, 3, 5, 29]), (0, [0] * 6), (1, [1, 9, 10, 11, 20, 100])],
+    [
+        (0.9, [0, 8, 9, 9, 18, 90]),
+        (0.29, [0, 2, 2, 3, 5, 29]),
+        (0, [0, 0, 0, 0, 0, 0]),
+        (1, [1, 9, 10, 11, 20, 100]),
+    ],
 )
 def test_kept_share_of_identical_rows_is_an_exact_floor(spark, share, kept):
     sizes = [1, 9, 10, 11, 20, 100]

@@ -66,8 +66,9 @@ def test_generated_methods_stay_small_enough_to_be_compiled(spark, sample_dir, p
     tables = [
         assign(read_points(spark, sample_dir), widest).where("cluster_id = 1"),
         cluster_silhouette(spark, sample_dir),
-        *(read_records(read_table(spark, sample_dir, name), each) for name, each in LAYOUTS.items()),
     ]
+    for name, layout in LAYOUTS.items():
+        tables.append(read_records(read_table(spark, sample_dir, name), layout))
     for table in tables:
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(table, "codegen"))
         assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD

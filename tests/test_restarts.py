@@ -1,6 +1,7 @@
 """Incremental jobs and streams give the same tables however they are fed, stopped and rerun."""
 
 from contextlib import contextmanager
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -29,12 +30,17 @@ STREAMS = [
 REFRESHES = [
     (loaders.load_measurement_shards, ingest_sql.LOAD_MEASUREMENT_SHARDS, "measurement_lines"),
     (refreshes.refresh_genre_averages, ingest_sql.REFRESH_GENRE_AVERAGES, "rating_lines"),
-    (refreshes.refresh_researcher_counts, ingest_sql.REFRESH_RESEARCHER_COUNTS, "measurement_lines"),
+    (
+        refreshes.refresh_researcher_counts,
+        ingest_sql.REFRESH_RESEARCHER_COUNTS,
+        "measurement_lines",
+    ),
 ]
 
 
 def each(jobs):
-    return pytest.mark.parametrize(("job", "sql", "source"), jobs, ids=[j[0].__name__ for j in jobs])
+    names = [job.__name__ for job, _, _ in jobs]
+    return pytest.mark.parametrize(("job", "sql", "source"), jobs, ids=names)
 
 
 @contextmanager
@@ -107,7 +113,8 @@ def test_a_refused_shard_is_listed_until_a_corrected_copy_is_loaded(spark, tmp_p
         lines = as_lines(**{shard: [MEASUREMENT_HEADER, *rest] for shard, rest in shards.items()})
         folder = write_tables(tmp_path / name, measurement_lines=lines)
         loaded = loaders.load_measurement_shards(spark, folder, state_dir)
-        return rows_of(loaded, "file_name"), rows_of(VersionedTables(spark, state_dir).read("refused"))
+        refused = VersionedTables(spark, state_dir).read("refused")
+        return rows_of(loaded, "file_name"), rows_of(refused)
 
     refusals = [("b.csv", 3, bad, "bad_number"), ("c.csv", 2, "", "blank")]
     assert load("first", a=[good], b=[good, bad, ""], c=[""]) == ([("a.csv",)], refusals)
@@ -141,15 +148,14 @@ def test_a_catalog_edition_merges_whole_and_only_once(spark, awkward_dir, tmp_pa
 
 
 def test_a_stopped_fit_goes_on_after_its_last_saved_iteration(
-    spark, awkward_dir, sample_dir, tmp_path, monkeypatch
+    spark, awkward_dir, sample_dir, tmp_path
 ):
     with stopped_at_commit(4, published=True):
         kmeans_history(spark, awkward_dir, str(tmp_path))
-    step, starts = Points.step, []
-    monkeypatch.setattr(Points, "step", lambda self, start: starts.append(start) or step(self, start))
-    resumed = kmeans_history(spark, awkward_dir, str(tmp_path))
+    with mock.patch.object(Points, "step", autospec=True, side_effect=Points.step) as step:
+        resumed = kmeans_history(spark, awkward_dir, str(tmp_path))
 
-    assert len(starts) == 6
+    assert step.call_count == 6
     assert_same_rows(resumed, run_sql(awkward_dir, clustering_sql.KMEANS_HISTORY))
     with pytest.raises(ValueError, match="other centroids"):
         kmeans_history(spark, sample_dir, str(tmp_path))

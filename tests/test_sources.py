@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from cellreel.functions.text import WHITE_SPACE, trim
 from cellreel.sources import filesystem
 from cellreel.sources.deliveries import Delivery
-from cellreel.sources.records import MEASUREMENT_CSV, MOVIE_CSV, RATING_CSV, parse_lines, read_records
+from cellreel.sources.records import (
+    MEASUREMENT_CSV,
+    MOVIE_CSV,
+    RATING_CSV,
+    parse_lines,
+    read_records,
+)
 from cellreel.sources.sinks import write_tsv_file
 from cellreel.sources.versioned import VersionedTables
 from cellreel.workspace import materialize, scratch_path, scratch_scope, shared_folder
