@@ -7,14 +7,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellreel.operators.joins import lookup_join
 from cellreel.operators.ranking import with_running_totals
-from cellreel.session import rows_per_task
-from cellreel.workspace import local_frame
+from cellreel.workspace import materialize
 
 Share = Fraction | float | str
 
-# With more groups than this, their cuts are not broadcast and every row is ranked instead.
-MAX_BROADCAST_GROUPS = 10_000
+# The cuts of up to this many groups are written into the plan. More are joined in as a table.
+MAX_INLINE_GROUPS = 32
 
 
 def exact_share(share: Share) -> Fraction:
@@ -35,30 +35,14 @@ def flag_lowest_share(
     A histogram of the score shows which narrow bucket holds each group's cut. Rows in other
     buckets are flagged where they lie, and only those in that bucket are shuffled and ranked.
     """
-    spark = rows.sparkSession
-    share = exact_share(share)
-    ascending = [F.asc_nulls_last(name) for name in order]
     bucketed = rows.withColumn("_bucket", _bucket(order[0]))
-    cuts = _find_cuts(bucketed, group, share)
-    few_cuts = cuts.take(MAX_BROADCAST_GROUPS + 1)
-    if len(few_cuts) > MAX_BROADCAST_GROUPS:
-        ranked = with_running_totals(rows, [group], ascending, {"_rank": F.lit(1)})
-        kept = F.col("_rank") <= _floor_share("_rank_total", share)
-        return ranked.select(*rows.columns, kept.alias("kept"))
-
-    same_group = F.col(group).eqNullSafe(F.col("_cut_group"))
-    columns = {name: [cut[name] for cut in few_cuts] for name in cuts.columns}
-    placed = bucketed.join(F.broadcast(local_frame(spark, columns, cuts.schema)), same_group)
-    near_cut = placed.where("_bucket = _cut_bucket")
-    if max(columns["_cut_rows"], default=0) <= rows_per_task(spark):
-        rank = F.row_number().over(Window.partitionBy(group).orderBy(*ascending))
-        ranked = near_cut.withColumn("_rank", rank)
-    else:
-        ranked = with_running_totals(near_cut, [group], ascending, {"_rank": F.lit(1)})
-    clear = placed.where("_bucket != _cut_bucket")
-    return clear.select(*rows.columns, F.expr("_bucket < _cut_bucket as kept")).unionByName(
-        ranked.select(*rows.columns, F.expr("_rank <= _cut_places as kept"))
-    )
+    placed, most_at_cut = _with_cuts(bucketed, group, _find_cuts(bucketed, group, share))
+    clear = placed.where("_bucket != _cut_bucket").selectExpr("*", "_bucket < _cut_bucket as kept")
+    ascending = [F.asc_nulls_last(name) for name in order]
+    at_cut = with_running_totals(
+        placed.where("_bucket = _cut_bucket"), [group], ascending, {"_rank": F.lit(1)}, most_at_cut
+    ).selectExpr("*", "_rank <= _cut_places as kept")
+    return clear.select(*rows.columns, "kept").union(at_cut.select(*rows.columns, "kept"))
 
 
 def keep_lowest_share(
@@ -110,18 +94,33 @@ def _bucket(score: str) -> Column:
     return F.expr(f"floor(greatest(least({steps}, 1e5), -1e5))")
 
 
-def _find_cuts(bucketed: DataFrame, group: str, share: Fraction) -> DataFrame:
-    """Per group: the bucket of its last kept row, that bucket's rows, and how many are kept."""
-    whole_group = Window.partitionBy(group)
-    histogram = bucketed.groupBy(group, "_bucket").agg(F.count("*").alias("_cut_rows"))
-    below = F.sum("_cut_rows").over(whole_group.orderBy("_bucket")) - F.col("_cut_rows")
-    summed = histogram.select(
-        F.col(group).alias("_cut_group"),
-        F.col("_bucket").alias("_cut_bucket"),
-        "_cut_rows",
-        below.alias("below"),
-        F.sum("_cut_rows").over(whole_group).alias("size"),
+def _find_cuts(bucketed: DataFrame, group: str, share: Share) -> DataFrame:
+    """Per group: the bucket of its last kept row, how many rows of it are kept, and of how many."""
+    same_group = f"partition by `{group}`"
+    histogram = bucketed.groupBy(group, "_bucket").count()
+    summed = histogram.selectExpr(
+        "*",
+        f"sum(count) over ({same_group} order by _bucket) - count as _below",
+        f"sum(count) over ({same_group}) as _size",
+    )
+    places = _floor_share("_size", exact_share(share)) - F.col("_below")
+    return (
+        summed.withColumn("_cut_places", places)
+        .where("_cut_places <= count and (_cut_places > 0 or _below = 0)")
+        .selectExpr(f"`{group}`", "_bucket as _cut_bucket", "_cut_places", "count as _cut_rows")
     )
-    places = summed.withColumn("_cut_places", _floor_share("size", share) - F.col("below"))
-    holds_cut = "_cut_places <= _cut_rows and (_cut_places > 0 or below = 0)"
-    return places.where(holds_cut).drop("below", "size")
+
+
+def _with_cuts(rows: DataFrame, group: str, cuts: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with the cut of their group, and the most rows that lie in the bucket of any cut."""
+    few = cuts.take(MAX_INLINE_GROUPS + 1)
+    groups, buckets, places, sizes = ([cut[name] for cut in few] for name in cuts.columns)
+    if 0 < len(few) <= MAX_INLINE_GROUPS and None not in groups:
+        own = F.array_position(F.lit(groups), F.col(group)).cast("int") - 1
+        inlined = {"_cut_bucket": F.lit(buckets)[own], "_cut_places": F.lit(places)[own]}
+        return rows.withColumns(inlined), max(sizes)
+
+    # As a struct, a null group still equals itself in the join.
+    cuts = materialize(cuts.withColumn("_key", F.struct(group)).drop(group), "cuts")
+    [(most_rows,)] = cuts.selectExpr("coalesce(max(_cut_rows), 0)").collect()
+    return lookup_join(rows.withColumn("_key", F.struct(group)), cuts, ["_key"]), most_rows

@@ -1,8 +1,8 @@
 """The expected results of the clustering jobs, in DuckDB SQL with their iterations unrolled."""
 
 from cellreel.plans.sql import (
+    CELL_RECORDS,
     CELLS,
-    DELIVERED_CELLS,
     FEATURES,
     IS_POINT,
     LABELED_POINTS,
@@ -16,7 +16,7 @@ from cellreel.plans.sql import (
 _CLUSTER = "cluster_id, n, ly6c, cd11b, sca1"
 _NEAREST_FIRST = "dist_sq, ly6c, cd11b, sca1, sample_id NULLS LAST"
 _STORED = f"points AS MATERIALIZED {POINTS}"
-_DELIVERED = f"points AS MATERIALIZED (SELECT * FROM {DELIVERED_CELLS} WHERE {IS_POINT})"
+_DELIVERED = f"points AS MATERIALIZED (SELECT * FROM {CELL_RECORDS} WHERE {IS_POINT})"
 
 
 def _moved(members: str, centroids: str, features: list[str] = FEATURES, per: str = "") -> str:

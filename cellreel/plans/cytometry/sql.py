@@ -1,12 +1,12 @@
 """The expected results of the cytometry jobs and reports, in DuckDB SQL."""
 
 from cellreel.plans.sql import (
+    CELL_RECORDS,
     CELLS,
-    DELIVERED_CELLS,
-    DELIVERED_SHEET,
     IS_VALID,
     MARKERS,
     POINTS,
+    SHEET_RECORDS,
     credits,
     listed_names,
 )
@@ -17,7 +17,7 @@ _TEAMS = f"""(
     WHERE sample_id IS NOT NULL AND researcher <> '')"""
 
 VALID_MEASUREMENTS_PER_RESEARCHER = f"""
-    SELECT {_POSITION}, * FROM {credits(DELIVERED_SHEET, DELIVERED_CELLS)}"""
+    SELECT {_POSITION}, * FROM {credits(SHEET_RECORDS, CELL_RECORDS)}"""
 
 ANALYSIS_COLUMNS = f"SELECT sample_id, fsc_a, ssc_a, ly6c, cd11b, sca1 FROM {CELLS}"
 

@@ -1,7 +1,7 @@
 """The expected results of the audits, loads, merges and refreshes, in DuckDB SQL."""
 
 from cellreel.plans import sql
-from cellreel.plans.sql import CELLS, DELIVERED_CELLS, DELIVERED_SHEET, IS_COMPLETE, IS_VALID
+from cellreel.plans.sql import CELL_RECORDS, CELLS, IS_COMPLETE, IS_VALID, SHEET_RECORDS
 
 
 def _classed_lines(table: str, well_shaped: str, numbers_parse: str = "true") -> str:
@@ -51,9 +51,9 @@ UNMATCHED_JOIN_KEYS = f"""
     UNION ALL {_only_in("experiments", "sheet", "cells", "sample_id")}
     UNION ALL {_only_in("measurements", "cells", "sheet", "sample_id")}"""
 
-DELIVERED_MOVIES = f"SELECT * FROM {sql.DELIVERED_MOVIES}"
+DELIVERED_MOVIES = f"SELECT * FROM {sql.MOVIE_RECORDS}"
 
-DELIVERED_RATINGS = f"SELECT * FROM {sql.DELIVERED_RATINGS} WHERE rating IS NOT NULL"
+DELIVERED_RATINGS = f"SELECT * FROM {sql.RATING_RECORDS} WHERE rating IS NOT NULL"
 
 REJECTED_RATING_LINES = f"""
     SELECT file_name, line_no, line, class AS reason FROM ({_RATING_LINES}) WHERE {_IS_BAD}"""
@@ -61,17 +61,17 @@ REJECTED_RATING_LINES = f"""
 MEASUREMENT_DATA_LINES = f"SELECT * FROM {sql.body('measurement_lines')}"
 
 LOAD_MEASUREMENT_SHARDS = f"""
-    SELECT * FROM {DELIVERED_CELLS}
+    SELECT * FROM {CELL_RECORDS}
     WHERE file_name NOT IN (SELECT file_name FROM ({_MEASUREMENT_LINES}) WHERE {_IS_BAD})"""
 
 LOAD_MOVIE_GENRES = f"""
     SELECT file_name, line_no, generate_subscripts(listed, 1) AS position, movie_id, title,
            unnest(listed) AS genre
-    FROM (SELECT *, {sql.tokens("genres", "|")} AS listed FROM {sql.DELIVERED_MOVIES})"""
+    FROM (SELECT *, {sql.tokens("genres", "|")} AS listed FROM {sql.MOVIE_RECORDS})"""
 
 LOAD_SAMPLE_RESEARCHERS = f"""
     SELECT sample_id, researcher, count(*) AS n_listings
-    FROM {sql.listed_names(DELIVERED_SHEET)} GROUP BY sample_id, researcher"""
+    FROM {sql.listed_names(SHEET_RECORDS)} GROUP BY sample_id, researcher"""
 
 UPSERT_RATINGS = f"""
     WITH old AS (
@@ -93,7 +93,7 @@ UPSERT_RATINGS = f"""
 
 MERGE_MOVIE_CATALOG = f"""
     WITH new AS (
-        SELECT DISTINCT ON (movie_id) * FROM {sql.DELIVERED_MOVIES}
+        SELECT DISTINCT ON (movie_id) * FROM {sql.MOVIE_RECORDS}
         WHERE movie_id <> '' ORDER BY file_name DESC, line_no DESC)
     SELECT movie_id, coalesce(new.title, old.title) AS title,
            coalesce(new.genres, old.genres) AS genres,
@@ -114,10 +114,10 @@ REFRESH_GENRE_AVERAGES = f"""
 
 REFRESH_RESEARCHER_COUNTS = f"""
     WITH new_sheet AS (
-        SELECT * FROM {DELIVERED_SHEET}
+        SELECT * FROM {SHEET_RECORDS}
         UNION ALL
         SELECT sample_id, researchers FROM experiments
-        WHERE {sql.trim("sample_id")} NOT IN (SELECT sample_id FROM {DELIVERED_SHEET})),
+        WHERE {sql.trim("sample_id")} NOT IN (SELECT sample_id FROM {SHEET_RECORDS})),
     all_cells AS (
         SELECT sample_id, fsc_a, ssc_a FROM {CELLS}
         UNION ALL

@@ -1,9 +1,9 @@
 """The expected results of the movie jobs and reports, in DuckDB SQL."""
 
 from cellreel.plans.sql import (
-    DELIVERED_MOVIES,
-    DELIVERED_RATINGS,
     MOVIE_GENRES,
+    MOVIE_RECORDS,
+    RATING_RECORDS,
     UTC_TIME,
     body,
     listed_genres,
@@ -36,7 +36,7 @@ def _offset_iteration(i: int) -> str:
 
 AVERAGE_RATING_PER_GENRE = f"""
     SELECT genre, avg(rating) AS avg_rating, count(*) AS n
-    FROM {listed_genres(DELIVERED_MOVIES)} JOIN {DELIVERED_RATINGS} USING (movie_id)
+    FROM {listed_genres(MOVIE_RECORDS)} JOIN {RATING_RECORDS} USING (movie_id)
     WHERE rating IS NOT NULL GROUP BY genre"""
 
 RATING_TOTALS_PER_TITLE_GENRE = f"""
@@ -44,12 +44,12 @@ RATING_TOTALS_PER_TITLE_GENRE = f"""
         SELECT {trim("f[1]")} AS movie_id, f[2] AS title, f[3] AS genres
         FROM (SELECT string_split(line, ',') AS f FROM {body("movie_lines")}) WHERE len(f) = 3)
     SELECT title, genre, sum(rating) AS rating_sum, count(*) AS n
-    FROM {listed_genres("split_movies")} JOIN {DELIVERED_RATINGS} USING (movie_id)
+    FROM {listed_genres("split_movies")} JOIN {RATING_RECORDS} USING (movie_id)
     WHERE rating IS NOT NULL GROUP BY title, genre"""
 
 TOP_MOVIES_PER_GENRE = f"""
-    WITH counts AS (SELECT movie_id, count(*) AS n FROM {DELIVERED_RATINGS} GROUP BY movie_id),
-    entries AS (SELECT * FROM {listed_genres(DELIVERED_MOVIES)} JOIN counts USING (movie_id))
+    WITH counts AS (SELECT movie_id, count(*) AS n FROM {RATING_RECORDS} GROUP BY movie_id),
+    entries AS (SELECT * FROM {listed_genres(MOVIE_RECORDS)} JOIN counts USING (movie_id))
     SELECT genre, rank, title, n FROM {_top_five("entries", "genre", _MOST_RATED_FIRST)}"""
 
 EXPLODE_MOVIE_GENRES = f"SELECT * FROM {_LISTED}"

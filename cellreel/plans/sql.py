@@ -127,11 +127,11 @@ CELLS = f"(SELECT * REPLACE ({trim('sample_id')} AS sample_id) FROM measurements
 POINTS = f"(SELECT sample_id, ly6c, cd11b, sca1 FROM {CELLS} WHERE {IS_POINT})"
 LABELED_POINTS = assigned(POINTS, "known_centroids")
 
-DELIVERED_MOVIES = f"""(
+MOVIE_RECORDS = f"""(
     SELECT file_name, line_no, {trim("f[1]")} AS movie_id, f[2] AS title, f[3] AS genres
     FROM {quoted_records(body("movie_lines"), 3)})"""
-DELIVERED_SHEET = f"""(
+SHEET_RECORDS = f"""(
     SELECT {trim("f[1]")} AS sample_id, f[8] AS researchers
     FROM {quoted_records(body("experiment_lines"), 8)})"""
-DELIVERED_RATINGS = rating_records(body("rating_lines"))
-DELIVERED_CELLS = measurement_records(body("measurement_lines"))
+RATING_RECORDS = rating_records(body("rating_lines"))
+CELL_RECORDS = measurement_records(body("measurement_lines"))

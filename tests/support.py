@@ -3,7 +3,6 @@
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -72,8 +71,6 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
             return (0, value is None)
         if isinstance(value, float):
             return (1, float(f"{value:.7g}"))
-        if isinstance(value, datetime):
-            return (1, value.timestamp())
         return (1, repr(value) if isinstance(value, list) else value)
 
     doubles_last = sorted(range(table.num_columns), key=lambda i: table[i].type == pa.float64())
@@ -85,6 +82,4 @@ def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(got, datetime) and isinstance(wanted, datetime):
-        return got.timestamp() == wanted.timestamp()
     return got == wanted

@@ -83,14 +83,13 @@ def test_kept_share_of_identical_rows_is_an_exact_floor(spark, share, kept):
     assert rows_of(counted) == list(zip(sizes, sizes, kept))
 
 
-@pytest.mark.parametrize("max_groups", [selection.MAX_BROADCAST_GROUPS, 1])
-def test_lowest_share_of_any_scores(spark, any_limits, monkeypatch, max_groups):
-    monkeypatch.setattr(selection, "MAX_BROADCAST_GROUPS", max_groups)
+@pytest.mark.parametrize("tied_group", ["tied", None])
+def test_lowest_share_of_any_scores(spark, any_limits, tied_group):
     ascending = {
         "wide": [-math.inf, -1e300, -2.0, -1e-300, 0.0, 1e-300, 3.0, 1e300, math.inf, None],
         "narrow": [1 + n * 1e-12 for n in range(90)],
         "negative": [-100.0 + n for n in range(70)],
-        None: [1.0, *[math.inf] * 60, None],
+        tied_group: [1.0, *[math.inf] * 60, None],
     }
     rows = [(key, x, place) for key, xs in ascending.items() for place, x in enumerate(xs)]
     table = frame(spark, rows, "key string, x double, place long")
