@@ -44,7 +44,7 @@ def relabel(rows: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataF
     """Replace the nodes in ``columns`` by their components. A node without a label stays."""
     for column in columns:
         lookup = labels.selectExpr(f"node as {column}", "component as _label")
-        joined = lookup_join(rows, lookup, [column], "left")
+        joined = lookup_join(rows, lookup, [column], "left", costly_rows=column != columns[0])
         rows = joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
     return rows
 

@@ -33,17 +33,24 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Equi-join skewed ``rows`` with a ``lookup`` of any size.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is read twice, so
-    materialize one that is costly to compute.
+    materialize one that is costly to compute. If it is too large to broadcast, the rows are read
+    twice as well, first for their hot keys; ``costly_rows`` are then saved in between.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if costly_rows:
+        rows = materialize(rows, "join-input")
     hot = _hot_keys(rows, keys)
     return _join_salted(_salted(rows, hot, keys), lookup, hot, keys, how)
 
@@ -65,18 +72,22 @@ class RepeatedLookup(ExitStack):
 
     def join(self, lookup: DataFrame) -> DataFrame:
         """The inner join of the rows with this version of the lookup."""
-        if not self._planned and not fits_broadcast(lookup):
-            self._hot = _hot_keys(self._rows, self._keys)
-            salted = _salted(self._rows, self._hot, self._keys)
-            partitions = int(salted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            placed = salted.repartition(partitions, *self._keys, "_salt")
-            in_order = placed.sortWithinPartitions(*self._keys, "_salt")
-            self._rows = self.enter_context(cached(in_order))
-        self._planned = True
+        if not self._planned:
+            lookup = materialize(lookup, "first-lookup")
+            if not fits_broadcast(lookup):
+                self._partition_rows()
+            self._planned = True
         if self._hot is None:
             return self._rows.join(F.broadcast(lookup), self._keys)
         return _join_salted(self._rows, lookup, self._hot, self._keys, "inner")
 
+    def _partition_rows(self) -> None:
+        self._hot = _hot_keys(self._rows, self._keys)
+        salted = _salted(self._rows, self._hot, self._keys)
+        partitions = int(salted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        placed = salted.repartition(partitions, *self._keys, "_salt")
+        self._rows = self.enter_context(cached(placed.sortWithinPartitions(*self._keys, "_salt")))
+
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At most ``MAX_HOT_KEYS`` keys that overfill a task, with the ``_tasks`` that they need."""

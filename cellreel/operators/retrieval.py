@@ -27,32 +27,35 @@ def top_unseen_items(users: DataFrame, items: DataFrame, seen: DataFrame, k: int
     ``users`` has (user, vector), ``items`` (item, vector, prior) and ``seen`` (user, item). The
     score is the item's prior plus the dot product of its vector with the user's unit vector.
     """
-    unit = F.transform("vector", lambda x: F.coalesce(F.try_divide(x, "length"), F.lit(0.0)))
-    users = users.withColumn("length", _length()).select("user", unit.alias("vector"))
-    users = materialize(users, "users")
-    bounded = items.withColumn("bound", _length() + F.col("prior"))
-    placed = with_running_totals(bounded, [], [F.desc("bound"), "item"], {"place": F.lit(1)})
-    tier, slot = f"int((place - 1) div {TIER_SIZE})", f"int((place - 1) % {TIER_SIZE})"
-    items = materialize(placed.selectExpr("*", f"{tier} as tier", f"{slot} as slot"), "items")
-    seen_slots = (
-        lookup_join(seen, items.select("item", "tier", "slot"), ["item"])
-        .groupBy("user", "tier")
-        .agg(F.collect_set("slot").alias("seen"))
-    )
+    users = materialize(_with_unit_vectors(users), "users")
+    items = materialize(_in_tiers(items), "items")
+    everyone = users.withColumn("tiers", F.array(F.lit(0)))
+    best = materialize(_score(everyone, items.where("tier = 0"), seen, k), "first-tier")
 
-    first_tier = users.withColumn("tiers", F.array(F.lit(0)))
-    best = _score(first_tier, items.where("tier = 0"), seen_slots.where("tier = 0"), k)
-    best = materialize(best, "first-tier")
     to_beat = best.groupBy("user").agg(F.when(F.count("*") == k, F.min("score")).alias("to_beat"))
     needs = users.join(to_beat, "user", "left").withColumn("needed", _tiers_needed(items))
     unfinished = needs.where("needed > 1").withColumn("tiers", F.expr("sequence(1, needed - 1)"))
     unfinished = materialize(unfinished, "unfinished")
     if not unfinished.isEmpty():
-        best = best.unionByName(_score(unfinished, items, seen_slots, k))
+        own_seen = lookup_join(seen, unfinished.select("user"), ["user"], "left_semi")
+        best = best.unionByName(_score(unfinished, items.where("tier > 0"), own_seen, k))
     top = top_k_per_group(best, ["user"], [F.desc("score"), "place"], k)
     return top.select("user", "rank", "item", "score")
 
 
+def _with_unit_vectors(users: DataFrame) -> DataFrame:
+    unit = F.transform("vector", lambda x: F.coalesce(F.try_divide(x, "length"), F.lit(0.0)))
+    return users.withColumn("length", _length()).select("user", unit.alias("vector"))
+
+
+def _in_tiers(items: DataFrame) -> DataFrame:
+    """Add each item's highest possible score as ``bound``, and its place, tier and slot by it."""
+    bounded = items.withColumn("bound", _length() + F.col("prior"))
+    placed = with_running_totals(bounded, [], [F.desc("bound"), "item"], {"place": F.lit(1)})
+    tier, slot = f"int((place - 1) div {TIER_SIZE})", f"int((place - 1) % {TIER_SIZE})"
+    return placed.selectExpr("*", f"{tier} as tier", f"{slot} as slot")
+
+
 def _length() -> Column:
     return F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
 
@@ -67,12 +70,17 @@ def _tiers_needed(items: DataFrame) -> Column:
     return needed
 
 
-def _score(users: DataFrame, items: DataFrame, seen_slots: DataFrame, k: int) -> DataFrame:
+def _score(users: DataFrame, items: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """Each user's best ``k`` unseen items in each of their ``tiers``."""
     tasks = tasks_for(users.sparkSession, users.count())
     shard = f"pmod(hash(user), {tasks}) as shard"
     requests = users.selectExpr("user", "vector", shard, "explode(tiers) as tier")
     offers = items.join(users.selectExpr(shard, "explode(tiers) as tier").distinct(), "tier")
+    seen_slots = (
+        lookup_join(seen, items.select("item", "tier", "slot"), ["item"])
+        .groupBy("user", "tier")
+        .agg(F.collect_set("slot").alias("seen"))
+    )
     requests = requests.join(seen_slots, ["user", "tier"], "left")
 
     def score(users: pa.Table, items: pa.Table) -> pa.Table:

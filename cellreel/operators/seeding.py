@@ -1,6 +1,7 @@
 """Starts for k-means that are chosen from the data."""
 
 import math
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -23,7 +24,9 @@ def start_around_mean(points: Points, k: int, seed: int) -> Centroids:
     if not n:
         return Centroids.numbered(points.features, [])
     means = np.array(sums) / n
-    deviations = np.sqrt(points.total(lambda block: np.square(block.T - means).sum(axis=0)) / n)
+    # Whatever floating-point error the means have shows in the offsets, and is taken out again.
+    offsets, squares = points.total(partial(_power_sums, means)) / n
+    deviations = np.sqrt((squares - offsets**2).clip(min=0))
     draws = Centroids.uniform(k, points.features, seed)
     return draws.moved_to(means + (4 * draws.coordinates - 2) * deviations)
 
@@ -71,6 +74,11 @@ def fit_from_data(points: Points, k: int, seed: int) -> Step:
     return Step.from_totals(nothing, np.empty((0, 2 + len(points.features))))
 
 
+def _power_sums(origin: np.ndarray, block: np.ndarray) -> np.ndarray:
+    gaps = block - origin[:, None]
+    return np.stack([gaps.sum(axis=1), np.square(gaps).sum(axis=1)])
+
+
 def _has_settled(step: Step) -> bool:
     error = step.errors.sum()
     return error == 0 or step.sizes @ step.shifts**2 <= MIN_GAIN * error
@@ -87,20 +95,31 @@ def _choose_start(points: Points, k: int, seed: int) -> np.ndarray:
     uniform = as_matrix(shuffled.limit(SUMMARY_POINTS).toArrow(), points.features)
     if not uniform.size:
         return uniform.T
-    rough = _spread_start(uniform, np.ones(uniform.shape[1]), k, random)
+    centers = _spread_start(uniform, np.ones(uniform.shape[1]), k, random)
+
+    # A summary misses what is small beside the error of the centers that it was drawn for. So it
+    # is drawn again for as long as that error falls steeply, as it does with extreme outliers.
+    for draw in range(1, k + 1):
+        step = points.step(Centroids.numbered(points.features, centers))
+        matrix, weights = _summary(points, step, seed + draw)
+        starts = (_spread_start(matrix, weights, k, random) for _ in range(TRIAL_STARTS))
+        fits = [_fit_summary(matrix, weights, start) for start in starts]
+        errors = [nearest(matrix, fitted)[1] @ weights for fitted in fits]
+        centers = fits[np.argmin(errors)]
+        if min(errors) >= step.errors.sum() / 10:
+            break
+    return centers
+
 
-    # Far points and small clusters are drawn more often than the rest, and weigh less for it.
-    step = points.step(Centroids.numbered(points.features, rough))
+def _summary(points: Points, step: Step, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted points. Far ones and small clusters are drawn more often, and weigh less for it."""
     own_size = F.element_at(F.lit(step.sizes.tolist()), F.col("cluster_id").cast("int"))
-    sensitivity = F.col("dist_sq") / float(step.errors.sum() or 1) + 1 / (len(rough) * own_size)
-    chance = F.least(F.lit(1.0), sensitivity * SUMMARY_POINTS / 2)
-    drawn = assign(points.rows, step.before).withColumn("_chance", chance)
-    summary = drawn.where(F.rand(seed + 1) < F.col("_chance")).toArrow()
-    matrix, weights = as_matrix(summary, points.features), 1 / summary["_chance"].to_numpy()
-
-    starts = (_spread_start(matrix, weights, k, random) for _ in range(TRIAL_STARTS))
-    fits = (_fit_summary(matrix, weights, start) for start in starts)
-    return min(fits, key=lambda centers: nearest(matrix, centers)[1] @ weights)
+    share_of_error = F.col("dist_sq") / float(step.errors.sum() or 1)
+    sensitivity = (share_of_error + 1 / len(step.sizes) / own_size) / 2
+    chance = F.least(F.lit(1.0), sensitivity * SUMMARY_POINTS)
+    candidates = assign(points.rows, step.before).withColumn("_chance", chance)
+    drawn = candidates.where(F.rand(seed) < F.col("_chance")).toArrow()
+    return as_matrix(drawn, points.features), 1 / drawn["_chance"].to_numpy()
 
 
 def _spread_start(

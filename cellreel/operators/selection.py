@@ -4,11 +4,12 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellreel.operators.joins import lookup_join
 from cellreel.operators.ranking import with_running_totals
+from cellreel.session import tasks_for
 from cellreel.workspace import materialize
 
 Share = Fraction | float | str
@@ -36,12 +37,15 @@ def flag_lowest_share(
     buckets are flagged where they lie, and only those in that bucket are shuffled and ranked.
     """
     bucketed = rows.withColumn("_bucket", _bucket(order[0]))
-    placed, most_at_cut = _with_cuts(bucketed, group, _find_cuts(bucketed, group, share))
+    cuts = _find_cuts(bucketed, group, share)
+    placed, most_at_cut, all_at_cut = _with_cuts(bucketed, group, cuts)
     clear = placed.where("_bucket != _cut_bucket").selectExpr("*", "_bucket < _cut_bucket as kept")
     ascending = [F.asc_nulls_last(name) for name in order]
     at_cut = with_running_totals(
         placed.where("_bucket = _cut_bucket"), [group], ascending, {"_rank": F.lit(1)}, most_at_cut
     ).selectExpr("*", "_rank <= _cut_places as kept")
+    # A cached result keeps its partitions, and every later pass would start a task for each.
+    at_cut = at_cut.coalesce(tasks_for(rows.sparkSession, all_at_cut))
     return clear.select(*rows.columns, "kept").union(at_cut.select(*rows.columns, "kept"))
 
 
@@ -111,16 +115,16 @@ def _find_cuts(bucketed: DataFrame, group: str, share: Share) -> DataFrame:
     )
 
 
-def _with_cuts(rows: DataFrame, group: str, cuts: DataFrame) -> tuple[DataFrame, int]:
-    """The rows with the cut of their group, and the most rows that lie in the bucket of any cut."""
+def _with_cuts(rows: DataFrame, group: str, cuts: DataFrame) -> tuple[DataFrame, int, int]:
+    """The rows with the cut of their group, and the largest and total size of the cut buckets."""
     few = cuts.take(MAX_INLINE_GROUPS + 1)
     groups, buckets, places, sizes = ([cut[name] for cut in few] for name in cuts.columns)
     if 0 < len(few) <= MAX_INLINE_GROUPS and None not in groups:
         own = F.array_position(F.lit(groups), F.col(group)).cast("int") - 1
         inlined = {"_cut_bucket": F.lit(buckets)[own], "_cut_places": F.lit(places)[own]}
-        return rows.withColumns(inlined), max(sizes)
+        return rows.withColumns(inlined), max(sizes), sum(sizes)
 
     # As a struct, a null group still equals itself in the join.
     cuts = materialize(cuts.withColumn("_key", F.struct(group)).drop(group), "cuts")
-    [(most_rows,)] = cuts.selectExpr("coalesce(max(_cut_rows), 0)").collect()
-    return lookup_join(rows.withColumn("_key", F.struct(group)), cuts, ["_key"]), most_rows
+    [counts] = cuts.selectExpr("nvl(max(_cut_rows), 0)", "nvl(sum(_cut_rows), 0)").collect()
+    return lookup_join(rows.withColumn("_key", F.struct(group)), cuts, ["_key"]), *counts

@@ -2,38 +2,36 @@
 
 Overlaps are a sparse matrix product, computed in tiles. The sets are hashed into blocks, and the
 task for two blocks gets each member's two short lists of sets. It counts in memory and returns only
-k partners per set, so the pairs within a member's list are never shuffled.
+k partners per set.
 
 Two kinds of skew get exact treatment of their own:
 
 * A member of very many sets (a hub) is left out of the product and kept as one bit in each set's
   mask. Among sets with equal masks, only the smallest few can win on hubs alone.
-* Sets with very many members have separate blocks. The tiles between those are split by member,
-  and their partial counts are added up afterwards.
+* Sets with very many members have separate blocks. Their tiles are split by member, and the partial
+  counts are added up afterwards.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellreel.operators.blocks import first_k
 from cellreel.operators.joins import lookup_join
 from cellreel.operators.ranking import top_k_per_group
-from cellreel.session import rows_per_task
+from cellreel.session import rows_per_task, tasks_for
 from cellreel.workspace import local_frame, materialize
 
 HUB_DEGREE = 1_000
 # There are 2 ** MAX_HUBS masks. Further hubs take part in the product like any other member.
 MAX_HUBS = 12
-# A tile holds memberships as bare integers, so it has room for more of them than for rows.
-_MEMBERSHIPS_PER_ROW = 4
+# A tile holds its list entries as bare integers, so it has room for more of them than for rows.
+_ENTRIES_PER_ROW = 4
 _PAIRS_IN_MEMORY = 1_000_000
-_TILE = ["block", "other_block", "part"]
 
 
 def most_similar_sets(memberships: DataFrame, k: int, min_common: int) -> DataFrame:
@@ -45,11 +43,11 @@ def most_similar_sets(memberships: DataFrame, k: int, min_common: int) -> DataFr
     if min_common < 1:
         raise ValueError("min_common must be at least 1")
     memberships = materialize(memberships.select("set_id", "member").dropna().distinct(), "members")
-    degrees = memberships.groupBy("member").count().where(F.col("count") > HUB_DEGREE)
-    hubs = [row.member for row in degrees.orderBy(F.desc("count"), "member").take(MAX_HUBS)]
+    hubs, n_pairs = _find_hubs(memberships)
     sets = materialize(_describe_sets(memberships, hubs, min_common), "sets")
 
-    overlaps = _count_overlaps(memberships.where(~F.col("member").isin(hubs)), sets, k, min_common)
+    without_hubs = memberships.where(~F.col("member").isin(hubs))
+    overlaps = _count_overlaps(without_hubs, sets, n_pairs, k, min_common)
     if len(hubs) >= min_common:
         overlaps = overlaps.unionByName(_partners_by_hubs_alone(sets, k, min_common))
     pairs = overlaps.groupBy("code", "other_code").agg(F.sum("n").alias("n"))
@@ -57,15 +55,25 @@ def most_similar_sets(memberships: DataFrame, k: int, min_common: int) -> DataFr
     own = sets.select("code", "set_id", "size", "mask")
     other = own.toDF("other_code", "other_id", "other_size", "other_mask")
     scored = (
-        lookup_join(lookup_join(pairs, own, ["code"]), other, ["other_code"])
+        lookup_join(pairs.join(own, "code"), other, ["other_code"], costly_rows=True)
         .withColumn("n_common", F.expr("n + bit_count(mask & other_mask)"))
         .withColumn("similarity", F.expr("n_common / (size + other_size - n_common)"))
         .where(F.col("n_common") >= min_common)
     )
-    top = top_k_per_group(scored, ["code"], [F.desc("similarity"), "other_code"], k)
+    top = top_k_per_group(scored, ["set_id"], [F.desc("similarity"), "other_code"], k)
     return top.select("set_id", "rank", "other_id", "n_common", "similarity")
 
 
+def _find_hubs(memberships: DataFrame) -> tuple[list, int]:
+    """The hubs, and the size of the product that the other members leave to be computed."""
+    degrees = materialize(memberships.groupBy("member").count(), "degrees")
+    busiest = degrees.where(F.col("count") > HUB_DEGREE).orderBy(F.desc("count"), "member")
+    hubs = [row.member for row in busiest.take(MAX_HUBS)]
+    others = degrees.where(~F.col("member").isin(hubs))
+    [(n_pairs,)] = others.selectExpr("coalesce(sum(pow(count, 2)), 0)").collect()
+    return hubs, int(n_pairs)
+
+
 def _describe_sets(memberships: DataFrame, hubs: list, min_common: int) -> DataFrame:
     """Each large enough set's size, hub mask, and an integer ``code`` that sorts like its id."""
     bit = F.lit(0)
@@ -77,59 +85,80 @@ def _describe_sets(memberships: DataFrame, hubs: list, min_common: int) -> DataF
     return in_order.withColumn("code", F.monotonically_increasing_id())
 
 
-def _count_overlaps(memberships: DataFrame, sets: DataFrame, k: int, min_common: int) -> DataFrame:
-    """Rows of (code, other_code, n) whose sums are the overlaps of all pairs that can still win."""
+def _tiling(sets: DataFrame, n_pairs: int) -> tuple[Column, Column]:
+    """A set's ``block``, and the ``parts`` of the tile for two blocks, so that each fits a task.
+
+    The blocks of large sets have negative numbers.
+    """
     spark = sets.sparkSession
     limit = rows_per_task(spark)
+    room = limit * _ENTRIES_PER_ROW
     [(in_small, in_large, largest)] = sets.selectExpr(
-        f"coalesce(sum(size) filter (where size <= {limit}), 0)",
-        f"coalesce(sum(size) filter (where size > {limit}), 0)",
+        f"coalesce(sum(size) filter (where size <= {limit}), 1)",
+        f"coalesce(sum(size) filter (where size > {limit}), 1)",
         "coalesce(max(size), 1)",
     ).collect()
-    per_block = limit * _MEMBERSHIPS_PER_ROW
-    enough_for_all_cores = math.isqrt(2 * spark.sparkContext.defaultParallelism)
-    n_blocks = max(math.ceil(in_small / per_block), enough_for_all_cores)
-    n_parts = math.ceil(largest / limit)
-    n_large = math.ceil(in_large / (per_block * n_parts))
-
-    # The blocks of large sets have negative numbers.
-    block = f"if(size > {limit}, -1 - pmod(hash(code), {n_large}), pmod(hash(code), {n_blocks}))"
-    blocked = sets.selectExpr("set_id", "code", "size", "mask", f"{block} as block")
-    coded = lookup_join(memberships, blocked.select("set_id", "code", "block"), ["set_id"])
-    lists = coded.groupBy("member", "block").agg(F.collect_list("code").alias("codes"))
-    list_pairs = (
-        lists.join(lists.toDF("member", "other_block", "other_codes"), "member")
-        .where("block <= other_block")
-        .withColumn("part", F.expr(f"if(other_block < 0, pmod(hash(member), {n_parts}), 0)"))
-        .select(*_TILE, "codes", "other_codes")
+    # A tile has no more entries than its blocks have members, nor than it has pairs.
+    for_memory = math.ceil(min(in_small / room, math.sqrt(n_pairs / room)))
+    small_blocks = max(for_memory, math.isqrt(2 * spark.sparkContext.defaultParallelism))
+    large_parts = math.ceil(largest / limit)
+    large_blocks = math.ceil(in_large / (room * large_parts))
+
+    small_block = F.pmod(F.hash("code"), F.lit(small_blocks))
+    large_block = -1 - F.pmod(F.hash("code"), F.lit(large_blocks))
+    block = F.when(F.col("size") > limit, large_block).otherwise(small_block)
+    parts = (
+        F.when(F.col("other_block") < 0, large_parts)
+        .when(F.col("block") < 0, math.ceil(in_small / small_blocks / room))
+        .otherwise(1)
     )
-    tile_sets = (
-        blocked.selectExpr("*", f"explode(sequence({-n_large}, {n_blocks - 1})) as partner")
-        .selectExpr("code", "size", "mask", "sort_array(array(block, partner)) as tile")
-        .selectExpr("code", "size", "mask", "tile[0] as block", "tile[1] as other_block")
-        .selectExpr("*", f"explode(sequence(0, if(other_block < 0, {n_parts - 1}, 0))) as part")
+    return block.alias("block"), parts.alias("parts")
+
+
+def _count_overlaps(
+    memberships: DataFrame, sets: DataFrame, n_pairs: int, k: int, min_common: int
+) -> DataFrame:
+    """Rows of (code, other_code, n) whose sums are the overlaps of all pairs that can still win."""
+    block, parts = _tiling(sets, n_pairs)
+    # A list is flat: each set in it is its code, followed by its size and mask in one number.
+    entry = F.array("code", F.shiftleft("size", MAX_HUBS) + F.col("mask")).alias("entry")
+    lists = (
+        lookup_join(memberships, sets.select("set_id", entry, block), ["set_id"])
+        .groupBy("member", "block")
+        .agg(F.flatten(F.collect_list("entry")).alias("sets"))
     )
+    tile = ["block", "other_block", "parts", "part"]
+    list_pairs = (
+        lists.join(lists.toDF("member", "other_block", "other_sets"), "member")
+        .where("block < other_block or (block = other_block and size(sets) > 2)")
+        .select("*", parts)
+        .withColumn("part", F.pmod(F.xxhash64("member"), "parts"))
+        .select(*tile, "sets", "other_sets")
+    )
+
+    def count(table: pa.Table) -> pa.Table:
+        return _count_tile(table, k, min_common)
 
-    def count(tile: tuple, pairs: pa.Table, described: pa.Table) -> pa.Table:
-        return _count_tile(tile[0].as_py(), tile[1].as_py(), pairs, described, k, min_common)
+    tasks = tasks_for(sets.sparkSession, n_pairs // _ENTRIES_PER_ROW)
+    tiles = list_pairs.repartition(tasks, *tile).groupBy(*tile)
+    return tiles.applyInArrow(count, "code bigint, other_code bigint, n bigint")
 
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_blocks)
-    left = list_pairs.repartition(tasks, *_TILE).groupBy(*_TILE)
-    right = tile_sets.repartition(tasks, *_TILE).groupBy(*_TILE)
-    return left.cogroup(right).applyInArrow(count, "code bigint, other_code bigint, n bigint")
 
+def _count_tile(tile: pa.Table, k: int, min_common: int) -> pa.Table:
+    """Each set's best ``k`` overlaps in a whole tile, or all overlaps in a part of one."""
+    [place] = tile.select(["block", "other_block", "parts"]).slice(0, 1).to_pylist()
+    left, right = (tile[name].combine_chunks() for name in ("sets", "other_sets"))
+    entries = np.append(left.flatten(), right.flatten()).reshape(-1, 2)
+    codes, first_entry, indexes = np.unique(entries[:, 0], return_index=True, return_inverse=True)
+    sizes, masks = np.divmod(entries[first_entry, 1], 1 << MAX_HUBS)
+    lengths = [side.value_lengths().to_numpy().astype(np.int64) // 2 for side in (left, right)]
 
-def _count_tile(
-    block: int, other_block: int, list_pairs: pa.Table, sets: pa.Table, k: int, min_common: int
-) -> pa.Table:
-    sets = sets.sort_by("code")
-    codes, sizes, masks = (sets[name].to_numpy() for name in ("code", "size", "mask"))
     found = np.empty((3, 0), dtype=np.int64)
-    for a, b in _pairs_of_lists(list_pairs, partial(np.searchsorted, codes)):
-        wanted = a < b if block == other_block else slice(None)
+    for a, b in _pairs_of_lists(*np.split(indexes, [lengths[0].sum()]), *lengths):
+        wanted = a < b if place["block"] == place["other_block"] else slice(None)
         keys, counts = np.unique(a[wanted] * len(codes) + b[wanted], return_counts=True)
         a, b = np.divmod(keys, len(codes))
-        if other_block < 0:
+        if place["parts"] > 1:
             found = np.hstack([found, [a, b, counts], [b, a, counts]])
             continue
         enough = counts + np.bitwise_count(masks[a] & masks[b]) >= min_common
@@ -140,23 +169,20 @@ def _count_tile(
     return pa.table({"code": codes[found[0]], "other_code": codes[found[1]], "n": found[2]})
 
 
-def _pairs_of_lists(list_pairs: pa.Table, index_of) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A tile's (a, b) for each common member, in batches that hold all pairs of their ``a``."""
-    if not len(list_pairs):
-        return
-    left, right = (list_pairs[name].combine_chunks() for name in ("codes", "other_codes"))
-    own, others = index_of(left.flatten().to_numpy()), index_of(right.flatten().to_numpy())
-    lengths = right.value_lengths().to_numpy().astype(np.int64)
-    starts = np.cumsum(lengths) - lengths
-    order = np.argsort(own)
-    own, rows = own[order], left.value_parent_indices().to_numpy()[order]
-    work_before = np.cumsum(lengths[rows]) - lengths[rows]
-    batch_numbers = work_before[np.searchsorted(own, own)] // _PAIRS_IN_MEMORY
+def _pairs_of_lists(
+    left: np.ndarray, right: np.ndarray, left_lengths: np.ndarray, right_lengths: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Combine each left list with its right one, in batches that hold all pairs of their ``a``."""
+    order = np.argsort(left)
+    left, lists = left[order], np.arange(len(left_lengths)).repeat(left_lengths)[order]
+    right_starts = np.cumsum(right_lengths) - right_lengths
+    pairs_before = np.cumsum(right_lengths[lists]) - right_lengths[lists]
+    batch_numbers = pairs_before[np.searchsorted(left, left)] // _PAIRS_IN_MEMORY
     cuts = np.flatnonzero(np.diff(batch_numbers)) + 1
-    for a, row in zip(np.split(own, cuts), np.split(rows, cuts)):
-        repeats = lengths[row]
-        shifts = starts[row] - (np.cumsum(repeats) - repeats)
-        yield a.repeat(repeats), others[shifts.repeat(repeats) + np.arange(repeats.sum())]
+    for a, own_lists in zip(np.split(left, cuts), np.split(lists, cuts)):
+        repeats = right_lengths[own_lists]
+        shifts = right_starts[own_lists] - (np.cumsum(repeats) - repeats)
+        yield a.repeat(repeats), right[shifts.repeat(repeats) + np.arange(repeats.sum())]
 
 
 def _partners_by_hubs_alone(sets: DataFrame, k: int, min_common: int) -> DataFrame:

@@ -54,7 +54,7 @@ def predict_ratings(
     held_out = on_scale.where(~is_training)
     pairs = held_out.groupBy(*RATING_KEY).agg(F.avg("rating").alias("actual"))
     pairs = lookup_join(pairs, movies, ["movie_id"], "left")
-    pairs = lookup_join(pairs, users, ["user_id"], "left")
+    pairs = lookup_join(pairs, users, ["user_id"], "left", costly_rows=True)
     estimate = mean + F.zeroifnull("movie_offset") + F.zeroifnull("user_offset")
     predicted = F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
     baseline = F.coalesce("average", mean).alias("baseline")
@@ -94,6 +94,6 @@ def recommend_movies(
     users = seen.select("user").distinct().join(tastes, "user", "left").select("user", vector)
     items = catalog.join(traits, "item", "left").join(likes, "item", "left")
     top = top_unseen_items(users, items.select("item", vector, prior), seen.drop("rating"), k)
-    return lookup_join(top, catalog, ["item"]).selectExpr(
+    return lookup_join(top, catalog, ["item"], costly_rows=True).selectExpr(
         "user as user_id", "rank", "item as movie_id", "title", "score"
     )

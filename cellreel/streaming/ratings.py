@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellreel.functions.dates import utc_week
-from cellreel.operators.joins import lookup_join
 from cellreel.operators.ranking import top_k_per_group
 from cellreel.plans.movies.common import (
     RATING_KEY,
@@ -47,7 +46,7 @@ def keep_genre_averages(
     def update(batch: DataFrame, state: VersionedTables) -> Changes:
         newer = materialize(latest_ratings(batch), "arrived")
         if "counted" in state:
-            logged = lookup_join(state.read("counted"), newer.select(*RATING_KEY), RATING_KEY)
+            logged = state.read("counted").join(newer, RATING_KEY, "left_semi")
             old = latest_ratings(logged).selectExpr(*RATING_KEY, "struct(ts, rating) as old")
             paired = newer.join(old, RATING_KEY, "left")
             newer = materialize(paired.where("old is null or struct(ts, rating) > old"), "newer")

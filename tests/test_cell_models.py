@@ -126,6 +126,12 @@ def test_seeded_kmeans_finds_single_cells_beside_many_copies(spark, tmp_path, n_
     assert found.sse.sum() == pytest.approx(0, abs=1e-12)
 
 
+def test_seeded_kmeans_isolates_outliers_of_very_different_size(spark, tmp_path):
+    bulk = [cell("s", x) for x in np.linspace(0, 1, 30_000)]
+    folder = write_tables(tmp_path, measurements=[*bulk, cell("s", 1e4), cell("s", 1e12)])
+    assert kmeans_data_seeded(spark, folder).toPandas().n.tolist()[3:] == [1, 1]
+
+
 def test_communities_are_a_ring_the_ball_inside_it_and_a_rare_group(spark, tmp_path):
     random = np.random.default_rng(3)
     angles = random.uniform(0, 2 * np.pi, 9_000)

@@ -144,7 +144,8 @@ def test_similar_sets_with_hubs_and_large_sets(spark, tight_limits, monkeypatch,
     ]
     rows = [(set_id, member) for set_id, members in sets.items() for member in members]
     table = frame(spark, [*rows, *rows[:50], ("1", None), (None, 1)], "set_id string, member long")
-    assert rows_of(similarity.most_similar_sets(table, k=4, min_common=3)) == sorted(expected)
+    found = similarity.most_similar_sets(table, k=4, min_common=3)
+    assert rows_of(found) == sorted(expected)
 
 
 def test_top_unseen_items_equal_those_from_scoring_every_pair(spark, monkeypatch):

@@ -1,4 +1,7 @@
-"""Incremental jobs and streams give the same tables however they are fed, stopped and rerun."""
+"""Incremental jobs and streams give the same tables however they are fed, stopped and rerun.
+
+The malformed lines here are made up for the tests.
+"""
 
 from contextlib import contextmanager
 from unittest import mock
