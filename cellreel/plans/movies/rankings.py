@@ -141,7 +141,9 @@ def approx_most_rated_movies(spark: SparkSession, data_dir: str, one_in: int = 5
         ratings.where("movie_id is not null")
         .groupBy(F.spark_partition_id() % SKETCH_MERGERS)
         .agg(sketch, F.count("*").alias("n"))
-        .selectExpr(f"{top} as top", "sum(n) as n_total")
+        # Without a grouping key, Spark fails on a partition that has no sketch to combine.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(top).alias("top"), F.sum("n").alias("n_total"))
     )
     counts = sketched.select(F.inline("top").alias("movie_id", "approx_n"), "n_total")
     frequent = counts.where(F.col("approx_n") * one_in > F.col("n_total"))

@@ -13,7 +13,7 @@ from cellreel.plans.movies.genres import approx_raters_per_genre
 from cellreel.plans.movies.rankings import approx_most_rated_movies
 from cellreel.plans.sql import LABELED_POINTS, MOVIE_GENRES, POINTS, UTC_TIME
 from tests.made_up import cell, write_tables
-from tests.support import rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 NEIGHBOR = [f"neighbor_{name}" for name in FEATURES]
 
@@ -35,7 +35,7 @@ def test_distinct_raters_are_within_five_percent(spark, data_dir):
         assert abs(row.approx_users - truth["users"]) <= max(2, 0.05 * truth["users"])
 
 
-def test_frequent_movies_are_found_among_more_ids_than_the_sketch_holds(spark, tmp_path):
+def test_frequent_movies_among_more_ids_than_the_sketch_holds(spark, any_limits, tmp_path):
     counts = {"hot": 50_000, "often": 330, "between": 250, "seldom": 140, None: 5_000}
     counts |= {f"rare{n}": 1 for n in range(100_000)}
     ratings = [(None, movie_id, None, None) for movie_id, n in counts.items() for _ in range(n)]
@@ -51,6 +51,14 @@ def test_frequent_movies_are_found_among_more_ids_than_the_sketch_holds(spark, t
         assert abs(row.approx_n - counts[movie_id]) <= total / 1000
 
 
+def test_frequent_movies_are_exact_while_the_sketch_holds_all_ids(spark, data_dir):
+    exact = """
+        SELECT movie_id, title, count(*) AS approx_n, (sum(count(*)) OVER ())::BIGINT AS n_total
+        FROM ratings LEFT JOIN movies USING (movie_id) WHERE movie_id IS NOT NULL
+        GROUP BY movie_id, title QUALIFY 500 * approx_n > n_total"""
+    assert_same_rows(approx_most_rated_movies(spark, data_dir), run_sql(data_dir, exact))
+
+
 def test_marker_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
     points = run_sql(data_dir, f"FROM {POINTS} WHERE sample_id IS NOT NULL").to_pandas()
     samples = dict(list(points.groupby("sample_id")))
