@@ -1,6 +1,6 @@
-"""Models built on second moments: Gaussian mixtures and principal components."""
+"""Models built on second moments: Gaussian mixtures, principal components and correlations."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,8 +8,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from cellreel.operators.blocks import pack, sum_blocks
+from cellreel.operators.centroids import Centroids, nearest
 from cellreel.operators.kmeans import Points
 
+# A variance below this share of the squared mean is floating-point noise.
+_NOISE = 1e-12
+
 
 @dataclass(frozen=True, eq=False)
 class Mixture:
@@ -70,6 +74,28 @@ def principal_components(rows: DataFrame, features: Sequence[str], k: int) -> Pr
     return PrincipalComponents(loadings * np.sign(largest), variances, variances / values.sum())
 
 
+def correlations_per_cluster(
+    rows: DataFrame, features: Sequence[str], centroids: Centroids
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The id, size and Pearson correlation matrix of each non-empty cluster, from one pass.
+
+    The centroids may use only some of the features. A feature that does not vary gives NaN.
+    """
+    axes, centers = [features.index(name) for name in centroids.features], centroids.coordinates
+
+    def cluster_moments(points: np.ndarray) -> np.ndarray:
+        places, _ = nearest(points[axes], centers)
+        return np.stack([_moments(points[:, places == i], 1.0) for i in range(len(centers))])
+
+    totals = sum_blocks(pack(rows, features), len(features), cluster_moments)
+    for cluster_id, moments in zip(centroids.ids, totals):
+        if size := int(moments[0, 0]):
+            mean, covariance = _mean_and_covariance(moments)
+            variances = np.diag(covariance)
+            deviations = np.sqrt(np.where(variances > _NOISE * mean**2, variances, np.nan))
+            yield cluster_id, size, (covariance / np.outer(deviations, deviations)).clip(-1, 1)
+
+
 def _moments(points: np.ndarray, weights: np.ndarray | float) -> np.ndarray:
     """The weighted sum of v * v.T for v = (1, point): mass, sums and products in one matrix."""
     extended = np.vstack([np.ones(points.shape[1]), points])

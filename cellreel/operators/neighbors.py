@@ -22,7 +22,7 @@ from cellreel.workspace import materialize
 # Shorter runs would have too much border for their volume.
 MIN_RUN_LENGTH = 50_000
 _LEAF_SIZE = 16
-_SEARCH_BATCH = 8_192
+_SEARCH_BATCH = 2_048
 
 
 def nearest_neighbors(
@@ -64,6 +64,23 @@ def nearest_neighbors(
     return top_k_per_group(candidates, features, ["dist_sq", *neighbor_features], k).select(*names)
 
 
+def local_outlier_factors(rows: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+    """For every distinct point, how much denser its ``k`` neighbors lie than the point itself.
+
+    The ``outlier_factor`` is about 1 inside a cluster of any density, and well above for a stray
+    (Breunig, Kriegel, Ng and Sander, 2000). It is as approximate as the neighbors are. In few
+    dimensions no point is the neighbor of many others, so the joins have no hot key.
+    """
+    far_end = [f"neighbor_{name}" for name in features]
+    links = materialize(nearest_neighbors(rows, features, k), "links")
+    radii = links.groupBy(*features).agg(F.max("dist_sq")).toDF(*far_end, "radius_sq")
+    density = (1 / F.avg(F.sqrt(F.greatest("dist_sq", "radius_sq")))).alias("density")
+    own = materialize(links.join(radii, far_end).groupBy(*features).agg(density), "densities")
+    around = links.join(own.toDF(*far_end, "density"), far_end).groupBy(*features)
+    compared = own.join(around.agg(F.avg("density").alias("around")), list(features))
+    return compared.select(*features, F.expr("around / density as outlier_factor"))
+
+
 def _with_curve_position(points: DataFrame, bounds: Sequence[Sequence], shift: float) -> DataFrame:
     """Add ``_position``: the interleaved bits of the point's cell in a grid over ``bounds``."""
     n_features = len(bounds)
@@ -84,27 +101,39 @@ def _search_run(points: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.nda
     """Batches of (point, neighbor, distance) with each point's ``k`` nearest, nearest first."""
     leaves, planes = _split_by_medians(points, max(_LEAF_SIZE, 2 * k))
     # Padding slots point at one extra point that is infinitely far away.
-    leaf_points = np.pad(points, ((0, 0), (0, 1)), constant_values=np.inf)[:, leaves]
+    leaf_points = np.pad(points, ((0, 0), (0, 1)), constant_values=np.inf).take(leaves, axis=1)
 
     def distances(own: np.ndarray, leaf: np.ndarray) -> np.ndarray:
-        return sum(np.square(x[own, None] - others[leaf]) for x, others in zip(points, leaf_points))
+        gaps = leaf_points.take(leaf, axis=1)
+        gaps -= points.take(own, axis=1)[:, :, None]
+        return np.square(gaps, out=gaps).sum(axis=0)
 
     slots = np.flatnonzero(leaves.ravel() < points.shape[1])
     for batch in np.array_split(slots, math.ceil(len(slots) / _SEARCH_BATCH)):
         own = leaves.ravel()[batch]
         reach = np.partition(distances(own, batch // leaves.shape[1]), k, axis=1)[:, k]
-        # Follow each point into every leaf that lies within reach of it.
-        node = np.zeros_like(own)
-        for axes, medians in planes:
-            gap = points[axes[node], own] - medians[node]
-            node, both = 2 * node + (gap > 0), gap * gap <= reach
-            own, reach = np.append(own, own[both]), np.append(reach, reach[both])
-            node = np.append(node, node[both] ^ 1)
-        found = distances(own, node)
-        visit, slot = np.nonzero((found <= reach[:, None]) & (leaves[node] != own[:, None]))
-        own, other, found = own[visit], leaves[node[visit], slot], found[visit, slot]
-        best = first_k(own, [found, other], k)
-        yield own[best], other[best], found[best]
+        visitor, leaf = _leaves_within_reach(points[:, own], reach, planes)
+        found = distances(own[visitor], leaf)
+        visit, slot = np.divmod(np.flatnonzero(found <= reach[visitor, None]), leaves.shape[1])
+        visitor, other, found = visitor[visit], leaves[leaf[visit], slot], found[visit, slot]
+
+        by_distance = np.argsort(found)
+        by_distance = by_distance[(other != own[visitor])[by_distance]]
+        best = by_distance[first_k(visitor[by_distance], [], k)]
+        yield own[visitor[best]], other[best], found[best]
+
+
+def _leaves_within_reach(
+    points: np.ndarray, reach: np.ndarray, planes: list[tuple]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of (point, leaf). A point goes to both sides of each plane that it can reach."""
+    visitor = np.arange(points.shape[1], dtype=np.int16)
+    node = np.zeros(points.shape[1], dtype=np.intp)
+    for axes, medians in planes:
+        gap = points[axes[node], visitor] - medians[node]
+        node, both = 2 * node + (gap > 0), gap * gap <= reach[visitor]
+        visitor, node = np.append(visitor, visitor[both]), np.append(node, node[both] ^ 1)
+    return visitor, node
 
 
 def _split_by_medians(points: np.ndarray, leaf_size: int) -> tuple[np.ndarray, list[tuple]]:

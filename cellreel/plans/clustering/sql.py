@@ -17,6 +17,9 @@ _CLUSTER = "cluster_id, n, ly6c, cd11b, sca1"
 _NEAREST_FIRST = "dist_sq, ly6c, cd11b, sca1, sample_id NULLS LAST"
 _STORED = f"points AS MATERIALIZED {POINTS}"
 _DELIVERED = f"points AS MATERIALIZED (SELECT * FROM {CELL_RECORDS} WHERE {IS_POINT})"
+_FULL_PANEL = f"""(
+    SELECT {", ".join(MARKERS)} FROM measurements
+    WHERE {IS_POINT} AND {" AND ".join(f"isfinite({name})" for name in MARKERS)})"""
 
 
 def _moved(members: str, centroids: str, features: list[str] = FEATURES, per: str = "") -> str:
@@ -147,9 +150,7 @@ KMEANS_PER_SAMPLE = f"""
     SELECT sample_id, {_CLUSTER} FROM fit10"""
 
 KMEANS_ALL_MARKERS = f"""
-    WITH points AS MATERIALIZED (
-        SELECT {", ".join(MARKERS)} FROM measurements
-        WHERE {IS_POINT} AND {" AND ".join(f"isfinite({name})" for name in MARKERS)}),
+    WITH points AS MATERIALIZED {_FULL_PANEL},
     starts AS (
         SELECT cluster_id, {", ".join(f"avg({name}) AS {name}" for name in MARKERS)}
         FROM {assigned("points", "known_centroids")} GROUP BY cluster_id),
@@ -214,6 +215,17 @@ CLUSTER_MARKER_MEDIANS = f"""
            xs[(3 * n + 3) // 4] AS q3
     FROM sorted"""
 
+CLUSTER_MARKER_CORRELATIONS = f"""
+    WITH readings AS MATERIALIZED (
+        SELECT cell, cluster_id, marker, x
+        FROM (SELECT *, row_number() OVER () AS cell
+              FROM {assigned(_FULL_PANEL, "known_centroids")})
+        UNPIVOT (x FOR marker IN ({", ".join(MARKERS)})))
+    SELECT cluster_id, a.marker AS marker_a, b.marker AS marker_b, count(*) AS n,
+           nullif(corr(a.x, b.x), 'NaN') AS correlation
+    FROM readings a JOIN readings b USING (cell, cluster_id)
+    WHERE a.marker < b.marker GROUP BY ALL"""
+
 TRIM_CLUSTER_OUTLIERS = f"SELECT * EXCLUDE (kept) FROM {_flagged(LABELED_POINTS)} WHERE kept"
 
 TRIM_SAMPLE_OUTLIERS = f"""

@@ -1,13 +1,15 @@
 """Structure in the stored cells that k-means does not show."""
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellreel.operators.communities import density_communities
-from cellreel.operators.gaussians import fit_mixture, principal_components
-from cellreel.operators.neighbors import nearest_neighbors
+from cellreel.operators.gaussians import correlations_per_cluster, fit_mixture, principal_components
+from cellreel.operators.neighbors import local_outlier_factors, nearest_neighbors
 from cellreel.plans.clustering.common import read_centroids, stored_points
 from cellreel.plans.cytometry.common import FEATURES, read_points
 from cellreel.sources.tables import MARKERS
@@ -48,11 +50,32 @@ def marker_principal_components(spark: SparkSession, data_dir: str, k: int = 3)
     return local_frame(spark, loadings)
 
 
+def cluster_marker_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every two markers within each population, null where one does not vary.
+
+    Markers that go together even within populations point to light spilling between channels.
+    """
+    known = read_centroids(spark, data_dir, "known_centroids")
+    clusters = correlations_per_cluster(read_points(spark, data_dir, MARKERS), MARKERS, known)
+    rows = [
+        (cluster_id, *sorted([MARKERS[a], MARKERS[b]]), n, float(matrix[a, b]))
+        for cluster_id, n, matrix in clusters
+        for a, b in combinations(range(len(MARKERS)), 2)
+    ]
+    schema = "cluster_id bigint, marker_a string, marker_b string, n bigint, correlation double"
+    return spark.createDataFrame(rows, schema).replace(np.nan, None, "correlation")
+
+
 def approx_cell_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The nearest cells of each distinct cell in marker space, all but a few percent exactly."""
     return nearest_neighbors(read_points(spark, data_dir), FEATURES, k)
 
 
+def cell_outlier_factors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each distinct cell's local outlier factor, which finds strays without any clustering."""
+    return local_outlier_factors(read_points(spark, data_dir), FEATURES, k)
+
+
 def cell_graph_communities(
     spark: SparkSession, data_dir: str, box_width: float = BOX_WIDTH
 ) -> DataFrame:

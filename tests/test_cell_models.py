@@ -4,11 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cellreel.plans.clustering.alignment import SHIFTS, sample_shifts
 from cellreel.plans.clustering.fits import kmeans_data_seeded
 from cellreel.plans.clustering.populations import cluster_silhouette
 from cellreel.plans.clustering.structure import (
     cell_community_profiles,
     cell_graph_communities,
+    cell_outlier_factors,
     gaussian_mixture_populations,
     marker_principal_components,
 )
@@ -157,3 +159,35 @@ def test_communities_recover_the_known_populations(spark, sample_dir):
     assert sorted(matches) == list(range(len(known)))
     assert distances.max() < 1
     assert profiles.n.sum() == len(points_of(sample_dir))
+
+
+def test_outlier_factors_equal_those_over_all_pairs(spark, tmp_path):
+    points = np.vstack([np.random.default_rng(4).normal(size=(300, 3)), [9, 9, 9]])
+    distances = np.sqrt(squared_distances(points, points))
+    neighbors = distances.argsort(axis=1)[:, 1:11]
+    to_neighbors = np.take_along_axis(distances, neighbors, axis=1)
+    densities = 1 / np.maximum(to_neighbors, to_neighbors[neighbors, -1]).mean(axis=1)
+    expected = np.column_stack([points, densities[neighbors].mean(axis=1) / densities])
+
+    cells = [cell("s", *point) for point in points] + [cell(None, 9, 9, 9), cell("s", np.inf)]
+    found = rows_of(cell_outlier_factors(spark, write_tables(tmp_path, measurements=cells)))
+    np.testing.assert_allclose(found, sorted(expected.tolist()))
+
+
+def test_a_planted_shift_is_told_apart_from_an_unusual_mix(spark, any_limits, tmp_path):
+    random, centers = np.random.default_rng(6), np.array([(0, 0, 0), (4, 4, 0)])
+    mixes = {"plain": (400, 400), "lopsided": (700, 10), "shifted": (150, 150)}
+    planted = {"plain": (0, 0, 0), "lopsided": (0, 0, 0), "shifted": (0.5, 0, -0.75)}
+    cells = [
+        cell(name, *(center + planted[name] + random.normal(0, 0.2, 3)))
+        for name, mix in mixes.items()
+        for center in centers.repeat(mix, axis=0)
+    ]
+    cells += [cell(None, 50), cell("plain", np.nan)]
+    rough = [(3, 1, 0, 0), (8, 3, 5, 1), (9, 99, 99, 99)]
+    folder = write_tables(tmp_path, measurements=cells, known_centroids=rough)
+
+    found = sample_shifts(spark, folder).toPandas().set_index("sample_id")
+    assert found.n.to_dict() == {name: sum(mix) for name, mix in mixes.items()}
+    relative = found.loc[list(planted), SHIFTS] - found.loc["plain", SHIFTS]
+    np.testing.assert_allclose(relative, list(planted.values()), atol=0.05)
