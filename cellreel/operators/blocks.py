@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The most partial sums that are added up in one place.
 MERGE_WIDTH = 256
@@ -47,9 +48,11 @@ def pack(points: DataFrame, features: Sequence[str]) -> DataFrame:
 
     def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _block(as_matrix(batch, features))
+            yield _block(batch["point"].flatten().to_numpy().reshape(-1, len(features)).T)
 
-    return points.select(*features).mapInArrow(to_blocks, "block binary")
+    # One array column crosses to Python faster than a column for each feature.
+    vectors = points.select(F.array(*features).cast("array<double>").alias("point"))
+    return vectors.mapInArrow(to_blocks, "block binary")
 
 
 def sum_blocks(

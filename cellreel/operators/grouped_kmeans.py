@@ -18,6 +18,9 @@ from cellreel.operators.kmeans import require_iterations
 from cellreel.session import rows_per_task, tasks_for
 from cellreel.workspace import materialize
 
+# A task fits its groups in this many bundles, which evens out the luck of hashing.
+_BUNDLES = 16
+
 
 def fit_per_group(points: DataFrame, group: str, start: Centroids, iterations: int) -> DataFrame:
     """One row per non-null group and centroid, with its size and its place after the last move.
@@ -67,7 +70,7 @@ def _fit_within_tasks(
 
     columns = [f"`{group}` {dict(points.dtypes)[group]}", "cluster_id bigint", "n bigint"]
     schema = ", ".join([*columns, *(f"`{name}` double" for name in features)])
-    bundles = points.withColumn("_bundle", F.pmod(F.xxhash64(group), F.lit(tasks)))
+    bundles = points.withColumn("_bundle", F.pmod(F.xxhash64(group), F.lit(tasks * _BUNDLES)))
     return bundles.repartition(tasks, "_bundle").groupBy("_bundle").applyInArrow(fit_groups, schema)
 
 

@@ -6,7 +6,7 @@ across the border of a run are missed: a few percent, and fewer as runs get long
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -33,34 +33,20 @@ def nearest_neighbors(
     A neighbor's coordinates are named ``neighbor_<feature>``. Further ``curves`` are shifted
     against the first, so that they find the neighbors across its borders.
     """
-    spark = rows.sparkSession
-    points = materialize(rows.select(*features).distinct(), "distinct-points")
-    bulks = [F.percentile_approx(name, [0.005, 0.995], 500) for name in features]
-    [(n_points, *bounds)] = points.agg(F.count("*"), *bulks).collect()
-    run_length = max(rows_per_task(spark), MIN_RUN_LENGTH)
-    tasks = max(1, min(tasks_for(spark, n_points), n_points // MIN_RUN_LENGTH))
-
     neighbor_features = [f"neighbor_{name}" for name in features]
     names = [*features, "rank", *neighbor_features, "dist_sq"]
     schema = ", ".join(f"`{name}` {'bigint' if name == 'rank' else 'double'}" for name in names)
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in regroup(batches, run_length):
-            matrix = as_matrix(run, features)
-            found = min(k, len(run) - 1)
-            for own, other, distances in _search_run(matrix, found) if found else ():
-                ranks = np.arange(len(own)) % found + 1
-                yield pa.record_batch([*matrix[:, own], ranks, *matrix[:, other], distances], names)
+    def search(run: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for own, others, distances in _search_run(run, k):
+            ranks = np.tile(np.arange(others.shape[1]) + 1, len(own))
+            starts, ends = run.take(own.repeat(others.shape[1]), 1), run.take(others.ravel(), 1)
+            yield pa.record_batch([*starts, ranks, *ends, distances.ravel()], names)
 
-    searches = []
-    for curve in range(curves):
-        placed = _with_curve_position(points, [pair or [0, 0] for pair in bounds], curve / curves)
-        order = ["_position", *features]
-        runs = placed.repartitionByRange(tasks, *order).sortWithinPartitions("_position")
-        searches.append(runs.select(*features).mapInArrow(search, schema))
+    found = _map_runs(rows, features, search, schema, curves)
     if curves == 1:
-        return searches[0]
-    candidates = reduce(DataFrame.unionByName, searches).drop("rank").distinct()
+        return found
+    candidates = found.drop("rank").distinct()
     return top_k_per_group(candidates, features, ["dist_sq", *neighbor_features], k).select(*names)
 
 
@@ -68,17 +54,47 @@ def local_outlier_factors(rows: DataFrame, features: Sequence[str], k: int) -> D
     """For every distinct point, how much denser its ``k`` neighbors lie than the point itself.
 
     The ``outlier_factor`` is about 1 inside a cluster of any density, and well above for a stray
-    (Breunig, Kriegel, Ng and Sander, 2000). It is as approximate as the neighbors are. In few
-    dimensions no point is the neighbor of many others, so the joins have no hot key.
+    (Breunig, Kriegel, Ng and Sander, 2000). It is as approximate as the neighbors are.
     """
-    far_end = [f"neighbor_{name}" for name in features]
-    links = materialize(nearest_neighbors(rows, features, k), "links")
-    radii = links.groupBy(*features).agg(F.max("dist_sq")).toDF(*far_end, "radius_sq")
-    density = (1 / F.avg(F.sqrt(F.greatest("dist_sq", "radius_sq")))).alias("density")
-    own = materialize(links.join(radii, far_end).groupBy(*features).agg(density), "densities")
-    around = links.join(own.toDF(*far_end, "density"), far_end).groupBy(*features)
-    compared = own.join(around.agg(F.avg("density").alias("around")), list(features))
-    return compared.select(*features, F.expr("around / density as outlier_factor"))
+    names = [*features, "outlier_factor"]
+
+    def score(run: np.ndarray) -> Iterator[pa.RecordBatch]:
+        own, others, distances = map(np.concatenate, zip(*_search_run(run, k)))
+        by_point = np.argsort(own)
+        others, distances = others[by_point], np.sqrt(distances[by_point])
+        densities = 1 / np.maximum(distances, distances[others, -1]).mean(axis=1)
+        yield pa.record_batch([*run, densities[others].mean(axis=1) / densities], names)
+
+    return _map_runs(rows, features, score, ", ".join(f"`{name}` double" for name in names), 1)
+
+
+def _map_runs(
+    rows: DataFrame,
+    features: Sequence[str],
+    process: Callable[[np.ndarray], Iterator[pa.RecordBatch]],
+    schema: str,
+    curves: int,
+) -> DataFrame:
+    """Apply ``process`` to each run of two or more distinct points, along each of the curves."""
+    spark = rows.sparkSession
+    points = materialize(rows.select(*features).distinct(), "distinct-points")
+    bulks = [F.percentile_approx(name, [0.005, 0.995], 500) for name in features]
+    [(n_points, *bounds)] = points.agg(F.count("*"), *bulks).collect()
+    run_length = max(rows_per_task(spark), MIN_RUN_LENGTH)
+    tasks = max(1, min(tasks_for(spark, n_points), n_points // MIN_RUN_LENGTH))
+
+    def process_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in regroup(batches, run_length):
+            if len(run) > 1:
+                yield from process(as_matrix(run, features))
+
+    results = []
+    for curve in range(curves):
+        placed = _with_curve_position(points, [pair or [0, 0] for pair in bounds], curve / curves)
+        ranges = placed.repartitionByRange(tasks, "_position", *features)
+        runs = ranges.sortWithinPartitions("_position").select(*features)
+        results.append(runs.mapInArrow(process_runs, schema))
+    return reduce(DataFrame.unionByName, results)
 
 
 def _with_curve_position(points: DataFrame, bounds: Sequence[Sequence], shift: float) -> DataFrame:
@@ -98,7 +114,8 @@ def _with_curve_position(points: DataFrame, bounds: Sequence[Sequence], shift: f
 
 
 def _search_run(points: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of (point, neighbor, distance) with each point's ``k`` nearest, nearest first."""
+    """Batches of points, each with a row of its up to ``k`` nearest others and their distances."""
+    k = min(k, points.shape[1] - 1)
     leaves, planes = _split_by_medians(points, max(_LEAF_SIZE, 2 * k))
     # Padding slots point at one extra point that is infinitely far away.
     leaf_points = np.pad(points, ((0, 0), (0, 1)), constant_values=np.inf).take(leaves, axis=1)
@@ -120,7 +137,7 @@ def _search_run(points: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.nda
         by_distance = np.argsort(found)
         by_distance = by_distance[(other != own[visitor])[by_distance]]
         best = by_distance[first_k(visitor[by_distance], [], k)]
-        yield own[visitor[best]], other[best], found[best]
+        yield own, other[best].reshape(-1, k), found[best].reshape(-1, k)
 
 
 def _leaves_within_reach(

@@ -3,6 +3,7 @@
 The malformed lines here are made up for the tests.
 """
 
+import os
 from contextlib import contextmanager
 from unittest import mock
 
@@ -16,11 +17,21 @@ from cellreel.plans.ingest import loaders, merges, refreshes
 from cellreel.plans.ingest import sql as ingest_sql
 from cellreel.plans.sql import FEATURES, IS_POINT, measurement_records
 from cellreel.sources import filesystem, ledger
+from cellreel.sources.deliveries import stream_lines
+from cellreel.sources.tables import read_table
 from cellreel.sources.versioned import VersionedTables
 from cellreel.streaming import cells, ratings
 from cellreel.streaming import sql as stream_sql
 from tests.brute_force import moved_centers, nearest_centers
-from tests.made_up import MEASUREMENT_HEADER, as_lines, awkward_tables, cell, csv_line, write_tables
+from tests.made_up import (
+    MEASUREMENT_HEADER,
+    as_lines,
+    awkward_tables,
+    cell,
+    csv_line,
+    write_files,
+    write_tables,
+)
 from tests.support import assert_same_rows, rows_of, run_sql
 
 STREAMS = [
@@ -199,3 +210,19 @@ def test_a_stream_sets_malformed_lines_aside(spark, tmp_path):
     rejected = VersionedTables(spark, str(tmp_path / "state")).read("rejected")
     assert rows_of(counts) == [("Ann", 2), ("Bo", 2)]
     assert rows_of(rejected) == [("shard.csv", 2, "cut,short", "bad_shape")]
+
+
+def test_a_running_stream_takes_new_files_however_old_their_date(spark, awkward_dir, tmp_path):
+    inbox, state_dir = write_files(tmp_path / "inbox", new=["u,4,3,0"]), str(tmp_path / "state")
+    movies = read_table(spark, awkward_dir, "movies")
+    query = ratings.keep_top_movies(stream_lines(spark, inbox), movies, state_dir, "1 second")
+    try:
+        query.processAllAvailable()
+        write_files(tmp_path, archived=["v,4,3,0", "v,9,3,0"])
+        os.utime(tmp_path / "archived.csv", (10**9, 10**9))
+        (tmp_path / "inbox" / "archived.csv").hardlink_to(tmp_path / "archived.csv")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    top = VersionedTables(spark, state_dir).read("top_movies")
+    assert rows_of(top, "rank", "movie_id", "n") == [(1, "4", 2), (2, "9", 1)]
