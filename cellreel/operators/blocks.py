@@ -43,6 +43,11 @@ def first_k(owners: np.ndarray, sort_keys: Sequence[np.ndarray], k: int) -> np.n
     return order[among_first]
 
 
+def sums_by(owners: np.ndarray, n_owners: int, terms: Iterable[np.ndarray]) -> np.ndarray:
+    """One row for each owner, numbered from 0, with the sum of each term over its entries."""
+    return np.column_stack([np.bincount(owners, term, n_owners) for term in terms])
+
+
 def pack(points: DataFrame, features: Sequence[str]) -> DataFrame:
     """One binary ``block`` for each Arrow batch of points."""
 

@@ -101,17 +101,15 @@ def with_centers(rows: DataFrame, centroids: Centroids) -> DataFrame:
     return rows.selectExpr("*", f"explode(array(struct({values}))) as _centers")
 
 
-def center_field(cluster: int, feature: int, n_features: int) -> str:
-    """SQL for one coordinate in ``_centers``, by the positions of its cluster and feature."""
-    return f"_centers.col{cluster * n_features + feature + 1}"
+def center_fields(place: int, features: Sequence[str]) -> dict[str, str]:
+    """SQL for each coordinate of the centroid at one position of ``_centers``."""
+    first = place * len(features) + 1
+    return {name: f"_centers.col{number}" for number, name in enumerate(features, start=first)}
 
 
-def squared_distance(cluster: int, features: Sequence[str]) -> str:
+def squared_distance(place: int, features: Sequence[str]) -> str:
     """SQL for the distance from a row's point to the centroid at one position of ``_centers``."""
-    gaps = [
-        f"(`{name}` - {center_field(cluster, feature, len(features))})"
-        for feature, name in enumerate(features)
-    ]
+    gaps = [f"(`{name}` - {field})" for name, field in center_fields(place, features).items()]
     return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 

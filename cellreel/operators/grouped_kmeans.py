@@ -2,13 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellreel.operators.blocks import as_matrix
 from cellreel.operators.centroids import (
     Centroids,
-    center_field,
+    center_fields,
     nearest,
     with_centers,
     with_nearest,
@@ -80,24 +80,34 @@ def _fit_across_tasks(
     [group] = groups.columns
     means = F.struct(F.count("*").alias("n"), *(F.avg(name).alias(name) for name in start.features))
     by_cluster = F.map_from_entries(F.collect_list(F.struct("cluster_id", "mean")))
-    moved, results = [], []
-    for place, cluster_id in enumerate(start.ids):
-        mean = f"_means[{cluster_id}L]"
-        result = [f"{cluster_id}L as cluster_id", f"coalesce({mean}.n, 0) as n"]
-        for feature, name in enumerate(start.features):
-            current = center_field(place, feature, len(start.features))
-            moved.append(f"coalesce({mean}.`{name}`, {current})")
-            result.append(f"{current} as `{name}`")
-        results.append(f"struct({', '.join(result)})")
-
     models = with_centers(groups, start)
     with RepeatedLookup(points, [group]) as lookup:
         for _ in range(iterations):
-            paired = lookup.join(models.select(group, "_centers"))
-            assigned = with_nearest(paired, start.ids, start.features)
+            centers = models.select(group, "_centers")
+            assigned = with_nearest(lookup.join(centers), start.ids, start.features)
             clusters = assigned.groupBy(group, "cluster_id").agg(means.alias("mean"))
             updates = clusters.groupBy(group).agg(by_cluster.alias("_means"))
-            both = updates.join(models.select(group, "_centers"), group)
-            updated = both.withColumn("_centers", F.expr(f"struct({', '.join(moved)})"))
-            models = materialize(updated, "group-centroids")
-    return models.selectExpr(f"`{group}`", f"inline(array({', '.join(results)}))")
+            moved = updates.join(centers, group).withColumn("_centers", _moved_centers(start))
+            models = materialize(moved, "group-centroids")
+    return models.select(group, _cluster_rows(start))
+
+
+def _moved_centers(start: Centroids) -> Column:
+    """``_centers`` after the move to ``_means``, a map that lacks the empty clusters."""
+    coordinates = [
+        f"coalesce(_means[{cluster_id}L].`{name}`, {field})"
+        for place, cluster_id in enumerate(start.ids)
+        for name, field in center_fields(place, start.features).items()
+    ]
+    return F.expr(f"struct({', '.join(coordinates)})")
+
+
+def _cluster_rows(start: Centroids) -> Column:
+    """One row per cluster, with its size from ``_means`` and its place from ``_centers``."""
+    rows = []
+    for place, cluster_id in enumerate(start.ids):
+        size = f"coalesce(_means[{cluster_id}L].n, 0) as n"
+        fields = center_fields(place, start.features)
+        coordinates = ", ".join(f"{field} as `{name}`" for name, field in fields.items())
+        rows.append(f"struct({cluster_id}L as cluster_id, {size}, {coordinates})")
+    return F.expr(f"inline(array({', '.join(rows)}))")

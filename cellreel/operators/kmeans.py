@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellreel.operators.blocks import pack, sum_blocks
+from cellreel.operators.blocks import pack, sum_blocks, sums_by
 from cellreel.operators.centroids import MAX_INLINE_COORDINATES, Centroids, assign, nearest
 from cellreel.operators.selection import Share, flag_lowest_share
 from cellreel.workspace import cached
@@ -89,8 +89,10 @@ def cluster_totals(
 ) -> np.ndarray:
     """Size, error and feature sums of each center's points, for one matrix of points."""
     places, least = nearest(points, centers)
-    terms = [None, least, *points] if weights is None else [weights, *([least, *points] * weights)]
-    return np.stack([np.bincount(places, term, len(centers)) for term in terms], axis=1)
+    terms = [np.ones_like(least), least, *points]
+    if weights is not None:
+        terms = [term * weights for term in terms]
+    return sums_by(places, len(centers), terms)
 
 
 def per_cluster(assigned: DataFrame, centroids: Centroids, aggregates: Sequence[str]) -> np.ndarray:

@@ -7,7 +7,7 @@ from itertools import compress
 import numpy as np
 from pyspark.sql import functions as F
 
-from cellreel.operators.blocks import as_matrix
+from cellreel.operators.blocks import as_matrix, sums_by
 from cellreel.operators.centroids import Centroids, assign, nearest
 from cellreel.operators.kmeans import Points, Step, cluster_totals
 
@@ -38,7 +38,7 @@ def start_from_groups(points: Points, coarse: Centroids) -> Centroids:
 
     def group_totals(block: np.ndarray) -> np.ndarray:
         places, _ = nearest(block[axes], centers)
-        return np.stack([np.bincount(places, term, len(centers)) for term in (None, *block)], 1)
+        return sums_by(places, len(centers), [np.ones(len(places)), *block])
 
     totals = points.total(group_totals)
     occupied = totals[:, 0] > 0

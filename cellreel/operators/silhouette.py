@@ -28,11 +28,16 @@ def mean_silhouettes(points: DataFrame, centroids: Centroids) -> DataFrame:
         if size > 1:
             to_own.append(f"if({is_own}, _d{place} * {size / (size - 1)!r}D, null)")
     # The generator keeps a and b from being worked out anew for each of their uses.
-    a, b = (f"least({', '.join([*terms, *['double(null)'] * 2])})" for terms in (to_own, to_others))
+    a_and_b = f"inline(array(struct({_least(to_own)} as a, {_least(to_others)} as b)))"
     scored = (
         with_centers(assigned, centroids.moved_to(moments[:, 2:]))
         .selectExpr("cluster_id", *distances)
-        .selectExpr("cluster_id", f"inline(array(struct({a} as a, {b} as b)))")
+        .selectExpr("cluster_id", a_and_b)
     )
     silhouette = F.expr("avg(coalesce(try_divide(b - a, greatest(a, b)), 0)) as silhouette")
     return scored.groupBy("cluster_id").agg(F.count("*").alias("n"), silhouette)
+
+
+def _least(terms: list[str]) -> str:
+    """SQL for the lowest non-null term. Spark's ``least`` needs two arguments or more."""
+    return f"least({', '.join(['double(null)', 'double(null)', *terms])})"

@@ -153,19 +153,27 @@ def _count_tile(tile: pa.Table, k: int, min_common: int) -> pa.Table:
     sizes, masks = np.divmod(entries[first_entry, 1], 1 << MAX_HUBS)
     lengths = [side.value_lengths().to_numpy().astype(np.int64) // 2 for side in (left, right)]
 
+    def in_common(overlaps: np.ndarray) -> np.ndarray:
+        a, b, counts = overlaps
+        return counts + np.bitwise_count(masks[a] & masks[b])
+
+    def best_of(overlaps: np.ndarray) -> np.ndarray:
+        a, b, common = *overlaps[:2], in_common(overlaps)
+        return overlaps[:, first_k(a, [-common / (sizes[a] + sizes[b] - common), b], k)]
+
+    is_whole = place["parts"] == 1
     found = np.empty((3, 0), dtype=np.int64)
     for a, b in _pairs_of_lists(*np.split(indexes, [lengths[0].sum()]), *lengths):
         wanted = a < b if place["block"] == place["other_block"] else slice(None)
         keys, counts = np.unique(a[wanted] * len(codes) + b[wanted], return_counts=True)
         a, b = np.divmod(keys, len(codes))
-        if place["parts"] > 1:
-            found = np.hstack([found, [a, b, counts], [b, a, counts]])
-            continue
-        enough = counts + np.bitwise_count(masks[a] & masks[b]) >= min_common
-        a, b, counts = a[enough], b[enough], counts[enough]
-        a, b, counts = found = np.hstack([found, [a, b, counts], [b, a, counts]])
-        common = counts + np.bitwise_count(masks[a] & masks[b])
-        found = found[:, first_k(a, [-common / (sizes[a] + sizes[b] - common), b], k)]
+        overlaps = np.array([a, b, counts])
+        if is_whole:
+            overlaps = overlaps[:, in_common(overlaps) >= min_common]
+        mirrored = overlaps[[1, 0, 2]]
+        found = np.hstack([found, overlaps, mirrored])
+        if is_whole:
+            found = best_of(found)
     return pa.table({"code": codes[found[0]], "other_code": codes[found[1]], "n": found[2]})
 
 
