@@ -72,7 +72,9 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     node_type = dict(edges.dtypes)["a"]
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b as a, a as b)))")
     # Rebalancing keeps the edges of a node together, unless they are too many for one task.
-    drawn = both_ways.hint("rebalance", "a").selectExpr(
+    # Sorted, they also give the same votes when a task is run again.
+    in_order = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
+    drawn = in_order.selectExpr(
         "*", f"xxhash64({seed}, a) as draw_a", f"xxhash64({seed}, b) as draw_b"
     )
     votes = drawn.mapInArrow(elect, f"node {node_type}, leader {node_type}, draw bigint")

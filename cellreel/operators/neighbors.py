@@ -92,7 +92,7 @@ def _map_runs(
     for curve in range(curves):
         placed = _with_curve_position(points, [pair or [0, 0] for pair in bounds], curve / curves)
         ranges = placed.repartitionByRange(tasks, "_position", *features)
-        runs = ranges.sortWithinPartitions("_position").select(*features)
+        runs = ranges.sortWithinPartitions("_position", *features).select(*features)
         results.append(runs.mapInArrow(process_runs, schema))
     return reduce(DataFrame.unionByName, results)
 

@@ -7,12 +7,13 @@ same files again changes no value; ``action`` tells what the latest merge did to
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellreel.operators.joins import fits_broadcast
 from cellreel.plans.movies.common import RATING_KEY, complete_ratings, latest_ratings
 from cellreel.sources.deliveries import Delivery
 from cellreel.sources.records import MOVIE_CSV, RATING_CSV, read_records
 from cellreel.sources.tables import read_table
 from cellreel.sources.versioned import VersionedTables
-from cellreel.workspace import scratch_path
+from cellreel.workspace import materialize, scratch_path
 
 
 def merge_ratings(stored: DataFrame, files: Delivery, state: VersionedTables) -> DataFrame:
@@ -28,24 +29,32 @@ def merge_ratings(stored: DataFrame, files: Delivery, state: VersionedTables) ->
         state.commit(replace={"ratings": first})
 
     parsed = complete_ratings(read_records(files.body(), RATING_CSV))
-    arrived = parsed.where("user_id != '' and movie_id != ''").withColumn("delivered", F.lit(True))
-    version = "struct(ts, delivered, rating)"
-    candidates = arrived.selectExpr(*RATING_KEY, f"{version} as new").unionByName(
-        state.read("ratings").selectExpr(*RATING_KEY, f"{version} as old"), allowMissingColumns=True
-    )
-    winners = candidates.groupBy(*RATING_KEY).agg(
-        F.expr("max(old) as old"), F.expr("greatest(max(old), max(new)) as new")
-    )
+    arrived = latest_ratings(parsed.where("user_id != '' and movie_id != ''"))
+    arrived, current = materialize(arrived, "arrived"), state.read("ratings")
+    keys = arrived.select(*RATING_KEY)
+    if fits_broadcast(keys):
+        # Only the pairs that a small delivery mentions are shuffled. The rest is copied as it lies.
+        touched = current.join(F.broadcast(keys), RATING_KEY, "left_semi")
+        rest = current.join(F.broadcast(keys), RATING_KEY, "left_anti")
+        merged = _merged(touched, arrived).unionByName(rest.withColumn("action", F.lit("kept")))
+    else:
+        merged = _merged(current, arrived)
+    state.commit(replace={"ratings": merged})
+    return state.read("ratings").drop("delivered")
+
+
+def _merged(current: DataFrame, arrived: DataFrame) -> DataFrame:
+    old = current.selectExpr(*RATING_KEY, "struct(ts, delivered, rating) as old")
+    new = arrived.selectExpr(*RATING_KEY, "struct(ts, true as delivered, rating) as new")
+    winners = old.join(new, RATING_KEY, "full").withColumn("best", F.greatest("old", "new"))
     action = (
         F.when(F.isnull("old"), "inserted")
-        .when(F.expr("old.ts = new.ts and old.rating = new.rating"), "kept")
+        .when(F.expr("old.ts = best.ts and old.rating = best.rating"), "kept")
         .otherwise("updated")
     )
-    merged = winners.select(
-        *RATING_KEY, "new.rating", "new.ts", "new.delivered", action.alias("action")
+    return winners.select(
+        *RATING_KEY, "best.rating", "best.ts", "best.delivered", action.alias("action")
     )
-    state.commit(replace={"ratings": merged})
-    return state.read("ratings").drop("delivered")
 
 
 def merge_catalog(stored: DataFrame, edition: Delivery, state: VersionedTables) -> DataFrame:

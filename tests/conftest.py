@@ -30,6 +30,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = build_session("cellreel-tests", local)
     yield session
