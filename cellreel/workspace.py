@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellreel.sources import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], filesystem.OwnFolder] = {}
 _scope: ContextVar[filesystem.OwnFolder | None] = ContextVar("scratch_scope", default=None)
@@ -55,11 +56,17 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     """Compute ``rows`` once into a scratch table, and return a scan of it in the given session.
 
     This cuts the lineage as ``checkpoint()`` does. A Parquet table also gives later plans a true
-    size, column pruning and filter pushdown.
+    size, column pruning and filter pushdown. The shuffle files that led to it are freed at once.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_FREE_SHUFFLE_FILES)
+    settings.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        settings.set(_FREE_SHUFFLE_FILES, earlier)
     return spark.read.schema(rows.schema).parquet(path)
 
 
