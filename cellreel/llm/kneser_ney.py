@@ -3,22 +3,23 @@
 Models fitted apart differ by chance in every rare expression, and that noise drowns the few
 expressions that matter. Here an expression keeps its class's own count only as far as the counts
 show that the classes use it differently. Otherwise both models take the pooled count, and both
-finally back off to the pooled continuation counts.
+finally back off to the shared continuation counts.
 """
 
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from cellreel.llm.arrays import Ragged, distinct, find, sigmoid
+from cellreel.llm.arrays import Ragged, distinct, find
 from cellreel.llm.words import preceding
 from cellreel.operators.blocks import sums_by
 
 DISCOUNT = 0.75
 # Classes differ by up to this factor in harmless words, through their mix of topics and languages.
 USUAL_ODDS_RATIO = 3.0
-# The log-likelihood ratio for a larger difference at which an expression is half shared.
-EVIDENCE = 4.0
+# As the log-likelihood ratio for a larger difference rises over this range, an expression goes
+# from wholly shared to wholly its class's own.
+EVIDENCE = (3.0, 5.0)
 
 
 class ClassModels(NamedTuple):
@@ -54,7 +55,7 @@ class ClassModels(NamedTuple):
         pair_trust = np.maximum(_trust(pair_counts), word_trust.astype(np.float32)[seconds])
         discounted, left_over = _discount(_blend(pair_counts, pair_trust), firsts, n_words)
         own, to_shared = _discount(_blend(word_counts, word_trust), np.zeros(n_words, int), 1)
-        shared = word_counts.sum(axis=1, keepdims=True) + 1
+        shared = (1 + (1 - word_trust) * word_counts.sum(axis=1))[:, None]
         continuation = own + to_shared * shared / shared.sum()
         tables = (np.pad(discounted, ((0, 1), (0, 0))), left_over, continuation)
         return cls(words, pairs, *(table.astype(np.float32) for table in tables))
@@ -92,7 +93,7 @@ def _trust(counts: np.ndarray) -> np.ndarray:
     seen = np.clip(ones / np.maximum(zeros + ones, 1), 1e-6, 1 - 1e-6)
     usual = np.clip(seen, lowest, highest)
     evidence = ones * np.log(seen / usual) + zeros * np.log((1 - seen) / (1 - usual))
-    return np.where(evidence > 0, sigmoid(evidence - EVIDENCE), 0)
+    return np.interp(evidence, EVIDENCE, (0, 1)).astype(counts.dtype)
 
 
 def _blend(counts: np.ndarray, trust: np.ndarray) -> np.ndarray:

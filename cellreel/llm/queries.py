@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from cellreel.llm.decontamination import find_contamination
 from cellreel.llm.language_id import fit_profiles, identify_languages
+from cellreel.llm.line_dedup import remove_similar_lines
+from cellreel.llm.lm_scoring import cross_entropy_difference
+from cellreel.llm.near_duplicates import group_near_duplicates
 from cellreel.llm.packing import pack_sequences
 from cellreel.llm.quality_classifier import fit_quality, score_quality
 from cellreel.llm.quality_rules import judge_quality
+from cellreel.llm.substring_dedup import remove_repeated_passages
 from cellreel.llm.tables import (
     label_held_out,
     language_held_out,
@@ -19,6 +23,7 @@ from cellreel.llm.tables import (
 )
 from cellreel.llm.tokenization import tokenize
 from cellreel.llm.toxicity import fit_toxicity, score_toxicity
+from cellreel.operators.joins import lookup_join
 
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.7
@@ -33,6 +38,25 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines that closely repeat an earlier line of the corpus."""
+    edited = remove_similar_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    return edited.withColumn("n_removed", F.size("removed_lines").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, named by its least doc_id."""
+    return group_near_duplicates(read_documents(spark, data_dir))
+
+
+def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unlike the documents labelled as good each document reads. Lower is more alike."""
+    good = read_training_labels(spark, data_dir, "quality").where("label = 1").distinct()
+    texts = read_documents(spark, data_dir).select("doc_id", "text")
+    labelled = lookup_join(texts, good, ["doc_id"], "left")
+    return cross_entropy_difference(labelled, in_target=F.col("label").isNotNull())
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is taken from the benchmark, with a digest of the items."""
     found = find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
@@ -72,6 +96,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_documents(spark, data_dir))
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to earlier ones that hold the same bytes, and a digest of the rest."""
+    return remove_repeated_passages(read_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) as n_removed",
+        "bigint(size(spans)) as n_spans",
+        "sha2(kept, 256) as kept_sha256",
+    )
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents, and list the pieces with a checksum in place of their ids.
 

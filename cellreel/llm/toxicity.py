@@ -7,12 +7,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cellreel.llm.arrays import Ragged, sigmoid
+from cellreel.llm.arrays import Ragged, ranges, sigmoid
 from cellreel.llm.kneser_ney import ClassModels
 from cellreel.llm.training import collect_binary_sample, in_chunks
-from cellreel.llm.words import BY_PUNCTUATION, decodable, map_texts, texts_of, word_hashes
+from cellreel.llm.words import (
+    BY_PUNCTUATION,
+    decodable,
+    hash_words,
+    map_texts,
+    split_words,
+    texts_of,
+)
 
 CALIBRATION_FOLDS = 4
+# Longer words are modeled in pieces, so that inflections and compounds share their stem's counts.
+PIECE_BYTES = 6
 
 
 @dataclass(frozen=True)
@@ -66,7 +75,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _words(texts: pa.Array) -> Ragged:
-    return word_hashes(pc.utf8_lower(texts), BY_PUNCTUATION)
+    """For each text, the hashes of its lower-cased words, with long ones cut into pieces."""
+    words, bounds = split_words(pc.utf8_lower(texts), BY_PUNCTUATION)
+    n_pieces = -(-words.sizes // PIECE_BYTES)
+    pieces = Ragged.of_sizes(PIECE_BYTES * ranges(0, n_pieces), n_pieces)
+    cuts = np.append(pieces.spread(words.bounds[:-1]) + pieces.values, len(words.values))
+    return Ragged(hash_words(Ragged(words.values, cuts)), pieces.bounds[bounds])
 
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
