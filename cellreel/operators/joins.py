@@ -6,6 +6,7 @@ with each hot key spread over as many tasks as its rows need.
 
 from collections.abc import Sequence
 from contextlib import ExitStack
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from cellreel.workspace import cached, materialize
 MAX_HOT_KEYS = 10_000
 
 _VARIABLE_WIDTH = (ArrayType, BinaryType, MapType, StringType, StructType)
+# Names that no table of a caller has.
+_SALT, _TASKS = (f"_{name}_{uuid4().hex[:8]}" for name in ("salt", "tasks"))
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -85,31 +88,31 @@ class RepeatedLookup(ExitStack):
         self._hot = _hot_keys(self._rows, self._keys)
         salted = _salted(self._rows, self._hot, self._keys)
         partitions = int(salted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        placed = salted.repartition(partitions, *self._keys, "_salt")
-        self._rows = self.enter_context(cached(placed.sortWithinPartitions(*self._keys, "_salt")))
+        placed = salted.repartition(partitions, *self._keys, _SALT)
+        self._rows = self.enter_context(cached(placed.sortWithinPartitions(*self._keys, _SALT)))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most ``MAX_HOT_KEYS`` keys that overfill a task, with the ``_tasks`` that they need."""
+    """At most ``MAX_HOT_KEYS`` keys that overfill a task, with the ``_TASKS`` that they need."""
     tasks = F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).cast("int")
-    hot = rows.groupBy(*keys).agg(tasks.alias("_tasks")).where("_tasks > 1")
-    return materialize(hot.orderBy(F.desc("_tasks")).limit(MAX_HOT_KEYS), "hot-keys")
+    hot = rows.groupBy(*keys).agg(tasks.alias(_TASKS)).where(F.col(_TASKS) > 1)
+    return materialize(hot.orderBy(F.desc(_TASKS)).limit(MAX_HOT_KEYS), "hot-keys")
 
 
 def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     # A retried task must give each row the same salt, which rules out rand() and computed doubles.
     # The source partition spreads rows that are otherwise identical.
     exact = [name for name, kind in rows.dtypes if kind in ("string", "int", "bigint", "timestamp")]
-    spread = F.hash(F.spark_partition_id(), *exact)
+    spread = F.hash(F.spark_partition_id(), *(f"`{name}`" for name in exact))
     # Null keys match nothing, so they may go anywhere.
     has_null_key = F.expr(" or ".join(f"`{key}` is null" for key in keys))
-    salt = F.when(has_null_key, spread).otherwise(F.pmod(spread, F.coalesce("_tasks", F.lit(1))))
-    return rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_tasks")
+    salt = F.when(has_null_key, spread).otherwise(F.pmod(spread, F.coalesce(_TASKS, F.lit(1))))
+    return rows.join(F.broadcast(hot), list(keys), "left").withColumn(_SALT, salt).drop(_TASKS)
 
 
 def _join_salted(
     salted: DataFrame, lookup: DataFrame, hot: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:
-    salts = F.explode(F.sequence(F.lit(0), F.coalesce("_tasks", F.lit(1)) - 1))
-    copies = lookup.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salts)
-    return salted.join(copies.drop("_tasks").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salts = F.explode(F.sequence(F.lit(0), F.coalesce(_TASKS, F.lit(1)) - 1))
+    copies = lookup.join(F.broadcast(hot), list(keys), "left").withColumn(_SALT, salts)
+    return salted.join(copies.drop(_TASKS).hint("merge"), [*keys, _SALT], how).drop(_SALT)
