@@ -49,7 +49,7 @@ class ClassModels(NamedTuple):
         uses = distinct((2 * find(pairs, keys) + texts.spread(labels)) * n_words + earlier)
         pair_counts = np.bincount(uses // n_words, minlength=2 * len(pairs)).reshape(-1, 2)
         pair_counts = pair_counts.astype(np.float32)
-        word_counts = sums_by(seconds, n_words, (pair_counts > 0).T)
+        word_counts = sums_by(seconds, n_words, (pair_counts > 0).T).astype(float)
 
         word_trust = _trust(word_counts)
         pair_trust = np.maximum(_trust(pair_counts), word_trust.astype(np.float32)[seconds])

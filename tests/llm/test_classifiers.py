@@ -51,9 +51,9 @@ def test_toxicity_is_found_in_unseen_documents(spark):
 
 
 def test_kneser_ney_probabilities_add_up_to_one():
-    rng, labels = np.random.default_rng(13), np.arange(60) % 2
-    tokens = rng.integers(0, 20 + 2 * labels[:, None], (60, 30)).astype(np.uint64)
-    models = ClassModels.fit(Ragged.of_sizes(tokens.ravel(), np.full(60, 30)), labels)
+    rng, labels = np.random.default_rng(13), np.arange(200) % 2
+    tokens = rng.integers(0, 20 + 2 * labels[:, None], (200, 30)).astype(np.uint64)
+    models = ClassModels.fit(Ragged.of_sizes(tokens.ravel(), np.full(200, 30)), labels)
     outcomes = [*range(22), 99]
     for context in outcomes:
         pairs = np.array([(context, word) for word in outcomes], np.uint64)
