@@ -56,6 +56,8 @@ class ClassModels(NamedTuple):
         discounted, left_over = _discount(_blend(pair_counts, pair_trust), firsts, n_words)
         own, to_shared = _discount(_blend(word_counts, word_trust), np.zeros(n_words, int), 1)
         shared = (1 + (1 - word_trust) * word_counts.sum(axis=1))[:, None]
+        # The start of a text is never predicted.
+        shared[-1] = 0
         continuation = own + to_shared * shared / shared.sum()
         tables = (np.pad(discounted, ((0, 1), (0, 0))), left_over, continuation)
         return cls(words, pairs, *(table.astype(np.float32) for table in tables))
