@@ -1,6 +1,6 @@
 """Merging deliveries into maintained tables.
 
-A merge publishes a whole new version, so a stop leaves the old table or the new one. Merging the
+A merge publishes one new version, so a stop leaves the old table or the new one. Merging the
 same files again changes no value; ``action`` tells what the latest merge did to each row.
 """
 
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from cellreel.plans.movies.common import RATING_KEY, complete_ratings, latest_ratings
 from cellreel.sources.deliveries import Delivery
+from cellreel.sources.layers import Upsert
 from cellreel.sources.records import MOVIE_CSV, RATING_CSV, read_records
 from cellreel.sources.tables import read_table
 from cellreel.sources.versioned import VersionedTables
-from cellreel.workspace import scratch_path
+from cellreel.workspace import materialize, scratch_path
 
 
 def merge_ratings(stored: DataFrame, files: Delivery, state: VersionedTables) -> DataFrame:
@@ -21,31 +22,36 @@ def merge_ratings(stored: DataFrame, files: Delivery, state: VersionedTables) ->
     The table is made from ``stored`` on first use. At equal times a delivered rating replaces a
     stored one, so that corrections apply; between two delivered ones the higher holds. The table
     remembers which ratings were delivered, which makes the order of the files irrelevant.
+
+    Only the delivered pairs are looked up, and only changed ones are written. Each is saved with
+    the number of the ``merge`` that changed it, and that merge's ``action``.
     """
     if "ratings" not in state:
         latest = latest_ratings(complete_ratings(stored))
-        first = latest.selectExpr("*", "false as delivered", "'kept' as action")
-        state.commit(replace={"ratings": first})
+        first = latest.selectExpr("*", "false as delivered", "0L as merge", "'kept' as action")
+        state.commit(upsert={"ratings": Upsert(materialize(first, "stored"), RATING_KEY)})
 
     parsed = complete_ratings(read_records(files.body(), RATING_CSV))
-    arrived = parsed.where("user_id != '' and movie_id != ''").withColumn("delivered", F.lit(True))
-    version = "struct(ts, delivered, rating)"
-    candidates = arrived.selectExpr(*RATING_KEY, f"{version} as new").unionByName(
-        state.read("ratings").selectExpr(*RATING_KEY, f"{version} as old"), allowMissingColumns=True
-    )
-    winners = candidates.groupBy(*RATING_KEY).agg(
-        F.expr("max(old) as old"), F.expr("greatest(max(old), max(new)) as new")
-    )
+    arrived = materialize(latest_ratings(parsed.where("user_id != '' and movie_id != ''")), "new")
+    saved = state.look_up("ratings", arrived)
+    old = saved.selectExpr(*RATING_KEY, "struct(ts, delivered, rating) as old")
     action = (
         F.when(F.isnull("old"), "inserted")
-        .when(F.expr("old.ts = new.ts and old.rating = new.rating"), "kept")
+        .when(F.expr("old.ts = ts and old.rating = rating"), "kept")
         .otherwise("updated")
     )
-    merged = winners.select(
-        *RATING_KEY, "new.rating", "new.ts", "new.delivered", action.alias("action")
+    merge = state.notes.get("merges", 0) + 1
+    changed = (
+        arrived.join(old, RATING_KEY, "left")
+        .selectExpr("*", "true as delivered", f"{merge}L as merge")
+        .where("old is null or struct(ts, delivered, rating) > old")
+        .withColumn("action", action)
+        .drop("old")
     )
-    state.commit(replace={"ratings": merged})
-    return state.read("ratings").drop("delivered")
+    upsert = {"ratings": Upsert(materialize(changed, "changed"), RATING_KEY)}
+    state.commit(upsert=upsert, notes={"merges": merge})
+    latest_action = f"if(merge = {merge}, action, 'kept') as action"
+    return state.read("ratings").selectExpr(*RATING_KEY, "rating", "ts", latest_action)
 
 
 def merge_catalog(stored: DataFrame, edition: Delivery, state: VersionedTables) -> DataFrame:

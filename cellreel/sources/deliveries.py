@@ -1,12 +1,12 @@
 """Delivered text files as rows of lines, read from the files or from a table of their lines."""
 
-from collections import Counter
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellreel.operators.joins import lookup_join
 from cellreel.sources.tables import arriving_files, read_table
 from cellreel.workspace import materialize
 
@@ -15,8 +15,9 @@ from cellreel.workspace import materialize
 class Delivery:
     """The lines of a set of files, and the header that these files share.
 
-    ``lines`` has ``file_name`` and ``line``. The header is the first line of the first file by
-    name. Files are often concatenated, so every line equal to it counts as a header.
+    ``lines`` has ``file_name`` and ``line``. A file is named by its whole path, so equally named
+    files in different folders stay apart. The header is the first line of the first file by name.
+    Files are often concatenated, so every line equal to it counts as a header.
     """
 
     lines: DataFrame
@@ -26,11 +27,7 @@ class Delivery:
     def from_files(cls, spark: SparkSession, pattern: str, has_header: bool = True) -> "Delivery":
         """Read a file, a folder, or all files that match a pattern."""
         text = spark.read.text(pattern)
-        names = Counter(path.rpartition("/")[2] for path in text.inputFiles())
-        if repeated := [name for name, count in names.items() if count > 1]:
-            raise ValueError(f"files are known by name, but {pattern} matches {repeated[0]} twice")
-        header = _first_line_of_files(text, sorted(names, key=unquote)) if has_header else None
-        return cls(_as_lines(text), header)
+        return cls(_as_lines(text), _first_line_of_files(text) if has_header else None)
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Delivery":
@@ -87,13 +84,13 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     lengths = saved.groupBy(*split).agg(F.count("*").alias("n"), F.min("serial").alias("first"))
     through_split = F.sum("n").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = lengths.select(*split, (through_split - F.col("n") - F.col("first")).alias("shift"))
-    line_no = F.col("serial") + F.col("shift") + 1
-    return saved.join(shifts, split).select("file_name", line_no.alias("line_no"), "line")
+    shifted = lookup_join(saved, materialize(shifts, "shifts"), split)
+    return shifted.selectExpr("file_name", "serial + shift + 1 as line_no", "line")
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
-    # Spark reports file names percent-encoded, with a plus sign standing for itself.
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    # Spark reports paths percent-encoded, with a plus sign standing for itself.
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     return text.select(
         F.url_decode(encoded).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -101,9 +98,10 @@ def _as_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def _first_line_of_files(text: DataFrame, names: list[str]) -> str | None:
-    beginnings = text.where(F.col("_metadata.file_block_start") == 0)
-    for name in names:
-        if row := beginnings.where(F.col("_metadata.file_name") == name).first():
+def _first_line_of_files(text: DataFrame) -> str | None:
+    for path in sorted(text.inputFiles(), key=unquote):
+        # A path without a host is listed with three slashes, but described with one.
+        in_file = F.col("_metadata.file_path").isin(path, path.replace(":///", ":/", 1))
+        if row := text.where(in_file & (F.col("_metadata.file_block_start") == 0)).first():
             return row.value
     return None

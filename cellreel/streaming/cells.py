@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellreel.operators.centroids import Centroids, assign
 from cellreel.operators.joins import lookup_join
-from cellreel.operators.kmeans import Step, assigned_totals, inlier_cutoffs
+from cellreel.operators.kmeans import Step, inlier_cutoffs
+from cellreel.operators.online_kmeans import follow_groups
 from cellreel.plans.clustering.common import KEPT_SHARE, read_centroids
 from cellreel.plans.cytometry.common import (
     FEATURES,
@@ -20,7 +21,6 @@ from cellreel.plans.cytometry.common import (
 )
 from cellreel.sources.deliveries import with_line_numbers
 from cellreel.sources.records import MEASUREMENT_CSV, rejected_lines
-from cellreel.sources.sinks import write_table
 from cellreel.sources.tables import read_table, stream_table
 from cellreel.sources.versioned import VersionedTables
 from cellreel.streaming.runner import Changes, current_table, maintain
@@ -85,39 +85,39 @@ def keep_labeled_cells(
 
 
 def keep_centroids(
-    lines: DataFrame, start: Centroids, state_dir: str, interval: str | None = None
+    lines: DataFrame,
+    start: Centroids,
+    state_dir: str,
+    interval: str | None = None,
+    shards_per_commit: int | None = None,
 ) -> StreamingQuery:
     """Maintain the table ``centroids``, moving them after every shard.
 
     A shard's cells go to the nearest centroid as it stood before that shard. A centroid is the
-    mean of all cells that it has ever received. The shards of one batch are taken by name, and
-    the running totals are saved after each.
+    mean of all cells that it has ever received. ``lines`` must bring all waiting shards in one
+    micro-batch, so that they are applied by name whatever their dates. The centroids are saved at
+    its end, and also after every ``shards_per_commit`` shards.
     """
     spark = lines.sparkSession
-    saved = VersionedTables(spark, state_dir)
-    saved.require_note("centroids", start.to_json())
-    if "centroids" not in saved:
-        nothing = np.zeros((len(start.ids), 2 + len(start.features)))
-        notes = {"centroids": start.to_json(), "totals": nothing.tolist(), "last_shard": [-2, ""]}
-        saved.commit({"centroids": Step.from_totals(start, nothing).to_frame(spark)}, notes=notes)
+
+    def changes(totals: np.ndarray, last_shard: str | None = None) -> Changes:
+        """``last_shard`` is where an unfinished micro-batch goes on after a stop."""
+        notes = {"centroids": start.to_json(), "totals": totals.tolist(), "last_shard": last_shard}
+        return Changes({"centroids": Step.from_totals(start, totals).to_frame(spark)}, notes=notes)
 
     def update(batch: DataFrame, state: VersionedTables) -> Changes:
-        # The batch is parsed once, into a folder per shard, so that no step reads another's cells.
-        staging = scratch_path(spark, "shards")
-        cells = parse_points(batch).selectExpr("file_name", *FEATURES, "sha1(file_name) as shard")
-        cells = write_table(cells, staging, partition_by=["shard"])
-        shards = cells.select("file_name", "shard").distinct().orderBy("file_name")
-
-        totals = np.array(state.notes["totals"])
-        for file_name, shard in shards.toLocalIterator():
-            place = [state.notes.get("batch_id", -1), file_name]
-            if place > state.notes["last_shard"]:
-                current = Step.from_totals(start, totals).after
-                own_cells = cells.where(F.col("shard") == shard)
-                totals += assigned_totals(assign(own_cells, current), current)
-                state.commit(notes={"totals": totals.tolist(), "last_shard": place})
-        return Changes(replace={"centroids": Step.from_totals(start, totals).to_frame(spark)})
+        cells, totals = parse_points(batch), np.array(state.notes["totals"])
+        if state.notes["last_shard"] is not None:
+            cells = cells.where(F.col("file_name") > state.notes["last_shard"])
+        for totals, pause in follow_groups(cells, "file_name", start, totals, shards_per_commit):
+            if pause is not None:
+                changes(totals, pause).commit_to(state)
+        return changes(totals)
 
+    saved = VersionedTables(spark, state_dir)
+    saved.require_note("centroids", start.to_json())
+    if "centroids" not in saved:
+        changes(np.zeros((len(start.ids), 2 + len(start.features)))).commit_to(saved)
     return maintain(lines, state_dir, update, interval)
 
 

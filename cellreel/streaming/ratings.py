@@ -23,6 +23,7 @@ from cellreel.plans.movies.common import (
     rating_totals,
     with_genres,
 )
+from cellreel.sources.layers import Upsert
 from cellreel.sources.records import RATING_CSV, read_records
 from cellreel.sources.tables import read_table, stream_table
 from cellreel.sources.versioned import VersionedTables
@@ -39,15 +40,15 @@ def keep_genre_averages(
 ) -> StreamingQuery:
     """Maintain the table ``averages``, in which only a user's latest rating of a movie counts.
 
-    The table ``counted`` logs every rating that has been in force. A batch looks up its own pairs
-    there and moves the totals by the difference, so earlier ratings are never rewritten.
+    The table ``counted`` holds the ratings in force. A batch looks up only its own pairs there,
+    upserts those that it changes, and moves the totals by the difference.
     """
 
     def update(batch: DataFrame, state: VersionedTables) -> Changes:
         newer = materialize(latest_ratings(batch), "arrived")
         if "counted" in state:
-            logged = state.read("counted").join(newer, RATING_KEY, "left_semi")
-            old = latest_ratings(logged).selectExpr(*RATING_KEY, "struct(ts, rating) as old")
+            counted = state.look_up("counted", newer)
+            old = counted.selectExpr(*RATING_KEY, "struct(ts, rating) as old")
             paired = newer.join(old, RATING_KEY, "left")
             newer = materialize(paired.where("old is null or struct(ts, rating) > old"), "newer")
             difference = ["rating - coalesce(old.rating, 0)", "if(old is null, 1L, 0L)"]
@@ -59,7 +60,7 @@ def keep_genre_averages(
         )
         return Changes(
             replace={"averages": _add_totals(state, "averages", by_genre, "genre")},
-            append={"counted": newer.drop("old")},
+            upsert={"counted": Upsert(newer.drop("old"), RATING_KEY)},
         )
 
     return maintain(complete_ratings(ratings), state_dir, update, interval)

@@ -7,16 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cellreel.sources.layers import Upsert
 from cellreel.sources.versioned import VersionedTables
 from cellreel.workspace import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
 class Changes:
-    """The tables that one micro-batch replaces, and those that it appends to."""
+    """The tables that one micro-batch replaces, appends to and upserts into, and its notes."""
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
+    upsert: Mapping[str, Upsert] = field(default_factory=dict)
+    notes: Mapping[str, object] = field(default_factory=dict)
+
+    def commit_to(self, state: VersionedTables, **more_notes: object) -> None:
+        """Make these changes as one new version."""
+        state.commit(self.replace, self.append, {**self.notes, **more_notes}, self.upsert)
 
 
 def maintain(
@@ -43,8 +50,7 @@ def maintain(
                 batch = materialize(batch, "batch", spark)
             state = VersionedTables(spark, state_dir)
             if batch_id > state.notes.get("batch_id", -1):
-                changes = update(batch, state)
-                state.commit(changes.replace, changes.append, {"batch_id": batch_id})
+                update(batch, state).commit_to(state, batch_id=batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

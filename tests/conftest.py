@@ -49,14 +49,19 @@ def any_limits(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("tight_limits")
 
 
+@pytest.fixture(scope="session")
+def small_sample_dir() -> str:
+    return _data_folder("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -77,3 +82,9 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     if request.param == "awkward":
         request.getfixturevalue("tight_limits")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+def _data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

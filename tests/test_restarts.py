@@ -8,17 +8,21 @@ from contextlib import contextmanager
 from unittest import mock
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from cellreel.operators.kmeans import Points
 from cellreel.plans.clustering import sql as clustering_sql
+from cellreel.plans.clustering.common import read_centroids
 from cellreel.plans.clustering.fits import kmeans_history
 from cellreel.plans.ingest import loaders, merges, refreshes
 from cellreel.plans.ingest import sql as ingest_sql
 from cellreel.plans.sql import FEATURES, IS_POINT, measurement_records
+from cellreel.session import ROWS_PER_TASK
 from cellreel.sources import filesystem, ledger
 from cellreel.sources.deliveries import stream_lines
-from cellreel.sources.tables import read_table
+from cellreel.sources.tables import read_table, stream_table
 from cellreel.sources.versioned import VersionedTables
 from cellreel.streaming import cells, ratings
 from cellreel.streaming import sql as stream_sql
@@ -26,13 +30,14 @@ from tests.brute_force import moved_centers, nearest_centers
 from tests.made_up import (
     MEASUREMENT_HEADER,
     as_lines,
+    at,
     awkward_tables,
     cell,
     csv_line,
     write_files,
     write_tables,
 )
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, settings
 
 STREAMS = [
     (ratings.stream_current_genre_averages, stream_sql.CURRENT_GENRE_AVERAGES, "ratings"),
@@ -151,6 +156,45 @@ def test_rating_files_merge_alike_in_any_order_and_after_a_stop(spark, awkward_d
     assert_same_rows(again.where("action = 'kept'").drop("action"), expected)
 
 
+@contextmanager
+def buckets_read():
+    """Collects the bucket folders that are opened during the block."""
+    read, opened = DataFrameReader.parquet, set()
+
+    def recording(reader, *paths):
+        opened.update(path for path in paths if "/bucket=" in path)
+        return read(reader, *paths)
+
+    with mock.patch.object(DataFrameReader, "parquet", recording):
+        yield opened
+
+
+def test_a_small_batch_reads_and_writes_a_small_part_of_the_counted_ratings(spark, tmp_path):
+    stored = [(str(user), "m", 1.0, at(0)) for user in range(1_000)]
+    folder = write_tables(tmp_path, ratings=stored, movies=[("m", "Film", "Drama")])
+    state = tmp_path / "state"
+    with settings(spark, {ROWS_PER_TASK: 100}):
+        ratings.stream_current_genre_averages(spark, folder, str(state))
+        before = set(state.glob("data/counted/*/*/*.parquet"))
+        write_tables(tmp_path, ratings=[("7", "m", 5.0, at(1))])
+        with buckets_read() as opened:
+            averages = ratings.stream_current_genre_averages(spark, folder, str(state))
+    [added] = set(state.glob("data/counted/*/*/*.parquet")) - before
+    assert (len(before), len(opened), pq.read_metadata(added).num_rows) == (16, 1, 1)
+    assert rows_of(averages) == [("Drama", 1.004, 1_000)]
+
+
+def test_a_small_delivery_writes_only_the_ratings_that_it_changes(spark, tmp_path):
+    stored = [(str(user), "m", 1.0, at(5)) for user in range(1_000)]
+    lines = as_lines(small=["7,m,4,6", "8,m,4,4"])
+    folder = write_tables(tmp_path, ratings=stored, rating_lines=lines)
+    merged = merges.upsert_ratings(spark, folder, str(tmp_path / "state"))
+    files = sorted(tmp_path.glob("state/data/ratings/*/*/*.parquet"))
+    assert [pq.read_metadata(path).num_rows for path in files] == [1_000, 1]
+    actions = rows_of(merged.groupBy("action", "rating").count())
+    assert actions == [("kept", 1, 999), ("updated", 4, 1)]
+
+
 def test_a_catalog_edition_merges_whole_and_only_once(spark, awkward_dir, tmp_path):
     with stopped_at_commit():
         merges.merge_movie_catalog(spark, awkward_dir, str(tmp_path))
@@ -197,8 +241,10 @@ def test_streamed_centroids_resume_in_the_middle_of_a_batch(spark, tmp_path):
     state_dir = str(tmp_path / "state")
     cells.stream_kmeans(spark, folder, state_dir)
     write_tables(tmp_path, measurement_lines=second + third)
+    lines = stream_table(spark, folder, "measurement_lines")
+    known = read_centroids(spark, folder, "known_centroids")
     with stopped_at_commit(2, published=True):
-        cells.stream_kmeans(spark, folder, state_dir)
+        cells.keep_centroids(lines, known, state_dir, shards_per_commit=1).awaitTermination()
     found = rows_of(cells.stream_kmeans(spark, folder, state_dir))
     np.testing.assert_allclose(found, centroids_shard_by_shard(folder))
 

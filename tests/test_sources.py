@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellreel.functions.text import WHITE_SPACE, trim
 from cellreel.sources import filesystem
 from cellreel.sources.deliveries import Delivery
+from cellreel.sources.layers import Upsert
 from cellreel.sources.records import (
     MEASUREMENT_CSV,
     MOVIE_CSV,
@@ -80,14 +81,21 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
         delivery = Delivery.from_files(spark, str(tmp_path))
         assert delivery.header == "line 1"
-        assert rows_of(delivery.numbered().lines) == as_lines(**{"a b+c%": lines}) + others
+        expected = as_lines(**{"a b+c%": lines}) + others
+        by_path = [(f"file:{tmp_path}/{name}", *rest) for name, *rest in expected]
+        assert rows_of(delivery.numbered().lines) == by_path
 
 
-def test_two_files_of_one_name_are_refused(spark, tmp_path):
-    for month in ("may", "june"):
-        write_files(tmp_path / month, shard=["x"])
-    with pytest.raises(ValueError, match="shard.csv twice"):
-        Delivery.from_files(spark, f"{tmp_path}/*/*.csv")
+def test_two_files_of_one_name_are_numbered_apart(spark, tmp_path):
+    write_files(tmp_path / "may", shard=["a much longer first line", "x"])
+    write_files(tmp_path / "june", shard=["head", "y"])
+    delivery = Delivery.from_files(spark, f"{tmp_path}/*/*.csv")
+    assert delivery.header == "head"
+    assert rows_of(delivery.numbered().body()) == [
+        (f"file:{tmp_path}/june/shard.csv", 2, "y"),
+        (f"file:{tmp_path}/may/shard.csv", 1, "a much longer first line"),
+        (f"file:{tmp_path}/may/shard.csv", 2, "x"),
+    ]
 
 
 def test_a_tab_separated_file_is_single_sorted_and_keeps_empty_fields(spark, tmp_path):
@@ -111,6 +119,18 @@ def test_a_commit_changes_all_its_tables_or_none(spark, tmp_path):
     assert rows_of(restarted.read("log")) == [(0,), (5,)]
 
 
+def test_many_upserts_leave_few_layers(spark, tmp_path):
+    state, expected = VersionedTables(spark, str(tmp_path)), {}
+    for batch, keys in enumerate([range(0), range(50), *(range(n, n + 3) for n in range(44, 54))]):
+        rows = spark.range(keys.start, keys.stop, numPartitions=1).withColumn("batch", F.lit(batch))
+        state.commit(upsert={"table": Upsert(rows, ["id"])})
+        expected |= dict.fromkeys(keys, batch)
+        assert len(state.read("table").inputFiles()) <= 4
+    state = VersionedTables(spark, str(tmp_path))
+    assert rows_of(state.read("table")) == sorted(expected.items())
+    assert rows_of(state.look_up("table", spark.range(43, 99))) == sorted(expected.items())[43:]
+
+
 def test_a_commit_on_an_outdated_version_is_refused(spark, tmp_path):
     first, second = (VersionedTables(spark, str(tmp_path)) for _ in range(2))
     first.commit(notes={"by": "first"})
