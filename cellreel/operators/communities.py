@@ -1,15 +1,15 @@
-"""Communities of any shape and number in the neighbor graph of low-dimensional points.
+"""Communities of any shape, size and number in the neighbor graph of low-dimensional points.
 
-Points that share a small grid box become one weighted node, so the graph grows with the space that
-the points fill and not with their number. Each node follows its densest neighbor up to a density
-peak. A peak is a community of its own only if it stands clearly above the pass that leads to a
-higher one (Chazal, Guibas, Oudot and Skraba, 2013). Size plays no part, so rare groups survive.
+Nearby points are gathered into boxes, which are the finer the denser the points lie, and become the
+weighted nodes of the graph. Each node follows its densest neighbor up to a density peak. A peak is
+a community of its own only if it stands clearly above the pass that leads to a higher one (Chazal,
+Guibas, Oudot and Skraba, 2013). No length is fixed in advance, so tight and rare groups survive.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellreel.operators.components import connected_components, relabel
@@ -18,92 +18,133 @@ from cellreel.operators.neighbors import nearest_neighbors
 from cellreel.operators.ranking import with_running_totals
 from cellreel.workspace import materialize
 
-NEIGHBORS = 18
-# A peak must be this many times denser than its pass, beyond so many standard errors of the counts.
+# Boxes aim to hold the square root of the number of points, divided by this.
+FINENESS = 50
+# A node's density is estimated from its nearest 3, 4, ... 24 others, once these hold enough points.
+MIN_NEIGHBORS, MAX_NEIGHBORS = 3, 24
+MIN_SUPPORT = 6
+# A peak must be this many times denser than its pass, beyond so many standard errors of each.
 MIN_PEAK_RATIO = 1.2
-MIN_STANDARD_ERRORS = 2.5
-
-
-def density_communities(rows: DataFrame, features: Sequence[str], box_width: float) -> DataFrame:
-    """Add each row's ``community``, numbered from 1 by descending ``community_size``.
-
-    ``box_width`` is the finest detail that can be told apart, in the unit of the features.
-    """
-    boxes = {f"_box{axis}": F.floor(F.col(name) / box_width) for axis, name in enumerate(features)}
-    boxed = rows.withColumns(boxes)
-    means = [F.avg(name).alias(name) for name in features]
-    weighted = boxed.groupBy(*boxes).agg(F.count("*").alias("mass"), *means)
-    nodes = materialize(weighted.withColumn("node", F.monotonically_increasing_id()), "nodes")
-
-    links = materialize(_neighbor_links(nodes, features), "links")
-    heights = materialize(_heights(links, len(features), box_width), "heights")
-    slopes = materialize(_with_heights(_both_ways(links), heights), "slopes")
+STANDARD_ERRORS = 3.5
+# A hill smaller than a neighborhood is blurred with its surroundings. With enough points, it also
+# stands if at most this share of its two-way links leads out of it.
+MIN_ISLAND_POINTS = 10
+MAX_ISLAND_CONTACT = 0.1
+
+
+def density_communities(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add each row's ``community``, numbered from 1 by descending ``community_size``."""
+    boxed, nodes = _gather_into_boxes(rows, features)
+    links = materialize(_with_densities(_neighbor_links(nodes, features), len(features)), "links")
+    heights = links.where("a = b").selectExpr("b", "height as height_b", "ceiling as ceiling_b")
+    returns = links.selectExpr("b as a", "a as b", "bigint(a != b) as two_way")
+    slopes = materialize(links.join(heights, "b").join(returns, ["a", "b"], "left"), "slopes")
     uphill = slopes.groupBy("a").agg(F.max("height_b")["node"].alias("b"))
     labels = _merge_minor_peaks(connected_components(uphill), slopes)
 
     labeled = nodes.join(labels, "node")
     sizes = labeled.groupBy("component").agg(
-        F.sum("mass").alias("community_size"), F.min(F.struct(*boxes)).alias("first_box")
+        F.sum("mass").alias("community_size"), F.min(F.struct(*features)).alias("first_box")
     )
     by_size = [F.desc("community_size"), "first_box"]
     numbers = with_running_totals(sizes, [], by_size, {"community": F.lit(1)})
     added = ["community", "community_size"]
-    box_labels = lookup_join(labeled, numbers, ["component"]).select(*boxes, *added)
-    box_labels = materialize(box_labels, "box-labels")
-    return lookup_join(boxed, box_labels, list(boxes)).select(*rows.columns, *added)
+    box_labels = lookup_join(labeled, numbers, ["component"]).select("node", *added)
+    box_labels = materialize(box_labels.withColumnRenamed("node", "_box"), "box-labels")
+    return lookup_join(boxed, box_labels, ["_box"]).select(*rows.columns, *added)
+
+
+def _gather_into_boxes(rows: DataFrame, features: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``_box``, and each such ``node`` with its mass, variance and center.
+
+    All points start in one box. An overfull box is cut into a grid scaled to its own spread.
+    """
+    variance = " + ".join(f"var_pop(`{name}`)" for name in features)
+    summary = [F.expr("count(*) as mass"), F.expr(f"{variance} as variance")]
+    summary += [F.avg(name).alias(name) for name in features]
+    boxed, target = rows.withColumn("_box", F.lit(0).cast("long")), None
+    while True:
+        boxes = materialize(boxed.groupBy("_box").agg(*summary), "boxes")
+        target = target or math.sqrt(boxes.agg(F.sum("mass")).first()[0] or 1) / FINENESS
+        overfull = boxes.where(f"mass > {4 * target} and variance > 0")
+        if overfull.isEmpty():
+            return boxed, boxes.withColumnRenamed("_box", "node")
+        side = F.sqrt(F.col("variance") * 12 / len(features))
+        width = side / F.pow(F.col("mass") / target, 1 / len(features))
+        grids = overfull.select("_box", F.array(*features).alias("_center"), width.alias("_width"))
+        cell = (f"floor((`{x}` - _center[{axis}]) / _width)" for axis, x in enumerate(features))
+        finer = F.xxhash64("_box", *map(F.expr, cell)).alias("_box")
+        boxed = lookup_join(boxed, grids, ["_box"], "left").select(*rows.columns, finer)
 
 
 def _neighbor_links(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Links from each node ``a`` to itself and its neighbors ``b``, with the mass of ``b``."""
+    """Ranked links from each node ``a`` to itself and its neighbors ``b``, with their contents."""
     far_end = [f"neighbor_{name}" for name in features]
+    # Copies of one point are no evidence of a population.
+    nodes = nodes.withColumn("mass", F.expr("if(variance > 0, mass, 1)"))
     starts = nodes.select(*features, "node").toDF(*features, "a")
-    ends = nodes.select(*features, "node", "mass").toDF(*far_end, "b", "mass")
-    found = nearest_neighbors(nodes, features, NEIGHBORS, curves=2)
+    contents = ["mass", "variance"]
+    ends = nodes.select(*features, "node", *contents).toDF(*far_end, "b", *contents)
+    found = nearest_neighbors(nodes, features, MAX_NEIGHBORS)
     links = found.join(starts, list(features)).join(ends, far_end)
-    to_itself = nodes.selectExpr("node as a", "node as b", "mass", "0D as dist_sq")
+    to_itself = nodes.selectExpr("node as a", "node as b", *contents, "0L as rank", "0D as dist_sq")
     return to_itself.unionByName(links.select(*to_itself.columns))
 
 
-def _heights(links: DataFrame, n_features: int, box_width: float) -> DataFrame:
-    """Each node's log density, and the number of points that this estimate rests on."""
-    log_volume = F.log(F.avg("dist_sq") + box_width**2 / 4) * n_features / 2
-    height = F.struct(
-        (F.log(F.sum("mass")) - log_volume).alias("log_density"),
-        F.sum("mass").alias("support"),
-        F.col("a").alias("node"),
-    )
-    return links.groupBy("a").agg(height.alias("height"))
+def _with_densities(links: DataFrame, n_features: int) -> DataFrame:
+    """The near links, with a lower bound ``height`` and a ``ceiling`` of the log density at ``a``.
 
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("inline(array(struct(a, b), struct(b as a, a as b)))").distinct()
-
-
-def _with_heights(links: DataFrame, heights: DataFrame) -> DataFrame:
-    return links.join(heights.toDF("a", "height_a"), "a").join(heights.toDF("b", "height_b"), "b")
+    Near links are those within the neighborhood that gives the best lower bound. In a small, tight
+    group it ends with the group, so the long links out of it are dropped.
+    """
+    so_far, node = "over (partition by a order by rank)", "over (partition by a)"
+    summed = links.selectExpr(
+        "*",
+        f"sum(mass) {so_far} as support",
+        f"sum(mass * (dist_sq + variance)) {so_far} / support + 1e-300 as spread",
+        f"max(rank) {node} as last_rank",
+    )
+    usable = f"rank >= {MIN_NEIGHBORS} and support >= {MIN_SUPPORT} or rank = last_rank"
+    estimate = f"if({usable}, ln(support) - ln(spread) * {n_features} / 2, null)"
+    error = f"{STANDARD_ERRORS} / sqrt(support)"
+    bounded = summed.selectExpr(
+        "*",
+        f"max(struct({estimate} - {error} as level, rank)) {node} as best",
+        f"min({estimate} + {error}) {node} as ceiling",
+    )
+    return bounded.where("rank <= best.rank").selectExpr(
+        "a",
+        "b",
+        "mass",
+        "struct(best.level as level, a as node) as height",
+        "greatest(ceiling, best.level) as ceiling",
+    )
 
 
 def _merge_minor_peaks(labels: DataFrame, slopes: DataFrame) -> DataFrame:
     """Join each hill that does not stand out to a higher one, over its highest pass to one."""
-    between_hills = relabel(slopes, ["a", "b"], labels)
-    # A hill's link to itself carries its peak, and a link to another hill the pass between them.
-    crossings = between_hills.selectExpr("a", "b", "least(height_a, height_b) as height")
+    nodes = slopes.where("a = b").selectExpr("a", "height as peak", "mass", "1L as nodes")
+    links = slopes.selectExpr("a", "b", "least(ceiling, ceiling_b) as level", "two_way")
+    hills, passes = relabel(nodes, ["a"], labels), relabel(links, ["a", "b"], labels)
+    passes = passes.selectExpr("stack(2, a, b, b, a) as (a, b)", "level", "two_way")
+    hill_totals = ("max(peak) as peak", "sum(mass) as mass", "sum(nodes) as nodes")
+    pass_totals = ("max(level) as level", "coalesce(sum(two_way), 0) as two_way")
+    outward = f"(int(a != b) - {MAX_ISLAND_CONTACT}) * two_way"
+    island = f"nodes <= {MAX_NEIGHBORS} and mass >= {MIN_ISLAND_POINTS} and outward <= 0"
     while True:
-        highest = crossings.groupBy("a", "b").agg(F.max("height").alias("height"))
-        highest = materialize(highest, "hills")
-        peaks = highest.where("a = b").select("a", "height")
-        upward = _with_heights(highest, peaks).where("height_a < height_b")
-        exits = upward.groupBy("a", "height_a").agg(F.max(F.struct("height", "b")).alias("exit"))
-        minor = exits.where(~_stands_out(F.col("height_a"), F.col("exit.height")))
-        merges = materialize(minor.select("a", "exit.b"), "merges")
+        hills = materialize(hills.groupBy("a").agg(*map(F.expr, hill_totals)), "hills")
+        passes = materialize(passes.groupBy("a", "b").agg(*map(F.expr, pass_totals)), "passes")
+        upward = (
+            passes.selectExpr("*", f"sum({outward}) over (partition by a) as outward")
+            .join(hills, "a")
+            .join(hills.selectExpr("a as b", "peak as beyond"), "b")
+            .where(f"peak < beyond and peak.level - level <= ln({MIN_PEAK_RATIO})")
+            .where(f"not ({island})")
+        )
+        exits = upward.groupBy("a").agg(F.max(F.struct("level", "b"))["b"].alias("b"))
+        merges = materialize(exits, "merges")
         if merges.isEmpty():
             return labels
         merged = connected_components(merges)
         labels = materialize(relabel(labels, ["component"], merged), "communities")
-        crossings = relabel(highest, ["a", "b"], merged)
-
-
-def _stands_out(peak: Column, mountain_pass: Column) -> Column:
-    noise = F.sqrt(1 / peak["support"] + 1 / mountain_pass["support"])
-    rise = peak["log_density"] - mountain_pass["log_density"]
-    return rise > math.log(MIN_PEAK_RATIO) + MIN_STANDARD_ERRORS * noise
+        hills, passes = relabel(hills, ["a"], merged), relabel(passes, ["a", "b"], merged)

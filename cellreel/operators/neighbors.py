@@ -1,143 +1,197 @@
-"""Approximate nearest neighbors in a few dimensions.
+"""Exact nearest neighbors in a few dimensions.
 
 Spark sorts the points along a Z-order curve and cuts the curve into runs of equal length, however
-the points are spread. A run is a compact region, and within it the search is exact. Only neighbors
-across the border of a run are missed: a few percent, and fewer as runs get longer.
+the points are spread. A run is a compact region, and is searched by itself first. That gives each
+point a radius within which its neighbors lie. The few points whose radius reaches into other runs
+are then sent there too. Ties go to the lowest coordinates, so the runs never show in the result.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellreel.operators.blocks import as_matrix, first_k, regroup
+from cellreel.operators.blocks import as_matrix, first_k
 from cellreel.operators.ranking import top_k_per_group
 from cellreel.session import rows_per_task, tasks_for
 from cellreel.workspace import materialize
 
-# Shorter runs would have too much border for their volume.
-MIN_RUN_LENGTH = 50_000
 _LEAF_SIZE = 16
 _SEARCH_BATCH = 2_048
 
 
-def nearest_neighbors(
-    rows: DataFrame, features: Sequence[str], k: int, curves: int = 1
-) -> DataFrame:
-    """For every distinct point, ``k`` near other points with ``rank`` and true ``dist_sq``.
+def nearest_neighbors(rows: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+    """For every distinct point, the ``k`` nearest other points with ``rank`` and ``dist_sq``.
 
-    A neighbor's coordinates are named ``neighbor_<feature>``. Further ``curves`` are shifted
-    against the first, so that they find the neighbors across its borders.
+    A neighbor's coordinates are named ``neighbor_<feature>``.
     """
-    neighbor_features = [f"neighbor_{name}" for name in features]
-    names = [*features, "rank", *neighbor_features, "dist_sq"]
+    far_end = _far_end(features)
+    names = [*features, "rank", *far_end, "dist_sq"]
     schema = ", ".join(f"`{name}` {'bigint' if name == 'rank' else 'double'}" for name in names)
-
-    def search(run: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for own, others, distances in _search_run(run, k):
-            ranks = np.tile(np.arange(others.shape[1]) + 1, len(own))
-            starts, ends = run.take(own.repeat(others.shape[1]), 1), run.take(others.ravel(), 1)
-            yield pa.record_batch([*starts, ranks, *ends, distances.ravel()], names)
-
-    found = _map_runs(rows, features, search, schema, curves)
-    if curves == 1:
-        return found
-    candidates = found.drop("rank").distinct()
-    return top_k_per_group(candidates, features, ["dist_sq", *neighbor_features], k).select(*names)
+    points, curve, extents = _cut_into_runs(rows, features)
+
+    def links(own: np.ndarray, others: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+        """The links from each of ``own`` to its nearest ``others``, and where each starts."""
+        starts, ends, distances = map(np.concatenate, zip(*_search(own, others, k)))
+        ranks = np.arange(len(starts)) - np.searchsorted(starts, starts) + 1
+        columns = [*own.take(starts, 1), ranks, *others.take(ends, 1), distances]
+        return pa.table(columns, names), starts
+
+    def search_at_home(run: pa.Table) -> pa.Table:
+        """The links within a run, and a row without a rank for each ``run`` to be visited."""
+        own = as_matrix(run, features)
+        found, starts = links(own, own)
+        radii = np.full(len(run), np.inf)
+        if len(run) > k:
+            radii = np.sqrt(found["dist_sq"].to_numpy()[k - 1 :: k])
+        visitors, visited = _runs_within_reach(own, radii, curve, extents)
+        away = visited != run["run"][0].as_py()
+        visits = pa.table([*own.take(visitors[away], 1), visited[away]], [*features, "run"])
+        found = found.append_column("final", [~np.isin(starts, visitors[away])])
+        return pa.concat_tables([found, visits], promote_options="default").combine_chunks()
+
+    def search_away(visitors: pa.Table, run: pa.Table) -> pa.Table:
+        return links(as_matrix(visitors, features), as_matrix(run, features))[0]
+
+    found = points.groupBy("run").applyInArrow(search_at_home, f"{schema}, final boolean, run long")
+    found = materialize(found, "neighbors")
+    visits = found.where("run is not null").select(*features, "run").groupBy("run")
+    beyond = visits.cogroup(points.groupBy("run")).applyInArrow(search_away, schema)
+    candidates = found.where("not final").select(*names).union(beyond)
+    merged = top_k_per_group(candidates, features, ["dist_sq", *far_end], k)
+    return found.where("final").select(*names).unionByName(merged)
 
 
 def local_outlier_factors(rows: DataFrame, features: Sequence[str], k: int) -> DataFrame:
     """For every distinct point, how much denser its ``k`` neighbors lie than the point itself.
 
     The ``outlier_factor`` is about 1 inside a cluster of any density, and well above for a stray
-    (Breunig, Kriegel, Ng and Sander, 2000). It is as approximate as the neighbors are.
+    (Breunig, Kriegel, Ng and Sander, 2000). In few dimensions no point is the neighbor of many
+    others, so the joins have no hot key.
     """
-    names = [*features, "outlier_factor"]
-
-    def score(run: np.ndarray) -> Iterator[pa.RecordBatch]:
-        own, others, distances = map(np.concatenate, zip(*_search_run(run, k)))
-        by_point = np.argsort(own)
-        others, distances = others[by_point], np.sqrt(distances[by_point])
-        densities = 1 / np.maximum(distances, distances[others, -1]).mean(axis=1)
-        yield pa.record_batch([*run, densities[others].mean(axis=1) / densities], names)
-
-    return _map_runs(rows, features, score, ", ".join(f"`{name}` double" for name in names), 1)
-
-
-def _map_runs(
-    rows: DataFrame,
-    features: Sequence[str],
-    process: Callable[[np.ndarray], Iterator[pa.RecordBatch]],
-    schema: str,
-    curves: int,
-) -> DataFrame:
-    """Apply ``process`` to each run of two or more distinct points, along each of the curves."""
+    far_end = _far_end(features)
+    links = materialize(nearest_neighbors(rows, features, k).drop("rank"), "links")
+    radii = links.groupBy(*features).agg(F.max("dist_sq")).toDF(*far_end, "radius_sq")
+    density = F.expr("1 / avg(sqrt(greatest(dist_sq, radius_sq))) as density")
+    densities = materialize(links.join(radii, far_end).groupBy(*features).agg(density), "densities")
+    around = links.join(densities.toDF(*far_end, "density"), far_end).groupBy(*features)
+    both = around.agg(F.avg("density").alias("around")).join(densities, list(features))
+    return both.select(*features, F.expr("around / density as outlier_factor"))
+
+
+def _far_end(features: Sequence[str]) -> list[str]:
+    return [f"neighbor_{name}" for name in features]
+
+
+@dataclass(frozen=True)
+class _Curve:
+    """A Z-order curve through a grid. Points outside the grid count as on its edge."""
+
+    origin: tuple[float, ...]
+    cell_width: float
+    bits: int
+
+    @classmethod
+    def around(cls, bounds: Sequence[Sequence[float]]) -> "_Curve":
+        bits = min(62 // len(bounds), 30)
+        extent = max(high - low for low, high in bounds) or 1.0
+        return cls(tuple(low - extent / 2 for low, _ in bounds), 2 * extent / 2**bits, bits)
+
+    def cells(self, points: np.ndarray) -> np.ndarray:
+        scaled = (points - np.array(self.origin)[:, None]) / self.cell_width
+        return scaled.clip(0, 2**self.bits - 1).astype(np.int64)
+
+    def positions(self, cells: np.ndarray) -> np.ndarray:
+        return sum((cells[axis] >> bit & 1) << place for axis, bit, place in self._places())
+
+    def with_position(self, points: DataFrame) -> DataFrame:
+        """Add ``_position``, computed by Spark just as ``cells`` and ``positions`` compute it."""
+        cells = [
+            f"bigint(least(greatest((`{name}` - {low!r}D) / {self.cell_width!r}D, 0),"
+            f" {2**self.bits - 1})) as _cell{axis}"
+            for axis, (name, low) in enumerate(zip(points.columns, self.origin))
+        ]
+        terms = (f"(((_cell{axis} >> {bit}) & 1) << {to})" for axis, bit, to in self._places())
+        position = F.expr(" | ".join(terms)).alias("_position")
+        return points.selectExpr("*", *cells).select(*points.columns, position)
+
+    def _places(self) -> Iterator[tuple[int, int, int]]:
+        pairs = product(range(self.bits), range(len(self.origin)))
+        return ((axis, bit, place) for place, (bit, axis) in enumerate(pairs))
+
+
+def _cut_into_runs(
+    rows: DataFrame, features: Sequence[str]
+) -> tuple[DataFrame, _Curve, np.ndarray]:
+    """The distinct points with their ``run``, the curve, and each run's number, start and end."""
     spark = rows.sparkSession
     points = materialize(rows.select(*features).distinct(), "distinct-points")
     bulks = [F.percentile_approx(name, [0.005, 0.995], 500) for name in features]
     [(n_points, *bounds)] = points.agg(F.count("*"), *bulks).collect()
-    run_length = max(rows_per_task(spark), MIN_RUN_LENGTH)
-    tasks = max(1, min(tasks_for(spark, n_points), n_points // MIN_RUN_LENGTH))
-
-    def process_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in regroup(batches, run_length):
-            if len(run) > 1:
-                yield from process(as_matrix(run, features))
-
-    results = []
-    for curve in range(curves):
-        placed = _with_curve_position(points, [pair or [0, 0] for pair in bounds], curve / curves)
-        ranges = placed.repartitionByRange(tasks, "_position", *features)
-        runs = ranges.sortWithinPartitions("_position", *features).select(*features)
-        results.append(runs.mapInArrow(process_runs, schema))
-    return reduce(DataFrame.unionByName, results)
-
-
-def _with_curve_position(points: DataFrame, bounds: Sequence[Sequence], shift: float) -> DataFrame:
-    """Add ``_position``: the interleaved bits of the point's cell in a grid over ``bounds``."""
-    n_features = len(bounds)
-    bits = min(62 // n_features, 30)
-    extent = max(high - low for low, high in bounds) or 1.0
-    cells, terms = [], []
-    for axis, (name, (low, _)) in enumerate(zip(points.columns, bounds)):
-        scaled = f"((`{name}` - {low!r}D) / {extent!r}D + {0.1 + shift * 2 / 3!r}D) / 2"
-        cells.append(f"bigint(least(greatest({scaled}, 0), 1) * {2**bits - 1}) as _cell{axis}")
-        for bit in range(bits):
-            terms.append(f"(((_cell{axis} >> {bit}) & 1) << {bit * n_features + axis})")
-    return points.selectExpr("*", *cells).selectExpr(
-        *(f"`{name}`" for name in points.columns), f"{' | '.join(terms)} as _position"
-    )
-
-
-def _search_run(points: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of points, each with a row of its up to ``k`` nearest others and their distances."""
-    k = min(k, points.shape[1] - 1)
-    leaves, planes = _split_by_medians(points, max(_LEAF_SIZE, 2 * k))
+    curve = _Curve.around([pair or [0.0, 0.0] for pair in bounds])
+    n_runs = min(tasks_for(spark, 2 * n_points), 1 + 32 * n_points // rows_per_task(spark))
+    ranges = curve.with_position(points).repartitionByRange(n_runs, "_position", *features)
+    runs = materialize(ranges.selectExpr("*", "bigint(spark_partition_id()) as run"), "runs")
+    extents = sorted(runs.groupBy("run").agg(F.min("_position"), F.max("_position")).collect())
+    return runs.drop("_position"), curve, np.array(extents, np.int64).reshape(-1, 3).T
+
+
+def _runs_within_reach(
+    points: np.ndarray, radii: np.ndarray, curve: _Curve, extents: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of (point, run) for all runs that may hold something within the point's radius.
+
+    The curve passes through a box only between the box's lowest and highest corner. It makes its
+    longest detours at the coarsest grid lines, so the box around a point is split there first.
+    """
+    numbers, starts, ends = extents
+    lows, highs = curve.cells(points - 1.001 * radii), curve.cells(points + 1.001 * radii)
+    finer_bits = (np.frexp(lows ^ highs)[1] - 1).clip(min=0)
+    cuts = highs >> finer_bits << finer_bits
+    pairs = []
+    for upper in product([[False], [True]], repeat=len(points)):
+        low, high = np.where(upper, cuts, lows), np.where(upper, highs, np.maximum(cuts - 1, lows))
+        first = np.searchsorted(ends, curve.positions(low))
+        counts = np.searchsorted(starts, curve.positions(high), "right") - first
+        origins = np.arange(len(counts)) * len(numbers) + first - (np.cumsum(counts) - counts)
+        pairs.append(origins.repeat(counts) + np.arange(counts.sum()))
+    visitors, places = np.divmod(np.unique(np.concatenate(pairs)), len(numbers))
+    return visitors, numbers[places]
+
+
+def _search(own: np.ndarray, others: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of (index in ``own``, index in ``others``, distance), by index and then nearness.
+
+    Each point gets its up to ``k`` nearest others, apart from one in the same place.
+    """
+    leaves, planes = _split_by_medians(others, max(_LEAF_SIZE, 2 * k + 2))
     # Padding slots point at one extra point that is infinitely far away.
-    leaf_points = np.pad(points, ((0, 0), (0, 1)), constant_values=np.inf).take(leaves, axis=1)
+    leaf_points = np.pad(others, ((0, 0), (0, 1)), constant_values=np.inf).take(leaves, axis=1)
+    tie_order = np.argsort(np.lexsort(others[::-1]))
 
-    def distances(own: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+    def distances(points: np.ndarray, leaf: np.ndarray) -> np.ndarray:
         gaps = leaf_points.take(leaf, axis=1)
-        gaps -= points.take(own, axis=1)[:, :, None]
+        gaps -= points[:, :, None]
         return np.square(gaps, out=gaps).sum(axis=0)
 
-    slots = np.flatnonzero(leaves.ravel() < points.shape[1])
-    for batch in np.array_split(slots, math.ceil(len(slots) / _SEARCH_BATCH)):
-        own = leaves.ravel()[batch]
-        reach = np.partition(distances(own, batch // leaves.shape[1]), k, axis=1)[:, k]
-        visitor, leaf = _leaves_within_reach(points[:, own], reach, planes)
-        found = distances(own[visitor], leaf)
-        visit, slot = np.divmod(np.flatnonzero(found <= reach[visitor, None]), leaves.shape[1])
-        visitor, other, found = visitor[visit], leaves[leaf[visit], slot], found[visit, slot]
-
-        by_distance = np.argsort(found)
-        by_distance = by_distance[(other != own[visitor])[by_distance]]
-        best = by_distance[first_k(visitor[by_distance], [], k)]
-        yield own, other[best].reshape(-1, k), found[best].reshape(-1, k)
+    for first in range(0, max(own.shape[1], 1), _SEARCH_BATCH):
+        points = own[:, first : first + _SEARCH_BATCH]
+        _, home = _leaves_within_reach(points, np.full(points.shape[1], -1), planes)
+        reach = np.sort(distances(points, home), axis=1)[:, min(k, leaves.shape[1] - 1)]
+        visitor, leaf = _leaves_within_reach(points, reach, planes)
+        best = np.empty(0, np.int16), np.empty(0, np.intp), np.empty(0)
+        for part in np.array_split(np.arange(len(leaf)), 1 + len(leaf) // (32 * _SEARCH_BATCH)):
+            found = distances(points.take(visitor[part], axis=1), leaf[part])
+            visit, slot = np.nonzero((found > 0) & (found <= reach[visitor[part], None]))
+            more = visitor[part][visit], leaves[leaf[part][visit], slot], found[visit, slot]
+            start, end, length = map(np.append, best, more)
+            nearest = first_k(start, [length, tie_order[end]], k)
+            best = start[nearest], end[nearest], length[nearest]
+        yield first + best[0].astype(np.intp), *best[1:]
 
 
 def _leaves_within_reach(

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellreel.operators.communities import density_communities
+from cellreel.operators.embedding import with_map_position
 from cellreel.operators.gaussians import correlations_per_cluster, fit_mixture, principal_components
 from cellreel.operators.neighbors import local_outlier_factors, nearest_neighbors
 from cellreel.plans.clustering.common import read_centroids, stored_points
 from cellreel.plans.cytometry.common import FEATURES, read_points
 from cellreel.sources.tables import MARKERS
-from cellreel.workspace import local_frame
-
-# About half the spread of one population on the arcsinh scale.
-BOX_WIDTH = 0.25
+from cellreel.workspace import local_frame, materialize
 
 
 def gaussian_mixture_populations(
@@ -66,8 +64,14 @@ def cluster_marker_correlations(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.createDataFrame(rows, schema).replace(np.nan, None, "correlation")
 
 
+def cell_map(spark: SparkSession, data_dir: str, landmarks: int = 512) -> DataFrame:
+    """A place ``x``, ``y`` for each distinct cell, near the cells that are alike in all markers."""
+    cells = read_points(spark, data_dir, MARKERS).groupBy(*MARKERS).agg(F.count("*").alias("n"))
+    return with_map_position(materialize(cells, "distinct-cells"), MARKERS, landmarks)
+
+
 def approx_cell_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The nearest cells of each distinct cell in marker space, all but a few percent exactly."""
+    """The nearest cells of each distinct cell in marker space. The search is in fact exact."""
     return nearest_neighbors(read_points(spark, data_dir), FEATURES, k)
 
 
@@ -76,23 +80,19 @@ def cell_outlier_factors(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return local_outlier_factors(read_points(spark, data_dir), FEATURES, k)
 
 
-def cell_graph_communities(
-    spark: SparkSession, data_dir: str, box_width: float = BOX_WIDTH
-) -> DataFrame:
+def cell_graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell with its community of similar cells. Their number and shapes are not given.
 
     Communities are numbered from 1 by descending ``community_size``.
     """
     cells = read_points(spark, data_dir).select("sample_id", *FEATURES)
-    return density_communities(cells, FEATURES, box_width)
+    return density_communities(cells, FEATURES)
 
 
-def cell_community_profiles(
-    spark: SparkSession, data_dir: str, box_width: float = BOX_WIDTH
-) -> DataFrame:
+def cell_community_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, center and spread of each community of cells, and how many samples contain it."""
     return (
-        cell_graph_communities(spark, data_dir, box_width)
+        cell_graph_communities(spark, data_dir)
         .groupBy("community")
         .agg(
             F.count("*").alias("n"),

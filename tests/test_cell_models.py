@@ -152,7 +152,20 @@ def test_communities_are_a_ring_the_ball_inside_it_and_a_rare_group(spark, tmp_p
     assert rows_of(found.count()) == expected
 
 
-def test_communities_recover_the_known_populations(spark, sample_dir):
+@pytest.mark.parametrize("unit", [1, 0.001])
+def test_a_tight_population_is_a_community_in_any_unit(spark, tmp_path, unit):
+    random = np.random.default_rng(5)
+    wide, tight = random.normal(0, 0.4, (8_000, 3)), random.normal(5.1, 0.05, (400, 3))
+    planted = {"wide": wide, "tight": tight}
+    cells = [cell(name, *point) for name, points in planted.items() for point in unit * points]
+    labeled = cell_graph_communities(spark, write_tables(tmp_path, measurements=cells))
+    found = labeled.groupBy("community", "sample_id").count()
+    assert rows_of(found) == [(1, "wide", 8_000), (2, "tight", 400)]
+
+
+@pytest.mark.parametrize("folder", ["small_sample_dir", "sample_dir"])
+def test_communities_recover_the_known_populations(spark, request, folder):
+    sample_dir = request.getfixturevalue(folder)
     known = run_sql(sample_dir, "SELECT DISTINCT ly6c, cd11b, sca1 FROM known_centroids")
     profiles = cell_community_profiles(spark, sample_dir).toPandas()
     matches, distances = nearest_centers(profiles[FEATURES].values, known.to_pandas().values)
@@ -161,7 +174,7 @@ def test_communities_recover_the_known_populations(spark, sample_dir):
     assert profiles.n.sum() == len(points_of(sample_dir))
 
 
-def test_outlier_factors_equal_those_over_all_pairs(spark, tmp_path):
+def test_outlier_factors_equal_those_over_all_pairs(spark, any_limits, tmp_path):
     points = np.vstack([np.random.default_rng(4).normal(size=(300, 3)), [9, 9, 9]])
     distances = np.sqrt(squared_distances(points, points))
     neighbors = distances.argsort(axis=1)[:, 1:11]

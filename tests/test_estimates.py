@@ -102,12 +102,12 @@ def share_of_true_neighbors(spark, folder: str, n_checked: int) -> float:
     return np.mean(hits)
 
 
-def test_neighbors_within_one_run_are_exact(spark, data_dir):
+def test_neighbors_are_exact(spark, data_dir):
     assert share_of_true_neighbors(spark, data_dir, 1_000) == 1
 
 
-def test_neighbors_across_several_runs_are_mostly_true(spark, large_sample_dir):
-    assert share_of_true_neighbors(spark, large_sample_dir, 1_000) >= 0.93
+def test_neighbors_across_several_long_runs_are_exact(spark, large_sample_dir):
+    assert share_of_true_neighbors(spark, large_sample_dir, 1_000) == 1
 
 
 @pytest.mark.parametrize("n_distinct", [1, 2, 3])
