@@ -5,6 +5,7 @@ Spark partitions and caches the blocks. A pass over them leaves one small array
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,7 @@ def pack(points: DataFrame, features: Sequence[str]) -> DataFrame:
 
     def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _block(batch["point"].flatten().to_numpy().reshape(-1, len(features)).T)
+            yield as_block(batch["point"].flatten().to_numpy().reshape(-1, len(features)).T)
 
     # One array column crosses to Python faster than a column for each feature.
     vectors = points.select(F.array(*features).cast("array<double>").alias("point"))
@@ -61,15 +62,18 @@ def pack(points: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def sum_blocks(
-    blocks: DataFrame, n_features: int, measure: Callable[[np.ndarray], np.ndarray]
+    blocks: DataFrame,
+    n_features: int,
+    measure: Callable[[np.ndarray], np.ndarray],
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
 ) -> np.ndarray:
-    """Add up ``measure`` over all blocks. It maps a matrix of points to an array of sums."""
+    """Add up, or else ``combine``, the arrays to which ``measure`` maps each matrix of points."""
     zero = measure(np.empty((n_features, 0))).astype(float)
 
     def adding(term: Callable[[np.ndarray], np.ndarray]):
         def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values = (np.frombuffer(block.as_buffer()) for batch in batches for block in batch[0])
-            yield _block(sum(map(term, values), zero))
+            yield as_block(reduce(combine, map(term, values), zero))
 
         return add
 
@@ -80,8 +84,10 @@ def sum_blocks(
     while tasks > MERGE_WIDTH:
         tasks = math.ceil(tasks / MERGE_WIDTH)
         sums = sums.repartition(tasks).mapInArrow(merged, blocks.schema)
-    return sum((np.frombuffer(row.block).reshape(zero.shape) for row in sums.collect()), zero)
+    parts = (np.frombuffer(row.block).reshape(zero.shape) for row in sums.collect())
+    return reduce(combine, parts, zero)
 
 
-def _block(values: np.ndarray) -> pa.RecordBatch:
+def as_block(values: np.ndarray) -> pa.RecordBatch:
+    """An array of doubles as one row with a binary ``block``."""
     return pa.record_batch({"block": pa.array([values.tobytes()], pa.binary())})

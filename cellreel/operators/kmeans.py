@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from cellreel.operators.blocks import pack, sum_blocks, sums_by
 from cellreel.operators.centroids import MAX_INLINE_COORDINATES, Centroids, assign, nearest
-from cellreel.operators.selection import Share, flag_lowest_share
-from cellreel.workspace import cached
+from cellreel.operators.selection import Share, flag_lowest_share, sum_lowest_share
+from cellreel.workspace import cached, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +48,24 @@ class Step:
         return self.after.to_frame(spark, self.sizes, **more)
 
 
+def cluster_totals(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Size, error and feature sums of each center's points, for one matrix of points."""
+    places, least = nearest(points, centers)
+    return sums_by(places, len(centers), [np.ones_like(least), least, *points])
+
+
 class Points(ExitStack):
     """Finite points to iterate over. They are cached from first use to the end of ``with``."""
 
+    # What the tasks compute on a block. Points that are packed in another way replace these.
+    nearest = staticmethod(nearest)
+    cluster_totals = staticmethod(cluster_totals)
+
+    @staticmethod
+    def coordinates(block: np.ndarray, point: int, n_features: int) -> np.ndarray:
+        """One point of a block."""
+        return block[:n_features, point]
+
     def __init__(self, rows: DataFrame, features: Sequence[str]):
         super().__init__()
         self.features = tuple(features)
@@ -66,9 +81,9 @@ class Points(ExitStack):
         """The points as packed blocks."""
         return self.enter_context(cached(pack(self._source, self.features)))
 
-    def total(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """One pass that adds up ``measure`` over the blocks."""
-        return sum_blocks(self.blocks, len(self.features), measure)
+    def total(self, measure: Callable, combine: Callable = np.add) -> np.ndarray:
+        """One pass that adds up, or else combines, the ``measure`` of each block."""
+        return sum_blocks(self.blocks, len(self.features), measure, combine)
 
     def step(self, centroids: Centroids) -> Step:
         """One iteration: in generated code for a small model, else with numpy in the tasks."""
@@ -78,23 +93,12 @@ class Points(ExitStack):
 
     def step_each(self, models: Sequence[Centroids]) -> list[Step]:
         """One iteration of each of several independent models, in a single pass."""
-        centers = [model.coordinates for model in models]
-        totals = self.total(lambda block: np.vstack([cluster_totals(block, c) for c in centers]))
+        centers, totals_of = [model.coordinates for model in models], self.cluster_totals
+        totals = self.total(lambda block: np.vstack([totals_of(block, c) for c in centers]))
         ends = np.cumsum([len(each) for each in centers])
         return list(map(Step.from_totals, models, np.split(totals, ends[:-1])))
 
 
-def cluster_totals(
-    points: np.ndarray, centers: np.ndarray, weights: np.ndarray | None = None
-) -> np.ndarray:
-    """Size, error and feature sums of each center's points, for one matrix of points."""
-    places, least = nearest(points, centers)
-    terms = [np.ones_like(least), least, *points]
-    if weights is not None:
-        terms = [term * weights for term in terms]
-    return sums_by(places, len(centers), terms)
-
-
 def per_cluster(assigned: DataFrame, centroids: Centroids, aggregates: Sequence[str]) -> np.ndarray:
     """Numeric SQL aggregates as one row per centroid, with zeros for an empty cluster."""
     values = F.expr(f"array({', '.join(aggregates)})")
@@ -130,9 +134,11 @@ def fit(points: Points, start: Centroids, iterations: int) -> Step:
     return last
 
 
-def flag_inliers(assigned: DataFrame, tie_breakers: Sequence[str], keep: Share) -> DataFrame:
+def flag_inliers(
+    assigned: DataFrame, tie_breakers: Sequence[str], keep: Share, in_fit: bool = False
+) -> DataFrame:
     """Add ``kept``, true for exactly the nearest floor(keep * n) points of each cluster."""
-    return flag_lowest_share(assigned, "cluster_id", ["dist_sq", *tie_breakers], keep)
+    return flag_lowest_share(assigned, "cluster_id", ["dist_sq", *tie_breakers], keep, in_fit)
 
 
 def inlier_cutoffs(assigned: DataFrame, keep: Share) -> DataFrame:
@@ -149,9 +155,11 @@ def refit_on_inliers(flagged: DataFrame, start: Centroids, iterations: int) -> S
 
 def trimmed_step(points: Points, centroids: Centroids, keep: Share) -> tuple[Step, np.ndarray]:
     """An iteration that averages only each cluster's inliers, and the untrimmed cluster sizes."""
-    flagged = flag_inliers(assign(points.rows, centroids), centroids.features, keep)
-    sums = [f"sum(if(kept, `{name}`, 0))" for name in ("dist_sq", *centroids.features)]
-    totals = per_cluster(flagged, centroids, ["count_if(kept)", *sums, "count(*)"])
+    order = ["dist_sq", *centroids.features]
+    sums = [f"sum(if(kept, `{name}`, 0))" for name in ("count", *order)]
+    with scratch_scope(points.rows.sparkSession):
+        parts = sum_lowest_share(assign(points.rows, centroids), "cluster_id", order, keep)
+        totals = per_cluster(parts, centroids, [*sums, "sum(count)"])
     return Step.from_totals(centroids, totals[:, :-1]), totals[:, -1].astype(np.int64)
 
 

@@ -1,18 +1,19 @@
 """Starts for k-means that are chosen from the data."""
 
-import math
+import zlib
+from collections.abc import Sequence
 from functools import partial
-from itertools import compress
+from itertools import compress, count
 
 import numpy as np
-from pyspark.sql import functions as F
 
-from cellreel.operators.blocks import as_matrix, sums_by
-from cellreel.operators.centroids import Centroids, assign, nearest
-from cellreel.operators.kmeans import Points, Step, cluster_totals
+from cellreel.operators.blocks import sums_by
+from cellreel.operators.centroids import Centroids, nearest
+from cellreel.operators.kmeans import Points, Step
 
-SUMMARY_POINTS = 3_000
 TRIAL_STARTS = 16
+# After every so many iterations, the best quarter of the starts goes on.
+TRIAL_ITERATIONS = 4
 MAX_ITERATIONS = 50
 # A fit ends when moving the centroids would lower the error by less than this share.
 MIN_GAIN = 1e-4
@@ -49,21 +50,20 @@ def start_from_groups(points: Points, coarse: Centroids) -> Centroids:
 def fit_from_data(points: Points, k: int, seed: int) -> Step:
     """Fit ``k`` clusters, none of them empty, or one per distinct point if there are fewer.
 
-    Many k-means++ starts (Arthur and Vassilvitskii, 2007) compete on a weighted summary of about
-    ``SUMMARY_POINTS`` points, drawn by sensitivity sampling (Bachem, Lucic and Krause, 2017). The
-    winner is then fitted on all points.
+    Many k-means++ starts (Arthur and Vassilvitskii, 2007) are drawn from all points and compete on
+    all points. They share their passes, from which only centroids and sums return.
 
     The result is ``before`` of the returned step, whose sizes and errors describe it exactly.
     Clusters are numbered from 1 in the order of their coordinates.
     """
     coordinates = _choose_start(points, k, seed)
-    moves_left = MAX_ITERATIONS
+    moves_left, seeds = MAX_ITERATIONS, count(seed + k)
     while len(coordinates):
         centroids = Centroids.numbered(points.features, np.unique(coordinates, axis=0))
         step = points.step(centroids)
         occupied = centroids.coordinates[step.sizes > 0]
         if len(occupied) < k and step.errors.any():
-            coordinates = np.vstack([occupied, _farthest_point(points, centroids)])
+            [coordinates] = _with_one_more_center(points, [occupied], next(seeds))
         elif len(occupied) < len(centroids.ids):
             coordinates = occupied
         elif moves_left and not _has_settled(step):
@@ -84,62 +84,37 @@ def _has_settled(step: Step) -> bool:
     return error == 0 or step.sizes @ step.shifts**2 <= MIN_GAIN * error
 
 
-def _farthest_point(points: Points, centroids: Centroids) -> tuple[float, ...]:
-    by_distance = assign(points.rows, centroids).orderBy(F.desc("dist_sq"))
-    return tuple(by_distance.select(*points.features).first())
-
-
 def _choose_start(points: Points, k: int, seed: int) -> np.ndarray:
-    random = np.random.default_rng(seed)
-    shuffled = points.rows.withColumn("_draw", F.rand(seed)).orderBy("_draw")
-    uniform = as_matrix(shuffled.limit(SUMMARY_POINTS).toArrow(), points.features)
-    if not uniform.size:
-        return uniform.T
-    centers = _spread_start(uniform, np.ones(uniform.shape[1]), k, random)
-
-    # A summary misses what is small beside the error of the centers that it was drawn for. So it
-    # is drawn again for as long as that error falls steeply, as it does with extreme outliers.
-    for draw in range(1, k + 1):
-        step = points.step(Centroids.numbered(points.features, centers))
-        matrix, weights = _summary(points, step, seed + draw)
-        starts = (_spread_start(matrix, weights, k, random) for _ in range(TRIAL_STARTS))
-        fits = [_fit_summary(matrix, weights, start) for start in starts]
-        errors = [nearest(matrix, fitted)[1] @ weights for fitted in fits]
-        centers = fits[np.argmin(errors)]
-        if min(errors) >= step.errors.sum() / 10:
-            break
-    return centers
-
-
-def _summary(points: Points, step: Step, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted points. Far ones and small clusters are drawn more often, and weigh less for it."""
-    own_size = F.element_at(F.lit(step.sizes.tolist()), F.col("cluster_id").cast("int"))
-    share_of_error = F.col("dist_sq") / float(step.errors.sum() or 1)
-    sensitivity = (share_of_error + 1 / len(step.sizes) / own_size) / 2
-    chance = F.least(F.lit(1.0), sensitivity * SUMMARY_POINTS)
-    candidates = assign(points.rows, step.before).withColumn("_chance", chance)
-    drawn = candidates.where(F.rand(seed) < F.col("_chance")).toArrow()
-    return as_matrix(drawn, points.features), 1 / drawn["_chance"].to_numpy()
-
-
-def _spread_start(
-    matrix: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Up to ``k`` distinct points, each drawn in proportion to its distance from the others."""
-    centers: list[np.ndarray] = []
-    odds = weights
-    while len(centers) < k and 0 < odds.sum() < math.inf:
-        centers.append(matrix[:, random.choice(len(odds), p=odds / odds.sum())])
-        odds = nearest(matrix, centers)[1] * weights
-    return np.array(centers)
-
-
-def _fit_summary(matrix: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    error = math.inf
-    for _ in range(MAX_ITERATIONS):
-        totals = cluster_totals(matrix, centers, weights)
-        if totals[:, 1].sum() >= (1 - MIN_GAIN) * error:
-            break
-        error, mass = totals[:, 1].sum(), totals[:, :1]
-        centers = np.divide(totals[:, 2:], mass, out=centers.copy(), where=mass > 0)
-    return centers
+    starts = [np.empty((0, len(points.features)))] * TRIAL_STARTS
+    for draw in range(k):
+        starts = _with_one_more_center(points, starts, seed + draw)
+    models = [Centroids.numbered(points.features, centers) for centers in starts]
+    while len(models) > 1 and models[0].ids:
+        for _ in range(TRIAL_ITERATIONS):
+            steps = sorted(points.step_each(models), key=lambda step: step.errors.sum())
+            models = [step.after for step in steps]
+        models = models[: max(1, len(models) // 4)]
+    return models[0].coordinates
+
+
+def _with_one_more_center(
+    points: Points, starts: Sequence[np.ndarray], seed: int
+) -> list[np.ndarray]:
+    """Add to each start a point drawn in proportion to its distance, if any lies at a distance.
+
+    Every point bids its distance over an exponential draw, and the highest bid wins. The draws
+    depend only on the seed and the block, so a task that is run again bids the same.
+    """
+    n_features, measure, coordinates = len(points.features), points.nearest, points.coordinates
+
+    def best_bids(block: np.ndarray) -> np.ndarray:
+        random = np.random.default_rng([seed, zlib.crc32(block.tobytes())])
+        best = np.zeros((len(starts), 1 + n_features))
+        for row, centers in zip(best, starts if block.size else []):
+            _, distances = measure(block, centers)
+            bids = (distances if len(centers) else 1) / random.exponential(size=len(distances))
+            row[:] = np.append(bids.max(), coordinates(block, bids.argmax(), n_features))
+        return best
+
+    winners = points.total(best_bids, lambda a, b: np.where(a[:, :1] >= b[:, :1], a, b))
+    return [np.vstack([own, won[1:]]) if won[0] else own for own, won in zip(starts, winners)]

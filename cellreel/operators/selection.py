@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cellreel.operators.joins import lookup_join
 from cellreel.operators.ranking import with_running_totals
 from cellreel.session import tasks_for
-from cellreel.workspace import materialize
+from cellreel.sources.sinks import write_table
+from cellreel.workspace import materialize, scratch_path
 
 Share = Fraction | float | str
 
@@ -27,28 +28,47 @@ def exact_share(share: Share) -> Fraction:
 
 
 def flag_lowest_share(
-    rows: DataFrame, group: str, order: Sequence[str], share: Share
+    rows: DataFrame, group: str, order: Sequence[str], share: Share, in_fit: bool = False
 ) -> DataFrame:
     """Add ``kept``, true for exactly the first floor(share * n) rows of each group of n.
 
     ``order`` names a numeric score and then the tie-breakers, all ascending with nulls last.
 
-    A histogram of the score shows which narrow bucket holds each group's cut. Rows in other
-    buckets are flagged where they lie, and only those in that bucket are shuffled and ranked.
+    A histogram of the score shows which narrow bucket holds each group's cut. A second pass sets
+    that bucket's rows apart. Only these are shuffled and ranked; the rest are flagged as they lie.
+
+    Rows ``in_fit`` come from cached points, and their groups are clusters. Reading the cache once
+    more is then cheaper than setting rows apart, and the cuts are few enough to be collected.
     """
     bucketed = rows.withColumn("_bucket", _bucket(order[0]))
-    cuts = _find_cuts(bucketed, group, share)
-    placed, most_at_cut, all_at_cut = _with_cuts(bucketed, group, cuts)
-    clear = placed.where("_bucket != _cut_bucket").selectExpr("*", "_bucket < _cut_bucket as kept")
-    ascending = [F.asc_nulls_last(name) for name in order]
-    at_cut = with_running_totals(
-        placed.where("_bucket = _cut_bucket"), [group], ascending, {"_rank": F.lit(1)}, most_at_cut
-    ).selectExpr("*", "_rank <= _cut_places as kept")
+    cuts = _find_cuts(bucketed.groupBy(group, "_bucket").count(), group, share)
+    placed, most_at_cut, all_at_cut = _with_cuts(bucketed, group, cuts, in_fit)
+    placed = placed.withColumn("_at_cut", F.expr("_bucket = _cut_bucket"))
+    if not in_fit:
+        placed = write_table(placed, scratch_path(rows.sparkSession, "placed"), ["_at_cut"])
+    clear = placed.where("not _at_cut").selectExpr("*", "_bucket < _cut_bucket as kept")
+    at_cut = _flag_at_cut(placed.where("_at_cut"), group, order, most_at_cut)
     # A cached result keeps its partitions, and every later pass would start a task for each.
     at_cut = at_cut.coalesce(tasks_for(rows.sparkSession, all_at_cut))
     return clear.select(*rows.columns, "kept").union(at_cut.select(*rows.columns, "kept"))
 
 
+def sum_lowest_share(rows: DataFrame, group: str, order: Sequence[str], share: Share) -> DataFrame:
+    """Partial sums of the ``order`` columns, each with its ``count``, cluster and flag ``kept``.
+
+    The histogram carries the sums, so the second pass need only find the rows at the cuts.
+    """
+    bucketed = rows.select(group, *order, _bucket(order[0]).alias("_bucket"))
+    sums = [F.count("*").alias("count"), *(F.sum(name).alias(name) for name in order)]
+    histogram = materialize(bucketed.groupBy(group, "_bucket").agg(*sums), "histogram")
+    both = histogram.unionByName(bucketed, allowMissingColumns=True)
+    placed, most_at_cut, _ = _with_cuts(both, group, _find_cuts(histogram, group, share), True)
+    clear = placed.where("count is not null and _bucket != _cut_bucket")
+    single = placed.where("count is null and _bucket = _cut_bucket").fillna(1, ["count"])
+    at_cut = _flag_at_cut(single, group, order, most_at_cut).select(*placed.columns, "kept")
+    return clear.selectExpr("*", "_bucket < _cut_bucket as kept").union(at_cut)
+
+
 def keep_lowest_share(
     rows: DataFrame, group: str, order: Sequence[str], share: Share
 ) -> DataFrame:
@@ -98,10 +118,15 @@ def _bucket(score: str) -> Column:
     return F.expr(f"floor(greatest(least({steps}, 1e5), -1e5))")
 
 
-def _find_cuts(bucketed: DataFrame, group: str, share: Share) -> DataFrame:
+def _flag_at_cut(rows: DataFrame, group: str, order: Sequence[str], most: int) -> DataFrame:
+    ascending = [F.asc_nulls_last(name) for name in order]
+    ranked = with_running_totals(rows, [group], ascending, {"_rank": F.lit(1)}, most)
+    return ranked.selectExpr("*", "_rank <= _cut_places as kept")
+
+
+def _find_cuts(histogram: DataFrame, group: str, share: Share) -> DataFrame:
     """Per group: the bucket of its last kept row, how many rows of it are kept, and of how many."""
     same_group = f"partition by `{group}`"
-    histogram = bucketed.groupBy(group, "_bucket").count()
     summed = histogram.selectExpr(
         "*",
         f"sum(count) over ({same_group} order by _bucket) - count as _below",
@@ -115,16 +140,20 @@ def _find_cuts(bucketed: DataFrame, group: str, share: Share) -> DataFrame:
     )
 
 
-def _with_cuts(rows: DataFrame, group: str, cuts: DataFrame) -> tuple[DataFrame, int, int]:
+def _with_cuts(
+    rows: DataFrame, group: str, cuts: DataFrame, are_clusters: bool
+) -> tuple[DataFrame, int, int]:
     """The rows with the cut of their group, and the largest and total size of the cut buckets."""
-    few = cuts.take(MAX_INLINE_GROUPS + 1)
+    cuts = cuts if are_clusters else materialize(cuts, "cuts")
+    few = cuts.collect() if are_clusters else cuts.take(MAX_INLINE_GROUPS + 1)
     groups, buckets, places, sizes = ([cut[name] for cut in few] for name in cuts.columns)
     if 0 < len(few) <= MAX_INLINE_GROUPS and None not in groups:
         own = F.array_position(F.lit(groups), F.col(group)).cast("int") - 1
         inlined = {"_cut_bucket": F.lit(buckets)[own], "_cut_places": F.lit(places)[own]}
         return rows.withColumns(inlined), max(sizes), sum(sizes)
 
+    cuts = rows.sparkSession.createDataFrame(few, cuts.schema) if are_clusters else cuts
     # As a struct, a null group still equals itself in the join.
-    cuts = materialize(cuts.withColumn("_key", F.struct(group)).drop(group), "cuts")
+    cuts = cuts.withColumn("_key", F.struct(group)).drop(group)
     [counts] = cuts.selectExpr("nvl(max(_cut_rows), 0)", "nvl(sum(_cut_rows), 0)").collect()
     return lookup_join(rows.withColumn("_key", F.struct(group)), cuts, ["_key"]), *counts

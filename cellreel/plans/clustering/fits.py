@@ -208,7 +208,7 @@ def trimming_cluster_migration(
     start = read_centroids(spark, data_dir, "start_centroids")
     with stored_points(spark, data_dir) as points:
         first = fit(points, start, iterations).after
-        flagged = flag_inliers(assign(points.rows, first), FEATURES, keep)
+        flagged = flag_inliers(assign(points.rows, first), FEATURES, keep, in_fit=True)
         second = refit_on_inliers(flagged, first, iterations).after
         before = flagged.selectExpr(*FEATURES, "cluster_id as cluster_before", "kept")
         after = assign(before, second).withColumnRenamed("cluster_id", "cluster_after")

@@ -30,7 +30,7 @@ def write_clusters(
     with Points(parse_points(shards.body(), strict=strict), FEATURES) as points:
         last = fit(points, start, iterations)
         if keep is not None:
-            flagged = flag_inliers(assign(points.rows, last.after), FEATURES, keep)
+            flagged = flag_inliers(assign(points.rows, last.after), FEATURES, keep, in_fit=True)
             last = refit_on_inliers(flagged, last.after, iterations)
     clusters = last.to_frame(shards.spark)
     write_tsv_file(clusters, output, clusters.columns, order=["cluster_id"])

@@ -198,3 +198,15 @@ RATER_ADJUSTED_MOVIE_RATINGS = f"""
     users0 AS (SELECT DISTINCT user_id, 0::DOUBLE AS user_offset FROM used),
     {", ".join(map(_offset_iteration, range(1, 11)))}
     SELECT movie_id, n, avg_rating, mean + movie_offset AS adjusted_rating FROM movies10"""
+
+RATING_SESSIONS = """
+    SELECT user_id, session_no, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n,
+           count(DISTINCT movie_id) AS n_movies, avg(rating) FILTER (isfinite(rating)) AS avg_rating
+    FROM (
+        SELECT *, (1 + count_if(pause > 1800e6) OVER (PARTITION BY user_id ORDER BY ts))::BIGINT
+                  AS session_no
+        FROM (
+            SELECT *, epoch_us(ts) - epoch_us(lag(ts, 1, ts) OVER (PARTITION BY user_id ORDER BY ts))
+                      AS pause
+            FROM ratings WHERE user_id IS NOT NULL AND ts IS NOT NULL))
+    GROUP BY user_id, session_no"""

@@ -1,14 +1,13 @@
-"""Reports on who rates which genres."""
+"""Reports on who rates which genres, and when."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellreel.functions.numbers import finite_or_null
-from cellreel.operators.centroids import assign
 from cellreel.operators.joins import lookup_join
-from cellreel.operators.kmeans import Points
-from cellreel.operators.ranking import top_k_per_group
+from cellreel.operators.ranking import top_k_per_group, with_running_totals
 from cellreel.operators.seeding import fit_from_data
+from cellreel.operators.sparse_points import SparsePoints, assign_sparse
 from cellreel.plans.movies.common import (
     TOP_K,
     avg_rating,
@@ -19,11 +18,9 @@ from cellreel.plans.movies.common import (
     read_movie_tables,
     with_genres,
 )
+from cellreel.sources.tables import read_table
 from cellreel.workspace import materialize
 
-# While segments are searched for, genres beyond the most common ones share axes with others.
-MAX_GENRE_AXES = 64
-
 
 def top_genres_per_user(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """For every user, the genres that they rate most often and their mean rating there."""
@@ -56,6 +53,37 @@ def top_raters_per_genre(spark: SparkSession, data_dir: str, k: int = TOP_K) ->
     )
 
 
+def rating_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's sittings: runs of ratings with no pause longer than ``gap_seconds``.
+
+    Ratings in one slot of that length always share a sitting. Only the slots are put in order, so
+    a user's task grows with the time that they were active and not with their number of ratings.
+    """
+    gap = gap_seconds * 1_000_000
+    ratings = read_table(spark, data_dir, "ratings").dropna(subset=["user_id", "ts"])
+    slot = F.expr(f"unix_micros(ts) - pmod(unix_micros(ts), {gap}) as slot")
+    slotted = ratings.select("*", slot)
+    slots = slotted.groupBy("user_id", "slot").agg(
+        F.expr("unix_micros(min(ts)) as first"), F.expr("unix_micros(max(ts)) as last")
+    )
+    in_time = Window.partitionBy("user_id").orderBy("slot")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(in_time) > gap, F.lit(True))
+    numbered = slots.withColumn("opens", opens).select(
+        "user_id", "slot", F.count_if("opens").over(in_time).alias("session_no")
+    )
+    return (
+        lookup_join(slotted, materialize(numbered, "slots"), ["user_id", "slot"])
+        .groupBy("user_id", "session_no")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("n"),
+            F.count_distinct("movie_id").alias("n_movies"),
+            F.avg(finite_or_null("rating")).alias("avg_rating"),
+        )
+    )
+
+
 def user_taste_segments(
     spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 42
 ) -> DataFrame:
@@ -66,29 +94,24 @@ def user_taste_segments(
     movies, ratings = read_movie_tables(spark, data_dir)
     raters = ratings.where("user_id is not null").select("user_id", "movie_id")
     counts = materialize(with_genres(raters, movies).groupBy("user_id", "genre").count(), "tastes")
-    profiles = materialize(_profiles(counts), "profiles")
-    axes = [name for name in profiles.columns if name.startswith("axis")]
-    with Points(profiles, axes) as points:
+    genres = counts.select("genre").distinct()
+    axes = materialize(with_running_totals(genres, [], ["genre"], {"place": F.lit(1)}), "axes")
+    profiles = materialize(_profiles(lookup_join(counts, axes, ["genre"])), "profiles")
+    with SparsePoints(profiles, axes.count()) as points:
         centroids = fit_from_data(points, segments, seed).before
-    if not centroids.ids:
-        return spark.createDataFrame([], "user_id string, n bigint, segment int, dist_sq double")
-    members = assign(profiles, centroids).selectExpr("user_id", "n", "int(cluster_id) as segment")
-    shares = counts.join(members, "user_id").withColumn("share", F.expr("count / n"))
+    shares = assign_sparse(profiles, centroids).selectExpr(
+        "user_id", "n", "int(cluster_id) as segment", "inline(arrays_zip(axes, values))"
+    )
+    shares = shares.withColumnsRenamed({"axes": "genre", "values": "share"})
     return _distances_to_segment_means(materialize(shares, "shares"))
 
 
 def _profiles(counts: DataFrame) -> DataFrame:
-    """One row per user, with their total ``n`` and their share of it on each axis."""
-    by_use = counts.groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    common = [row.genre for row in by_use.take(MAX_GENRE_AXES)] or [""]
-    own_axis = F.array_position(F.lit(common), F.col("genre")) - 1
-    axis = F.coalesce(F.nullif(own_axis, F.lit(-1)), F.pmod(F.hash("genre"), F.lit(len(common))))
-    shares = [
-        F.expr(f"sum(if(axis = {place}, count, 0)) / sum(count) as axis{place}")
-        for place in range(len(common))
-    ]
-    by_user = counts.withColumn("axis", axis).groupBy("user_id")
-    return by_user.agg(F.sum("count").alias("n"), *shares)
+    """One row per user, with their total ``n`` and their shares of it as a sparse point."""
+    entries = F.expr("sort_array(collect_list(struct(place - 1 as axis, count))) as entries")
+    users = counts.groupBy("user_id").agg(F.sum("count").alias("n"), entries)
+    shares = "transform(entries, entry -> entry.count / n) as values"
+    return users.selectExpr("user_id", "n", "entries.axis as axes", shares)
 
 
 def _distances_to_segment_means(shares: DataFrame) -> DataFrame:
