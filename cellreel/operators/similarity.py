@@ -127,27 +127,35 @@ def _count_overlaps(
         .groupBy("member", "block")
         .agg(F.flatten(F.collect_list("entry")).alias("sets"))
     )
+    lists = materialize(lists, "lists")
+    blocks = lists.groupBy("member").agg(F.collect_list("block").alias("blocks"))
+    # Each list goes to its tiles by itself, so no task forms all list pairs of a busy member.
+    spread = lookup_join(lists, materialize(blocks, "blocks"), ["member"])
+    tasks = tasks_for(sets.sparkSession, n_pairs // _ENTRIES_PER_ROW)
+    copies = spread.repartition(tasks, "member", "block").withColumn("partner", F.explode("blocks"))
     tile = ["block", "other_block", "parts", "part"]
-    list_pairs = (
-        lists.join(lists.toDF("member", "other_block", "other_sets"), "member")
-        .where("block < other_block or (block = other_block and size(sets) > 2)")
+    placed = (
+        copies.where("block != partner or size(sets) > 2")
+        .withColumnRenamed("block", "own")
+        .selectExpr("*", "least(own, partner) as block", "greatest(own, partner) as other_block")
         .select("*", parts)
         .withColumn("part", F.pmod(F.xxhash64("member"), "parts"))
-        .select(*tile, "sets", "other_sets")
+        .select(*tile, "member", "own", "sets")
     )
 
     def count(table: pa.Table) -> pa.Table:
         return _count_tile(table, k, min_common)
 
-    tasks = tasks_for(sets.sparkSession, n_pairs // _ENTRIES_PER_ROW)
-    tiles = list_pairs.repartition(tasks, *tile).groupBy(*tile)
+    tiles = placed.repartition(tasks, *tile).groupBy(*tile)
     return tiles.applyInArrow(count, "code bigint, other_code bigint, n bigint")
 
 
 def _count_tile(tile: pa.Table, k: int, min_common: int) -> pa.Table:
     """Each set's best ``k`` overlaps in a whole tile, or all overlaps in a part of one."""
     [place] = tile.select(["block", "other_block", "parts"]).slice(0, 1).to_pylist()
-    left, right = (tile[name].combine_chunks() for name in ("sets", "other_sets"))
+    tile = tile.sort_by("member")
+    sides = (tile["own"].to_numpy() == place[name] for name in ("block", "other_block"))
+    left, right = (tile["sets"].filter(side).combine_chunks() for side in sides)
     entries = np.append(left.flatten(), right.flatten()).reshape(-1, 2)
     codes, first_entry, indexes = np.unique(entries[:, 0], return_index=True, return_inverse=True)
     sizes, masks = np.divmod(entries[first_entry, 1], 1 << MAX_HUBS)

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
 from random import Random
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cellreel.operators import pairs, retrieval, selection, similarity
 from cellreel.operators.components import connected_components
 from cellreel.operators.joins import fits_broadcast, lookup_join
+from cellreel.operators.neighbors import nearest_neighbors
 from cellreel.operators.ranking import top_k_per_group, with_running_totals
 from cellreel.session import MAX_BROADCAST_BYTES
 from tests.support import assert_same_rows, frame, rows_of, settings
@@ -98,6 +99,39 @@ def test_lowest_share_of_any_scores(spark, any_limits, tied_group):
     assert Counter(rows_of(kept, "key", "place")) == Counter(expected)
 
 
+@pytest.mark.parametrize("n_groups", [3, 2 * selection.MAX_INLINE_GROUPS])
+@pytest.mark.parametrize("select", [selection.flag_lowest_share, selection.sum_lowest_share])
+def test_trimming_reads_its_source_twice(spark, select, n_groups):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    source = spark.range(10 * n_groups, numPartitions=2).mapInArrow(counting, "id long")
+    rows = source.selectExpr(f"id % {n_groups} as key", f"double(id div {n_groups}) as x")
+    kept = select(rows, "key", ["x"], 0.9).where("kept")
+    assert kept.agg(F.sum("x")).first()[0] == sum(range(9)) * n_groups
+    assert rows_read.value == 2 * 10 * n_groups
+
+
+def test_neighbors_on_a_lattice_do_not_depend_on_the_runs(spark, any_limits):
+    points = [*product(map(float, range(9)), repeat=2), (1e9, -1e9), (1e9 + 1, -1e9)]
+    expected = [
+        (*point, rank, *other)
+        for point in points
+        for rank, other in enumerate(sorted(points, key=lambda p: (squared(p, point), p))[:4])
+        if rank
+    ]
+    found = nearest_neighbors(frame(spark, points * 2, "x double, y double"), ["x", "y"], k=3)
+    assert sorted(rows_of(found.drop("dist_sq"))) == expected
+
+
+def squared(a, b):
+    return sum((x - y) * (x - y) for x, y in zip(a, b))
+
+
 def test_a_share_outside_zero_to_one_is_refused():
     with pytest.raises(ValueError, match="between 0 and 1"):
         selection.exact_share(1.1)
@@ -123,7 +157,7 @@ def test_pair_totals_of_sets_larger_than_a_chunk(spark, monkeypatch):
     assert rows_of(found) == sorted((*pair, weight) for pair, weight in expected.items())
 
 
-@pytest.mark.parametrize("n_hubs", [2, 5, similarity.MAX_HUBS + 3])
+@pytest.mark.parametrize("n_hubs", [2, 5, similarity.MAX_HUBS + 3, 5 * similarity.MAX_HUBS])
 def test_similar_sets_with_hubs_and_large_sets(spark, tight_limits, monkeypatch, n_hubs):
     monkeypatch.setattr(similarity, "HUB_DEGREE", 30)
     monkeypatch.setattr(similarity, "_PAIRS_IN_MEMORY", 10)
