@@ -27,7 +27,7 @@ def top_unseen_items(users: DataFrame, items: DataFrame, seen: DataFrame, k: int
     ``users`` has (user, vector), ``items`` (item, vector, prior) and ``seen`` (user, item). The
     score is the item's prior plus the dot product of its vector with the user's unit vector.
     """
-    users = materialize(_with_unit_vectors(users), "users")
+    users = materialize(scale_vectors(users.select("user", "vector"), F.lit(1.0)), "users")
     items = materialize(_in_tiers(items), "items")
     everyone = users.withColumn("tiers", F.array(F.lit(0)))
     best = materialize(_score(everyone, items.where("tier = 0"), seen, k), "first-tier")
@@ -43,9 +43,10 @@ def top_unseen_items(users: DataFrame, items: DataFrame, seen: DataFrame, k: int
     return top.select("user", "rank", "item", "score")
 
 
-def _with_unit_vectors(users: DataFrame) -> DataFrame:
-    unit = F.transform("vector", lambda x: F.coalesce(F.try_divide(x, "length"), F.lit(0.0)))
-    return users.withColumn("length", _length()).select("user", unit.alias("vector"))
+def scale_vectors(rows: DataFrame, length: Column) -> DataFrame:
+    """Give every ``vector`` that is not zero the stated length."""
+    factor = F.coalesce(F.try_divide(length, _length()), F.lit(0.0))
+    return rows.withColumn("vector", F.transform("vector", lambda x: x * factor))
 
 
 def _in_tiers(items: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellreel.functions.numbers import is_finite
 from cellreel.operators.factorization import fit_offsets, leading_factors
 from cellreel.operators.joins import lookup_join
-from cellreel.operators.retrieval import top_unseen_items
+from cellreel.operators.retrieval import scale_vectors, top_unseen_items
 from cellreel.plans.movies.common import RATING_KEY, TOP_K, complete_ratings, read_movie_tables
 from cellreel.sources.tables import read_table
 from cellreel.workspace import materialize
@@ -68,12 +68,14 @@ def recommend_movies(
     factors: int = 8,
     iterations: int = 3,
     seed: int = 42,
+    popularity: float = 0.3,
 ) -> DataFrame:
     """A personal top five for every user, among the catalogued movies that they have not rated.
 
-    The score has two parts. One is how well a movie fits the user's taste, from a low-rank
-    decomposition of the rating matrix (Cremonesi, Koren and Turrin, 2010). The other is how many
-    users liked the movie, which alone decides for a user without a usable rating.
+    The score is a movie's appeal times one plus its fit, so the two keep their balance in a catalog
+    of any size. The fit is the cosine between movie and user in a low-rank decomposition of the
+    rating matrix (Cremonesi, Koren and Turrin, 2010). The appeal is the movie's share of the most
+    likes, raised to ``popularity``, and alone decides for a user without a usable rating.
     """
     movies, ratings = read_movie_tables(spark, data_dir)
     on_scale = F.when(F.col("rating").between(LOWEST_RATING, HIGHEST_RATING), F.col("rating"))
@@ -88,12 +90,13 @@ def recommend_movies(
 
     likes = rated.where(F.col("rating") >= LIKED_FROM).groupBy("item").count()
     [(most_likes,)] = likes.agg(F.max("count")).collect()
-    prior = (F.zeroifnull("count") / (most_likes or 1)).alias("prior")
+    prior = F.pow((F.zeroifnull("count") + 1) / ((most_likes or 0) + 1), popularity).alias("prior")
     vector = F.coalesce("vector", F.array_repeat(F.lit(0.0), factors)).alias("vector")
     catalog = movies.selectExpr("movie_id as item", "title")
     users = seen.select("user").distinct().join(tastes, "user", "left").select("user", vector)
     items = catalog.join(traits, "item", "left").join(likes, "item", "left")
-    top = top_unseen_items(users, items.select("item", vector, prior), seen.drop("rating"), k)
+    items = scale_vectors(items.select("item", vector, prior), F.col("prior"))
+    top = top_unseen_items(users, items, seen.drop("rating"), k)
     return lookup_join(top, catalog, ["item"], costly_rows=True).selectExpr(
         "user as user_id", "rank", "item as movie_id", "title", "score"
     )

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 
 from cellreel.plans.movies.models import predict_ratings, recommend_movies
-from cellreel.plans.movies.users import MAX_GENRE_AXES, user_taste_segments
+from cellreel.plans.movies.users import user_taste_segments
 from cellreel.plans.sql import IS_COMPLETE, MOVIE_GENRES
 from tests.brute_force import lowest_error
 from tests.made_up import NEW_YEAR_2024, at, awkward_tables, write_tables
@@ -38,13 +38,24 @@ def test_segments_are_near_the_best_of_many_starts(spark, data_dir):
     check_segments(spark, data_dir)
 
 
-def test_segments_with_more_genres_than_axes(spark, tmp_path):
-    n_movies = 2 * MAX_GENRE_AXES
+def test_segments_with_many_genres(spark, tmp_path):
+    n_movies = 128
     movies = [(str(n), None, f"main {n % 5}|niche {n}") for n in range(n_movies)]
     ratings = [(str(n % 40), str(n), None, None) for n in range(n_movies)]
     check_segments(spark, write_tables(tmp_path, movies=movies, ratings=ratings))
 
 
+def test_the_rarest_of_many_genres_can_decide_the_segments(spark, tmp_path):
+    alike = spark.range(2_000).selectExpr("concat('rare ', id) as name")
+    rare = [name for (name,) in alike.where("pmod(hash(name), 64) = 0").take(5)]
+    movies = [("all", None, "|".join(map(str, range(64)))), *((name, None, name) for name in rare)]
+    watched = [(user, movie) for user in range(50) for movie in ["all", *[rare[user % 5]] * 100]]
+    ratings = [(str(user), movie, None, None) for user, movie in watched]
+    found = user_taste_segments(spark, write_tables(tmp_path, movies=movies, ratings=ratings))
+    found = found.toPandas()
+    assert found.segment.value_counts().tolist() == [10] * 5 and found.dist_sq.sum() < 1e-12
+
+
 def test_predictions_beat_the_movie_average(spark, sample_dir):
     found = predict_ratings(spark, sample_dir).toArrow()
     assert_same_rows(found.drop("predicted"), run_sql(sample_dir, ACTUAL_AND_BASELINE))
@@ -88,6 +99,17 @@ def test_every_user_gets_catalogued_movies_that_they_have_not_rated(spark, awkwa
 
 
 def test_recommendations_find_more_held_out_favorites_than_popularity(spark, sample_dir, tmp_path):
+    assert recommended_with_lift(spark, sample_dir, tmp_path)[1] >= 1.05
+
+
+def test_recommendations_stay_personal_in_a_large_catalog(spark, large_sample_dir, tmp_path):
+    found, lift = recommended_with_lift(spark, large_sample_dir, tmp_path)
+    shares = found.movie_id.value_counts(normalize=True)
+    assert lift >= 1.15 and len(shares) > 50 and shares.iloc[:10].sum() < 0.7
+
+
+def recommended_with_lift(spark, sample_dir, tmp_path):
+    """Recommendations from four fifths of the ratings, and their hits over those of popularity."""
     pairs = f"SELECT user_id, movie_id, max(rating) AS rating FROM ratings WHERE {IS_COMPLETE}"
     ratings = run_sql(sample_dir, f"{pairs} GROUP BY ALL ORDER BY ALL").to_pandas()
     is_held_out = np.random.default_rng(0).random(len(ratings)) < 0.2
@@ -99,8 +121,8 @@ def test_recommendations_find_more_held_out_favorites_than_popularity(spark, sam
     popular = [
         (user_id, movie_id)
         for user_id, rated in known.groupby("user_id").movie_id
-        for movie_id in by_popularity.difference(rated, sort=False)[:5]
+        for movie_id in by_popularity[: len(rated) + 5].difference(rated, sort=False)[:5]
     ]
     baseline = pd.DataFrame(popular, columns=["user_id", "movie_id"])
     found = recommend_movies(spark, folder).toPandas()
-    assert len(found.merge(favorites)) >= 1.05 * len(baseline.merge(favorites))
+    return found, len(found.merge(favorites)) / len(baseline.merge(favorites))
