@@ -54,20 +54,21 @@ def sample_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def marker_stats_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation and range of every marker over each sample's valid cells."""
     cells = valid(read_measurements(spark, data_dir)).where("sample_id is not null")
-    return (
-        cells.select("sample_id", marker_values(MARKERS))
-        .withColumn("value", finite_or_null("value"))
-        .groupBy("sample_id", "marker")
-        .agg(
-            F.count("value").alias("n"),
-            F.count_if(F.isnull("value")).alias("n_unusable"),
-            zero_if_within(F.avg("value"), 1e-7).alias("mean_value"),
-            zero_if_within(F.stddev_samp("value"), 1e-7).alias("sd_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
+
+    def summary(marker: str) -> Column:
+        return F.struct(
+            F.lit(marker).alias("marker"),
+            F.count(marker).alias("n"),
+            (F.count("*") - F.count(marker)).alias("n_unusable"),
+            zero_if_within(F.avg(marker), 1e-7).alias("mean_value"),
+            zero_if_within(F.stddev_samp(marker), 1e-7).alias("sd_value"),
+            F.min(marker).alias("min_value"),
+            F.max(marker).alias("max_value"),
         )
-        .withColumn("marker", marker_name(MARKERS))
-    )
+
+    usable = cells.withColumns({marker: finite_or_null(marker) for marker in MARKERS})
+    summaries = usable.groupBy("sample_id").agg(F.array(*map(summary, MARKERS)).alias("markers"))
+    return summaries.select("sample_id", F.inline("markers"))
 
 
 def scatter_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:

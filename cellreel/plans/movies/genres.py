@@ -7,7 +7,7 @@ from cellreel.functions.dates import utc_month, utc_year
 from cellreel.functions.numbers import is_finite
 from cellreel.functions.text import trim
 from cellreel.operators.pairs import pair_totals
-from cellreel.operators.selection import cumulative_counts
+from cellreel.operators.ranking import with_running_totals
 from cellreel.plans.movies.common import (
     avg_rating,
     distinct_genres,
@@ -43,9 +43,10 @@ def genre_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rating value occurs in each genre: the distribution behind its average."""
     movies, ratings = read_movie_tables(spark, data_dir)
-    usable = ratings.where(is_finite("rating")).select("movie_id", "rating")
-    return cumulative_counts(with_genres(usable, movies), ["genre"], "rating").selectExpr(
-        "genre", "rating", "n_equal as n", "n_equal / n as share", "n_up_to / n as cumulative_share"
+    per_movie = ratings.where(is_finite("rating")).groupBy("movie_id", "rating").count()
+    counts = with_genres(per_movie, movies).groupBy("genre", "rating").agg(F.sum("count").alias("n"))
+    return with_running_totals(counts, ["genre"], ["rating"], {"up_to": F.col("n")}).selectExpr(
+        "genre", "rating", "n", "n / up_to_total as share", "up_to / up_to_total cumulative_share"
     )
 
 
