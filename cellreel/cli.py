@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cellreel.functions.text import trim
 from cellreel.operators.centroids import Centroids
 from cellreel.operators.selection import exact_share
+from cellreel.plans.clustering import comparisons
 from cellreel.plans.clustering import jobs as clustering_jobs
 from cellreel.plans.clustering.common import CLUSTERS, ITERATIONS, KEPT_SHARE, SEED
 from cellreel.plans.cytometry import researchers
 from cellreel.plans.cytometry.common import FEATURES, as_points
-from cellreel.plans.ingest import audits, loaders, merges, refreshes
+from cellreel.plans.ingest import audits, loaders, merges, refreshes, yields
 from cellreel.plans.movies import jobs as movie_jobs
 from cellreel.plans.movies.common import TOP_K
 from cellreel.plans.reports import REPORTS
@@ -160,6 +161,19 @@ def cluster_measurements_trimmed(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@command("--measurements", "--output")
+def sample_yield_by_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Write each sample's valid measurements per day and to date, from folders named day=N."""
+    shards = Delivery.from_files(spark, args.measurements, has_header=False)
+    yields.write_daily_yields(shards, args.output)
+
+
+@command("--data", "--output")
+def compare_tissue_populations(spark: SparkSession, args: Namespace) -> None:
+    """Write one CSV file that tests which populations are more or less abundant in each tissue."""
+    comparisons.compare_tissue_populations(spark, args.data, args.output)
+
+
 @command("--files", "--layout", "--output", "--no-header")
 def audit_files(spark: SparkSession, args: Namespace) -> None:
     """Write, for each file, how many of its lines the jobs would drop or fail on."""
@@ -281,10 +295,11 @@ def stream_label_cells(spark: SparkSession, args: Namespace) -> None:
 
 @command("--measurements", "--centroids", *_STREAM)
 def stream_kmeans(spark: SparkSession, args: Namespace) -> None:
-    """Move the centroids shard by shard as cells arrive."""
-    lines = stream_lines(spark, args.measurements, args.files_per_batch)
+    """Move the centroids shard by shard as cells arrive. Waiting shards are taken by name."""
+    lines = stream_lines(spark, args.measurements)
     centroids = Centroids.from_frame(spark.read.parquet(args.centroids), FEATURES)
-    cells.keep_centroids(lines, centroids, args.state, args.interval).awaitTermination()
+    query = cells.keep_centroids(lines, centroids, args.state, args.interval, args.files_per_batch)
+    query.awaitTermination()
 
 
 @command("--state", "--table", "--output")

@@ -238,3 +238,18 @@ OUTLIER_SHARE_PER_SAMPLE = f"""
 
 EXACT_TRIM_CUTOFFS = f"""
     SELECT cluster_id, max(dist_sq) AS cutoff FROM ({TRIM_CLUSTER_OUTLIERS}) GROUP BY cluster_id"""
+
+POPULATION_SIGNATURE_MARKERS = f"""
+    WITH marker_values AS (
+        SELECT cluster_id, unnest({MARKERS}) AS marker,
+               unnest([if(isfinite(x), x, NULL) FOR x IN [{", ".join(MARKERS)}]]) AS value
+        FROM {assigned(f"(FROM measurements WHERE {IS_POINT})", "known_centroids")}),
+    ranked AS (
+        SELECT *, count(value) OVER (PARTITION BY marker) AS n_all,
+               rank() OVER (PARTITION BY marker ORDER BY value NULLS LAST)
+               + (count(*) OVER (PARTITION BY marker, value) - 1) / 2 AS middle_rank
+        FROM marker_values)
+    SELECT cluster_id, marker, count(value) AS n, n_all - n AS n_rest,
+           (sum(middle_rank) FILTER (value IS NOT NULL) - n * (n + 1) / 2) / nullif(n * n_rest, 0)
+           AS auc
+    FROM ranked GROUP BY cluster_id, marker, n_all"""

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cellreel.plans.clustering import alignment, fits, outliers, populations, structure
+from cellreel.plans.clustering import alignment, comparisons, fits, outliers, populations, structure
 from cellreel.plans.clustering import jobs as clustering_jobs
 from cellreel.plans.cytometry import quality, researchers
 from cellreel.plans.cytometry import steps as cytometry_steps
@@ -18,7 +18,7 @@ _MODULES = (
     *(audits, loaders, merges, refreshes),
     *(movie_jobs, movie_steps, genres, rankings, users, models),
     *(researchers, cytometry_steps, quality),
-    *(clustering_jobs, fits, populations, outliers, structure, alignment),
+    *(clustering_jobs, fits, populations, outliers, structure, alignment, comparisons),
 )
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {

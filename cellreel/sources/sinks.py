@@ -35,3 +35,9 @@ def write_tsv_file(
     """
     in_order = rows.repartition(1).sortWithinPartitions(*order)
     in_order.select(tab_separated(*columns)).write.mode("errorifexists").text(path)
+
+
+def write_csv_file(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
+    """Write a finished summary as a new folder with one sorted RFC 4180 file, with a header."""
+    in_order = rows.repartition(1).sortWithinPartitions(*order)
+    in_order.write.csv(path, mode="errorifexists", header=True, escape='"')

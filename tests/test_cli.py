@@ -2,6 +2,7 @@
 
 import json
 import logging
+import os
 from pathlib import Path
 
 import pytest
@@ -129,7 +130,7 @@ def test_trimmed_clusters_from_a_random_start(run, tmp_path):
 def test_only_strict_jobs_fail_on_a_malformed_line(run, tmp_path, capsys, command):
     write_files(tmp_path, shard_3=[csv_line(cell("s1", fsc_a="12.5"))])
     assert run(f"{command} {SHARDS} --strict --output {{}}/out") == 1
-    assert "malformed line (bad_number) in shard_3.csv" in capsys.readouterr().err
+    assert f"malformed line (bad_number) in file:{tmp_path}/shard_3.csv" in capsys.readouterr().err
     assert not (tmp_path / "out").exists()
     assert run(f"{command} {SHARDS} --output {{}}/out") == 0
 
@@ -195,3 +196,52 @@ def test_commands_that_keep_state(spark, run, tmp_path, command, column, expecte
     saved = VersionedTables(spark, str(tmp_path / "state")).read(table)
     assert [value for (value,) in rows_of(saved, name)] == expected
     assert run(f"export_table --state {{}}/state --table {table} --output {{}}/out") == 0
+
+
+MONTHLY = [
+    (f"refresh_genre_averages {MOVIE_TABLE} {RATING_TABLE} --ratings", "averages.n", [3]),
+    (
+        f"refresh_researcher_counts {CELL_TABLE} {SHEET_TABLE} {SHEET_FILE} --measurements",
+        "credits.n_after",
+        [0, 4, 4],
+    ),
+    ("load_measurement_shards --measurements", "measurements.line_no", [2, 2]),
+    (f"stream_label_cells {CELL_TABLE} --centroids {START} --measurements", "cells.line_no", [2, 2]),
+]
+
+
+@pytest.mark.parametrize("deliveries", [[["jan"], ["feb"], []], [["jan", "feb"]]])
+@pytest.mark.parametrize(
+    ("command", "column", "expected"), MONTHLY, ids=[case[0].split()[0] for case in MONTHLY]
+)
+def test_equally_named_files_each_count_once(
+    spark, run, tmp_path, command, column, expected, deliveries
+):
+    line = "11,1,5.0,1" if command.endswith("--ratings") else csv_line(cell("s1"))
+    for months in deliveries:
+        for month in months:
+            write_files(tmp_path / "in" / month, part_1=["header", line])
+        assert run(f"{command} {{}}/in/*/part_*.csv --state {{}}/state") == 0
+    table, name = column.split(".")
+    saved = VersionedTables(spark, str(tmp_path / "state")).read(table)
+    assert [value for (value,) in rows_of(saved, name)] == expected
+
+
+@pytest.mark.parametrize(("option", "versions"), [("", 2), ("--files-per-batch 1", 3)])
+def test_streamed_centroids_ignore_dates_and_batch_size(spark, run, tmp_path, option, versions):
+    write_files(tmp_path / "in", a=[csv_line(cell("s", 1.25))], b=[csv_line(cell("s", 1.75))])
+    os.utime(tmp_path / "in" / "b.csv", (10**9, 10**9))
+    inputs = f"--measurements {{}}/in --centroids {START}"
+    assert run(f"stream_kmeans {inputs} --state {{}}/state {option}") == 0
+    state = VersionedTables(spark, str(tmp_path / "state"))
+    assert rows_of(state.read("centroids"), "cluster_id", "n", "ly6c") == [(1, 2, 1.5), (2, 0, 3)]
+    assert state.version == versions
+
+
+def test_daily_yields_follow_the_numbers_of_the_days(spark, run, tmp_path):
+    good, bad = csv_line(cell(" s")), csv_line(cell("s", fsc_a=0))
+    write_files(tmp_path / "day=10", p1=[made_up.MEASUREMENT_HEADER, good], p2=[bad])
+    write_files(tmp_path / "day=9", p1=[good, good], p2=[good, csv_line(cell(""))])
+    assert run("sample_yield_by_delivery --measurements {}/day=*/p*.csv --output {}/out") == 0
+    written = rows_of(spark.read.parquet(str(tmp_path / "out")))
+    assert written == [("", 9, 1, 1, 1), ("s", 9, 3, 3, 2), ("s", 10, 1, 4, 3)]
