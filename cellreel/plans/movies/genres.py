@@ -44,7 +44,8 @@ def genre_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rating value occurs in each genre: the distribution behind its average."""
     movies, ratings = read_movie_tables(spark, data_dir)
     per_movie = ratings.where(is_finite("rating")).groupBy("movie_id", "rating").count()
-    counts = with_genres(per_movie, movies).groupBy("genre", "rating").agg(F.sum("count").alias("n"))
+    per_genre = with_genres(per_movie, movies).groupBy("genre", "rating")
+    counts = per_genre.agg(F.sum("count").alias("n"))
     return with_running_totals(counts, ["genre"], ["rating"], {"up_to": F.col("n")}).selectExpr(
         "genre", "rating", "n", "n / up_to_total as share", "up_to / up_to_total cumulative_share"
     )

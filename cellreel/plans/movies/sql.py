@@ -206,7 +206,7 @@ RATING_SESSIONS = """
         SELECT *, (1 + count_if(pause > 1800e6) OVER (PARTITION BY user_id ORDER BY ts))::BIGINT
                   AS session_no
         FROM (
-            SELECT *, epoch_us(ts) - epoch_us(lag(ts, 1, ts) OVER (PARTITION BY user_id ORDER BY ts))
-                      AS pause
-            FROM ratings WHERE user_id IS NOT NULL AND ts IS NOT NULL))
+            SELECT *, epoch_us(ts) - epoch_us(lag(ts, 1, ts) OVER in_time) AS pause
+            FROM ratings WHERE user_id IS NOT NULL AND ts IS NOT NULL
+            WINDOW in_time AS (PARTITION BY user_id ORDER BY ts)))
     GROUP BY user_id, session_no"""

@@ -11,7 +11,6 @@ from cellreel.operators.kmeans import Step, inlier_cutoffs
 from cellreel.operators.online_kmeans import follow_groups
 from cellreel.plans.clustering.common import KEPT_SHARE, read_centroids
 from cellreel.plans.cytometry.common import (
-    FEATURES,
     credit,
     listings,
     parse_points,

@@ -206,7 +206,11 @@ MONTHLY = [
         [0, 4, 4],
     ),
     ("load_measurement_shards --measurements", "measurements.line_no", [2, 2]),
-    (f"stream_label_cells {CELL_TABLE} --centroids {START} --measurements", "cells.line_no", [2, 2]),
+    (
+        f"stream_label_cells {CELL_TABLE} --centroids {START} --measurements",
+        "cells.line_no",
+        [2, 2],
+    ),
 ]
 
 

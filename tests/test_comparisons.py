@@ -43,7 +43,8 @@ def test_tissues_are_compared_by_their_samples(spark, tmp_path):
     sheet = [(name, *[None] * 4, tissue, None, None) for name, (tissue, _) in samples.items()]
     sheet += [sheet[0], ("disputed ", *[None] * 4, "Liver", None, None), ("a", *[None] * 7)]
     cells = [cell(name, 4 * (n >= first)) for name, (_, first) in samples.items() for n in range(4)]
-    folder = write_tables(tmp_path, measurements=cells, experiments=sheet, known_centroids=CENTROIDS)
+    write_tables(tmp_path, known_centroids=CENTROIDS)
+    folder = write_tables(tmp_path, measurements=cells, experiments=sheet)
     assert main(["compare_tissue_populations", "--data", folder, "--output", f"{folder}/out"]) == 0
 
     [file] = tmp_path.glob("out/part-*")
