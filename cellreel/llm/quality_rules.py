@@ -44,7 +44,8 @@ def judge_quality(
     """
     cohort = F.to_json(F.array(*(F.col(name).cast("string") for name in group)))
     counts = materialize(text_statistics(texts_of(docs, cohort.alias("cohort"))), "statistics")
-    failed = f"n_words < {max(min_words, 1)} or 100 * n_repeat_words > {max_repeat_percent} * n_words"
+    repetitive = f"100 * n_repeat_words > {max_repeat_percent} * n_words"
+    failed = f"n_words < {max(min_words, 1)} or {repetitive}"
     coordinates = {f"x{i}": F.expr(f"if(base_failed, null, {x})") for i, x in enumerate(FEATURES)}
     described = counts.withColumn("base_failed", F.expr(failed)).withColumns(coordinates)
 

@@ -97,7 +97,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to earlier ones that hold the same bytes, and a digest of the rest."""
+    """What each document loses to earlier ones with the same bytes, and a digest of the rest."""
     return remove_repeated_passages(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
@@ -123,3 +123,17 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scores.select("doc_id", label_held_out().alias("held_out"), "score", predicted)
+
+
+QUERIES = (
+    quality_outliers,
+    deduplicated_lines,
+    near_duplicate_groups,
+    domain_scores,
+    benchmark_overlap,
+    toxicity_scores,
+    document_languages,
+    quality_scores,
+    packed_pieces,
+    deduplicated_passages,
+)

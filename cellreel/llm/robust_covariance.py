@@ -94,7 +94,7 @@ def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
 
 
 def _moments_of_nearest(rows: DataFrame, dims: int, support: float) -> DataFrame:
-    """For each estimate, the means ``m<i>`` and mean products ``p<i>_<j>`` of its nearest points."""
+    """The means ``m<i>`` and mean products ``p<i>_<j>`` of each estimate's nearest points."""
     terms = {f"m{i}": f"x{i}" for i in range(dims)}
     terms |= {f"p{i}_{j}": f"x{i} * x{j}" for i, j in _triangle(dims)}
     shell = F.expr(f"floor({SHELLS_PER_DOUBLING} * log2(dist_sq + 1e-6)) as shell")

@@ -24,8 +24,10 @@ ODD_TEXTS = [
     "x" * 3000,
 ]
 # Names that the operators use for their own columns.
-CLASHING_NAMES = """id size score label bucket start length offset ids count n key row cohort x0 draw
-    weight kept n_words words lines spans removed_lines component_id in_target _salt _tasks""".split()
+CLASHING_NAMES = """
+    id size score label bucket start length offset ids count n key row cohort x0 draw weight kept
+    n_words words lines spans removed_lines component_id in_target _salt _tasks
+""".split()
 
 
 def words(rng: random.Random, n: int, language: str = "north") -> list[str]:

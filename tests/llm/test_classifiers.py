@@ -22,7 +22,8 @@ ODD_ROWS = [(None, "no id"), *((1000 + n, text) for n, text in enumerate(ODD_TEX
 
 
 def labels_of(spark, pairs):
-    return spark.createDataFrame([*pairs, (None, 1), (1000, None), (-1, 1)], "doc_id long, label int")
+    unusable = [(None, 1), (1000, None), (-1, 1)]
+    return spark.createDataFrame(pairs + unusable, "doc_id long, label int")
 
 
 def test_sample_is_bounded_and_restores_class_shares(spark, any_limits):
@@ -97,7 +98,9 @@ def test_gradient_equals_finite_differences():
         assert loss(up) - loss(down) == pytest.approx(2 * (slope * step).sum(), rel=1e-4)
 
 
-@pytest.mark.parametrize("fit, score", [(fit_toxicity, score_toxicity), (fit_quality, score_quality)])
+@pytest.mark.parametrize(
+    ("fit", "score"), [(fit_toxicity, score_toxicity), (fit_quality, score_quality)]
+)
 def test_empty_tables_teach_and_give_nothing(spark, fit, score):
     model = fit(corpus(spark, []), labels_of(spark, []))
     assert score(corpus(spark, []), model).collect() == []

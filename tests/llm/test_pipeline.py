@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cellreel.llm import queries
+from cellreel.llm import queries, sql
+from cellreel.llm.cli import run_command
 from cellreel.workspace import materialize
 from tests.llm.corpora import corpus, prose
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 TOXIC = range(0, 120, 4)
 COPY, REFLOWED, WITH_FOOTER, QUOTING, NULL, BLANK, LONG = range(200, 207)
@@ -101,3 +102,10 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir, query, table, is_rig
     truth = spark.read.parquet(f"{sample_dir}/{table}.parquet")
     held_out = query(spark, sample_dir).where("held_out").join(truth, "doc_id")
     assert held_out.selectExpr(f"avg(int({is_right}))").first()[0] >= accuracy
+
+
+@pytest.mark.parametrize("name", ["near_duplicate_groups", "benchmark_overlap"])
+def test_command_writes_what_sql_gives_on_the_sample(spark, sample_dir, tmp_path, name):
+    run_command(queries.QUERIES, [name, "--data", sample_dir, "--output", f"{tmp_path}/out"])
+    expected = run_sql(sample_dir, getattr(sql, name.upper()))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)

@@ -40,8 +40,8 @@ def test_counts_equal_plain_python(spark):
 
 
 def test_estimate_is_that_of_the_subset_with_the_least_determinant(spark):
-    rng = np.random.default_rng(10)
-    points = np.vstack([rng.normal(size=(13, 2)) @ [[1, 0.8], [0, 0.3]], [[3, -3], [4, -3], [9, 9]]])
+    bulk = np.random.default_rng(10).normal(size=(13, 2)) @ [[1, 0.8], [0, 0.3]]
+    points = np.vstack([bulk, [[3, -3], [4, -3], [9, 9]]])
     widening = 0.75 / chi_square_cdf(chi_square_quantile(0.75, 2), 4)
 
     def covariance(subset):

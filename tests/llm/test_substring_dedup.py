@@ -26,7 +26,8 @@ def expected(rows, length):
                 marks[start : start + length] = b"\1" * length
         seen.update(windows)
         kept = bytes(byte for byte, mark in zip(data, marks) if not mark)
-        results[doc_id] = (doc_id, len(data), [run.span() for run in re.finditer(b"\1+", marks)], kept)
+        spans = [run.span() for run in re.finditer(b"\1+", marks)]
+        results[doc_id] = (doc_id, len(data), spans, kept)
     return sorted(results[doc_id] for doc_id, _ in rows)
 
 
