@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellreel.llm.cli import run_command
 from cellreel.llm.decontamination import find_contamination
 from cellreel.llm.line_dedup import remove_similar_lines
 from cellreel.llm.near_duplicates import drop_near_duplicates
@@ -84,3 +85,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def _like(docs: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.select(*("`" + name.replace("`", "``") + "`" for name in docs.columns))
+
+
+if __name__ == "__main__":
+    run_command([run])
