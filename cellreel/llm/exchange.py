@@ -6,6 +6,7 @@ process. A task therefore sends one row to each bucket, with one binary column f
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
 from types import SimpleNamespace
 from typing import Self
 
@@ -52,7 +53,7 @@ class Blocks:
         columns = {"bucket": blocks.values[blocks.bounds[:-1]].astype(np.int64)}
         for name, kind in self._fields.items():
             values = getattr(records, name).astype(kind.base, copy=False).take(order, axis=0)
-            columns[name] = Ragged(values, blocks.bounds).to_binary()
+            columns[name] = self._encode(Ragged(values, blocks.bounds))
         return pa.table(columns)
 
     def pack_all(
@@ -64,7 +65,39 @@ class Blocks:
 
     def unpack(self, blocks: pa.Table | pa.RecordBatch) -> Records:
         fields = self._fields.items()
-        return Records(**{n: Ragged.from_arrow(blocks[n], kind).values for n, kind in fields})
+        return Records(**{name: self._decode(blocks[name], kind) for name, kind in fields})
+
+    def _encode(self, blocks: Ragged) -> pa.Array:
+        return blocks.to_binary()
+
+    def _decode(self, column: pa.Array, kind: np.dtype) -> np.ndarray:
+        return Ragged.from_arrow(column, kind).values
+
+
+class PlanarBlocks(Blocks):
+    """Blocks of integers that are mostly far smaller than their type allows.
+
+    A block holds the lowest byte of all its values, then the next, and so on. The unused high bytes
+    thus form runs of zeros, which the shuffle's compression removes.
+    """
+
+    def _encode(self, blocks: Ragged) -> pa.Array:
+        digits = blocks.values.view(np.uint8).reshape(-1, blocks.values.itemsize)
+        planes = np.zeros(digits.size, np.uint8)
+        for digit, places in zip(digits.T, self._planes(blocks)):
+            planes[places] = digit
+        return Ragged(planes.view(blocks.values.dtype), blocks.bounds).to_binary()
+
+    def _decode(self, column: pa.Array, kind: np.dtype) -> np.ndarray:
+        blocks = Ragged.from_arrow(column, kind)
+        planes = blocks.values.view(np.uint8)
+        return np.column_stack([planes[places] for places in self._planes(blocks)]).view(kind)[:, 0]
+
+    def _planes(self, blocks: Ragged) -> Iterator[np.ndarray]:
+        """For each byte of the type, where it lies for every value."""
+        width, step = blocks.values.itemsize, blocks.spread(blocks.sizes)
+        first = blocks.spread(width * blocks.bounds[:-1]) + blocks.positions
+        return accumulate([step] * (width - 1), initial=first)
 
 
 def gathered(parts: Iterable[Records], size: int = GATHERED_RECORDS) -> Iterator[Records]:

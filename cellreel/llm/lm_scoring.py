@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellreel.llm.arrays import Ragged, find, ranges, runs
-from cellreel.llm.exchange import Blocks, Records, buckets_for, gathered, hash_bucket
+from cellreel.llm.exchange import PlanarBlocks, Records, buckets_for, gathered, hash_bucket
 from cellreel.llm.words import BY_PUNCTUATION, map_texts, text_chunks, texts_of, word_hashes
 from cellreel.workspace import materialize
 
-_COUNTS = Blocks(gram=np.uint64, shard=np.uint32, in_target=np.float32, in_all=np.float32)
-_TOTALS = Blocks(owner=np.uint32, in_target=np.float32, in_all=np.float32)
+_COUNTS = PlanarBlocks(gram=np.uint64, shard=np.uint32, in_target=np.int64, in_all=np.int64)
+_TOTALS = PlanarBlocks(owner=np.uint32, in_target=np.int64, in_all=np.int64)
 # The words that a task counts at once, and about the bytes of text that a word takes.
 _COUNTED_WORDS = 1 << 22
 _BYTES_PER_WORD = 6
