@@ -28,10 +28,13 @@ from cellreel.workspace import materialize
 CROWD = 8
 # The most pairs that a task tests at once.
 _PAIR_BLOCK = 1 << 18
+_STRIPES_PER_TASK = 64
 
 _FIELDS = {
     "key": np.int64,
     "id": np.int64,
+    # No set has a higher rank than a later one.
+    "rank": np.int64,
     "size": np.int32,
     "low": np.int32,
     "high": np.int32,
@@ -67,6 +70,9 @@ class InvertedLists:
     ``post`` turns a slice of the ``sets`` into postings. Each also has a ``frequency``, about the
     most postings that its list can have. A list too long for one task is split and counts as
     crowded. Pairs are (a, b, tile) with a < b; the pairs of a tile share a bounded number of sets.
+
+    A join that is ``backward`` only asks whether a set has an earlier partner. It proposes earlier
+    sets, and skips the pairs whose later set has a label.
     """
 
     def __init__(
@@ -75,6 +81,7 @@ class InvertedLists:
         post: Callable[[pa.RecordBatch], Records],
         n_postings: int,
         percent: int,
+        backward: bool = False,
     ):
         spark = sets.sparkSession
         limit, n_buckets = rows_per_task(spark), buckets_for(spark, n_postings)
@@ -93,7 +100,7 @@ class InvertedLists:
             return _POSTINGS.pack_all(postings(batches), bucket_of)
 
         def scan(blocks: pa.Table) -> pa.Table:
-            pairs, crowded = _scan(_POSTINGS.unpack(blocks), percent, limit)
+            pairs, crowded = _scan(_POSTINGS.unpack(blocks), percent, backward, limit)
             tables = [_longs(pairs, _PAIR_FIELDS), _longs(crowded, _FIELDS)]
             return pa.concat_tables(tables, promote_options="default").combine_chunks()
 
@@ -102,7 +109,7 @@ class InvertedLists:
         found = materialize(buckets.applyInArrow(scan, schema), "scanned-lists")
         self._crowded = found.where("key is not null").select(*_FIELDS)
         self._pairs = _tally(found.where("key is null"))
-        self._percent, self._limit = percent, limit
+        self._percent, self._backward, self._limit = percent, backward, limit
 
     def first_candidates(self) -> DataFrame:
         """The pairs that the uncrowded lists agree on, and the likely ones of the crowded lists."""
@@ -156,6 +163,9 @@ class InvertedLists:
             and {100 + self._percent} * ({differing}) <= {100 - self._percent} * (x.size + y.size)
         """
         pairs = left.join(right.hint("merge"), ["key", "row", "column"]).where(compatible)
+        if self._backward:
+            asks = "{0}.label = {0}.id and {0}.rank >= {1}.rank"
+            pairs = pairs.where(f"{asks.format('x', 'y')} or {asks.format('y', 'x')}")
         return pairs.selectExpr(
             "least(x.id, y.id) as a",
             "greatest(x.id, y.id) as b",
@@ -211,12 +221,12 @@ def _longs(records: Records, names: Iterable[str]) -> pa.Table:
     return pa.table({name: getattr(records, name).astype(np.int64) for name in names})
 
 
-def _scan(postings: Records, percent: int, tile_tokens: int) -> tuple[Records, Records]:
+def _scan(postings: Records, percent: int, backward: bool, limit: int) -> tuple[Records, Records]:
     """The voted pairs of a bucket's lists, and the postings of its crowded lists."""
     by_key = np.argsort(postings.key)
     lists = runs(postings.key[by_key])
     postings = postings[by_key[lists.spread(lists.sizes > 1) | postings.split[by_key]]]
-    postings = postings[np.lexsort((postings.id, postings.size, postings.key))]
+    postings = postings[np.lexsort((postings.id, postings.rank, postings.size, postings.key))]
     lists, everyone = runs(postings.key), np.arange(len(postings))
 
     follows = np.flatnonzero(lists.positions)
@@ -224,20 +234,14 @@ def _scan(postings: Records, percent: int, tile_tokens: int) -> tuple[Records, R
     n_alike = np.bincount(lists.owners[follows], minlength=len(lists))
     crowded = lists.spread((n_alike > CROWD) | (lists.sum(postings.split) > 0))
 
-    # A set with few rarer tokens than the key has the most in common with the others.
     follows = follows[crowded[follows]]
-    centrality = np.zeros(len(postings), np.int64)
-    centrality[follows] = 1000 * postings.high[follows].astype(np.int64) // postings.size[follows]
-    best = np.maximum.reduceat(centrality << 32 | everyone, lists.bounds[:-1]) & 0xFFFFFFFF
-    centers = lists.spread(best)
-    led = np.flatnonzero(crowded & (centers != everyone))
-    led = led[_compatible(postings, centers[led], led, percent)]
-
-    likely = [(follows - 1, follows), (centers[led], led)]
+    led, centers = _centers(postings, np.flatnonzero(crowded), follows, backward)
+    passed = _compatible(postings, centers, led, percent)
+    likely = [(follows - 1, follows), (centers[passed], led[passed])]
     x, y = map(np.concatenate, zip(*likely, *_all_pairs(postings, lists, ~crowded, percent)))
     # The sets of a list are dealt into stripes of bounded size. A tile joins two stripes.
     before = np.cumsum(postings.size, dtype=np.int64) - postings.size
-    stripe = (before - lists.spread(before[lists.bounds[:-1]])) // tile_tokens
+    stripe = (before - lists.spread(before[lists.bounds[:-1]])) * _STRIPES_PER_TASK // limit
     pairs = Records(
         a=np.minimum(postings.id[x], postings.id[y]),
         b=np.maximum(postings.id[x], postings.id[y]),
@@ -250,6 +254,24 @@ def _scan(postings: Records, percent: int, tile_tokens: int) -> tuple[Records, R
     return Records(**vars(firsts), votes=runs(pairs.a, pairs.b).sizes), postings[crowded]
 
 
+def _centers(
+    postings: Records, crowded: np.ndarray, alike: np.ndarray, backward: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The crowded postings, each with the most central one of its list, or of those before it.
+
+    A set with few rarer tokens than the key has the most in common with the others.
+    """
+    centrality = np.zeros(len(postings), np.int64)
+    high = postings.high[alike].astype(np.int64)
+    centrality[alike] = 1024 * high // (high + postings.size[alike])
+    crowded = crowded[np.lexsort((postings.rank[crowded], postings.key[crowded]))]
+    lists = runs(postings.key[crowded])
+    best_so_far = np.maximum.accumulate(lists.owners << 42 | centrality[crowded] << 32 | crowded)
+    previous = np.arange(len(crowded)) - (lists.positions > 0)
+    last = previous if backward else lists.spread(lists.bounds[1:] - 1)
+    return crowded, best_so_far[last] & 0xFFFFFFFF
+
+
 def _all_pairs(
     postings: Records, lists: Ragged, wanted: np.ndarray, percent: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

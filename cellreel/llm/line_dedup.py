@@ -79,10 +79,11 @@ def similar_lines(docs: DataFrame, percent: int = 80, slot_bits: int = 22) -> Da
 
     [(n_postings,)] = lines.selectExpr("coalesce(sum(length(prefix)) div 4, 0)").collect()
     lists = InvertedLists(
-        firsts.select("id", "size", "prefix", "parity_a", "parity_b"),
+        firsts.selectExpr("id", "doc_id as rank", "size", "prefix", "parity_a", "parity_b"),
         lambda batch: _postings(batch, counts.value, percent),
         n_postings,
         percent,
+        backward=True,
     )
     matches = _later_matches(texts, lines.select("id", "doc_id", "line_no"), lists, percent)
     return copies.where("is_later").select("doc_id", "line_no").union(matches)
@@ -136,7 +137,7 @@ def _parities(bits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _postings(lines: pa.RecordBatch, counts: np.ndarray, percent: int) -> Records:
     prefix = Ragged.from_arrow(lines["prefix"], np.uint32)
-    names = ("id", "size", "parity_a", "parity_b")
+    names = ("id", "rank", "size", "parity_a", "parity_b")
     postings = Records(**{name: prefix.spread(lines[name].to_numpy()) for name in names})
     size, need = postings.size, _need(postings.size, percent)
     return Records(

@@ -164,7 +164,7 @@ def _n_postings(costs: Records, percent: int, boundary: int) -> int:
 def _postings(sets: pa.RecordBatch, counts: np.ndarray, percent: int, boundary: int) -> Records:
     prefix = Ragged.from_arrow(sets["prefix"], np.int64)
     size, positions = prefix.spread(sets["size"].to_numpy()), prefix.positions
-    no_parity = np.zeros(len(size), np.int8)
+    unused = np.zeros(len(size), np.int8)
     shingles = Records(
         key=prefix.values,
         frequency=frequencies(prefix.values, counts),
@@ -173,8 +173,9 @@ def _postings(sets: pa.RecordBatch, counts: np.ndarray, percent: int, boundary:
         low=least_overlap(size, percent),
         high=largest_partner(size, SUBSET_SIZE - 1 + size - positions, percent),
         need=np.full(len(size), SUBSET_SIZE),
-        parity_a=no_parity,
-        parity_b=no_parity,
+        rank=unused,
+        parity_a=unused,
+        parity_b=unused,
     )
     small = np.flatnonzero(size <= boundary)
     rarer = ranges(small - positions[small], positions[small])
