@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellreel.llm.arrays import Ragged, mix, opens_run, ranges, runs
+from cellreel.llm.arrays import Ragged, mix, ranges, runs
 from cellreel.llm.exchange import Blocks, Records, buckets_for, hash_bucket
 from cellreel.operators.joins import lookup_join
 from cellreel.session import rows_per_task
@@ -29,6 +29,10 @@ CROWD = 8
 # The most pairs that a task tests at once.
 _PAIR_BLOCK = 1 << 18
 _STRIPES_PER_TASK = 64
+# Large sets share a rare token by chance. They must share one more for every so many tokens.
+TOKENS_PER_VOTE = 100
+# The sets of a crowd differ little, so telling them apart takes so many words of parities.
+_WIDE_PARITIES = 16
 
 _FIELDS = {
     "key": np.int64,
@@ -46,7 +50,7 @@ _FIELDS = {
     "parity_b": np.int64,
 }
 _POSTINGS = Blocks(**_FIELDS, split=bool)
-_PAIR_FIELDS = ("a", "b", "votes", "need", "tile")
+_PAIR_FIELDS = ("a", "b", "votes", "proposals", "need", "tile")
 
 
 def least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -54,7 +58,19 @@ def least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-sizes * percent // 100)
 
 
-def prefix_lengths(sizes: np.ndarray, percent: int, need: np.ndarray | int) -> np.ndarray:
+def votes_needed(sizes: np.ndarray, percent: int, least: int) -> np.ndarray:
+    """In how many lists of single tokens a set must meet a partner."""
+    return np.minimum(least + sizes // TOKENS_PER_VOTE, least_overlap(sizes, percent).clip(1, 255))
+
+
+def parities(sets: Ragged, n_words: int) -> np.ndarray:
+    """For each set, the parity of its tokens in each of 64 * ``n_words`` classes, as bits."""
+    classes = sets.owners * (64 * n_words) + (sets.values % (64 * n_words)).astype(np.int64)
+    odd = np.bincount(classes, minlength=64 * n_words * len(sets)).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).reshape(-1, n_words)
+
+
+def prefix_lengths(sizes: np.ndarray, percent: int, need: np.ndarray) -> np.ndarray:
     """How many of a set's first tokens hold the first ``need`` that it shares with a partner."""
     return np.minimum(sizes - least_overlap(sizes, percent) + need, sizes)
 
@@ -69,7 +85,7 @@ class InvertedLists:
 
     ``post`` turns a slice of the ``sets`` into postings. Each also has a ``frequency``, about the
     most postings that its list can have. A list too long for one task is split and counts as
-    crowded. Pairs are (a, b, tile) with a < b; the pairs of a tile share a bounded number of sets.
+    crowded. ``tokens_of`` gives (id, sorted ``tokens``) for a table of the ids to be verified.
 
     A join that is ``backward`` only asks whether a set has an earlier partner. It proposes earlier
     sets, and skips the pairs whose later set has a label.
@@ -80,6 +96,7 @@ class InvertedLists:
         sets: DataFrame,
         post: Callable[[pa.RecordBatch], Records],
         n_postings: int,
+        tokens_of: Callable[[DataFrame], DataFrame],
         percent: int,
         backward: bool = False,
     ):
@@ -91,10 +108,8 @@ class InvertedLists:
             return hash_bucket(postings.key + parts.view(np.int64), n_buckets)
 
         def postings(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
-            for batch in batches:
-                for start in range(0, len(batch), 512):
-                    posted = post(batch.slice(start, 512))
-                    yield Records(**vars(posted), split=posted.frequency >= limit)
+            for posted in map(post, _slices(batches)):
+                yield Records(**vars(posted), split=posted.frequency >= limit)
 
         def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _POSTINGS.pack_all(postings(batches), bucket_of)
@@ -109,40 +124,61 @@ class InvertedLists:
         found = materialize(buckets.applyInArrow(scan, schema), "scanned-lists")
         self._crowded = found.where("key is not null").select(*_FIELDS)
         self._pairs = _tally(found.where("key is null"))
+        self._tokens_of = tokens_of
         self._percent, self._backward, self._limit = percent, backward, limit
 
-    def first_candidates(self) -> DataFrame:
-        """The pairs that the uncrowded lists agree on, and the likely ones of the crowded lists."""
-        return materialize(self._pairs.where("votes >= need"), "candidates")
+    def first_links(self) -> DataFrame:
+        """The similar pairs (a, b) that the uncrowded lists and the likely partners lead to."""
+        candidates = materialize(self._pairs.where("votes + proposals >= need"), "candidates")
+        sets = self._fetch(candidates.selectExpr("explode(array(a, b)) as id"))
+        return materialize(verify(candidates, sets, self._percent), "links")
+
+    def remaining_links(self, labels: DataFrame) -> DataFrame:
+        """All other similar pairs, except those with the same of ``labels`` (id, label)."""
+        hopeful = self._hopeful_postings(labels)
+        if hopeful.isEmpty():
+            return hopeful.selectExpr("id as a", "id as b")
+        sets = self._fetch(hopeful.select("id"))
+        # A pair that has been tried is marked by null votes.
+        known = self._pairs.withColumn("votes", F.expr("if(votes + proposals < need, votes, null)"))
+        votes = known.unionByName(self._pairs_across_labels(hopeful, sets))
+        tally = _tally(votes, F.expr("every(votes is not null) as untried"))
+        candidates = materialize(tally.where("untried and votes >= need"), "candidates")
+        return materialize(verify(candidates, sets, self._percent), "links")
 
-    def crowded_ids(self) -> DataFrame:
-        """The ``id`` of every set that can be among the ``remaining_candidates``."""
-        return self._crowded.select("id")
+    def _fetch(self, ids: DataFrame) -> DataFrame:
+        sets = self._tokens_of(materialize(ids.distinct(), "compared"))
+        return materialize(sets.where("length(tokens) > 0"), "compared-sets")
 
-    def remaining_candidates(self, labels: DataFrame) -> DataFrame:
-        """All other candidates, except pairs whose sets have the same of ``labels`` (id, label)."""
+    def _hopeful_postings(self, labels: DataFrame) -> DataFrame:
+        """The crowded postings that may have a partner with another label, and how to tile them."""
         labelled = lookup_join(self._crowded, labels, ["id"], "left")
-        labelled = labelled.withColumn("label", F.coalesce("label", "id"))
-        postings = materialize(labelled, "crowded-lists")
-        unsure = self._pairs.withColumn("votes", F.expr("if(votes < need, votes, null)"))
-        votes = unsure.unionByName(self._pairs_across_labels(postings))
-        tally = _tally(votes, F.expr("every(votes is not null) as untried"))
-        return materialize(tally.where("untried and votes >= need"), "candidates")
-
-    def _pairs_across_labels(self, postings: DataFrame) -> DataFrame:
-        """Join each list's postings outside its commonest label with all of them, in tiles."""
+        postings = labelled.withColumn("label", F.coalesce("label", "id"))
         extents = ("min(size) as least", "max(high) as reach", "sum(size) as tokens")
-        labels = postings.groupBy("key", "label").agg(*map(F.expr, extents))
-        lists = labels.groupBy("key").agg(
+        by_label = postings.groupBy("key", "label").agg(*map(F.expr, extents))
+        lists = by_label.groupBy("key").agg(
             F.expr("max_by(label, struct(tokens, label)) as commonest"),
             F.expr("min(least) as least"),
             F.expr("max(reach) as reach"),
             F.expr(f"ceil((sum(tokens) - max(tokens)) / {self._limit}) as n_rows"),
             F.expr(f"ceil(sum(tokens) / {self._limit}) as n_columns"),
         )
-        mixed = lookup_join(postings, materialize(lists.where("n_rows > 0"), "lists"), ["key"])
-        hopeful = mixed.where("high >= least and size <= reach")
-        posting = f"struct({', '.join(_FIELDS)}, label, label = commonest as is_common)"
+        mixed = materialize(lists.where("n_rows > 0"), "lists")
+        tiled = lookup_join(postings, mixed, ["key"], costly_rows=True)
+        return materialize(tiled.where("high >= least and size <= reach"), "hopeful-postings")
+
+    def _pairs_across_labels(self, postings: DataFrame, sets: DataFrame) -> DataFrame:
+        """Join each list's postings outside its commonest label with all of them, in tiles."""
+
+        def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in _slices(batches):
+                words = parities(Ragged.from_arrow(part["tokens"], np.uint64), _WIDE_PARITIES)
+                wide = Ragged.of_sizes(words.ravel(), np.full(len(part), _WIDE_PARITIES))
+                yield pa.record_batch({"id": part["id"], "wide": wide.to_lists()})
+
+        described = materialize(sets.mapInArrow(describe, "id long, wide array<long>"), "parities")
+        hopeful = lookup_join(postings, described, ["id"])
+        posting = "struct(id, rank, size, low, high, need, wide, label, commonest)"
         left = hopeful.where("label != commonest").selectExpr(
             "key",
             f"{posting} as x",
@@ -156,9 +192,10 @@ class InvertedLists:
             "explode(sequence(0L, n_rows - 1)) as row",
             "n_rows",
         )
-        differing = "bit_count(x.parity_a ^ y.parity_a) + bit_count(x.parity_b ^ y.parity_b)"
+        words = range(_WIDE_PARITIES)
+        differing = " + ".join(f"bit_count(x.wide[{word}] ^ y.wide[{word}])" for word in words)
         compatible = f"""
-            x.label != y.label and (y.is_common or x.id < y.id)
+            x.label != y.label and (y.label = y.commonest or x.id < y.id)
             and x.size between y.low and y.high and y.size between x.low and x.high
             and {100 + self._percent} * ({differing}) <= {100 - self._percent} * (x.size + y.size)
         """
@@ -170,20 +207,17 @@ class InvertedLists:
             "least(x.id, y.id) as a",
             "greatest(x.id, y.id) as b",
             "1L as votes",
+            "0L as proposals",
             "least(x.need, y.need) as need",
             "key + column * n_rows + row as tile",
         )
 
 
-def members(pairs: DataFrame) -> DataFrame:
-    """The ``id`` of both sets of every pair."""
-    return pairs.selectExpr("explode(array(a, b)) as id")
-
-
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose ``sets`` (id, sorted tokens) reach the Jaccard similarity.
 
-    A set is sent once to each tile that needs it, and not once for each pair.
+    The pairs of one ``tile`` share a bounded number of sets. A set is sent once to each tile that
+    needs it, and not once for each pair.
     """
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,8 +235,8 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     ends = pairs.selectExpr("tile", "stack(2, a, b, b, null) as (id, partner)")
     wanted = ends.groupBy("tile", "id").agg(F.collect_list("partner").alias("partners"))
-    tiles = wanted.join(sets, "id").select("tile", "id", "partners", "tokens")
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile")
+    tiles = lookup_join(sets, materialize(wanted, "tiles"), ["id"]).repartition("tile")
+    in_order = tiles.sortWithinPartitions("tile").select("tile", "id", "partners", "tokens")
     return in_order.mapInArrow(compare, "a long, b long")
 
 
@@ -213,8 +247,13 @@ def _is_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 def _tally(votes: DataFrame, *more: Column) -> DataFrame:
     """Add up each pair's votes. Pairs that meet in many lists mostly agree on the lowest tile."""
-    totals = ("sum(votes) as votes", "min(need) as need", "min(tile) as tile")
-    return votes.groupBy("a", "b").agg(*map(F.expr, totals), *more)
+    sums = (F.sum(name).alias(name) for name in ("votes", "proposals"))
+    minima = (F.min(name).alias(name) for name in ("need", "tile"))
+    return votes.groupBy("a", "b").agg(*sums, *minima, *more)
+
+
+def _slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 
 
 def _longs(records: Records, names: Iterable[str]) -> pa.Table:
@@ -245,13 +284,16 @@ def _scan(postings: Records, percent: int, backward: bool, limit: int) -> tuple[
     pairs = Records(
         a=np.minimum(postings.id[x], postings.id[y]),
         b=np.maximum(postings.id[x], postings.id[y]),
-        need=np.where(crowded[x], 1, np.minimum(postings.need[x], postings.need[y])),
+        proposals=crowded[x],
+        need=np.minimum(postings.need[x], postings.need[y]),
         tile=postings.key[x] + (stripe[x] << 16) + stripe[y],
     )
     pairs = pairs[pairs.a != pairs.b]
     pairs = pairs[np.lexsort((pairs.tile, pairs.b, pairs.a))]
-    firsts = pairs[opens_run(pairs.a, pairs.b)]
-    return Records(**vars(firsts), votes=runs(pairs.a, pairs.b).sizes), postings[crowded]
+    equal = runs(pairs.a, pairs.b)
+    tally = pairs[equal.bounds[:-1]]
+    tally.votes, tally.proposals = equal.sum(~pairs.proposals), equal.sum(pairs.proposals)
+    return tally, postings[crowded]
 
 
 def _centers(

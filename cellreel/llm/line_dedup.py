@@ -17,9 +17,9 @@ from cellreel.llm.inverted_lists import (
     InvertedLists,
     largest_partner,
     least_overlap,
-    members,
+    parities,
     prefix_lengths,
-    verify,
+    votes_needed,
 )
 from cellreel.llm.token_sets import (
     count_tokens,
@@ -27,14 +27,12 @@ from cellreel.llm.token_sets import (
     frequencies,
     rarest_first,
     token_sets,
+    with_token_sets,
 )
 from cellreel.llm.words import identified_texts, map_texts
 from cellreel.operators.joins import lookup_join
 from cellreel.workspace import materialize
 
-# Long lines share a rare word by chance. They must share one more for every so many words.
-WORDS_PER_SHARED = 100
-
 
 def remove_similar_lines(
     docs: DataFrame, percent: int = 80, slot_bits: int = 22, listed_in: str = "removed_lines"
@@ -78,15 +76,21 @@ def similar_lines(docs: DataFrame, percent: int = 80, slot_bits: int = 22) -> Da
     firsts = lookup_join(lines, copies.select("id"), ["id"], "left_anti")
 
     [(n_postings,)] = lines.selectExpr("coalesce(sum(length(prefix)) div 4, 0)").collect()
+    places = lines.select("id", "doc_id", "line_no")
     lists = InvertedLists(
         firsts.selectExpr("id", "doc_id as rank", "size", "prefix", "parity_a", "parity_b"),
         lambda batch: _postings(batch, counts.value, percent),
         n_postings,
+        lambda ids: _word_sets(texts, lookup_join(places, ids, ["id"])),
         percent,
         backward=True,
     )
-    matches = _later_matches(texts, lines.select("id", "doc_id", "line_no"), lists, percent)
-    return copies.where("is_later").select("doc_id", "line_no").union(matches)
+    matched = _later_ends(lists.first_links(), places)
+    # Two lines that are both removed already need not be compared. Ids are never negative.
+    links = lists.remaining_links(matched.selectExpr("id", "-1L as label"))
+    if not links.isEmpty():
+        matched = matched.union(_later_ends(links, places)).distinct()
+    return copies.where("is_later").select("doc_id", "line_no").union(matched.drop("id"))
 
 
 def _without_lines(numbers: Column) -> Column:
@@ -103,25 +107,20 @@ def _without_lines(numbers: Column) -> Column:
     return F.array_join(F.zip_with(F.split("text", "\n"), marks, unless_marked), "\n")
 
 
-def _need(sizes: np.ndarray, percent: int) -> np.ndarray:
-    return np.clip(1 + sizes // WORDS_PER_SHARED, 1, least_overlap(sizes, percent).clip(max=255))
-
-
 def _describe_lines(texts: DataFrame, counts: Broadcast, percent: int) -> DataFrame:
     """For every line with words: an id, and its set's size, fingerprint, parities and prefix."""
 
     def describe(lines: pa.Array) -> dict:
         sets = token_sets(lines, 1)
-        lengths = prefix_lengths(sets.sizes, percent, _need(sets.sizes, percent))
+        lengths = prefix_lengths(sets.sizes, percent, votes_needed(sets.sizes, percent, 1))
         prefix = rarest_first(sets, counts.value, lengths)
-        bits = np.uint64(1) << (sets.values & 63)
-        in_first_half = bits * (sets.values >> 6 & 1)
+        parity_a, parity_b = parities(sets, 2).T
         return fingerprints(sets) | {
             "size": sets.sizes,
             # Words whose shortened tokens collide merely share a list.
             "prefix": Ragged(prefix.values.astype(np.uint32), prefix.bounds).to_binary(),
-            "parity_a": _parities(in_first_half, sets.bounds),
-            "parity_b": _parities(bits ^ in_first_half, sets.bounds),
+            "parity_a": parity_a,
+            "parity_b": parity_b,
         }
 
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
@@ -130,16 +129,11 @@ def _describe_lines(texts: DataFrame, counts: Broadcast, percent: int) -> DataFr
     return described.withColumn("id", F.monotonically_increasing_id())
 
 
-def _parities(bits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    so_far = np.bitwise_xor.accumulate(np.append(np.uint64(0), bits))[bounds]
-    return (so_far[1:] ^ so_far[:-1]).view(np.int64)
-
-
 def _postings(lines: pa.RecordBatch, counts: np.ndarray, percent: int) -> Records:
     prefix = Ragged.from_arrow(lines["prefix"], np.uint32)
     names = ("id", "rank", "size", "parity_a", "parity_b")
     postings = Records(**{name: prefix.spread(lines[name].to_numpy()) for name in names})
-    size, need = postings.size, _need(postings.size, percent)
+    size, need = postings.size, votes_needed(postings.size, percent, 1)
     return Records(
         **vars(postings),
         key=prefix.values.astype(np.int64),
@@ -150,29 +144,12 @@ def _postings(lines: pa.RecordBatch, counts: np.ndarray, percent: int) -> Record
     )
 
 
-def _later_matches(
-    texts: DataFrame, places: DataFrame, lists: InvertedLists, percent: int
-) -> DataFrame:
-    """(doc_id, line_no) of the lines for which the lists hold an earlier similar line."""
-    candidates = lists.first_candidates()
-    ids = materialize(members(candidates).union(lists.crowded_ids()).distinct(), "compared")
-    places = materialize(lookup_join(places, ids, ["id"], "left_semi"), "compared-lines")
-    sets = materialize(_word_sets(texts, places), "word-sets")
-
-    def later_of_similar(pairs: DataFrame) -> DataFrame:
-        similar = verify(pairs, sets, percent)
-        for end in "ab":
-            place = places.selectExpr(f"id as {end}", f"struct(doc_id, line_no, id) as at_{end}")
-            similar = similar.join(place, end)
-        later = similar.select(F.greatest("at_a", "at_b").alias("later")).select("later.*")
-        return materialize(later.distinct(), "later-lines")
-
-    matched = later_of_similar(candidates)
-    # Two lines that are both removed already need not be compared. Ids are never negative.
-    remaining = lists.remaining_candidates(matched.selectExpr("id", "-1L as label"))
-    if not remaining.isEmpty():
-        matched = matched.union(later_of_similar(remaining)).distinct()
-    return matched.drop("id")
+def _later_ends(links: DataFrame, places: DataFrame) -> DataFrame:
+    """The place of the later line of each link."""
+    ends = links.selectExpr("a", "b", "explode(array(a, b)) as id")
+    placed = lookup_join(places, ends, ["id"]).groupBy("a", "b")
+    later = placed.agg(F.expr("max(struct(doc_id, line_no, id)) as later")).select("later.*")
+    return materialize(later.distinct(), "later-lines")
 
 
 def _word_sets(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -184,5 +161,4 @@ def _word_sets(texts: DataFrame, places: DataFrame) -> DataFrame:
         .select("lines", F.inline("wanted"))
         .selectExpr("id", "get(lines, line_no) as text")
     )
-    sets = map_texts(lines, lambda part: {"tokens": token_sets(part, 1).to_binary()}, "tokens binary")
-    return sets.where("length(tokens) > 0")
+    return with_token_sets(lines, 1)

@@ -19,9 +19,8 @@ from cellreel.llm.inverted_lists import (
     InvertedLists,
     largest_partner,
     least_overlap,
-    members,
     prefix_lengths,
-    verify,
+    votes_needed,
 )
 from cellreel.llm.token_sets import (
     TOKEN_BITS,
@@ -30,6 +29,7 @@ from cellreel.llm.token_sets import (
     frequencies,
     rarest_first,
     token_sets,
+    with_token_sets,
 )
 from cellreel.llm.words import identified_texts, map_texts
 from cellreel.operators.components import connected_components, relabel
@@ -81,9 +81,10 @@ def group_near_duplicates(
         firsts.select("id", "size", "prefix"),
         lambda batch: _postings(batch, counts.value, percent, boundary),
         _n_postings(costs, percent, boundary),
+        lambda ids: with_token_sets(lookup_join(texts.toDF("id", "text"), ids, ["id"]), width),
         percent,
     )
-    groups = _linked_groups(texts, lists, width, percent)
+    groups = _linked_groups(lists)
     return lookup_join(sets.select("doc_id", "size", "node"), groups, ["node"], "left").selectExpr(
         "doc_id", "size as n_shingles", "coalesce(least_id, node) as component_id"
     )
@@ -116,11 +117,12 @@ def choose_boundary(costs: Records, percent: int) -> int:
 
 
 def _describe_sets(texts: DataFrame, counts: Broadcast, width: int, percent: int) -> DataFrame:
-    """Each set's size, fingerprint and prefix, and the list entries it would scan as either kind."""
+    """Each set's size, fingerprint and prefix, and the entries it would scan as either kind."""
 
     def describe(chunk: pa.Array) -> dict:
         sets = token_sets(chunk, width)
-        prefix = rarest_first(sets, counts.value, prefix_lengths(sets.sizes, percent, SUBSET_SIZE))
+        need = votes_needed(sets.sizes, percent, SUBSET_SIZE)
+        prefix = rarest_first(sets, counts.value, prefix_lengths(sets.sizes, percent, need))
         frequency = frequencies(prefix.values, counts.value).astype(float)
         # Equally frequent shingles tend to come from one passage, and so to occur together. A
         # subset is taken to occur as often as its rarer shingle, times the ratio of the two.
@@ -164,15 +166,15 @@ def _n_postings(costs: Records, percent: int, boundary: int) -> int:
 def _postings(sets: pa.RecordBatch, counts: np.ndarray, percent: int, boundary: int) -> Records:
     prefix = Ragged.from_arrow(sets["prefix"], np.int64)
     size, positions = prefix.spread(sets["size"].to_numpy()), prefix.positions
-    unused = np.zeros(len(size), np.int8)
+    need, unused = votes_needed(size, percent, SUBSET_SIZE), np.zeros(len(size), np.int8)
     shingles = Records(
         key=prefix.values,
         frequency=frequencies(prefix.values, counts),
         id=prefix.spread(sets["id"].to_numpy()),
         size=size,
         low=least_overlap(size, percent),
-        high=largest_partner(size, SUBSET_SIZE - 1 + size - positions, percent),
-        need=np.full(len(size), SUBSET_SIZE),
+        high=largest_partner(size, need - 1 + size - positions, percent),
+        need=need,
         rank=unused,
         parity_a=unused,
         parity_b=unused,
@@ -187,21 +189,13 @@ def _postings(sets: pa.RecordBatch, counts: np.ndarray, percent: int, boundary:
     return Records.concat([subsets, shingles[_in_shingle_lists(size, percent, boundary)]])
 
 
-def _linked_groups(texts: DataFrame, lists: InvertedLists, width: int, percent: int) -> DataFrame:
+def _linked_groups(lists: InvertedLists) -> DataFrame:
     """For every ``node`` with a link, the ``least_id`` that it can reach."""
-    candidates = lists.first_candidates()
-    ids = members(candidates).union(lists.crowded_ids()).distinct()
-    compared = lookup_join(texts.toDF("id", "text"), materialize(ids, "compared"), ["id"])
-    sets = map_texts(
-        compared, lambda chunk: {"tokens": token_sets(chunk, width).to_binary()}, "tokens binary"
-    )
-    sets = materialize(sets.where("length(tokens) > 0"), "compared-sets")
-
-    groups = connected_components(materialize(verify(candidates, sets, percent), "links"))
-    remaining = lists.remaining_candidates(groups.toDF("id", "label"))
-    links = materialize(verify(remaining, sets, percent), "links")
+    groups = connected_components(lists.first_links())
+    links = lists.remaining_links(groups.toDF("id", "label"))
     if not links.isEmpty():
         merged = connected_components(materialize(relabel(links, ["a", "b"], groups), "links"))
-        groups = materialize(relabel(groups, ["component"], merged).union(merged).distinct(), "groups")
+        both = relabel(groups, ["component"], merged).union(merged)
+        groups = materialize(both.distinct(), "groups")
     least = groups.groupBy("component").agg(F.min("node").alias("least_id"))
     return materialize(lookup_join(groups, least, ["component"]).drop("component"), "groups")

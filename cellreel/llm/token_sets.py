@@ -8,7 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from cellreel.llm.arrays import Ragged, distinct, mix, ranges
-from cellreel.llm.words import BY_WHITE_SPACE, CHUNK_ROWS, text_chunks, word_hashes
+from cellreel.llm.words import BY_WHITE_SPACE, CHUNK_ROWS, map_texts, text_chunks, word_hashes
 
 # A token leaves room for its row number in one integer, so that a chunk is sorted in one go.
 TOKEN_BITS = 64 - CHUNK_ROWS.bit_length()
@@ -39,6 +39,15 @@ def token_sets(texts: pa.Array, width: int) -> Ragged:
     return Ragged(keys & (2**TOKEN_BITS - 1), np.searchsorted(keys, origins))
 
 
+def with_token_sets(texts: DataFrame, width: int) -> DataFrame:
+    """Replace ``text`` by its set of ``tokens``."""
+
+    def describe(chunk: pa.Array) -> dict:
+        return {"tokens": token_sets(chunk, width).to_binary()}
+
+    return map_texts(texts, describe, "tokens binary")
+
+
 def fingerprints(sets: Ragged) -> dict[str, np.ndarray]:
     """128 bits that are equal only for equal sets, as the columns ``print_a`` and ``print_b``."""
     once = mix(sets.values)

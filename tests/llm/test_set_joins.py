@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cellreel.llm import inverted_lists, near_duplicates
+from cellreel.llm import inverted_lists
 from cellreel.llm.exchange import Records
 from cellreel.llm.line_dedup import remove_similar_lines
 from cellreel.llm.near_duplicates import (
@@ -55,7 +55,7 @@ def expected_lines(rows, percent):
 
 
 def families(rng, words_per_edit):
-    """Texts around the similarity threshold: pairs, a chain, and crowds of near and exact copies."""
+    """Texts around the threshold: pairs, a chain, and crowds of near and exact copies."""
     texts = []
     for size, n_variants in [*((n, 3) for n in range(1, 30)), (60, 90), (300, 20), (20_000, 2)]:
         original = words(rng, size)
@@ -94,19 +94,21 @@ def test_boundary_rises_when_single_shingles_have_long_lists():
     def boundary(shingle_scan):
         scans = {"shingle_scan": np.array(shingle_scan), "subset_scan": np.zeros(3)}
         subsets = n_prefix * (n_prefix - 1) / 2
-        return choose_boundary(Records(size=size, n_prefix=n_prefix, n_subsets=subsets, **scans), 75)
+        costs = Records(size=size, n_prefix=n_prefix, n_subsets=subsets, **scans)
+        return choose_boundary(costs, 75)
 
-    assert [boundary(scan) for scan in ([0, 0, 0], [500, 0, 0], [500, 5000, 0])] == [0, 8, 40]
+    # From four thirds of its size on, a set also leaves the lists that large sets scan.
+    assert [boundary(scan) for scan in ([0, 0, 0], [500, 0, 0], [500, 5000, 0])] == [0, 10, 53]
 
 
 def test_a_crowd_of_near_copies_takes_few_comparisons(spark, monkeypatch):
-    compared = []
+    compared, verify = [], inverted_lists.verify
 
     def counting(pairs, sets, percent):
         compared.append(pairs.count())
-        return inverted_lists.verify(pairs, sets, percent)
+        return verify(pairs, sets, percent)
 
-    monkeypatch.setattr(near_duplicates, "verify", counting)
+    monkeypatch.setattr(inverted_lists, "verify", counting)
     template = " ".join(words(random.Random(2), 100))
     found = group_near_duplicates(corpus(spark, [(n, f"{template} {n}") for n in range(3000)]))
     assert rows_of(found.select("component_id").distinct()) == [(0,)]
