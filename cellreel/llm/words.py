@@ -15,6 +15,8 @@ from cellreel.llm.arrays import Ragged, eights, mix, ranges
 # A chunk's working arrays stay within the processor's cache. A longer text is a chunk by itself.
 CHUNK_BYTES = 1 << 19
 CHUNK_ROWS = 2048
+# Under Spark's default, both the JVM and the worker would hold several huge batches of texts.
+ARROW_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(3 << 20))
 
 _SPACE = ord(" ")
 
@@ -32,7 +34,12 @@ BY_PUNCTUATION = _word_rule("".join(c for c in map(chr, range(128)) if not c.isa
 
 
 def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
-    """Only ``doc_id``, ``text`` and the ``others``, so that no name can clash. Null is empty."""
+    """Only ``doc_id``, ``text`` and the ``others``, so that no name can clash. Null is empty.
+
+    A session that has not chosen a size for Arrow batches gets ``ARROW_BATCH_BYTES``.
+    """
+    if docs.sparkSession.conf.get(ARROW_BATCH_BYTES[0], None) is None:
+        docs.sparkSession.conf.set(*ARROW_BATCH_BYTES)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *others)
 
