@@ -10,7 +10,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from cellreel.llm.arrays import Ragged, distinct, find
+from cellreel.llm.arrays import Ragged, distinct, find, runs
 from cellreel.llm.words import preceding
 from cellreel.operators.blocks import sums_by
 
@@ -39,16 +39,8 @@ class ClassModels(NamedTuple):
         """Fit on the word hashes of texts with the labels 0 and 1."""
         words = distinct(texts.values)
         n_words = len(words) + 2
-        numbers, before = _numbered(texts, words)
-        keys = before * n_words + numbers
-        pairs = distinct(keys)
-        firsts, seconds = np.divmod(pairs, n_words)
-
-        # A pair counts once for each word that precedes it, so copied passages prove nothing.
-        earlier = preceding(Ragged(before, texts.bounds), n_words - 1)
-        uses = distinct((2 * find(pairs, keys) + texts.spread(labels)) * n_words + earlier)
-        pair_counts = np.bincount(uses // n_words, minlength=2 * len(pairs)).reshape(-1, 2)
-        pair_counts = pair_counts.astype(np.float32)
+        pairs, pair_counts = _count_pairs(texts, labels, words)
+        firsts, seconds = (part.astype(np.int32) for part in np.divmod(pairs, n_words))
         word_counts = sums_by(seconds, n_words, (pair_counts > 0).T).astype(float)
 
         word_trust = _trust(word_counts)
@@ -81,6 +73,32 @@ def _numbered(texts: Ragged, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return numbers, preceding(Ragged(numbers, texts.bounds), len(words) + 1)
 
 
+def _count_pairs(
+    texts: Ragged, labels: np.ndarray, words: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of the pairs, and their counts in each class.
+
+    A pair counts once for each word that precedes it, so copied passages prove nothing.
+    """
+    n_words = len(words) + 2
+    # Only with millions of distinct words do some preceding ones have to share a code.
+    n_earlier = min(n_words, 2**62 // n_words**2)
+
+    def uses_in(rows: np.ndarray) -> np.ndarray:
+        part = texts.take(rows)
+        numbers, before = _numbered(part, words)
+        earlier = preceding(Ragged(before, part.bounds), n_words - 1) % n_earlier
+        return (2 * (before * n_words + numbers) + part.spread(labels[rows])) * n_earlier + earlier
+
+    parts = np.array_split(np.arange(len(texts)), 16)
+    uses = distinct(np.concatenate([uses_in(rows) for rows in parts]))
+    uses //= n_earlier
+    pairs = runs(uses >> 1)
+    in_class_1 = (uses & 1).astype(np.float32)
+    counts = np.column_stack([pairs.sum(1 - in_class_1), pairs.sum(in_class_1)])
+    return pairs.values[pairs.bounds[:-1]], counts
+
+
 def _class_shares(counts: np.ndarray) -> np.ndarray:
     totals = counts.sum(axis=0, dtype=float) + 1
     return (totals / totals.sum()).astype(counts.dtype)
@@ -95,7 +113,7 @@ def _trust(counts: np.ndarray) -> np.ndarray:
     seen = np.clip(ones / np.maximum(zeros + ones, 1), 1e-6, 1 - 1e-6)
     usual = np.clip(seen, lowest, highest)
     evidence = ones * np.log(seen / usual) + zeros * np.log((1 - seen) / (1 - usual))
-    return np.interp(evidence, EVIDENCE, (0, 1)).astype(counts.dtype)
+    return ((evidence - EVIDENCE[0]) / (EVIDENCE[1] - EVIDENCE[0])).clip(0, 1)
 
 
 def _blend(counts: np.ndarray, trust: np.ndarray) -> np.ndarray:
