@@ -1,12 +1,14 @@
 """Token ids from a ``tokenizers`` vocabulary file."""
 
+import json
 import os
+import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -14,12 +16,18 @@ from cellreel.llm.arrays import Ragged
 from cellreel.llm.words import decodable, identified_texts, text_chunks
 
 ID_TYPE = np.dtype("<u4")
-# Each distinct word of a chunk is encoded once, so larger chunks save work.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
+# A task remembers the ids of the first so many bytes of distinct words.
+REMEMBERED_BYTES = 4 << 20
 
 # The first bytes of all white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+# How a byte-level BPE splits text, and the bytes that its vocabulary spells as themselves.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# Short text in the oldest Unicode blocks, which every regular expression engine splits alike.
+_SPLITS_ALIKE = re.compile(r"[\x00-\u052f\u2010-\u2027]{0,4096}")
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -38,8 +46,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
             encoder = encoder or Encoder(definition.value)
             ids = encoder.encode(chunk["text"])
             ended = Ragged.of_sizes(np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes + 1)
-            rows = pa.table({"doc_id": chunk["doc_id"], "ids": ended.to_binary()})
-            yield from rows.to_batches(max_chunksize=1024)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ended.to_binary()})
 
     return decodable(identified_texts(docs)).mapInArrow(encode, "doc_id long, ids binary")
 
@@ -49,6 +56,7 @@ class Encoder:
 
     Such a tokenizer never merges across the point before a space that is followed by a visible
     character. A text can be cut there, and each distinct piece need be encoded only once.
+    Most pieces are merged by ``tiktoken``, which applies the same vocabulary several times faster.
     """
 
     def __init__(self, definition: str):
@@ -73,6 +81,9 @@ class Encoder:
         for token_id, token in added.items():
             self._token_bytes[token_id] = len(token.content.encode())
             self._opens_word[token.content.encode()[0]] = False
+        self._added = [token.content for token in added.values()]
+        self._fast = _as_ranks(json.loads(definition)["model"]) if self._can_cut else None
+        self._known = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
@@ -83,10 +94,20 @@ class Encoder:
         cuts[self._word_starts(raw)] = cuts[raw.bounds] = True
         pieces = Ragged(raw.values, np.flatnonzero(cuts))
         numbered = pieces.to_binary().dictionary_encode()
-        ids = self._encode_pieces(numbered.dictionary).to_lists().take(numbered.indices)
+        ids = self._ids_of(numbered.dictionary).take(numbered.indices)
         bounds = ids.offsets.to_numpy()[np.searchsorted(pieces.bounds, raw.bounds)]
         return Ragged(ids.values.to_numpy(), bounds.astype(np.int64))
 
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The list of ids of each distinct piece. Only those not remembered are encoded."""
+        known, ids = self._known
+        numbered = pa.concat_arrays([known, pieces]).dictionary_encode()
+        new_ids = self._encode_pieces(numbered.dictionary[len(known) :]).to_lists()
+        ids = pa.concat_arrays([ids, new_ids])
+        if numbered.dictionary.nbytes <= REMEMBERED_BYTES:
+            self._known = numbered.dictionary, ids
+        return ids.take(numbered.indices[len(known) :])
+
     def _word_starts(self, texts: Ragged) -> np.ndarray:
         """The spaces before which the texts can be cut."""
         is_space = texts.values == ord(" ")
@@ -105,10 +126,24 @@ class Encoder:
         return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), raw.bounds, "right"))
 
     def _encode_plainly(self, texts: pa.Array) -> Ragged:
-        encode = self._tokenizer.encode_batch_fast
-        encodings = chain.from_iterable(
-            encode([text], add_special_tokens=False) for text in texts.to_pylist()
-        )
-        ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+        ids = [np.array(self._encode_one(text), ID_TYPE) for text in texts.to_pylist()]
         sizes = np.array([len(row) for row in ids], np.int64)
         return Ragged.of_sizes(np.concatenate([np.empty(0, ID_TYPE), *ids]), sizes)
+
+    def _encode_one(self, text: str) -> list[int]:
+        if self._fast and _SPLITS_ALIKE.fullmatch(text) and not any(a in text for a in self._added):
+            return self._fast.encode_ordinary(text)
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _as_ranks(model: dict) -> tiktoken.Encoding | None:
+    """The vocabulary as merge ranks, if it has all bytes and numbers its merges in their order."""
+    unprintable = [byte for byte in range(256) if byte not in _PRINTABLE]
+    to_byte = dict(zip(_PRINTABLE, _PRINTABLE)) | dict(enumerate(unprintable, start=256))
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokens = [*map(chr, to_byte), *merged]
+    ids = [model["vocab"].get(token, -1) for token in tokens]
+    if min(ids) < 0 or (np.diff(ids[256:]) <= 0).any() or model.get("dropout"):
+        return None
+    ranks = {token.translate(to_byte).encode("latin-1"): rank for token, rank in zip(tokens, ids)}
+    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})

@@ -38,6 +38,14 @@ def test_encoding_words_once_gives_the_tokenizers_ids(encoders, texts):
     assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == wanted
 
 
+def test_every_token_and_every_early_character_gets_the_tokenizers_ids(encoders):
+    encoder, plain = encoders
+    texts = plain.decode_batch([[token, 7 * token % 49_000] for token in range(49_000)])
+    texts += [f"a{c}{c} {c}1{c}.{c}'s {c} \n{c}" for c in map(chr, range(0x2100))]
+    wanted = [found.ids for found in plain.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == wanted
+
+
 def test_round_trip(spark, any_limits):
     rng, capacity = random.Random(17), 128
     texts = [prose(rng, rng.randint(1, 60)) for _ in range(200)] + ["the same text"] * 90
