@@ -86,30 +86,19 @@ def map_texts(
 
 def split_words(texts: pa.Array, rule: bytes) -> tuple[Ragged, np.ndarray]:
     """The bytes of all words, one row each, and the bounds of each text's words among them."""
-    raw = Ragged.from_arrow(texts)
-    spaced = np.insert(raw.values, raw.bounds, _SPACE)
-    data = np.frombuffer(spaced.tobytes().translate(rule), np.uint8)
-    inside = data != _SPACE
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    bounds = np.searchsorted(starts, raw.bounds + np.arange(len(raw.bounds)))
-    return Ragged.of_sizes(data[inside], ends - starts), bounds
+    data, _, sizes, bounds = _locate_words(texts, rule)
+    return Ragged.of_sizes(data[data != _SPACE], sizes), bounds
 
 
 def word_hashes(texts: pa.Array, rule: bytes) -> Ragged:
     """For each text, a 64-bit hash of each of its words."""
-    words, bounds = split_words(texts, rule)
-    return Ragged(hash_words(words), bounds)
+    data, starts, sizes, bounds = _locate_words(texts, rule)
+    return Ragged(_hash_spans(data, starts, sizes), bounds)
 
 
 def hash_words(words: Ragged) -> np.ndarray:
-    """A 64-bit hash of each row of bytes, summed from its pieces of eight."""
-    n_pieces = (words.sizes + 7) >> 3
-    pieces = Ragged.of_sizes(8 * ranges(0, n_pieces), n_pieces)
-    to_end = (pieces.spread(words.sizes) - pieces.values).view(np.uint64)
-    content = eights(words.values)[pieces.spread(words.bounds[:-1]) + pieces.values]
-    content <<= 64 - 8 * np.minimum(to_end, 8)
-    return pieces.sum(mix(content ^ mix(to_end)))
+    """A 64-bit hash of each non-empty row of bytes."""
+    return _hash_spans(words.values, words.bounds[:-1], words.sizes)
 
 
 def preceding(words: Ragged, first: int) -> np.ndarray:
@@ -117,3 +106,30 @@ def preceding(words: Ragged, first: int) -> np.ndarray:
     before = np.roll(words.values, 1)
     before[words.bounds[:-1][words.sizes > 0]] = first
     return before
+
+
+def _locate_words(texts: pa.Array, rule: bytes) -> tuple[np.ndarray, ...]:
+    """The texts' bytes under the rule, each word's start and size, and each text's first word."""
+    raw = Ragged.from_arrow(texts)
+    spaced = np.insert(raw.values, raw.bounds, _SPACE)
+    data = np.frombuffer(spaced.tobytes().translate(rule), np.uint8)
+    inside = data != _SPACE
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    return data, starts, sizes, np.searchsorted(starts, raw.bounds + np.arange(len(raw.bounds)))
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sum the hashes of each span's pieces of eight bytes. Most words have only the first."""
+    from_each_byte = eights(data)
+
+    def hash_pieces(places: np.ndarray, to_end: np.ndarray) -> np.ndarray:
+        content, to_end = from_each_byte[places], to_end.view(np.uint64)
+        content <<= 64 - 8 * np.minimum(to_end, 8)
+        return mix(content ^ mix(to_end))
+
+    hashes, long = hash_pieces(starts, sizes), np.flatnonzero(sizes > 8)
+    n_more = (sizes[long] - 1) >> 3
+    owners, offsets = np.repeat(long, n_more), 8 * ranges(1, n_more)
+    np.add.at(hashes, owners, hash_pieces(starts[owners] + offsets, sizes[owners] - offsets))
+    return hashes
