@@ -9,7 +9,7 @@ a *snippet*. The result is exact, and takes three steps:
 2. The suffixes at the remaining anchors are sorted. Of equal snippets, the first document keeps its
    own and the others lose theirs.
 3. Where neighbors in that order share the anchor but not the whole snippet, as at the ends of a
-   copied passage, the suffixes at all their windows are sorted and compared.
+   copied passage, the suffixes at the windows within their common prefix are sorted and compared.
 """
 
 from collections.abc import Iterable, Iterator
@@ -136,14 +136,12 @@ class _Search:
 
         def compare(found: Records) -> pa.Table:
             found.doc_id, found.settled, opens = _repeats(found.key)
-            counts = found.key.view(np.uint8)[:, length + reach :][:, :4]
-            found.size = np.ascontiguousarray(counts).view(np.uint16).sum(axis=1)
-            anchors = runs(*found.key.T[: _anchor_bytes(length) // 8])
-            contested = anchors.sum(opens) > 1
-            # The bucket's last anchor may go on in the next bucket.
-            contested[-1] = True
-            listed = (found.settled | anchors.spread(contested)) & (found.start >= 0)
-            return _to_documents(found[listed], n_buckets)
+            leading = found.key.view(np.uint8)
+            after, before = leading[:, length + reach :][:, :4].copy().view(np.uint16).T
+            # No window that reaches beyond what the suffix shares with a different one can match.
+            shared = _longest_common_prefixes(leading[opens, :length])[np.cumsum(opens) - 1]
+            found.size = before + np.where(found.settled, after, np.minimum(after, shared))
+            return _to_documents(found[(found.size >= length) & (found.start >= 0)], n_buckets)
 
         n_snippets = int(self._n_windows(passages) / _windows_per_snippet(length))
         n_bytes = length + reach + 4
@@ -177,7 +175,9 @@ def _windows_per_snippet(length: int) -> float:
     return (length - _anchor_bytes(length) + 2) / 2
 
 
-def _strides(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, Records]]:
+def _strides(
+    batches: Iterable[pa.RecordBatch], length: int
+) -> Iterator[tuple[np.ndarray, Records]]:
     """Stretches of bytes, with the ``place``, doc_id and ``start`` of the windows inside a text."""
     for batch in batches:
         texts = Ragged.from_arrow(batch["text"])
@@ -242,6 +242,12 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc_ids, doc_ids != doc_ids[opens][np.cumsum(opens) - 1], opens
 
 
+def _longest_common_prefixes(rows: np.ndarray) -> np.ndarray:
+    """The most bytes that each sorted row shares with a neighbor. The last may share all."""
+    with_next = np.logical_and.accumulate(rows[1:] == rows[:-1], axis=1).sum(axis=1)
+    return np.maximum(np.append(0, with_next), np.append(with_next, rows.shape[1]))
+
+
 def _to_documents(spans: Records, n_buckets: int) -> pa.Table:
     return _SPANS.pack(spans, hash_bucket(spans.doc_id, n_buckets))
 
@@ -264,10 +270,5 @@ def _merged(spans: Records) -> pa.Table:
     lists = runs(starts >> 32)
     owners = lists.values[lists.bounds[:-1]]
     fields = [starts.astype(np.int32), ends.astype(np.int32)]
-    return pa.table(
-        {
-            "doc_id": doc_ids[owners >> 1],
-            "settled": (owners & 1).astype(bool),
-            "spans": Ragged(pa.StructArray.from_arrays(fields, ["start", "end"]), lists.bounds).to_lists(),
-        }
-    )
+    merged = Ragged(pa.StructArray.from_arrays(fields, ["start", "end"]), lists.bounds).to_lists()
+    return pa.table({"doc_id": doc_ids[owners >> 1], "settled": owners % 2 == 1, "spans": merged})

@@ -111,7 +111,8 @@ def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
         starts, sizes, depths = starts[unsorted], sizes[unsorted], depths[unsorted]
         segments = Ragged.of_sizes(order[ranges(starts, sizes)], sizes)
         digits = words[segments.values * n_words + segments.spread(depths)]
-        a, b, c = digits[segments.bounds[:-1] + (random.random((3, len(sizes))) * sizes).astype(int)]
+        drawn = (random.random((3, len(sizes))) * sizes).astype(int)
+        a, b, c = digits[segments.bounds[:-1] + drawn]
         pivots = segments.spread(np.maximum(np.minimum(a, b), np.minimum(np.maximum(a, b), c)))
         parts = [segments.where(side(digits, pivots)) for side in (np.less, np.equal, np.greater)]
         sizes = np.column_stack([part.sizes for part in parts])
