@@ -36,13 +36,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the run ends."""
-    folder = _scope.get() or _run_folder(spark)
-    return f"{folder.path}/{label}-{uuid4().hex[:12]}"
+    return f"{_current_folder(spark).path}/{label}-{uuid4().hex[:12]}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables made in this block at its end, for jobs that run without end."""
+    """Free the scratch tables made in this block at its end."""
     folder = filesystem.OwnFolder(spark, _run_folder(spark).path)
     token = _scope.set(folder)
     try:
@@ -59,15 +58,28 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     size, column pruning and filter pushdown. The shuffle files that led to it are freed at once.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, label)
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        rows.write.parquet(path)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, earlier)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _save(rows, scratch_path(spark, label), spark)
+
+
+class LatestTable:
+    """A scratch table that a loop replaces again and again, so that its versions do not pile up.
+
+    The last version lasts as long as the other tables of the scope in which this one was made.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label = spark, label
+        self._parent = _current_folder(spark)
+        self._version: filesystem.OwnFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, which may read the version before, and then free that version."""
+        version = filesystem.OwnFolder(self._spark, self._parent.path)
+        saved = _save(rows, f"{version.path}/{self._label}", self._spark)
+        if self._version:
+            self._version.remove()
+        self._version = version
+        return saved
 
 
 @contextmanager
@@ -89,6 +101,21 @@ def local_frame(spark: SparkSession, columns: Mapping[str, Sequence]) -> DataFra
     return spark.createDataFrame(pa.table(dict(columns)))
 
 
+def _save(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_FREE_SHUFFLE_FILES)
+    settings.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        settings.set(_FREE_SHUFFLE_FILES, earlier)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> filesystem.OwnFolder:
+    return _scope.get() or _run_folder(spark)
+
+
 def _run_folder(spark: SparkSession) -> filesystem.OwnFolder:
     shared = shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)

@@ -20,7 +20,7 @@ from cellreel.sources.records import (
 )
 from cellreel.sources.sinks import write_tsv_file
 from cellreel.sources.versioned import VersionedTables
-from cellreel.workspace import materialize, scratch_path, scratch_scope, shared_folder
+from cellreel.workspace import LatestTable, materialize, scratch_path, scratch_scope, shared_folder
 from tests.made_up import as_lines, cell, csv_line, write_files
 from tests.support import frame, rows_of, settings
 
@@ -148,6 +148,17 @@ def test_a_scratch_scope_frees_its_own_tables_only(spark):
     assert lasting.count() == 3
 
 
+def test_a_replaced_table_is_freed_only_once_its_successor_is_saved(spark):
+    latest = LatestTable(spark, "numbers")
+    first = latest.replace(spark.range(3))
+    with pytest.raises(Exception, match="stopped"):
+        latest.replace(first.selectExpr("if(id < 2, id, raise_error('stopped')) as id"))
+    with scratch_scope(spark):
+        second = latest.replace(materialize(first.selectExpr("id + 1 as id"), "raised"))
+    assert rows_of(second) == [(1,), (2,), (3,)]
+    assert not any(filesystem.exists(spark, path) for path in first.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
