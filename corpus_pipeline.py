@@ -18,7 +18,7 @@ from cellreel.llm.tables import read_benchmark, read_documents, read_training_la
 from cellreel.llm.text_statistics import WORD
 from cellreel.llm.toxicity import fit_toxicity, score_toxicity
 from cellreel.operators.joins import lookup_join
-from cellreel.workspace import materialize
+from cellreel.workspace import LatestTable, materialize, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,10 +71,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written out and read again."""
-    rows = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir), name)
+    """Apply the stages to the folder's documents. Each result is written out and read again.
+
+    Once it is written, the stage's working tables and the result before it are freed, so the
+    shared folder needs room for one stage at a time. The folder's own tables are only read.
+    """
+    rows, latest = read_documents(spark, sf_dir), LatestTable(spark, "corpus")
+    for _, stage in STAGES:
+        with scratch_scope(spark):
+            rows = latest.replace(stage(spark, rows, sf_dir))
     return rows
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cellreel.llm import queries, sql
 from cellreel.llm.cli import run_command
-from cellreel.workspace import materialize
+from cellreel.workspace import CHECKPOINT_DIR, materialize
 from tests.llm.corpora import corpus, prose
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, settings
 
 TOXIC = range(0, 120, 4)
 COPY, REFLOWED, WITH_FOOTER, QUOTING, NULL, BLANK, LONG = range(200, 207)
@@ -77,6 +78,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, texts)
     assert rows_of(whole, "doc_id") == rows_of(docs, "doc_id")
 
 
+def test_a_run_packs_the_clean_documents_and_leaves_only_its_result(spark, folder, texts, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with settings(spark, {CHECKPOINT_DIR: tmp_path}):
+            pieces = corpus_pipeline.run(spark, folder)
+    packed = {doc_id for (doc_id,) in rows_of(pieces, "doc_id")}
+    assert packed == set(texts) - {*TOXIC, COPY, REFLOWED, QUOTING}
+    left = {path.name for path in tmp_path.rglob("*.parquet")}
+    assert left == {Path(path).name for path in pieces.inputFiles()}
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).collect() == []
 
