@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cellreel.operators.blocks import regroup
 from cellreel.operators.joins import lookup_join
 from cellreel.session import rows_per_task
-from cellreel.workspace import materialize
+from cellreel.workspace import LatestTable, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,6 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     twice.
     """
     passes: list[DataFrame] = []
+    latest = LatestTable(edges.sparkSession, "contracted")
     while True:
         leaders = materialize(_elect_leaders(edges, seed=len(passes)), "leaders")
         passes.append(leaders.select("node", "component"))
@@ -32,11 +33,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         merged = relabel(edges.select("a", "b"), ["a", "b"], leaders).where("a != b")
         one_way = merged.selectExpr("least(a, b) as a", "greatest(a, b) as b")
-        edges = materialize(one_way.distinct(), "edges")
+        edges = latest.replace(one_way.distinct())
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        labels = materialize(relabel(earlier, ["component"], labels), "components")
+        labels = latest.replace(relabel(earlier, ["component"], labels))
     return labels
 
 

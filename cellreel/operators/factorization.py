@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellreel.operators.joins import RepeatedLookup
 from cellreel.operators.kmeans import require_iterations
-from cellreel.workspace import cached, materialize
+from cellreel.workspace import LatestTable, cached, materialize
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,9 @@ def fit_offsets(
         summary = [offset, F.count("*").alias("n"), F.avg(value).alias("average")]
 
         against_second = entries.withColumn("offset", F.lit(0.0))
+        latest = LatestTable(entries.sparkSession, "offsets")
         for _ in range(iterations):
-            first_offsets = materialize(against_second.groupBy(first).agg(*summary), "offsets")
+            first_offsets = latest.replace(against_second.groupBy(first).agg(*summary))
             against_first = by_first.join(first_offsets.select(first, "offset"))
             second_offsets = against_first.groupBy(second).agg(*summary)
             against_second = by_second.join(second_offsets.select(second, "offset"))
@@ -74,9 +75,10 @@ def leading_factors(
         RepeatedLookup(entries, [column]) as by_column,
     ):
         columns = entries.select(column).distinct().selectExpr("*", *draws)
+        latest = LatestTable(entries.sparkSession, "factors")
         for _ in range(iterations):
             rows = by_column.join(columns).groupBy(row).agg(*products)
-            columns = materialize(by_row.join(rows).groupBy(column).agg(*products), "factors")
+            columns = latest.replace(by_row.join(rows).groupBy(column).agg(*products))
             columns = _orthonormal(columns, column, axes)
         rows = materialize(by_column.join(columns).groupBy(row).agg(*products), "factors")
     vector = F.array(*axes).alias("vector")

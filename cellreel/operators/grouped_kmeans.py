@@ -16,7 +16,7 @@ from cellreel.operators.centroids import (
 from cellreel.operators.joins import RepeatedLookup, lookup_join
 from cellreel.operators.kmeans import require_iterations
 from cellreel.session import rows_per_task, tasks_for
-from cellreel.workspace import materialize
+from cellreel.workspace import LatestTable, materialize
 
 # A task fits its groups in this many bundles, which evens out the luck of hashing.
 _BUNDLES = 16
@@ -81,6 +81,7 @@ def _fit_across_tasks(
     means = F.struct(F.count("*").alias("n"), *(F.avg(name).alias(name) for name in start.features))
     by_cluster = F.map_from_entries(F.collect_list(F.struct("cluster_id", "mean")))
     models = with_centers(groups, start)
+    latest = LatestTable(points.sparkSession, "group-centroids")
     with RepeatedLookup(points, [group]) as lookup:
         for _ in range(iterations):
             centers = models.select(group, "_centers")
@@ -88,7 +89,7 @@ def _fit_across_tasks(
             clusters = assigned.groupBy(group, "cluster_id").agg(means.alias("mean"))
             updates = clusters.groupBy(group).agg(by_cluster.alias("_means"))
             moved = updates.join(centers, group).withColumn("_centers", _moved_centers(start))
-            models = materialize(moved, "group-centroids")
+            models = latest.replace(moved)
     return models.select(group, _cluster_rows(start))
 
 

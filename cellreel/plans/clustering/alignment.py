@@ -8,7 +8,7 @@ from cellreel.operators.joins import RepeatedLookup
 from cellreel.operators.kmeans import Step, per_cluster, require_iterations
 from cellreel.plans.clustering.common import read_centroids
 from cellreel.plans.cytometry.common import FEATURES, read_points
-from cellreel.workspace import cached, materialize
+from cellreel.workspace import LatestTable, cached
 
 SHIFTS = [f"shift_{name}" for name in FEATURES]
 
@@ -30,8 +30,9 @@ def sample_shifts(
         RepeatedLookup(cells, ["sample_id"]) as by_sample,
     ):
         shifted = cells.withColumns(dict.fromkeys(SHIFTS, F.lit(0.0)))
+        latest = LatestTable(spark, "aligned-sums")
         for _ in range(iterations):
-            sums = materialize(_aligned_sums(shifted, centroids), "aligned-sums")
+            sums = latest.replace(_aligned_sums(shifted, centroids))
             columns = [f"sum({name})" for name in ("n", "dist_sq", *FEATURES)]
             centroids = Step.from_totals(centroids, per_cluster(sums, centroids, columns)).after
             shifts = _shifts(sums, centroids, damping)
