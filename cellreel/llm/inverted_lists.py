@@ -178,32 +178,20 @@ class InvertedLists:
 
         described = materialize(sets.mapInArrow(describe, "id long, wide array<long>"), "parities")
         hopeful = lookup_join(postings, described, ["id"])
-        posting = "struct(id, rank, size, low, high, need, wide, label, commonest)"
+        posting = [*_FIELDS, "wide", "label", "commonest"]
         left = hopeful.where("label != commonest").selectExpr(
-            "key",
-            f"{posting} as x",
+            *posting,
             "pmod(hash(id), n_rows) as row",
             "explode(sequence(0L, n_columns - 1)) as column",
         )
         right = hopeful.selectExpr(
-            "key",
-            f"{posting} as y",
+            *posting,
             "pmod(hash(id), n_columns) as column",
             "explode(sequence(0L, n_rows - 1)) as row",
             "n_rows",
         )
-        words = range(_WIDE_PARITIES)
-        differing = " + ".join(f"bit_count(x.wide[{word}] ^ y.wide[{word}])" for word in words)
-        compatible = f"""
-            x.label != y.label and (y.label = y.commonest or x.id < y.id)
-            and x.size between y.low and y.high and y.size between x.low and x.high
-            and {100 + self._percent} * ({differing}) <= {100 - self._percent} * (x.size + y.size)
-        """
-        pairs = left.join(right.hint("merge"), ["key", "row", "column"]).where(compatible)
-        if self._backward:
-            asks = "{0}.label = {0}.id and {0}.rank >= {1}.rank"
-            pairs = pairs.where(f"{asks.format('x', 'y')} or {asks.format('y', 'x')}")
-        return pairs.selectExpr(
+        pairs = left.alias("x").join(right.alias("y").hint("merge"), ["key", "row", "column"])
+        return pairs.where(self._worth_comparing()).selectExpr(
             "least(x.id, y.id) as a",
             "greatest(x.id, y.id) as b",
             "1L as votes",
@@ -212,6 +200,23 @@ class InvertedLists:
             "key + column * n_rows + row as tile",
         )
 
+    def _worth_comparing(self) -> str:
+        """SQL for the filters on two postings ``x`` and ``y``, the cheapest first."""
+
+        def alike_in(words: Iterable[str]) -> str:
+            bits = " + ".join(f"bit_count(x.{word} ^ y.{word})" for word in words)
+            return f"{100 + self._percent} * ({bits}) <= {100 - self._percent} * (x.size + y.size)"
+
+        asks = "{0}.label = {0}.id and {0}.rank >= {1}.rank"
+        filters = [
+            "x.size between y.low and y.high and y.size between x.low and x.high",
+            alike_in(["parity_a", "parity_b"]),
+            "x.label != y.label and (y.label = y.commonest or x.id < y.id)",
+            f"{asks.format('x', 'y')} or {asks.format('y', 'x')}" if self._backward else "true",
+            alike_in(f"wide[{word}]" for word in range(_WIDE_PARITIES)),
+        ]
+        return " and ".join(f"({condition})" for condition in filters)
+
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose ``sets`` (id, sorted tokens) reach the Jaccard similarity.
