@@ -5,13 +5,16 @@ similar lines must share a word among their first few. Lines that do are filtere
 and by the word's positions, and the survivors' Jaccard similarity is verified.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellreel.llm.arrays import Ragged
+from cellreel.llm.arrays import Ragged, ranges
 from cellreel.llm.exchange import Records
 from cellreel.llm.inverted_lists import (
     InvertedLists,
@@ -29,7 +32,7 @@ from cellreel.llm.token_sets import (
     token_sets,
     with_token_sets,
 )
-from cellreel.llm.words import identified_texts, map_texts
+from cellreel.llm.words import identified_texts, text_chunks
 from cellreel.operators.joins import lookup_join
 from cellreel.workspace import materialize
 
@@ -123,12 +126,26 @@ def _describe_lines(texts: DataFrame, counts: Broadcast, percent: int) -> DataFr
             "parity_b": parity_b,
         }
 
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    columns = "print_a long, print_b long, size long, prefix binary, parity_a long, parity_b long"
-    described = map_texts(lines, describe, columns).where("size > 0")
+    def describe_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines in text_chunks(map(_split_lines, batches)):
+            place = {name: lines[name] for name in ("doc_id", "line_no")}
+            yield pa.record_batch(place | describe(lines["text"]))
+
+    columns = """doc_id long, line_no int, print_a long, print_b long, size long, prefix binary,
+                 parity_a long, parity_b long"""
+    described = texts.mapInArrow(describe_all, columns).where("size > 0")
     return described.withColumn("id", F.monotonically_increasing_id())
 
 
+def _split_lines(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each line. Unlike Spark's ``split``, this need not decode the texts."""
+    lines = pc.split_pattern(texts["text"], "\n")
+    n_lines = lines.value_lengths().to_numpy()
+    doc_ids, numbers = np.repeat(texts["doc_id"].to_numpy(), n_lines), ranges(0, n_lines)
+    columns = {"doc_id": doc_ids, "line_no": numbers.astype(np.int32), "text": lines.flatten()}
+    return pa.record_batch(columns)
+
+
 def _postings(lines: pa.RecordBatch, counts: np.ndarray, percent: int) -> Records:
     prefix = Ragged.from_arrow(lines["prefix"], np.uint32)
     names = ("id", "rank", "size", "parity_a", "parity_b")
