@@ -173,7 +173,7 @@ def _word_sets(texts: DataFrame, places: DataFrame) -> DataFrame:
     """(id, tokens) of the lines at the given places."""
     wanted = places.groupBy("doc_id").agg(F.expr("collect_list(struct(id, line_no)) as wanted"))
     lines = (
-        lookup_join(texts, wanted, ["doc_id"])
+        lookup_join(texts, materialize(wanted, "wanted-lines"), ["doc_id"])
         .select("wanted", F.split("text", "\n").alias("lines"))
         .select("lines", F.inline("wanted"))
         .selectExpr("id", "get(lines, line_no) as text")
