@@ -1,7 +1,8 @@
 """Lloyd's k-means from given centroids, which Spark's own ``KMeans`` cannot start from.
 
 The source is read once and its feature columns are cached. An iteration is one aggregation over
-that cache, and only its sums, one row per cluster, leave the executors.
+that cache, and only its sums, one row per cluster, leave the executors. If the first iteration
+counts no more points than one task may hold, the later ones run without a shuffle.
 """
 
 import logging
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from cellreel.operators.blocks import pack, sum_blocks, sums_by
 from cellreel.operators.centroids import MAX_INLINE_COORDINATES, Centroids, assign, nearest
 from cellreel.operators.selection import Share, flag_lowest_share, sum_lowest_share
+from cellreel.session import rows_per_task
 from cellreel.workspace import cached, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -70,12 +72,17 @@ class Points(ExitStack):
         super().__init__()
         self.features = tuple(features)
         self._source = rows.select(*features)
+        self._fit_one_task = False
 
     @cached_property
-    def rows(self) -> DataFrame:
-        """The points as columns."""
+    def _cached_rows(self) -> DataFrame:
         return self.enter_context(cached(self._source))
 
+    @property
+    def rows(self) -> DataFrame:
+        """The points as columns, in one partition once a step has counted few enough for it."""
+        return self._cached_rows.coalesce(1) if self._fit_one_task else self._cached_rows
+
     @cached_property
     def blocks(self) -> DataFrame:
         """The points as packed blocks."""
@@ -89,7 +96,9 @@ class Points(ExitStack):
         """One iteration: in generated code for a small model, else with numpy in the tasks."""
         if centroids.coordinates.size > MAX_INLINE_COORDINATES:
             return self.step_each([centroids])[0]
-        return update(self.rows, centroids)
+        step = update(self.rows, centroids)
+        self._fit_one_task = step.sizes.sum() <= rows_per_task(self._source.sparkSession)
+        return step
 
     def step_each(self, models: Sequence[Centroids]) -> list[Step]:
         """One iteration of each of several independent models, in a single pass."""

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from cellreel.operators import blocks, centroids
 from cellreel.operators.centroids import Centroids, assign
 from cellreel.operators.kmeans import Points, fit, iterate, update
-from tests.support import assert_same_rows, frame, rows_of
+from cellreel.session import ROWS_PER_TASK
+from tests.support import assert_same_rows, frame, rows_of, settings
 
 XY = ["x", "y"]
 
@@ -71,6 +72,15 @@ def test_numpy_and_generated_code_agree_on_ties(spark, cloud, monkeypatch):
     assert_same_rows(*(each.to_frame(spark, sse=each.errors) for each in (step, expected)))
 
 
+@pytest.mark.parametrize(("limit", "n_partitions"), [(400, 1), (399, 7)])
+def test_points_share_a_task_only_if_they_fit_it(spark, cloud, limit, n_partitions):
+    start = Centroids.uniform(4, XY, seed=1)
+    with settings(spark, {ROWS_PER_TASK: limit}), Points(cloud.repartition(7), XY) as points:
+        first, again = points.step(start), points.step(start)
+        assert points.rows.rdd.getNumPartitions() == n_partitions
+    assert again.after.to_json() == first.after.to_json()
+
+
 def test_the_cache_is_released_after_a_fit(cloud):
     with Points(cloud, XY) as points:
         assert points.rows.storageLevel.useMemory
