@@ -2,28 +2,24 @@
 
 Two n-gram models of the same order, vocabulary and smoothing are counted: one on the target
 documents and one on all documents. No n-gram is pruned, so the models grow with the corpus and are
-never gathered. Documents are dealt into shards. Each shard sends its n-gram counts to the buckets
-that own them, gets the totals back, and scores its documents. However frequent an n-gram is, its
-bucket gets one record per shard.
+never gathered, nor is their vocabulary. Documents are cut into shards. Each shard sends its n-gram
+counts to the buckets that own them, gets the totals back, and scores its documents. However
+frequent an n-gram is, its bucket gets one record per shard.
 """
 
-import math
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellreel.llm.arrays import Ragged, find, ranges, runs
-from cellreel.llm.exchange import PlanarBlocks, Records, buckets_for, gathered, hash_bucket
-from cellreel.llm.words import BY_PUNCTUATION, map_texts, text_chunks, texts_of, word_hashes
-from cellreel.workspace import materialize
+from cellreel.llm.arrays import Ragged, ranges
+from cellreel.llm.exchange import PlanarBlocks, Records, buckets_for, hash_bucket
+from cellreel.llm.vocabulary import Vocabulary, number_words
+from cellreel.llm.words import texts_of
 
-_COUNTS = PlanarBlocks(gram=np.uint64, shard=np.uint32, in_target=np.int64, in_all=np.int64)
+_COUNTS = PlanarBlocks(gram=np.uint64, shard=np.int64, in_target=np.int64, in_all=np.int64)
 _TOTALS = PlanarBlocks(owner=np.uint32, in_target=np.int64, in_all=np.int64)
-# The words that a task counts at once, and about the bytes of text that a word takes.
-_COUNTED_WORDS = 1 << 22
+# About the bytes of text that a word takes.
 _BYTES_PER_WORD = 6
 
 
@@ -33,7 +29,6 @@ def cross_entropy_difference(
     order: int = 2,
     smoothing: float = 1000.0,
     min_count: int = 2,
-    min_share: float = 1e-7,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
@@ -41,30 +36,24 @@ def cross_entropy_difference(
     score is the first minus the second, so lower is more like the rows for which ``in_target``
     holds. A document's own n-grams are left out of the counts that score it.
 
-    The vocabulary has the words that the target uses at least ``min_count`` times and as
-    ``min_share`` of its words, so it has at most 1 / ``min_share`` entries. All other words are one
-    unknown word. Each order is smoothed toward the one below with a prior of ``smoothing`` counts,
-    after the background has been scaled down to the size of the target.
+    The vocabulary has every word that the target uses at least ``min_count`` times, however large
+    the corpus is. All other words are one unknown word. Each order is smoothed toward the one below
+    with a prior of ``smoothing`` counts, after the background has been scaled down to the size of
+    the target.
 
     A null or empty text has only its end. Long texts count whole, and repeated rows count as often
     as they occur. A null ``in_target`` is false, and without a target all scores are 0. A null id
     does no harm, no rows give no rows, and other columns are ignored.
     """
     texts = texts_of(docs, F.coalesce(in_target, F.lit(False)).alias("in_target"))
-    vocabulary = _vocabulary(texts.where("in_target"), min_count, min_share)
     [(n_bytes,)] = texts_of(docs).selectExpr("coalesce(sum(octet_length(text) + 16), 0)").collect()
-    n_shards = buckets_for(docs.sparkSession, n_bytes / _BYTES_PER_WORD)
-    n_words, known = len(vocabulary), docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def number_words(chunk: pa.Array) -> dict:
-        words = word_hashes(chunk, BY_PUNCTUATION)
-        numbers = find(known.value, words.values).astype(np.uint32)
-        return {"words": Ragged(numbers, words.bounds).to_binary()}
+    n_buckets = buckets_for(docs.sparkSession, n_bytes / _BYTES_PER_WORD)
+    numbered, vocabulary = number_words(texts, min_count, n_buckets, n_bytes / n_buckets)
 
     def count(rows: pa.Table) -> pa.Table:
-        counts = _Shard(rows, n_words, order).counts()
+        counts = _Shard(rows, vocabulary, order).counts()
         counts.shard = np.full(len(counts), rows["bucket"][0].as_py())
-        return _COUNTS.pack(counts, hash_bucket(counts.gram, n_shards))
+        return _COUNTS.pack(counts, hash_bucket(counts.gram, n_buckets))
 
     def add_up(blocks: pa.Table) -> pa.Table:
         counts = _COUNTS.unpack(blocks)
@@ -77,25 +66,21 @@ def cross_entropy_difference(
         return _TOTALS.pack(totals, counts.shard)
 
     def score(rows: pa.Table, blocks: pa.Table) -> pa.Table:
-        shard, totals = _Shard(rows, n_words, order), _TOTALS.unpack(blocks)
+        shard, totals = _Shard(rows, vocabulary, order), _TOTALS.unpack(blocks)
         # Every bucket answers in the order in which it was asked, so the n-grams need not return.
         answers = np.empty(len(shard.grams), np.int64)
-        asked = np.argsort(hash_bucket(shard.grams, n_shards), stable=True)
+        asked = np.argsort(hash_bucket(shard.grams, n_buckets), stable=True)
         answers[asked] = np.argsort(totals.owner, stable=True)
         return shard.losses(totals[answers], smoothing).append_column("doc_id", rows["doc_id"])
 
-    numbered = map_texts(texts, number_words, "words binary")
-    # Repeated rows travel as one, so that they cannot overfill a shard.
-    distinct_rows = numbered.groupBy("doc_id", "in_target", "words").agg(F.count("*").alias("n"))
-    shard = F.pmod(F.xxhash64("doc_id", "words"), F.lit(n_shards))
-    shards = materialize(distinct_rows.withColumn("bucket", shard), "shards").groupBy("bucket")
+    shards = numbered.groupBy("bucket")
     counts = shards.applyInArrow(count, _COUNTS.schema)
     totals = counts.groupBy("bucket").applyInArrow(add_up, _TOTALS.schema)
     losses = shards.cogroup(totals.groupBy("bucket")).applyInArrow(
-        score, "n_tokens long, target_loss double, background_loss double, n long, doc_id long"
+        score, "n_tokens long, target_loss double, background_loss double, doc_id long"
     )
     return losses.selectExpr(
-        "explode(array_repeat(doc_id, int(n))) as doc_id",
+        "doc_id",
         "n_tokens",
         "target_loss",
         "background_loss",
@@ -103,32 +88,16 @@ def cross_entropy_difference(
     )
 
 
-def _vocabulary(texts: DataFrame, min_count: int, min_share: float) -> np.ndarray:
-    """The sorted hashes of the words that are frequent enough."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = (word_hashes(chunk["text"], BY_PUNCTUATION) for chunk in text_chunks(batches))
-        for lot in gathered((Records(word=part.values) for part in hashes), _COUNTED_WORDS):
-            equal = runs(np.sort(lot.word).view(np.int64))
-            yield pa.record_batch({"word": equal.values[equal.bounds[:-1]], "n": equal.sizes})
-
-    counts = texts.select("text").mapInArrow(count, "word long, n long")
-    totals = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    [(n_words,)] = totals.selectExpr("coalesce(sum(n), 0)").collect()
-    frequent = totals.where(F.col("n") >= max(min_count, math.ceil(min_share * n_words)))
-    return np.sort(frequent.select("word").toArrow()["word"].to_numpy().view(np.uint64))
-
-
 class _Shard:
     """The n-grams of every order that end at each token of a shard's documents.
 
     The empty n-gram ends at every token but a start, so the number of tokens is one more count.
     """
 
-    def __init__(self, rows: pa.Table, n_words: int, order: int):
-        words = Ragged.from_arrow(rows["words"], np.uint32)
-        # Tokens are numbered from 1. The unknown word, the end and the start follow the words.
-        end, start = n_words + 2, n_words + 3
+    def __init__(self, rows: pa.Table, vocabulary: Vocabulary, order: int):
+        words = Ragged.from_arrow(rows["words"], vocabulary.dtype)
+        # Tokens are numbered from 1, the unknown word. The end and the start follow the words.
+        end, start = vocabulary.highest + 2, vocabulary.highest + 3
         sizes = words.sizes + 2
         self._texts = Ragged.of_sizes(np.full(sizes.sum(), end, np.uint64), sizes)
         tokens, starts = self._texts.values, self._texts.bounds[:-1]
@@ -143,15 +112,14 @@ class _Shard:
             grams.append(grams[-1][before] * np.uint64((start + 1) | 1) + tokens)
         self.grams, which = np.unique(grams, return_inverse=True)
         self._which = which.reshape(order + 1, -1)
-        self._n_outcomes, self._copies = end, rows["n"].to_numpy()
+        self._n_outcomes = vocabulary.n_words + 2
         self._in_target = self._texts.spread(rows["in_target"].to_numpy())
 
     def counts(self) -> Records:
         """How often each of the ``grams`` occurs in the target documents and in all."""
-        weights = self._texts.spread(self._copies)
         in_target, in_all = (
-            sum(np.bincount(which, weight, len(self.grams)) for which in self._which)
-            for weight in (weights * self._in_target, weights)
+            np.bincount(which.ravel(), minlength=len(self.grams))
+            for which in (self._which[:, self._in_target], self._which)
         )
         return Records(gram=self.grams, in_target=in_target, in_all=in_all)
 
@@ -167,7 +135,6 @@ class _Shard:
                 "n_tokens": self._texts.sizes - 1,
                 "target_loss": self._mean_loss(target, smoothing),
                 "background_loss": self._mean_loss(background, smoothing),
-                "n": self._copies,
             }
         )
 

@@ -57,6 +57,30 @@ def test_losses_equal_brute_force(spark, any_limits, order):
     assert found == [pytest.approx(row, rel=1e-12, abs=1e-9) for row in wanted]
 
 
+def test_a_word_used_twice_stays_known_in_a_large_target(spark):
+    # Made up for the test: 21 million words of filler, and two uses of one word far apart.
+    n_docs, n_words = 2_100, 10_000
+    text = f"repeat('aa ', {n_words - 1}) || if(id in (0, {n_docs - 1}), 'rare', 'aa') as text"
+    target = spark.range(n_docs).selectExpr("id as doc_id", text)
+    probes = spark.sql("values (-1L, 'rare'), (-2L, 'junk')")
+    found = cross_entropy_difference(target.union(probes), F.col("doc_id") >= 0, order=1)
+    losses = dict(rows_of(found.where("doc_id < 0"), "doc_id", "target_loss"))
+
+    def bits(count):
+        return -math.log2((count + 1000 / 4) / (n_docs * (n_words + 1) + 1000))
+
+    wanted = {doc_id: (bits(count) + bits(n_docs)) / 2 for doc_id, count in [(-1, 2), (-2, 0)]}
+    assert losses == pytest.approx(wanted, rel=1e-12)
+
+
+@pytest.mark.parametrize("text", ["", "a b a c"])
+def test_repeated_rows_count_as_often_as_they_occur(spark, any_limits, text):
+    rows = [(1, text, True)] * 40 + [(2, None, False)] * 40 + [(3, text * 2, False)]
+    wanted = sorted(expected(rows, 2, 5.0))
+    found = rows_of(score(spark, rows, smoothing=5.0))
+    assert found == [pytest.approx(row, rel=1e-12, abs=1e-9) for row in wanted]
+
+
 def test_texts_like_the_target_score_lower(spark):
     rng = random.Random(7)
     rows = [(n, prose(rng, 200, ["north", "south"][n % 2]), n % 4 == 0) for n in range(80)]
