@@ -3,16 +3,13 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellreel.operators.blocks import as_matrix
 from cellreel.operators.centroids import Centroids, assign
 from cellreel.operators.joins import lookup_join
-from cellreel.operators.kmeans import Step, assigned_totals, cluster_totals
+from cellreel.operators.kmeans import Step, assigned_totals
 from cellreel.operators.ranking import with_running_totals
-from cellreel.session import rows_per_task
 from cellreel.workspace import materialize, scratch_path
 
 
@@ -25,46 +22,24 @@ def follow_groups(
 ) -> Iterator[tuple[np.ndarray, object]]:
     """Add the groups, in ascending order, to the clusters' ``totals`` of size, error and sums.
 
-    The order forces one step after the other, so steps are made large. A large group is one step
-    across the cluster, and a run of small groups that fits a task is one step in that task.
+    The order forces one group after the other. Each is assigned and summed across the cluster.
 
-    Yields the totals after each step. After every ``pause_every`` groups, unless they are the last,
-    it also yields the group just added, and otherwise None.
+    Yields the totals after each group. After every ``pause_every`` groups, unless they are the
+    last, it also yields the group just added, and otherwise None.
     """
-    spark, limit = points.sparkSession, rows_per_task(points.sparkSession)
+    spark = points.sparkSession
     points = materialize(points.select(group, *start.features), "points")
-    weights = {"number": F.lit(1), "rows": F.col("count")}
-    queued = with_running_totals(points.groupBy(group).count(), [], [group], weights)
-    lot = pause_every or "number_total"
-    step = f"2 * (rows div {limit}) + int(count <= {limit}) + (number - 1) div {lot} as step"
-    pause = f"if(number % {lot} = 0 and number < number_total, `{group}`, null) as pause"
-    groups = materialize(queued.selectExpr(f"`{group}`", "count", step, pause), "groups")
+    queued = with_running_totals(points.select(group).distinct(), [], [group], {"step": F.lit(1)})
+    lot = pause_every or "step_total"
+    pause = f"if(step % {lot} = 0 and step < step_total, `{group}`, null) as pause"
+    groups = materialize(queued.selectExpr(f"`{group}`", "step", pause), "groups")
 
-    # With a folder for each step, no step reads or lists the points of another.
+    # With a folder for each group, no step reads or lists the points of another.
     folder = scratch_path(spark, "steps")
     placed = lookup_join(points, groups.select(group, "step"), [group])
     placed.write.parquet(folder, partitionBy="step")
-    steps = groups.groupBy("step").agg(F.max("count"), F.max("pause")).orderBy("step")
-    for number, largest, pause in steps.toLocalIterator():
+    for number, pause in groups.select("step", "pause").orderBy("step").toLocalIterator():
         own = spark.read.schema(points.schema).parquet(f"{folder}/step={number}")
-        if largest > limit:
-            current = Step.from_totals(start, totals).after
-            totals = totals + assigned_totals(assign(own, current), current)
-        else:
-            totals = _follow_in_one_task(own, group, start, totals)
+        current = Step.from_totals(start, totals).after
+        totals = totals + assigned_totals(assign(own, current), current)
         yield totals, pause
-
-
-def _follow_in_one_task(
-    points: DataFrame, group: str, start: Centroids, before: np.ndarray
-) -> np.ndarray:
-    def follow(table: pa.Table) -> pa.Table:
-        table, totals = table.sort_by(group), before
-        numbers = table[group].combine_chunks().dictionary_encode().indices.to_numpy()
-        cuts = np.flatnonzero(np.diff(numbers)) + 1
-        for own in np.split(as_matrix(table, start.features), cuts, axis=1):
-            totals = totals + cluster_totals(own, Step.from_totals(start, totals).after.coordinates)
-        return pa.table({"totals": [totals.ravel()]})
-
-    [(totals,)] = points.groupBy().applyInArrow(follow, "totals array<double>").collect()
-    return np.reshape(totals, before.shape)
