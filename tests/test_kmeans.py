@@ -72,12 +72,12 @@ def test_numpy_and_generated_code_agree_on_ties(spark, cloud, monkeypatch):
     assert_same_rows(*(each.to_frame(spark, sse=each.errors) for each in (step, expected)))
 
 
-@pytest.mark.parametrize(("limit", "n_partitions"), [(400, 1), (399, 7)])
-def test_points_share_a_task_only_if_they_fit_it(spark, cloud, limit, n_partitions):
+@pytest.mark.parametrize("limit", [400, 399])
+def test_points_keep_their_partitions_even_if_they_fit_one_task(spark, cloud, limit):
     start = Centroids.uniform(4, XY, seed=1)
     with settings(spark, {ROWS_PER_TASK: limit}), Points(cloud.repartition(7), XY) as points:
         first, again = points.step(start), points.step(start)
-        assert points.rows.rdd.getNumPartitions() == n_partitions
+        assert points.rows.rdd.getNumPartitions() == 7
     assert again.after.to_json() == first.after.to_json()
 
 
