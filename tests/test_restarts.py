@@ -10,7 +10,7 @@ from unittest import mock
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from cellreel.operators.kmeans import Points
 from cellreel.plans.clustering import sql as clustering_sql
@@ -22,6 +22,7 @@ from cellreel.plans.sql import FEATURES, IS_POINT, measurement_records
 from cellreel.session import ROWS_PER_TASK
 from cellreel.sources import filesystem, ledger
 from cellreel.sources.deliveries import stream_lines
+from cellreel.sources.layers import LayeredTable
 from cellreel.sources.tables import read_table, stream_table
 from cellreel.sources.versioned import VersionedTables
 from cellreel.streaming import cells, ratings
@@ -158,14 +159,15 @@ def test_rating_files_merge_alike_in_any_order_and_after_a_stop(spark, awkward_d
 
 @contextmanager
 def buckets_read():
-    """Collects the bucket folders that are opened during the block."""
-    read, opened = DataFrameReader.parquet, set()
+    """Collects the bucket files that the scans of saved tables read during the block."""
+    scan, opened = LayeredTable._scan, set()
 
-    def recording(reader, *paths):
-        opened.update(path for path in paths if "/bucket=" in path)
-        return read(reader, *paths)
+    def recording(*arguments):
+        rows = scan(*arguments)
+        opened.update(rows_of(rows.select(F.input_file_name()).distinct()))
+        return rows
 
-    with mock.patch.object(DataFrameReader, "parquet", recording):
+    with mock.patch.object(LayeredTable, "_scan", recording):
         yield opened
 
 
@@ -176,6 +178,10 @@ def test_a_small_batch_reads_and_writes_a_small_part_of_the_counted_ratings(spar
     with settings(spark, {ROWS_PER_TASK: 100}):
         ratings.stream_current_genre_averages(spark, folder, str(state))
         before = set(state.glob("data/counted/*/*/*.parquet"))
+        for path in before:
+            if "7" not in pq.ParquetFile(path).read()["user_id"].to_pylist():
+                # Damage made up for the test: opening any other bucket fails the batch.
+                path.write_bytes(b"not Parquet")
         write_tables(tmp_path, ratings=[("7", "m", 5.0, at(1))])
         with buckets_read() as opened:
             averages = ratings.stream_current_genre_averages(spark, folder, str(state))

@@ -131,6 +131,18 @@ def test_many_upserts_leave_few_layers(spark, tmp_path):
     assert rows_of(state.look_up("table", spark.range(43, 99))) == sorted(expected.items())[43:]
 
 
+def test_an_upserted_table_is_one_base_and_at_most_one_delta(spark, tmp_path):
+    state, expected = VersionedTables(spark, str(tmp_path)), {}
+    for size, n_folders in [(1_000, 1), (100, 2), (30, 2), (1, 1)]:
+        rows = spark.range(size).withColumn("size", F.lit(size))
+        state.commit(upsert={"table": Upsert(rows, ["id"])})
+        expected |= dict.fromkeys(range(size), size)
+        files = state.read("table").inputFiles()
+        assert len({path.partition("/bucket=")[0] for path in files}) == n_folders
+        assert rows_of(state.read("table")) == sorted(expected.items())
+    assert rows_of(state.look_up("table", spark.range(0))) == []
+
+
 def test_a_commit_on_an_outdated_version_is_refused(spark, tmp_path):
     first, second = (VersionedTables(spark, str(tmp_path)) for _ in range(2))
     first.commit(notes={"by": "first"})
