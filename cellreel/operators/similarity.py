@@ -1,8 +1,8 @@
 """For every set, exactly the k others with the highest Jaccard similarity.
 
 Overlaps are a sparse matrix product, computed in tiles. The sets are hashed into blocks, and the
-task for two blocks gets each member's two short lists of sets. It counts in memory and returns only
-k partners per set.
+task for two blocks gets each member's two short lists of sets. It packs them as they arrive, counts
+a bounded number of pairs at a time, and returns only k partners per set.
 
 Two kinds of skew get exact treatment of their own:
 
@@ -13,14 +13,16 @@ Two kinds of skew get exact treatment of their own:
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellreel.operators.blocks import first_k
+from cellreel.operators.blocks import first_k, regroup
 from cellreel.operators.joins import lookup_join
 from cellreel.operators.ranking import top_k_per_group
 from cellreel.session import rows_per_task, tasks_for
@@ -31,7 +33,8 @@ HUB_DEGREE = 1_000
 MAX_HUBS = 12
 # A tile holds its list entries as bare integers, so it has room for more of them than for rows.
 _ENTRIES_PER_ROW = 4
-_PAIRS_IN_MEMORY = 1_000_000
+_PAIRS_IN_MEMORY = 250_000
+_UNPACKED_LISTS = 50_000
 
 
 def most_similar_sets(memberships: DataFrame, k: int, min_common: int) -> DataFrame:
@@ -143,62 +146,124 @@ def _count_overlaps(
         .select(*tile, "member", "own", "sets")
     )
 
-    def count(table: pa.Table) -> pa.Table:
-        return _count_tile(table, k, min_common)
+    def count(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        block, other_block, parts, _ = (value.as_py() for value in key)
+        return _count_tile(batches, (block, other_block), parts == 1, k, min_common)
 
     tiles = placed.repartition(tasks, *tile).groupBy(*tile)
     return tiles.applyInArrow(count, "code bigint, other_code bigint, n bigint")
 
 
-def _count_tile(tile: pa.Table, k: int, min_common: int) -> pa.Table:
+class _Lists(NamedTuple):
+    """The lists of one block in a tile: all their ``sets`` in a row, and each one's length.
+
+    ``by_member`` orders the lists by their members, which are the same on both sides of a tile.
+    """
+
+    sets: np.ndarray
+    lengths: np.ndarray
+    by_member: np.ndarray
+
+
+def _count_tile(
+    batches: Iterable[pa.RecordBatch],
+    blocks: tuple[int, int],
+    is_whole: bool,
+    k: int,
+    min_common: int,
+) -> Iterator[pa.RecordBatch]:
     """Each set's best ``k`` overlaps in a whole tile, or all overlaps in a part of one."""
-    [place] = tile.select(["block", "other_block", "parts"]).slice(0, 1).to_pylist()
-    tile = tile.sort_by("member")
-    sides = (tile["own"].to_numpy() == place[name] for name in ("block", "other_block"))
-    left, right = (tile["sets"].filter(side).combine_chunks() for side in sides)
-    entries = np.append(left.flatten(), right.flatten()).reshape(-1, 2)
-    codes, first_entry, indexes = np.unique(entries[:, 0], return_index=True, return_inverse=True)
-    sizes, masks = np.divmod(entries[first_entry, 1], 1 << MAX_HUBS)
-    lengths = [side.value_lengths().to_numpy().astype(np.int64) // 2 for side in (left, right)]
+    (codes, traits), lists = _pack_tile(batches, blocks)
+    sizes, masks = np.divmod(traits, 1 << MAX_HUBS)
 
     def in_common(overlaps: np.ndarray) -> np.ndarray:
         a, b, counts = overlaps
         return counts + np.bitwise_count(masks[a] & masks[b])
 
-    def best_of(overlaps: np.ndarray) -> np.ndarray:
+    def best_of(found: list[np.ndarray]) -> np.ndarray:
+        overlaps = np.hstack(found)
         a, b, common = *overlaps[:2], in_common(overlaps)
-        return overlaps[:, first_k(a, [-common / (sizes[a] + sizes[b] - common), b], k)]
-
-    is_whole = place["parts"] == 1
-    found = np.empty((3, 0), dtype=np.int64)
-    for a, b in _pairs_of_lists(*np.split(indexes, [lengths[0].sum()]), *lengths):
-        wanted = a < b if place["block"] == place["other_block"] else slice(None)
-        keys, counts = np.unique(a[wanted] * len(codes) + b[wanted], return_counts=True)
-        a, b = np.divmod(keys, len(codes))
-        overlaps = np.array([a, b, counts])
-        if is_whole:
-            overlaps = overlaps[:, in_common(overlaps) >= min_common]
-        mirrored = overlaps[[1, 0, 2]]
-        found = np.hstack([found, overlaps, mirrored])
-        if is_whole:
-            found = best_of(found)
-    return pa.table({"code": codes[found[0]], "other_code": codes[found[1]], "n": found[2]})
-
-
-def _pairs_of_lists(
-    left: np.ndarray, right: np.ndarray, left_lengths: np.ndarray, right_lengths: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Combine each left list with its right one, in batches that hold all pairs of their ``a``."""
-    order = np.argsort(left)
-    left, lists = left[order], np.arange(len(left_lengths)).repeat(left_lengths)[order]
-    right_starts = np.cumsum(right_lengths) - right_lengths
-    pairs_before = np.cumsum(right_lengths[lists]) - right_lengths[lists]
-    batch_numbers = pairs_before[np.searchsorted(left, left)] // _PAIRS_IN_MEMORY
-    cuts = np.flatnonzero(np.diff(batch_numbers)) + 1
-    for a, own_lists in zip(np.split(left, cuts), np.split(lists, cuts)):
-        repeats = right_lengths[own_lists]
-        shifts = right_starts[own_lists] - (np.cumsum(repeats) - repeats)
-        yield a.repeat(repeats), right[shifts.repeat(repeats) + np.arange(repeats.sum())]
+        return overlaps[:, first_k(a, [-common / (sizes[a] + sizes[b] - common), codes[b]], k)]
+
+    def as_rows(overlaps: np.ndarray) -> pa.RecordBatch:
+        a, b, counts = overlaps
+        return pa.record_batch({"code": codes[a], "other_code": codes[b], "n": counts})
+
+    found, n_unranked = [np.empty((3, 0), dtype=np.int64)], 0
+    for overlaps in _overlaps_of_lists(*(lists[block] for block in blocks), len(codes)):
+        if not is_whole:
+            yield from map(as_rows, (overlaps, overlaps[[1, 0, 2]]))
+            continue
+        overlaps = overlaps[:, in_common(overlaps) >= min_common]
+        found += [overlaps, overlaps[[1, 0, 2]]]
+        n_unranked += 2 * overlaps.shape[1]
+        if n_unranked > _PAIRS_IN_MEMORY:
+            found, n_unranked = [best_of(found)], 0
+    yield as_rows(best_of(found))
+
+
+def _pack_tile(
+    batches: Iterable[pa.RecordBatch], blocks: tuple[int, int]
+) -> tuple[np.ndarray, dict[int, _Lists]]:
+    """The tile's distinct list entries, and each block's lists as 32-bit indexes into them."""
+    known = np.empty((2, 0), dtype=np.int64)
+    pieces = {block: [] for block in blocks}
+    for table in regroup(batches, _UNPACKED_LISTS):
+        for block in pieces:
+            side = table.select(["member", "sets"]).filter(pc.equal(table["own"], block))
+            lists = side["sets"].combine_chunks()
+            entries = np.hstack([known, lists.flatten().to_numpy().reshape(-1, 2).T])
+            # Codes are numbered by first appearance, so the known ones keep their indexes.
+            encoded = pa.array(entries[0]).dictionary_encode()
+            indexes = encoded.indices.to_numpy()
+            sets = indexes[known.shape[1] :].copy()
+            known = np.empty((2, len(encoded.dictionary)), dtype=np.int64)
+            known[:, indexes] = entries
+            lengths = lists.value_lengths().to_numpy() // 2
+            pieces[block].append((sets, lengths, side["member"].combine_chunks()))
+
+    def joined(block: int) -> _Lists:
+        sets, lengths, members = zip(*pieces.pop(block))
+        by_member = pc.sort_indices(pa.chunked_array(members)).to_numpy().astype(np.int32)
+        return _Lists(np.concatenate(sets), np.concatenate(lengths), by_member)
+
+    return known, {block: joined(block) for block in list(pieces)}
+
+
+def _overlaps_of_lists(left: _Lists, right: _Lists, n_sets: int) -> Iterator[np.ndarray]:
+    """Batches of (a, b, count) that have each two sets with a member in common exactly once."""
+    unfinished = np.empty((2, 0), dtype=np.int64)
+    for a, b in _pairs_of_lists(left, right):
+        wanted = a < b if left is right else slice(None)
+        keys, counts = np.unique(a[wanted] * np.int64(n_sets) + b[wanted], return_counts=True)
+        keys, counts = np.hstack([unfinished, [keys, counts]])
+        order = np.argsort(keys, kind="stable")
+        firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        totals = np.array([keys[order[firsts]], np.add.reduceat(counts[order], firsts)])
+        # The pairs of the last set may go on in the next batch.
+        cut = np.searchsorted(totals[0], int(a[-1]) * n_sets)
+        (keys, counts), unfinished = np.hsplit(totals, [cut])
+        yield np.array([*np.divmod(keys, n_sets), counts])
+    yield np.array([*np.divmod(unfinished[0], n_sets), unfinished[1]])
+
+
+def _pairs_of_lists(left: _Lists, right: _Lists) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Combine each left list with its right one, in bounded batches by ascending left set."""
+    partners = np.empty_like(right.by_member)
+    partners[left.by_member] = right.by_member
+    partners = partners.repeat(left.lengths)
+    right_ends = np.cumsum(right.lengths)
+    order = np.argsort(left.sets)
+    for first in range(0, len(order), _PAIRS_IN_MEMORY):
+        entries = order[first : first + _PAIRS_IN_MEMORY]
+        batch_numbers = np.cumsum(right.lengths[partners[entries]]) // _PAIRS_IN_MEMORY
+        for batch in np.split(entries, np.flatnonzero(np.diff(batch_numbers)) + 1):
+            repeats = right.lengths[partners[batch]]
+            shifts = right_ends[partners[batch]] - np.cumsum(repeats)
+            places = shifts.repeat(repeats) + np.arange(repeats.sum())
+            yield left.sets[batch].repeat(repeats), right.sets[places]
 
 
 def _partners_by_hubs_alone(sets: DataFrame, k: int, min_common: int) -> DataFrame:
