@@ -38,7 +38,7 @@ def fit_mcd(
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and below 1")
     estimates = _starts(points, floors)
-    with RepeatedLookup(points, ["cohort"]) as lookup:
+    with RepeatedLookup(points, ["cohort"], max_steps) as lookup:
         for _ in range(max_steps):
             moments = _moments_of_nearest(lookup.join(estimates), len(floors), support)
             estimates = materialize(_estimates(moments, floors, support), "robust-estimates")

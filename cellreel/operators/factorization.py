@@ -39,8 +39,8 @@ def fit_offsets(
     require_iterations(iterations)
     with (
         cached(entries.select(first, second, value)) as entries,
-        RepeatedLookup(entries, [first]) as by_first,
-        RepeatedLookup(entries, [second]) as by_second,
+        RepeatedLookup(entries, [first], iterations) as by_first,
+        RepeatedLookup(entries, [second], iterations) as by_second,
     ):
         [(mean,)] = entries.agg(F.avg(value)).collect()
         residual = F.col(value) - (mean or 0.0) - F.col("offset")
@@ -71,8 +71,8 @@ def leading_factors(
     draws = [f"hash({seed}, '{axis}', `{column}`) / {2**31}D as {axis}" for axis in axes]
     with (
         cached(entries.select(row, column, value)) as entries,
-        RepeatedLookup(entries, [row]) as by_row,
-        RepeatedLookup(entries, [column]) as by_column,
+        RepeatedLookup(entries, [row], iterations) as by_row,
+        RepeatedLookup(entries, [column], iterations) as by_column,
     ):
         columns = entries.select(column).distinct().selectExpr("*", *draws)
         latest = LatestTable(entries.sparkSession, "factors")

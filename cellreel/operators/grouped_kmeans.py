@@ -82,7 +82,7 @@ def _fit_across_tasks(
     by_cluster = F.map_from_entries(F.collect_list(F.struct("cluster_id", "mean")))
     models = with_centers(groups, start)
     latest = LatestTable(points.sparkSession, "group-centroids")
-    with RepeatedLookup(points, [group]) as lookup:
+    with RepeatedLookup(points, [group], iterations) as lookup:
         for _ in range(iterations):
             centers = models.select(group, "_centers")
             assigned = with_nearest(lookup.join(centers), start.ids, start.features)

@@ -27,7 +27,7 @@ def sample_shifts(
     points = read_points(spark, data_dir).where("sample_id is not null")
     with (
         cached(points.select("sample_id", *FEATURES)) as cells,
-        RepeatedLookup(cells, ["sample_id"]) as by_sample,
+        RepeatedLookup(cells, ["sample_id"], iterations) as by_sample,
     ):
         shifted = cells.withColumns(dict.fromkeys(SHIFTS, F.lit(0.0)))
         latest = LatestTable(spark, "aligned-sums")
