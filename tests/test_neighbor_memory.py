@@ -25,3 +25,16 @@ def test_points_that_reach_every_leaf_are_searched_in_bounded_memory():
     expected = [np.sort(np.square(shell.T - point).sum(axis=1))[:5] for point in inside.T]
     np.testing.assert_allclose(found.reshape(-1, 5), expected, rtol=1e-12)
     assert peak < 40
+
+
+def test_the_links_of_a_community_graph_are_never_held_all_at_once():
+    n = 60_000
+    points = np.random.default_rng(9).normal(size=(3, n))
+    region = neighbors._Region(points, np.arange(n), n, lent=np.empty(0))
+
+    def batch_sizes():
+        return [len(starts) for starts, *_ in region.links(MAX_NEIGHBORS)]
+
+    sizes, peak = with_peak_megabytes(batch_sizes)
+    assert sum(sizes) == n * MAX_NEIGHBORS and max(sizes) < 50_000
+    assert peak < 60
