@@ -103,23 +103,41 @@ class _Region:
         return _Tree(self.points, k).search(self.points[:, : self.n_own])
 
 
+@dataclass(frozen=True)
+class _Boxes:
+    """The ``runs`` that hold points, and the lowest and highest corner of the box around each."""
+
+    runs: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    @classmethod
+    def around(cls, points: DataFrame, features: Sequence[str]) -> "_Boxes":
+        found = points.groupBy("_run").agg(*map(F.min, features), *map(F.max, features))
+        columns = np.array(found.collect(), float).reshape(-1, len(found.columns)).T
+        return cls(columns[0].astype(np.int32), *np.split(columns[1:], 2))
+
+    def distances(
+        self, low: np.ndarray, high: np.ndarray, places: slice | list[int] = slice(None)
+    ) -> np.ndarray:
+        """Squared distances from the boxes at ``places`` to the space between the given corners."""
+        gaps = np.maximum(self.lows[:, places] - high, low - self.highs[:, places])
+        return sum(np.square(gaps.clip(min=0)))
+
+
 def _regions(rows: DataFrame, features: Sequence[str], k: int) -> GroupedData:
     """Each run's points, with a copy ``_on_loan`` of every point that it borrows or lends."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    points, curve, extents = _cut_into_runs(rows, features)
-    n_runs = int(extents[0].max(initial=0)) + 1
+    points, boxes = _cut_into_runs(rows, features)
+    n_runs = int(boxes.runs.max(initial=0)) + 1
 
     def by_run(table: DataFrame) -> GroupedData:
         # A task for each run: hashed or merged by size, several would queue up in one task.
         return table.repartitionById(n_runs, "_run").groupBy("_run")
 
-    def ask(run: pa.Table) -> pa.Table:
-        own, home = as_matrix(run, features), run["_run"].to_numpy()
-        reach = _Tree(own, k).first_reach(own)
-        askers, asked = _runs_within_reach(own, np.sqrt(reach), home[0], curve, extents)
-        columns = [*own.take(askers, 1), reach[askers], home[askers], asked.astype(np.int32)]
-        return pa.table(columns, [*features, "_reach", "_home", "_run"])
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _requests(pa.Table.from_batches(batches), boxes, features, k)
 
     def lend(requests: pa.Table, run: pa.Table) -> pa.Table:
         own, home = as_matrix(run, features), run["_run"].to_numpy()
@@ -141,6 +159,28 @@ def _regions(rows: DataFrame, features: Sequence[str], k: int) -> GroupedData:
     return by_run(own.unionByName(loans.selectExpr("*", "true as _on_loan")))
 
 
+def _requests(
+    run: pa.Table, boxes: _Boxes, features: Sequence[str], k: int
+) -> Iterator[pa.RecordBatch]:
+    """Bounded batches of a run's points, each for another ``_run`` within their ``_reach``."""
+    own, home = as_matrix(run, features), run["_run"][0].as_py()
+    tree, names = _Tree(own, k), [*features, "_reach", "_home", "_run"]
+    for part in np.array_split(tree.order(), 1 + len(run) // _VISITS_IN_MEMORY):
+        points = own.take(part, 1)
+        reach = tree.first_reach(points)
+        corners = points.min(axis=1, keepdims=True), points.max(axis=1, keepdims=True)
+        near = (boxes.distances(*corners) <= reach.max()) & (boxes.runs != home)
+        for place in np.flatnonzero(near):
+            askers = np.flatnonzero(boxes.distances(points, points, [place]) <= reach)
+            if len(askers):
+                route = _route(len(askers), home, boxes.runs[place])
+                yield pa.record_batch([*points.take(askers, 1), reach[askers], *route], names)
+
+
+def _route(n_rows: int, home: int, run: int) -> list[np.ndarray]:
+    return [np.full(n_rows, home, np.int32), np.full(n_rows, run, np.int32)]
+
+
 def _score_region(region: _Region, features: Sequence[str], k: int) -> Iterator[pa.RecordBatch]:
     """Each own point's ``outlier_factor``, or its ``_links`` if it and another run need each other.
 
@@ -194,21 +234,8 @@ class _Curve:
         extent = max(high - low for low, high in bounds) or 1.0
         return cls(tuple(low - extent / 2 for low, _ in bounds), 2 * extent / 2**bits, bits)
 
-    def cells(self, points: np.ndarray) -> np.ndarray:
-        scaled = (points - np.array(self.origin)[:, None]) / self.cell_width
-        return scaled.clip(0, 2**self.bits - 1).astype(np.int64)
-
-    def positions(self, cells: np.ndarray) -> np.ndarray:
-        n_axes, step = len(self.origin), min(self.bits, 10)
-        spread = sum((np.arange(2**step) >> bit & 1) << bit * n_axes for bit in range(step))
-        return sum(
-            spread[cells[axis] >> bit & 2**step - 1] << place
-            for axis, bit, place in self._places()
-            if bit % step == 0
-        )
-
     def with_position(self, points: DataFrame) -> DataFrame:
-        """Add ``_position``, computed by Spark just as ``cells`` and ``positions`` compute it."""
+        """Add each point's ``_position`` on the curve."""
         cells = [
             f"bigint(least(greatest((`{name}` - {low!r}D) / {self.cell_width!r}D, 0),"
             f" {2**self.bits - 1})) as _cell{axis}"
@@ -223,10 +250,8 @@ class _Curve:
         return ((axis, bit, place) for place, (bit, axis) in enumerate(pairs))
 
 
-def _cut_into_runs(
-    rows: DataFrame, features: Sequence[str]
-) -> tuple[DataFrame, _Curve, np.ndarray]:
-    """The distinct points, the curve, and each run's number, start and end.
+def _cut_into_runs(rows: DataFrame, features: Sequence[str]) -> tuple[DataFrame, _Boxes]:
+    """The distinct points, and the boxes around their runs.
 
     A point has its ``_run``, and an id ``_point`` that rises along the curve.
     """
@@ -239,31 +264,7 @@ def _cut_into_runs(
     ranges = curve.with_position(points).repartitionByRange(n_runs, "_position", *features)
     ids = ["spark_partition_id() as _run", "monotonically_increasing_id() as _point"]
     runs = materialize(ranges.sortWithinPartitions("_position").selectExpr("*", *ids), "runs")
-    extents = sorted(runs.groupBy("_run").agg(F.min("_position"), F.max("_position")).collect())
-    return runs.drop("_position"), curve, np.array(extents, np.int64).reshape(-1, 3).T
-
-
-def _runs_within_reach(
-    points: np.ndarray, radii: np.ndarray, home: int, curve: _Curve, extents: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of (point, run) for all runs but ``home`` that may hold something within its radius.
-
-    The curve passes through a box only between the box's lowest and highest corner. It makes its
-    longest detours at the coarsest grid lines, so the box around a point is split there first.
-    """
-    numbers, starts, ends = extents[:, extents[0] != home]
-    lows, highs = curve.cells(points - 1.001 * radii), curve.cells(points + 1.001 * radii)
-    finer_bits = (np.frexp(lows ^ highs)[1] - 1).clip(min=0)
-    cuts = highs >> finer_bits << finer_bits
-    pairs = []
-    for upper in product([[False], [True]], repeat=len(points)):
-        low, high = np.where(upper, cuts, lows), np.where(upper, highs, np.maximum(cuts - 1, lows))
-        first = np.searchsorted(ends, curve.positions(low))
-        counts = np.searchsorted(starts, curve.positions(high), "right") - first
-        origins = np.arange(len(counts)) * len(numbers) + first - (np.cumsum(counts) - counts)
-        pairs.append(origins.repeat(counts) + np.arange(counts.sum()))
-    visitors, places = np.divmod(np.unique(np.concatenate(pairs)), len(numbers))
-    return visitors, numbers[places]
+    return runs.drop("_position"), _Boxes.around(runs, features)
 
 
 class _Tree:
@@ -293,6 +294,10 @@ class _Tree:
         members[:, nodes >= n] = np.nan
         self._leaves, self._leaf_points = nodes, members
 
+    def order(self) -> np.ndarray:
+        """The indexes of the points leaf by leaf, which keeps nearby points together."""
+        return self._leaves[self._leaves < self._points.shape[1]]
+
     def first_reach(self, points: np.ndarray) -> np.ndarray:
         """For each point, a reach that holds ``k`` others, judged by the leaf it falls into."""
         reach = np.full(points.shape[1], np.inf)

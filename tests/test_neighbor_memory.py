@@ -3,6 +3,7 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from cellreel.operators import neighbors
 from cellreel.operators.communities import MAX_NEIGHBORS
@@ -38,3 +39,15 @@ def test_the_links_of_a_community_graph_are_never_held_all_at_once():
     sizes, peak = with_peak_megabytes(batch_sizes)
     assert sum(sizes) == n * MAX_NEIGHBORS and max(sizes) < 50_000
     assert peak < 60
+
+
+def test_a_run_that_reaches_all_others_asks_them_in_bounded_memory():
+    n, n_runs = 20_000, 300
+    x, y = np.random.default_rng(12).random((2, n))
+    run = pa.table({"x": x, "y": y, "_run": np.zeros(n, np.int32)})
+    boxes = neighbors._Boxes(np.arange(n_runs), np.zeros((2, n_runs)), np.ones((2, n_runs)))
+
+    requests = neighbors._requests(run, boxes, ["x", "y"], MAX_NEIGHBORS)
+    n_requests, peak = with_peak_megabytes(lambda: sum(map(len, requests)))
+    assert n_requests == n * (n_runs - 1)
+    assert peak < 10
