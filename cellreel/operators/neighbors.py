@@ -1,15 +1,14 @@
 """Exact nearest neighbors in a few dimensions.
 
-Spark sorts the points along a Z-order curve and cuts the curve into runs of equal length, however
-the points are spread. A run is a compact region, and by itself gives each of its points a radius
-within which the neighbors lie. The few points whose radius reaches into other runs ask these for
-their nearest points within it. Each run is then searched together with the points so borrowed.
+Spark deals the points into runs of about equal length by halving their space again and again at its
+medians, however the points are spread. A run fills a box, and by itself gives each of its points a
+radius within which the neighbors lie. The few points whose radius reaches other boxes ask these
+runs for their nearest points within it. Each run is then searched with the points so borrowed.
 Ties go to the lowest coordinates, so the runs never show in the result.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,8 @@ _LEAF_SIZE = 16
 _SEARCH_BATCH = 1_024
 # The most pairs of a point and a tree node that are examined at once.
 _VISITS_IN_MEMORY = 16_384
+# A sample places the cuts between runs, as in range partitioning. It affects only their balance.
+_SAMPLE_PER_RUN = 256
 
 
 def nearest_neighbors(rows: DataFrame, features: Sequence[str], k: int) -> DataFrame:
@@ -94,7 +95,7 @@ class _Region:
         at_home = table["_home"].to_numpy() == table["_run"].to_numpy()
         on_loan, ids = table["_on_loan"].to_numpy(), table["_point"].to_numpy()
         own = np.flatnonzero(~on_loan)
-        order = np.append(own[np.argsort(ids[own])], np.flatnonzero(~at_home))
+        order = np.append(own, np.flatnonzero(~at_home))
         points = as_matrix(table, features).take(order, 1)
         return cls(points, ids[order], len(own), ids[at_home & on_loan])
 
@@ -220,51 +221,50 @@ def _score_region(region: _Region, features: Sequence[str], k: int) -> Iterator[
         yield pa.record_batch([*own, pa.array(factors, mask=on_border), lists], names)
 
 
-@dataclass(frozen=True)
-class _Curve:
-    """A Z-order curve through a grid. Points outside the grid count as on its edge."""
-
-    origin: tuple[float, ...]
-    cell_width: float
-    bits: int
-
-    @classmethod
-    def around(cls, bounds: Sequence[Sequence[float]]) -> "_Curve":
-        bits = min(62 // len(bounds), 30)
-        extent = max(high - low for low, high in bounds) or 1.0
-        return cls(tuple(low - extent / 2 for low, _ in bounds), 2 * extent / 2**bits, bits)
-
-    def with_position(self, points: DataFrame) -> DataFrame:
-        """Add each point's ``_position`` on the curve."""
-        cells = [
-            f"bigint(least(greatest((`{name}` - {low!r}D) / {self.cell_width!r}D, 0),"
-            f" {2**self.bits - 1})) as _cell{axis}"
-            for axis, (name, low) in enumerate(zip(points.columns, self.origin))
-        ]
-        terms = (f"(((_cell{axis} >> {bit}) & 1) << {to})" for axis, bit, to in self._places())
-        position = F.expr(" | ".join(terms)).alias("_position")
-        return points.selectExpr("*", *cells).select(*points.columns, position)
-
-    def _places(self) -> Iterator[tuple[int, int, int]]:
-        pairs = product(range(self.bits), range(len(self.origin)))
-        return ((axis, bit, place) for place, (bit, axis) in enumerate(pairs))
-
-
 def _cut_into_runs(rows: DataFrame, features: Sequence[str]) -> tuple[DataFrame, _Boxes]:
-    """The distinct points, and the boxes around their runs.
-
-    A point has its ``_run``, and an id ``_point`` that rises along the curve.
-    """
+    """The distinct points with their ``_run`` and an id ``_point``, and the boxes of the runs."""
     spark = rows.sparkSession
     points = materialize(rows.select(*features).distinct(), "distinct-points")
-    bulks = [F.percentile_approx(name, [0.005, 0.995], 500) for name in features]
-    [(n_points, *bounds)] = points.agg(F.count("*"), *bulks).collect()
-    curve = _Curve.around([pair or [0.0, 0.0] for pair in bounds])
+    n_points = points.count()
     n_runs = min(tasks_for(spark, 2 * n_points), 1 + 32 * n_points // rows_per_task(spark))
-    ranges = curve.with_position(points).repartitionByRange(n_runs, "_position", *features)
-    ids = ["spark_partition_id() as _run", "monotonically_increasing_id() as _point"]
-    runs = materialize(ranges.sortWithinPartitions("_position").selectExpr("*", *ids), "runs")
-    return runs.drop("_position"), _Boxes.around(runs, features)
+    placed = points.withColumn("_run", F.lit(0))
+    if n_runs > 1:
+        sample = points.sample(min(1.0, _SAMPLE_PER_RUN * n_runs / n_points), seed=0).toArrow()
+        for cuts in _halvings(as_matrix(sample, features), n_runs):
+            axis, value, upper = (F.lit(np.array(field))[F.col("_run")] for field in zip(*cuts))
+            on_axis = (F.when(axis == index, F.col(name)) for index, name in enumerate(features))
+            halved = F.when(F.coalesce(*on_axis) > value, upper).otherwise(F.col("_run"))
+            placed = placed.withColumn("_run", halved.cast("int"))
+    runs = materialize(placed.withColumn("_point", F.monotonically_increasing_id()), "runs")
+    return runs, _Boxes.around(runs, features)
+
+
+def _halvings(sample: np.ndarray, n_runs: int) -> Iterator[list[tuple[int, float, int]]]:
+    """The steps from one run to about ``n_runs`` equal ones.
+
+    A step gives each run so far an axis, a value on it, and the run that takes the points above.
+    """
+    parts, length = [sample], max(1, sample.shape[1] / n_runs)
+    while max(shares := [round(part.shape[1] / length) for part in parts]) > 1:
+        cuts = [(0, 0.0, run) for run in range(len(parts))]
+        for run, share in enumerate(shares):
+            if share > 1:
+                axis, parts[run], upper = _divide(parts[run], share // 2 / share)
+                cuts[run] = axis, parts[run][axis, -1], len(parts)
+                parts.append(upper)
+        yield cuts
+
+
+def _divide(points: np.ndarray, share: float) -> tuple[int, np.ndarray, np.ndarray]:
+    """The widest axis of distinct points, about the lowest ``share`` of them on it, and the rest.
+
+    Points that are equal on the axis stay together, so the boxes of the two parts never touch.
+    """
+    widths = np.subtract(*np.quantile(points, [0.9, 0.1], axis=1))
+    steps = [np.unique(np.sort(values), return_index=True)[1][1:] for values in points]
+    axis = max(np.flatnonzero(list(map(len, steps))), key=lambda axis: widths[axis])
+    n_lower = steps[axis][np.abs(steps[axis] - share * points.shape[1]).argmin()]
+    return axis, *np.hsplit(points.take(np.argsort(points[axis]), 1), [n_lower])
 
 
 class _Tree:

@@ -1,11 +1,12 @@
 """No task of a neighbor search does much more work than the others."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cellreel.operators import neighbors
 from cellreel.session import ROWS_PER_TASK
-from tests.support import frame, settings
+from tests.support import frame, rows_of, settings
 
 
 def test_distant_points_are_compared_with_few_points_of_a_run(monkeypatch):
@@ -32,3 +33,25 @@ def test_each_run_is_searched_by_a_task_of_its_own(spark):
         found = neighbors.nearest_neighbors(table, ["x", "y"], k=3)
         loads = [row[1] for row in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 3 * 4_000 and max(loads) <= 3 * 1_000
+
+
+@pytest.mark.parametrize("n_far", [40, 2_400])
+def test_far_out_values_do_not_make_every_point_ask_every_run(spark, monkeypatch, n_far):
+    points = np.random.default_rng(13).normal(size=(4_000, 2))
+    points[:n_far, 0] = 1e9
+    table = frame(spark, points.tolist(), "x double, y double")
+    dealt, deal = [], type(table).repartitionById
+
+    def recording(rows, *arguments):
+        dealt.append(rows)
+        return deal(rows, *arguments)
+
+    monkeypatch.setattr(type(table), "repartitionById", recording)
+    with settings(spark, {ROWS_PER_TASK: 1_000}):
+        found = neighbors.nearest_neighbors(table, ["x", "y"], k=1)
+        loads = [row[1] for rows in dealt for row in rows.groupBy("_run").count().collect()]
+    assert max(loads) <= 1_000
+
+    nearest = [np.square(points - point).sum(axis=1).argpartition(1)[1] for point in points]
+    expected = sorted(map(tuple, np.hstack([points, points[nearest]]).tolist()))
+    assert sorted(rows_of(found, "x", "y", "neighbor_x", "neighbor_y")) == expected
