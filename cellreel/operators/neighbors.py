@@ -9,6 +9,8 @@ Ties go to the lowest coordinates, so the runs never show in the result.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -133,31 +135,24 @@ def _regions(rows: DataFrame, features: Sequence[str], k: int) -> GroupedData:
     points, boxes = _cut_into_runs(rows, features)
     n_runs = int(boxes.runs.max(initial=0)) + 1
 
-    def by_run(table: DataFrame) -> GroupedData:
+    def by_run(table: DataFrame) -> DataFrame:
         # A task for each run: hashed or merged by size, several would queue up in one task.
-        return table.repartitionById(n_runs, "_run").groupBy("_run")
+        return table.repartitionById(n_runs, "_run")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _requests(pa.Table.from_batches(batches), boxes, features, k)
 
-    def lend(requests: pa.Table, run: pa.Table) -> pa.Table:
-        own, home = as_matrix(run, features), run["_run"].to_numpy()
-        borrowers = requests["_home"].to_numpy()
-        found = _Tree(own, k).search(as_matrix(requests, features), requests["_reach"].to_numpy())
-        loans = [
-            np.union1d(ends * n_runs + borrowers[starts], ends * n_runs + home[ends])
-            for starts, ends, _ in found
-        ]
-        lent, told = np.divmod(np.unique(np.concatenate(loans)), n_runs)
-        columns = [*own.take(lent, 1), run["_point"].take(lent), home[lent], told.astype(np.int32)]
-        return pa.table(columns, [*features, "_point", "_home", "_run"])
+    def lend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _loans(batches, features, k)
 
     point, route = _doubles(features), "_home int, _run int"
-    requests = by_run(points.drop("_point")).applyInArrow(ask, f"{point}, _reach double, {route}")
-    asked = by_run(requests).cogroup(by_run(points))
-    loans = asked.applyInArrow(lend, f"{point}, _point long, {route}")
+    askers = by_run(points.drop("_point")).groupBy("_run")
+    requests = askers.applyInArrow(ask, f"{point}, _reach double, {route}")
+    both = points.selectExpr("*", "-1 as _home").unionByName(requests, allowMissingColumns=True)
+    asked = by_run(both).sortWithinPartitions("_home")
+    loans = asked.mapInArrow(lend, f"{point}, _point long, {route}")
     own = points.selectExpr("*", "_run as _home", "false as _on_loan")
-    return by_run(own.unionByName(loans.selectExpr("*", "true as _on_loan")))
+    return by_run(own.unionByName(loans.selectExpr("*", "true as _on_loan"))).groupBy("_run")
 
 
 def _requests(
@@ -178,6 +173,41 @@ def _requests(
                 yield pa.record_batch([*points.take(askers, 1), reach[askers], *route], names)
 
 
+def _loans(
+    batches: Iterable[pa.RecordBatch], features: Sequence[str], k: int
+) -> Iterator[pa.RecordBatch]:
+    """The points that a run lends: once for each ``_run`` that needs them, and once for itself.
+
+    The batches hold the run's points and then the requests to it, in order of their ``_home``.
+    Requests are answered as they arrive, so only the run stays in memory.
+    """
+    groups = groupby(_split_by_home(batches), lambda batch: batch["_home"][0].as_py())
+    if not (first := next(groups, None)):
+        return
+    run = pa.Table.from_batches(first[1])
+    own, ids, home = as_matrix(run, features), run["_point"].to_numpy(), run["_run"][0].as_py()
+    tree, lent = _Tree(own, k), np.zeros(len(run), bool)
+
+    def send(chosen: np.ndarray, to: int) -> pa.RecordBatch:
+        columns = [*own.compress(chosen, 1), ids[chosen], *_route(chosen.sum(), home, to)]
+        return pa.record_batch(columns, [*features, "_point", "_home", "_run"])
+
+    for borrower, requests in groups:
+        needed = np.zeros(len(run), bool)
+        for batch in requests:
+            for _, ends, _ in tree.search(as_matrix(batch, features), batch["_reach"].to_numpy()):
+                needed[ends] = True
+        lent |= needed
+        yield send(needed, borrower)
+    yield send(lent, home)
+
+
+def _split_by_home(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = np.unique(batch["_home"], return_index=True)[1]
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
 def _route(n_rows: int, home: int, run: int) -> list[np.ndarray]:
     return [np.full(n_rows, home, np.int32), np.full(n_rows, run, np.int32)]
 
@@ -318,7 +348,6 @@ class _Tree:
 
         Each point gets its up to ``k`` nearest within reach, apart from one in the same place.
         """
-        tie_order = np.argsort(np.lexsort(self._points[::-1]))
         reaches = np.minimum(reach, self.first_reach(points))
         for first in range(0, max(len(reaches), 1), _SEARCH_BATCH):
             part = slice(first, first + _SEARCH_BATCH)
@@ -329,10 +358,14 @@ class _Tree:
                 visit, slot = np.nonzero((found > 0) & (found <= reach[visitor, None]))
                 more = visitor[visit], self._leaves[leaf[visit], slot], found[visit, slot]
                 start, end, length = map(np.append, best, more)
-                nearest = first_k(start, [length, tie_order[end]], self._k)
+                nearest = first_k(start, [length, self._tie_order[end]], self._k)
                 best = start[nearest], end[nearest], length[nearest]
             yield first + best[0].astype(np.intp), *best[1:]
 
+    @cached_property
+    def _tie_order(self) -> np.ndarray:
+        return np.argsort(np.lexsort(self._points[::-1]))
+
     def _distances(self, points: np.ndarray, leaf: np.ndarray) -> np.ndarray:
         gaps = self._leaf_points.take(leaf, axis=1)
         gaps -= points[:, :, None]

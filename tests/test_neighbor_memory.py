@@ -51,3 +51,27 @@ def test_a_run_that_reaches_all_others_asks_them_in_bounded_memory():
     n_requests, peak = with_peak_megabytes(lambda: sum(map(len, requests)))
     assert n_requests == n * (n_runs - 1)
     assert peak < 10
+
+
+def test_a_run_that_all_others_ask_lends_in_bounded_memory():
+    n, n_borrowers = 2_000, 150
+    x, y = np.arange(n, dtype=float), np.zeros(n)
+
+    def rows(home, **columns):
+        return pa.record_batch({"y": y, "_home": np.full(n, home), "_run": [0] * n, **columns})
+
+    def arriving():
+        yield rows(-1, x=x, _point=np.arange(n))
+        for borrower in range(1, n_borrowers + 1):
+            assert len(loans) >= borrower - 2
+            yield rows(borrower, x=borrower + 0.25 + x / (2 * n), _reach=np.ones(n))
+
+    def lend():
+        for batch in neighbors._loans(arriving(), ["x", "y"], MAX_NEIGHBORS):
+            loans[batch["_run"][0].as_py()] = batch["_point"].to_pylist()
+
+    loans = {}
+    _, peak = with_peak_megabytes(lend)
+    assert loans.pop(0) == list(range(1, n_borrowers + 2))
+    assert loans == {run: [run, run + 1] for run in range(1, n_borrowers + 1)}
+    assert peak < 10
