deduplicated_passages: compare windows in the bucket that already holds them

Symptom: Removing repeated passages shuffled about seven times the corpus.
Evidence: On 0.51 GB, 1,014 of 3,807 MB were single windows sent to a second suffix sort, although the first sort had already put all snippets of their anchor side by side.
Fix: A bucket sorts and compares those windows itself. Only anchors at the border of two buckets, very common ones among them, still go to the second sort.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 989 -> 575 s, shuffle 7.21 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 4.00 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 134 -> 135 MB; at 6 GB of input CPU 6784 -> 4411 s, shuffle 113.50 -> 44.78 GB, spill 0.00 -> 0.00 GB, read 47.97 -> 41.29 GB, longest task 88 -> 23 s, peak JVM execution memory of a task 679 -> 269 MB; with hot keys, at 0.6 GB of input CPU 337 -> 316 s, shuffle 1.59 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.12 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -10,6 +10,8 @@ a *snippet*. The result is exact, and takes three steps:
    own and the others lose theirs.
 3. Where neighbors in that order share the anchor but not the whole snippet, as at the ends of a
    copied passage, the suffixes at the windows within their common prefix are sorted and compared.
+   A bucket that has all snippets of an anchor does so itself. Only the windows of anchors at the
+   border of two buckets are shuffled, which spreads those of a very common anchor as well.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cellreel.llm.arrays import Ragged, eights, mix, opens_run, runs
 from cellreel.llm.exchange import Blocks, Records, buckets_for, gathered, hash_bucket
-from cellreel.llm.suffix_sort import as_keys, doc_ids_of, sort_suffixes
+from cellreel.llm.suffix_sort import as_keys, doc_ids_of, multikey_quicksort, sort_suffixes
 from cellreel.llm.words import texts_of
 from cellreel.operators.joins import lookup_join
 from cellreel.workspace import materialize
@@ -141,7 +143,12 @@ class _Search:
             # No window that reaches beyond what the suffix shares with a different one can match.
             shared = _longest_common_prefixes(leading[opens, :length])[np.cumsum(opens) - 1]
             found.size = before + np.where(found.settled, after, np.minimum(after, shared))
-            return _to_documents(found[(found.size >= length) & (found.start >= 0)], n_buckets)
+            found.before = before.astype(np.int32)
+            wanted = (found.size >= length) & (found.start >= 0)
+            local = wanted & ~found.settled & ~_at_border(found.key, length)
+            repeated = _repeated_windows(found, np.flatnonzero(local), length)
+            del found.key, found.before
+            return _to_documents(Records.concat([found[wanted & ~local], repeated]), n_buckets)
 
         n_snippets = int(self._n_windows(passages) / _windows_per_snippet(length))
         n_bytes = length + reach + 4
@@ -242,6 +249,37 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc_ids, doc_ids != doc_ids[opens][np.cumsum(opens) - 1], opens
 
 
+def _at_border(keys: np.ndarray, length: int) -> np.ndarray:
+    """Which sorted snippets have the bucket's first or last anchor, which others may have too."""
+    anchors = keys[:, : _anchor_bytes(length) // 8]
+    return (anchors == anchors[0]).all(axis=1) | (anchors == anchors[-1]).all(axis=1)
+
+
+def _repeated_windows(snippets: Records, rows: np.ndarray, length: int) -> Records:
+    """Settled spans of the windows in these ``rows`` that an earlier document has in them too."""
+    leading, reach = snippets.key.view(np.uint8), length - _anchor_bytes(length)
+    before, n_windows = snippets.before[rows], snippets.size[rows] - length + 1
+    repeated = np.zeros((len(rows), reach + 1), dtype=bool)
+
+    # Equal windows start equally far before their anchor, so each distance is sorted by itself.
+    for distance in range(reach + 1):
+        holders = np.flatnonzero((distance <= before) & (before - distance < n_windows))
+        numbers, own = before[holders] - distance, rows[holders]
+        heads = sliding_window_view(leading[:, length:], distance, axis=1)[own, numbers]
+        keys = as_keys(np.hstack([heads, leading[own, : length - distance]]), snippets.doc_id[own])
+        order = multikey_quicksort(keys)
+        repeated[holders[order], numbers[order]] = _repeats(keys[order])[1]
+
+    holders, edges = np.nonzero(np.diff(repeated, prepend=False, append=False))
+    own, first, end = rows[holders[::2]], edges[::2], edges[1::2]
+    return Records(
+        doc_id=snippets.doc_id[own],
+        start=snippets.start[own] + first,
+        size=end - first + length - 1,
+        settled=np.ones(len(own), dtype=bool),
+    )
+
+
 def _longest_common_prefixes(rows: np.ndarray) -> np.ndarray:
     """The most bytes that each sorted row shares with a neighbor. The last may share all."""
     with_next = np.logical_and.accumulate(rows[1:] == rows[:-1], axis=1).sum(axis=1)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cellreel.llm import suffix_sort
+from cellreel.llm import substring_dedup, suffix_sort
 from cellreel.llm.substring_dedup import remove_repeated_passages
 from cellreel.session import MAX_BROADCAST_BYTES, ROWS_PER_TASK
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, numbered, prose, words
@@ -61,6 +61,22 @@ def test_equal_suffixes_meet_across_buckets_and_waves(spark, monkeypatch):
         assert removed(spark, rows) == expected(rows, 50)
 
 
+def test_windows_that_meet_in_a_bucket_are_not_shuffled_again(spark, monkeypatch):
+    shuffled = []
+
+    def sort_suffixes(rows, suffixes_of, n_suffixes, *others):
+        shuffled.append(n_suffixes)
+        return suffix_sort.sort_suffixes(rows, suffixes_of, n_suffixes, *others)
+
+    monkeypatch.setattr(substring_dedup, "sort_suffixes", sort_suffixes)
+    rng = random.Random(6)
+    quotes = [prose(rng, 15) for _ in range(60)]
+    rows = numbered([None, "", *(prose(rng, 6) + quote + prose(rng, 6) for quote in quotes * 3)])
+    assert removed(spark, rows) == expected(rows, 50)
+    n_snippets, n_windows = shuffled
+    assert n_windows < n_snippets / 10
+
+
 def test_a_row_without_an_id_stays(spark):
     text = b"y" * 60
     found = removed(spark, [(None, text.decode()), (7, text.decode())])
