deduplicated_passages: cover the same windows with fewer anchors

Symptom: Finding shared anchors and sorting their snippets each shuffled more than twice the corpus.
Evidence: On 0.10 GB they wrote 228 and 225 of 504 MB. Both send one record per anchor, and plain minimizers pick an anchor for every ten windows.
Fix: Pick anchors as mod-minimizers, one for every thirteen windows. Window and anchor lengths are unchanged and equal windows still share their anchor, so the search stays exact.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 989 -> 575 s, shuffle 7.21 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 4.00 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 134 -> 135 MB; at 6 GB of input CPU 6784 -> 4411 s, shuffle 113.50 -> 44.78 GB, spill 0.00 -> 0.00 GB, read 47.97 -> 41.29 GB, longest task 88 -> 23 s, peak JVM execution memory of a task 679 -> 269 MB; with hot keys, at 0.6 GB of input CPU 337 -> 316 s, shuffle 1.59 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.12 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -1,9 +1,9 @@
 """Removing passages that an earlier document already holds, by sorting suffixes.
 
 Sorting every suffix would shuffle the corpus fifty times over. Each window of ``length`` bytes is
-therefore tied to an *anchor*: the place in it whose next bytes have the least hash. Equal windows
-have their anchor at the same place, and about ten consecutive windows share one. Together they are
-a *snippet*. The result is exact, and takes three steps:
+therefore tied to an *anchor*: a place in it that follows from where its least hash lies. Equal
+windows have their anchor at the same place, and about thirteen consecutive windows share one.
+Together they are a *snippet*. The result is exact, and takes three steps:
 
 1. Snippets whose anchor bytes occur in no other document are set aside.
 2. The suffixes at the remaining anchors are sorted. Of equal snippets, the first document keeps its
@@ -178,8 +178,17 @@ def _anchor_bytes(length: int) -> int:
     return max(8, length // 12 * 8)
 
 
+def _anchor_places(length: int) -> int:
+    return length - _anchor_bytes(length) + 1
+
+
+def _seed_places(length: int) -> int:
+    """The greatest multiple of the anchor's places that leaves a seed a whole key word."""
+    return (length - 7) // _anchor_places(length) * _anchor_places(length)
+
+
 def _windows_per_snippet(length: int) -> float:
-    return (length - _anchor_bytes(length) + 2) / 2
+    return (_seed_places(length) + 1) / (_seed_places(length) / _anchor_places(length) + 1)
 
 
 def _strides(
@@ -205,25 +214,37 @@ def _strides(
 
 
 def _snippets(data: np.ndarray, windows: Records, length: int) -> Records:
-    """Each snippet's first window, ``size``, anchor ``hash`` and bytes ``before`` the anchor."""
-    n_words = _anchor_bytes(length) // 8
-    words = mix(eights(data))
-    n_places = len(data) - 8 * n_words + 1
-    hashes = words[:n_places].copy()
-    for word in range(1, n_words):
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
-        hashes += words[8 * word :][:n_places]
+    """Each snippet's first window, ``size``, anchor ``hash`` and bytes ``before`` the anchor.
+
+    Anchors are mod-minimizers (Groot Koerkamp and Pibiri, 2024): the place of the window's short
+    *seed* with the least hash, modulo the number of places for an anchor. A seed stays in the
+    window for longer than an anchor does, so the anchor changes less often than by its own hash.
+    """
+    words, choices = mix(eights(data)), _seed_places(length)
+    seeds = _hashes(words, length - choices + 1)
 
     # With the place in the low bits, a sliding minimum finds the leftmost least hash.
-    least = hashes & ~_STRIDE_MASK | np.arange(n_places, dtype=np.uint64)
-    covered, choices = 1, length - 8 * n_words + 1
+    least = seeds & ~_STRIDE_MASK | np.arange(len(seeds), dtype=np.uint64)
+    covered = 1
     while covered < choices:
         step = min(covered, choices - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    anchors = runs((least[windows.place] & _STRIDE_MASK).view(np.int64))
+    to_seed = (least[windows.place] & _STRIDE_MASK).view(np.int64) - windows.place
+    to_anchor = np.arange(choices) % _anchor_places(length)
+    anchors = runs(windows.place + to_anchor[to_seed])
     firsts, anchor = windows[anchors.bounds[:-1]], anchors.values[anchors.bounds[:-1]]
     size, before = anchors.sizes + length - 1, anchor - firsts.place
-    return Records(**vars(firsts), size=size, before=before, hash=hashes[anchor])
+    hashes = _hashes(words, _anchor_bytes(length), anchor)
+    return Records(**vars(firsts), size=size, before=before, hash=hashes)
+
+
+def _hashes(words: np.ndarray, n_bytes: int, places: np.ndarray | slice = np.s_[:]) -> np.ndarray:
+    """The hash of the ``n_bytes`` from each place on, given that of every eight bytes."""
+    hashes = words[n_bytes - 8 : len(words) - 7][places].copy()
+    for offset in range(0, n_bytes - 8, 8):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += words[offset:][: len(words) - n_bytes + 1][places]
+    return hashes
 
 
 def _gather(data: np.ndarray, places: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -77,6 +78,29 @@ def test_windows_that_meet_in_a_bucket_are_not_shuffled_again(spark, monkeypatch
     assert n_windows < n_snippets / 10
 
 
+def snippets_of(text, length):
+    batch = pa.record_batch({"doc_id": [1], "offset": [0], "text": [text]})
+    [stride] = substring_dedup._strides([batch], length)
+    return substring_dedup._snippets(*stride, length)
+
+
+def test_a_dozen_windows_share_an_anchor():
+    text = prose(random.Random(7), 5_000).encode()
+    assert len(snippets_of(text, 50)) < len(text) / 12
+
+
+@given(st.integers(8, 130), st.text("ab", min_size=130, max_size=300))
+def test_every_window_has_an_anchor_that_only_its_bytes_decide(length, text):
+    found, anchors, starts = snippets_of(2 * text.encode(), length), {}, []
+    for start, size, before, hashed in zip(found.start, found.size, found.before, found.hash):
+        for skipped in range(size - length + 1):
+            window, anchor = (2 * text)[start + skipped :][:length], (before - skipped, hashed)
+            assert 0 <= anchor[0] <= length - substring_dedup._anchor_bytes(length)
+            assert anchors.setdefault(window, anchor) == anchor
+            starts.append(start + skipped)
+    assert starts == list(range(2 * len(text) - length + 1))
+
+
 def test_a_row_without_an_id_stays(spark):
     text = b"y" * 60
     found = removed(spark, [(None, text.decode()), (7, text.decode())])
