deduplicated_passages: send half of each anchor's hash

Symptom: The search for anchors that several documents hold still shuffled more than the corpus.
Evidence: On 0.10 GB it wrote 175 of 393 MB, mostly 64-bit hashes, which do not compress.
Fix: The whole hash still picks the bucket, but only 32 bits of it are sent. A bucket's size does not grow with the corpus, so chance matches stay rare, and the suffix sort clears them by their bytes.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 989 -> 575 s, shuffle 7.21 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 4.00 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 134 -> 135 MB; at 6 GB of input CPU 6784 -> 4411 s, shuffle 113.50 -> 44.78 GB, spill 0.00 -> 0.00 GB, read 47.97 -> 41.29 GB, longest task 88 -> 23 s, peak JVM execution memory of a task 679 -> 269 MB; with hot keys, at 0.6 GB of input CPU 337 -> 316 s, shuffle 1.59 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.12 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -33,7 +33,9 @@ from cellreel.workspace import materialize
 _STRIDE = 1 << 16
 _STRIDE_MASK = np.uint64(2**20 - 1)
 
-_ANCHORS = Blocks(hash=np.uint64, doc_id=np.int64, start=np.int32, size=np.uint16, shared=bool)
+# The whole hash picks an anchor's bucket, whose size is bounded, so half of it is enough in there.
+# Anchors that agree by chance only become suspects, and are cleared when their bytes are compared.
+_ANCHORS = Blocks(hash=np.uint32, doc_id=np.int64, start=np.int32, size=np.uint16, shared=bool)
 # A span is ``settled`` if it is known to be removed, and otherwise still has to be compared.
 _SPANS = Blocks(doc_id=np.int64, start=np.int32, size=np.uint16, settled=bool)
 _SPAN_LISTS = "doc_id long, settled boolean, spans array<struct<start: int, end: int>>"

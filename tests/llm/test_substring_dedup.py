@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from cellreel.llm import substring_dedup, suffix_sort
+from cellreel.llm.exchange import Blocks
 from cellreel.llm.substring_dedup import remove_repeated_passages
 from cellreel.session import MAX_BROADCAST_BYTES, ROWS_PER_TASK
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, numbered, prose, words
@@ -101,6 +102,19 @@ def test_every_window_has_an_anchor_that_only_its_bytes_decide(length, text):
     assert starts == list(range(2 * len(text) - length + 1))
 
 
+def test_anchors_take_under_twenty_bytes_each():
+    found = snippets_of(prose(random.Random(7), 5_000).encode(), 50)
+    found.shared = np.zeros(len(found), dtype=bool)
+    assert substring_dedup._ANCHORS.pack(found, np.zeros(len(found), int)).nbytes < 20 * len(found)
+
+
+def test_anchors_whose_hashes_collide_remove_nothing_more(spark, monkeypatch):
+    colliding = Blocks(**substring_dedup._ANCHORS._fields | {"hash": np.uint8})
+    monkeypatch.setattr(substring_dedup, "_ANCHORS", colliding)
+    rows = numbered([*ODD_TEXTS, *overlapping_texts()])
+    assert removed(spark, rows) == expected(rows, 50)
+
+
 def test_a_row_without_an_id_stays(spark):
     text = b"y" * 60
     found = removed(spark, [(None, text.decode()), (7, text.decode())])
