rating_sessions: shuffle the ratings of ordinary users once

Symptom: Splitting ratings into sittings shuffled about eight times the table, and broadcast a lookup that grew with it.
Evidence: On 1.66 million ratings, four shuffles wrote 26, 26, 70 and 46 MB. Every user went through the time slots meant for very busy ones, and the million slots were joined back as a 126 MB broadcast.
Fix: Users whose ratings fit a task are numbered and added up after one shuffle by user. Only those who overfill a task still go through the slots; a broadcast list of at most 10,000 ids picks them out.
Effect: at 1 GB of input CPU 700 -> 293 s, shuffle 2.49 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.37 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 503 -> 134 MB; at 6 GB of input CPU 2436 -> 755 s, shuffle 15.40 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.21 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 604 -> 268 MB; with hot keys, at 1 GB of input CPU 389 -> 304 s, shuffle 2.28 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.73 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 503 -> 134 MB.

@@ -58,6 +58,15 @@ def lookup_join(
     return _join_salted(_salted(rows, hot, keys), lookup, hot, keys, how)
 
 
+def split_off_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ordinary rows, and those of the at most ``MAX_HOT_KEYS`` keys that overfill a task.
+
+    Rows with a null key count as ordinary.
+    """
+    hot = F.broadcast(_hot_keys(rows, keys))
+    return rows.join(hot, list(keys), "left_anti"), rows.join(hot, list(keys), "left_semi")
+
+
 class RepeatedLookup(ExitStack):
     """Joins the same rows with successive versions of a lookup, as iterative fits do.
 

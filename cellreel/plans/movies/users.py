@@ -1,10 +1,10 @@
 """Reports on who rates which genres, and when."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellreel.functions.numbers import finite_or_null
-from cellreel.operators.joins import lookup_join
+from cellreel.operators.joins import lookup_join, split_off_hot_keys
 from cellreel.operators.ranking import top_k_per_group, with_running_totals
 from cellreel.operators.seeding import fit_from_data
 from cellreel.operators.sparse_points import SparsePoints, assign_sparse
@@ -56,11 +56,30 @@ def top_raters_per_genre(spark: SparkSession, data_dir: str, k: int = TOP_K) ->
 def rating_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Each user's sittings: runs of ratings with no pause longer than ``gap_seconds``.
 
-    Ratings in one slot of that length always share a sitting. Only the slots are put in order, so
-    a user's task grows with the time that they were active and not with their number of ratings.
+    Ratings are shuffled once, by user. Those of a user who would overfill a task are spread.
     """
     gap = gap_seconds * 1_000_000
     ratings = read_table(spark, data_dir, "ratings").dropna(subset=["user_id", "ts"])
+    ordinary, busy = split_off_hot_keys(ratings, ["user_id"])
+    return _sessions_by_user(ordinary, gap).unionByName(_sessions_by_slot(busy, gap))
+
+
+def _sessions_by_user(ratings: DataFrame, gap: int) -> DataFrame:
+    """The sittings of users whose ratings fit a task, which numbers them and adds them up."""
+    in_time = Window.partitionBy("user_id").orderBy("ts")
+    pause = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(in_time))
+    marked = ratings.withColumn("opens", F.coalesce(pause > gap, F.lit(True)))
+    numbered = marked.withColumn("session_no", F.count_if("opens").over(in_time))
+    # A distinct count would hold the movies of all sittings of the task in hash tables at once.
+    return _session_totals(numbered, F.size(F.collect_set("movie_id")).cast("long"))
+
+
+def _sessions_by_slot(ratings: DataFrame, gap: int) -> DataFrame:
+    """The sittings of users with any number of ratings.
+
+    Ratings in one slot of length ``gap`` always share a sitting. Only the slots are put in order,
+    so a user's task grows with the time that they were active and not with their number of ratings.
+    """
     slot = F.expr(f"unix_micros(ts) - pmod(unix_micros(ts), {gap}) as slot")
     slotted = ratings.select("*", slot)
     slots = slotted.groupBy("user_id", "slot").agg(
@@ -71,16 +90,17 @@ def rating_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800)
     numbered = slots.withColumn("opens", opens).select(
         "user_id", "slot", F.count_if("opens").over(in_time).alias("session_no")
     )
-    return (
-        lookup_join(slotted, materialize(numbered, "slots"), ["user_id", "slot"])
-        .groupBy("user_id", "session_no")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("n"),
-            F.count_distinct("movie_id").alias("n_movies"),
-            F.avg(finite_or_null("rating")).alias("avg_rating"),
-        )
+    joined = lookup_join(slotted, materialize(numbered, "slots"), ["user_id", "slot"])
+    return _session_totals(joined, F.count_distinct("movie_id"))
+
+
+def _session_totals(ratings: DataFrame, n_movies: Column) -> DataFrame:
+    return ratings.groupBy("user_id", "session_no").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count("*").alias("n"),
+        n_movies.alias("n_movies"),
+        F.avg(finite_or_null("rating")).alias("avg_rating"),
     )
 
 
