@@ -19,11 +19,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellreel.operators.blocks import first_k, regroup
-from cellreel.operators.joins import lookup_join
+from cellreel.operators.joins import fits_broadcast, lookup_join, split_off_hot_keys
 from cellreel.operators.ranking import top_k_per_group
 from cellreel.session import rows_per_task, tasks_for
 from cellreel.workspace import local_frame, materialize
@@ -45,11 +45,12 @@ def most_similar_sets(memberships: DataFrame, k: int, min_common: int) -> DataFr
     """
     if min_common < 1:
         raise ValueError("min_common must be at least 1")
-    memberships = materialize(memberships.select("set_id", "member").dropna().distinct(), "members")
-    hubs, n_pairs = _find_hubs(memberships)
-    sets = materialize(_describe_sets(memberships, hubs, min_common), "sets")
+    memberships = materialize(memberships.select("set_id", "member").dropna(), "memberships")
+    members = materialize(_sets_by_member(memberships), "members")
+    hubs, n_pairs = _find_hubs(_memberships_of(members))
+    sets = materialize(_describe_sets(_memberships_of(members), hubs, min_common), "sets")
 
-    without_hubs = memberships.where(~F.col("member").isin(hubs))
+    without_hubs = members.where(~F.col("member").isin(hubs))
     overlaps = _count_overlaps(without_hubs, sets, n_pairs, k, min_common)
     if len(hubs) >= min_common:
         overlaps = overlaps.unionByName(_partners_by_hubs_alone(sets, k, min_common))
@@ -67,6 +68,21 @@ def most_similar_sets(memberships: DataFrame, k: int, min_common: int) -> DataFr
     return top.select("set_id", "rank", "other_id", "n_common", "similarity")
 
 
+def _sets_by_member(memberships: DataFrame) -> DataFrame:
+    """Each member's distinct ``set_ids``, and whether it is too ``busy`` to be left to one task.
+
+    A member has one row, unless its memberships overfill a task. Then it has one for each set.
+    """
+    ordinary, hot = split_off_hot_keys(memberships, ["member"])
+    gathered = ordinary.groupBy("member").agg(F.collect_set("set_id").alias("set_ids"))
+    apart = hot.distinct().selectExpr("member", "array(set_id) as set_ids", "true as busy")
+    return gathered.withColumn("busy", F.size("set_ids") > HUB_DEGREE).unionByName(apart)
+
+
+def _memberships_of(members: DataFrame) -> DataFrame:
+    return members.select("member", F.explode("set_ids").alias("set_id"))
+
+
 def _find_hubs(memberships: DataFrame) -> tuple[list, int]:
     """The hubs, and the size of the product that the other members leave to be computed."""
     degrees = materialize(memberships.groupBy("member").count(), "degrees")
@@ -119,23 +135,17 @@ def _tiling(sets: DataFrame, n_pairs: int) -> tuple[Column, Column]:
 
 
 def _count_overlaps(
-    memberships: DataFrame, sets: DataFrame, n_pairs: int, k: int, min_common: int
+    members: DataFrame, sets: DataFrame, n_pairs: int, k: int, min_common: int
 ) -> DataFrame:
     """Rows of (code, other_code, n) whose sums are the overlaps of all pairs that can still win."""
     block, parts = _tiling(sets, n_pairs)
     # A list is flat: each set in it is its code, followed by its size and mask in one number.
     entry = F.array("code", F.shiftleft("size", MAX_HUBS) + F.col("mask")).alias("entry")
-    lists = (
-        lookup_join(memberships, sets.select("set_id", entry, block), ["set_id"])
-        .groupBy("member", "block")
-        .agg(F.flatten(F.collect_list("entry")).alias("sets"))
-    )
-    lists = materialize(lists, "lists")
-    blocks = lists.groupBy("member").agg(F.collect_list("block").alias("blocks"))
-    # Each list goes to its tiles by itself, so no task forms all list pairs of a busy member.
-    spread = lookup_join(lists, materialize(blocks, "blocks"), ["member"])
+    entries = sets.select("set_id", entry, block)
     tasks = tasks_for(sets.sparkSession, n_pairs // _ENTRIES_PER_ROW)
-    copies = spread.repartition(tasks, "member", "block").withColumn("partner", F.explode("blocks"))
+    together = _lists_in_one_task(members.where("not busy"), entries, tasks)
+    spread = _lists_across_tasks(members.where("busy"), entries, tasks)
+    copies = together.unionByName(spread).withColumn("partner", F.explode("blocks"))
     tile = ["block", "other_block", "parts", "part"]
     placed = (
         copies.where("block != partner or size(sets) > 2")
@@ -156,6 +166,32 @@ def _count_overlaps(
     return tiles.applyInArrow(count, "code bigint, other_code bigint, n bigint")
 
 
+def _lists_in_one_task(members: DataFrame, entries: DataFrame, tasks: int) -> DataFrame:
+    """A member's ``sets`` in each ``block``, with all its ``blocks``, from a shuffle by member."""
+    if fits_broadcast(entries):
+        # This join keeps the partitions, so members can be shuffled while they are single rows.
+        placed = members.repartition(tasks, "member")
+        joined = lookup_join(_memberships_of(placed), entries, ["set_id"])
+    else:
+        joined = lookup_join(_memberships_of(members), entries, ["set_id"])
+        joined = joined.repartition(tasks, "member")
+    blocks = F.collect_list("block").over(Window.partitionBy("member"))
+    return _lists_by_block(joined).withColumn("blocks", blocks)
+
+
+def _lists_across_tasks(members: DataFrame, entries: DataFrame, tasks: int) -> DataFrame:
+    """The same with each list placed by itself, so no task forms all list pairs of a member."""
+    joined = lookup_join(_memberships_of(members), entries, ["set_id"])
+    lists = materialize(_lists_by_block(joined), "lists")
+    blocks = lists.groupBy("member").agg(F.collect_list("block").alias("blocks"))
+    spread = lookup_join(lists, materialize(blocks, "blocks"), ["member"])
+    return spread.repartition(tasks, "member", "block")
+
+
+def _lists_by_block(joined: DataFrame) -> DataFrame:
+    return joined.groupBy("member", "block").agg(F.flatten(F.collect_list("entry")).alias("sets"))
+
+
 class _Lists(NamedTuple):
     """The lists of one block in a tile: all their ``sets`` in a row, and each one's length.
 
